@@ -20,7 +20,7 @@ _LINE_PIECE = rf"(?s)(?:\A.{{1,{_MAX_OCTETS}}}|.{{1,{_MAX_OCTETS - 1}}})(?![\x80
 
 
 def escape_text(text: ColumnOrName) -> Column:
-    escaped = F.regexp_replace(text, r"[\;,]", r"\\$0")
+    escaped = F.regexp_replace(text, r"[;,\\]", r"\\$0")
     return F.regexp_replace(escaped, r"\r\n?|\n", r"\\n")
 
 

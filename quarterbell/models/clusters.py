@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbell.models.vectors import dot_products, fit_centres
+from quarterbell.runtime import no_rows
 
 _MEMBERS = "code string, cluster_code string, distance double"
 # A squared distance below this is rounding error.
@@ -20,7 +21,7 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int) -> DataFrame:
     none is empty or every distinct vector has its own.
     """
     if vectors.isEmpty():
-        return vectors.sparkSession.createDataFrame([], _MEMBERS)
+        return no_rows(vectors.sparkSession, _MEMBERS)
     centres = fit_centres(vectors, n_clusters, maxIter=50)
     while True:
         nearest = F.array_position("squares", F.array_min("squares")) - 1

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbell.models.vectors import dot_products
+from quarterbell.runtime import no_rows
 
 _EXPOSURES = "code string, factor_no int, exposure double, explained_share double"
 # Singular values come from a Gram matrix, so below this share of the largest they are noise.
@@ -21,7 +22,7 @@ def factor_exposures(vectors: DataFrame, n_factors: int) -> DataFrame:
     """
     n_codes = vectors.count()
     if not n_codes:
-        return vectors.sparkSession.createDataFrame([], _EXPOSURES)
+        return no_rows(vectors.sparkSession, _EXPOSURES)
     rows = vectors.select(array_to_vector("vector").alias("row"))
     matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows))
     svd = matrix.computeSVD(min(n_factors, matrix.numCols()), rCond=_RANK_TOLERANCE)

@@ -7,46 +7,41 @@ from pyspark.sql import functions as F
 
 from quarterbell.functions.numbers import clip, parse_amount, parse_number
 from quarterbell.models.linear import fit_probability
-from quarterbell.operators.asof import join_as_of
 from quarterbell.operators.dedup import keep_first
 from quarterbell.operators.statements import DISCLOSURE_ORDER, annual_profits
 from quarterbell.runtime import checkpoint
 
 _YEAR = ["code", "fiscal_year_end"]
-_PACED = ["profit", "net_sales"]
 
 
 def predict_beats(reports: DataFrame, cutoff: date) -> DataFrame:
     """Score each half-year report from ``cutoff`` on by the chance that its forecast is beaten.
 
-    The signals are how far the half year runs ahead of the forecast, and by how much the issuer
-    beat the forecasts whose outcome was public by then. Weights are learned from the years that
-    were settled before ``cutoff``.
+    The signals all come from that report: how far its profit and sales run ahead of the forecast.
+    Their weights are learned from the years that were settled before ``cutoff``.
     """
-    halves = reports.where("period_type = '2Q' and fiscal_year_end is not null")
-    halves = halves.withColumn("forecast", parse_amount("forecast_profit")).where("forecast is not null")
-    first = keep_first(halves, _YEAR, DISCLOSURE_ORDER).select(
-        *_YEAR, "disclosed_date", "forecast", *(_pace(item).alias(f"{item}_pace") for item in _PACED)
+    signals = {
+        "profit_lead": _lead("profit", "forecast_profit", usual=0.3),
+        "margin_lead": _lead("profit", "forecast_net_sales", usual=0.01),
+        "sales_lead": _lead("net_sales", "forecast_net_sales", usual=0.05),
+    }
+    halves = reports.withColumn("forecast", parse_amount("forecast_profit")).where(
+        "period_type = '2Q' and fiscal_year_end is not null and forecast is not null"
     )
-    results = annual_profits(reports).drop("disclosure_number").toDF(*_YEAR, "settled_on", "profit")
-    cases = first.join(results, _YEAR, "left").withColumn("beat", F.expr("profit > forecast"))
-
-    margin = _lead(F.col("profit").cast("double"), F.col("forecast").cast("double"))
-    outcomes = cases.select("code", F.col("settled_on").alias("disclosed_date"), margin.alias("margin"))
-    record = {"past_margin": F.avg("margin")}
-    cases = checkpoint(join_as_of(cases, outcomes.dropna(), ["code"], "disclosed_date", before=record))
+    first = keep_first(halves, _YEAR, DISCLOSURE_ORDER).withColumns(signals)
+    results = annual_profits(reports).drop("disclosure_number").toDF(*_YEAR, "settled_on", "result")
+    cases = first.join(results, _YEAR, "left").selectExpr(
+        *_YEAR, *signals, "disclosed_date", "settled_on", "result > forecast as beat"
+    )
+    cases = checkpoint(cases)
 
-    features = [*(F.col(f"{item}_pace") for item in _PACED), F.col("past_margin")]
     settled = cases.where((F.col("disclosed_date") < cutoff) & (F.col("settled_on") < cutoff))
-    probability = fit_probability(settled, features, F.col("beat"))
+    probability = fit_probability(settled, [F.col(name) for name in signals], F.col("beat"))
     targets = cases.where(F.col("disclosed_date") >= cutoff)
     return targets.select(*_YEAR, probability.alias("probability"), "beat")
 
 
-def _pace(item: str) -> Column:
-    return _lead(2 * parse_number(item), parse_number(f"forecast_{item}"))
-
-
-def _lead(actual: Column, forecast: Column) -> Column:
-    """How far ahead of a forecast a figure is, as a share of it; extremes are cut back."""
-    return clip(F.try_divide(actual - forecast, F.abs(forecast)), 0.5)
+def _lead(item: str, base: str, usual: float) -> Column:
+    """By how many ``usual`` shares of ``base`` twice the half year exceeds the forecast."""
+    excess = 2 * parse_number(item) - parse_number(f"forecast_{item}")
+    return clip(F.try_divide(excess, F.abs(parse_number(base))) / usual, 4)

@@ -1,4 +1,8 @@
-"""Linear models, fitted by Spark ML and applied as plain column expressions."""
+"""Linear models, fitted by Spark ML and applied as plain column expressions.
+
+Features should be of a size around one. They are not standardised, since that would let a feature
+that hardly varies in the training rows escape the penalty on its weight.
+"""
 
 from collections.abc import Sequence
 
@@ -16,7 +20,8 @@ def fit_regression(training: DataFrame, features: Sequence[Column], label: Colum
     examples, n_rows = _examples(training, features, label)
     if not n_rows:
         return F.lit(0.0)
-    return _score(LinearRegression(regParam=1 / n_rows, solver="normal").fit(examples), features)
+    ridge = LinearRegression(regParam=1 / n_rows, standardization=False, solver="normal")
+    return _score(ridge.fit(examples), features)
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -24,7 +29,7 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: Colu
     examples, n_rows = _examples(training, features, label)
     if not n_rows:
         return F.lit(0.5)
-    model = LogisticRegression(regParam=2 / n_rows, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=1 / n_rows, standardization=False, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_score(model, features)))
 
 

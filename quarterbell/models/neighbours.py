@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterbell.models.vectors import as_lists, as_matrix, fit_centres
 from quarterbell.operators.dedup import top_rows
-from quarterbell.runtime import checkpoint
+from quarterbell.runtime import checkpoint, no_rows
 
 BLOCK_ROWS = 2_048
 
@@ -33,7 +33,7 @@ def nearest_peers(
     """
     n_codes = vectors.count()
     if n_codes < 2:
-        return vectors.sparkSession.createDataFrame([], _PEERS)
+        return no_rows(vectors.sparkSession, _PEERS)
     n_cells = min(math.isqrt(n_codes), _MAX_CELLS)
     centres = fit_centres(vectors, n_cells, initMode="random", maxIter=4)
     # Of many identical vectors, the first few can serve as anyone's peers just as well as all.

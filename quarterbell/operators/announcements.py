@@ -5,7 +5,6 @@ Both sources are first brought to one shape, the *candidates*. Their position is
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,16 +47,13 @@ def read_service_rows(records: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def union_candidates(service: DataFrame | None, sheet_rows: DataFrame | None) -> DataFrame:
-    """All validly dated rows of both sources. A source that is ``None`` is switched off."""
-    sources = []
-    if service is not None:
-        sources.append(read_service_rows(service).where(F.col("event_date").isNotNull()))
-    if sheet_rows is not None:
-        sources.append(parse_sheet_rows(sheet_rows))
-    if not sources:
-        raise ValueError("at least one source of announcements is needed")
-    return reduce(DataFrame.union, (source.select(*_CANDIDATE) for source in sources))
+def service_candidates(service: DataFrame) -> DataFrame:
+    return read_service_rows(service).where("event_date is not null").select(*_CANDIDATE)
+
+
+def union_candidates(service: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """All validly dated rows of both sources, either of which may be empty."""
+    return service_candidates(service).union(parse_sheet_rows(sheet_rows).select(*_CANDIDATE))
 
 
 def precedence(priority: Sequence[str] = SERVICE_FIRST) -> Column:

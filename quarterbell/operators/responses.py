@@ -60,26 +60,29 @@ def pull_states(responses: DataFrame, short_pull_pages: int = SHORT_PULL_PAGES)
         links, starts = long_pulls.where("successor is not null"), long_pulls.where("sent_key is null")
         chains = chains.union(chain_members(links, starts))
 
-    ends_here = F.isnull("successor")
-    pulls = pages.join(chains, "node", "left_semi").groupBy("pull_id").agg(
-        F.count("*").alias("n_pages"),
-        F.sum("records").alias("n_records"),
-        (F.max("n_landed") - F.count("*")).alias("n_orphans"),
-        F.max(ends_here).alias("has_end"),
-        F.max(F.when(ends_here, F.col("next_key"))).alias("resume_key"),
+    on_chain = F.isnotnull("on_chain")
+    ends_chain = on_chain & F.isnull("successor")
+    marked = pages.join(chains.withColumn("on_chain", F.lit(True)), "node", "left")
+    pulls = marked.groupBy("pull_id").agg(
+        F.count_if(on_chain).alias("n_pages"),
+        F.sum(F.when(on_chain, F.col("records"))).alias("n_records"),
+        F.count_if(~on_chain).alias("n_orphans"),
+        F.max(ends_chain).alias("has_end"),
+        F.max(F.when(ends_chain, F.col("next_key"))).alias("resume_key"),
     )
     state = (
-        F.when(F.isnull("n_pages"), "not_started")
+        F.when(F.col("n_pages") == 0, "not_started")
         .when(~F.col("has_end"), "loop")
         .when(F.isnull("resume_key"), "complete")
         .otherwise("interrupted")
     )
-    return responses.select("pull_id").distinct().join(pulls, "pull_id", "left").select(
+    all_pulls = responses.select("pull_id").distinct().join(pulls, "pull_id", "left").fillna(0)
+    return all_pulls.select(
         "pull_id",
         state.alias("pull_state"),
-        F.zeroifnull("n_pages").cast("int").alias("n_pages"),
-        F.zeroifnull("n_records").alias("n_records"),
-        F.zeroifnull("n_orphans").cast("int").alias("n_orphans"),
+        F.col("n_pages").cast("int"),
+        "n_records",
+        F.col("n_orphans").cast("int"),
         "resume_key",
     )
 

@@ -5,20 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbell.operators.dedup import keep_latest_fetch
+from quarterbell.operators.dedup import keep_first, keep_latest_fetch
 
 
 def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the incoming rows in place of the stored rows that have their keys."""
-    return incoming.unionByName(stored.join(incoming, list(keys), "left_anti"))
+    return keep_first(_both(stored, incoming), keys, ["_stored"]).drop("_stored")
 
 
 def apply_newer(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert new keys, and replace a stored row whole by one that was fetched strictly later."""
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        incoming.select(*stored.columns, F.lit(False).alias("_stored"))
-    )
-    return keep_latest_fetch(both, keys, ["_stored"]).drop("_stored")
+    return keep_latest_fetch(_both(stored, incoming), keys, ["_stored"]).drop("_stored")
 
 
 def with_merge_action(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,3 +26,8 @@ def with_merge_action(after: DataFrame, before: DataFrame, keys: Sequence[str])
     return after.join(fetches, list(keys), "left").select(
         *after.columns, action.otherwise("kept").alias("action")
     )
+
+
+def _both(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    arriving = incoming.select(*stored.columns, F.lit(False))
+    return stored.withColumn("_stored", F.lit(True)).union(arriving)

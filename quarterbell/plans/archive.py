@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbell.operators import announcements, market_days, prices, quotes, schedules, statements
-from quarterbell.sources.inputs import read_input
+from quarterbell.sources.inputs import empty_input, read_input
 
 
 @dataclass(frozen=True)
@@ -15,13 +15,15 @@ class Archive:
     spark: SparkSession
     data_dir: str
 
-    def raw(self, name: str) -> DataFrame:
+    def raw(self, name: str, is_used: bool = True) -> DataFrame:
+        """An input as it is; one that is switched off is empty and need not exist."""
+        if not is_used:
+            return empty_input(self.spark, name)
         return read_input(self.spark, self.data_dir, name)
 
     def candidates(self, use_service: bool = True, use_workbooks: bool = True) -> DataFrame:
         return announcements.union_candidates(
-            self.raw("api_announcements") if use_service else None,
-            self.raw("workbook_rows") if use_workbooks else None,
+            self.raw("api_announcements", use_service), self.raw("workbook_rows", use_workbooks)
         )
 
     def issuer_announcements(self) -> DataFrame:

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from quarterbell.conventions import ARCHIVE_RUN_DATE, HORIZON_DAYS
 from quarterbell.operators import events
-from quarterbell.operators.announcements import merge_candidates, reported_rejects, triage_rows
+from quarterbell.operators.announcements import (
+    merge_candidates,
+    reported_rejects,
+    triage_rows,
+    union_candidates,
+)
 from quarterbell.operators.market_days import closed_days, is_undated_closure
 from quarterbell.plans.archive import Archive
 from quarterbell.runtime import output_folder
 from quarterbell.sinks.tables import Table, by_period, overwrite_all
-from quarterbell.sources.inputs import empty_input
 from quarterbell.sources.schemas import MARKET_DAYS
 
 
@@ -33,18 +37,16 @@ def event_calendar(
     in ``event_rejects``; rows without any date are skipped silently.
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, output_dir)
+    service = archive.raw("api_announcements", use_service)
+    sheet_rows = archive.raw("workbook_rows", use_workbooks)
     calendar = events.calendar_events(
-        merge_candidates(archive.candidates(use_service, use_workbooks)),
+        merge_candidates(union_candidates(service, sheet_rows)),
         events.coming_closures(archive.days(), run_date, horizon_days),
     )
-    sources = (
-        archive.raw(name) if is_used else empty_input(spark, name)
-        for name, is_used in (("api_announcements", use_service), ("workbook_rows", use_workbooks))
-    )
     bad_days = archive.raw("market_days").where(is_undated_closure()).selectExpr(
         "'market_days' as source", "'bad_date' as reason", "market_date as date_text"
     )
-    rejects = reported_rejects(triage_rows(*sources)).where("date_text != ''")
+    rejects = reported_rejects(triage_rows(service, sheet_rows)).where("date_text != ''")
     table = Table(spark, f"{folder}/events")
     overwrite_all(
         {

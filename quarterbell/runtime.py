@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,6 +54,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{shared_folder(spark)}/quarterbell-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty, and so removes from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Save ``rows`` in the shared folder and cut their lineage. A lost executor loses nothing."""
     shared_folder(rows.sparkSession)

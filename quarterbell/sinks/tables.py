@@ -9,6 +9,7 @@ under ``commits/`` lists it. Nothing is deleted, so running readers are never di
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbell.functions.filters import matches_request
-from quarterbell.runtime import cached, run_together
+from quarterbell.runtime import cached, no_rows, run_together
 from quarterbell.storage import Storage
 
 _PARTITION = "table_part"
@@ -42,6 +43,10 @@ class _Commit:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    @property
+    def has_partitions(self) -> bool:
+        return bool(self.partition_by and self.folders)
+
 
 class Table:
     """The table at ``path``. A new one is partitioned by the SQL expression ``partition_by``.
@@ -68,8 +73,7 @@ class Table:
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """Read the partitions in which ``rows`` would lie. A table not yet written is empty."""
         commit = self._last_commit()
-        if commit.schema is None:
-            return rows.limit(0)
+        commit.schema = commit.schema or rows.schema.jsonValue()
         return self._read(commit, _touched_partitions(commit, rows))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -94,9 +98,10 @@ class Table:
         Other partitions are neither read nor written, so a key must determine its partition.
         """
         if commit := self._next_commit(batch_id):
-            with cached(incoming):
+            commit.schema = commit.schema or incoming.schema.jsonValue()
+            with cached(incoming) if commit.has_partitions else nullcontext():
                 touched = _touched_partitions(commit, incoming)
-                stored = self._read(commit, touched) if commit.schema else incoming.limit(0)
+                stored = self._read(commit, touched)
                 for partition in touched:
                     commit.folders.pop(partition, None)
                 self._write(commit, combine(stored, incoming))
@@ -116,7 +121,7 @@ class Table:
         folders = [folder for name in partitions for folder in commit.folders.get(name, [])]
         schema = StructType.fromJson(commit.schema)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, commit: _Commit, rows: DataFrame) -> None:
@@ -177,7 +182,7 @@ def overwrite_all(contents: Mapping[Table, DataFrame]) -> None:
 
 
 def _touched_partitions(commit: _Commit, rows: DataFrame) -> list[str]:
-    if not (commit.partition_by and commit.folders):
+    if not commit.has_partitions:
         return list(commit.folders)
     return [name for (name,) in rows.select(_partition_value(commit)).distinct().collect()]
 

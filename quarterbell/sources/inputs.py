@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterbell.conventions import HTTP_OK, SITE_URL
 from quarterbell.functions.text import null_if_empty
+from quarterbell.runtime import no_rows
 from quarterbell.sources.schemas import INPUT_SCHEMAS
 from quarterbell.storage import Storage
 
@@ -56,7 +57,7 @@ def read_location(
 
 def empty_input(spark: SparkSession, name: str) -> DataFrame:
     """Stand in for an input that is switched off."""
-    return spark.createDataFrame([], INPUT_SCHEMAS[name]).limit(0)
+    return no_rows(spark, INPUT_SCHEMAS[name])
 
 
 def download_failure(payload: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbell.operators import earnings, schedules
-from quarterbell.operators.announcements import precedence, union_candidates
+from quarterbell.operators.announcements import precedence, service_candidates, union_candidates
 from quarterbell.operators.dedup import keep_first
 from quarterbell.operators.events import announcements_as_events
 from quarterbell.runtime import cached, checkpoint
@@ -99,6 +99,6 @@ def stream_disclosure_matches(
         # A repeated batch is not stored again, but must still run so that the join's state does.
         table.append(checkpoint(batch), batch_id)
 
-    plans = union_candidates(job.source("api_announcements"), None)
+    plans = service_candidates(job.source("api_announcements"))
     job.run(earnings.confirmed_plans(plans, job.source("fin_statements"), max_days_late), store)
     return table.read()

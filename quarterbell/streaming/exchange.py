@@ -31,7 +31,7 @@ def stream_new_workbook_links(
         with cached(links.workbook_urls(batch)) as seen:
             # The queue goes first: once the sightings hold an address, it no longer looks new.
             new = seen.join(sightings.read_touched(seen), "url", "left_anti")
-            queue.append(new.select("url", "first_seen"), batch_id)
+            queue.append(new.select("url"), batch_id)
             sightings.merge(seen, links.add_sightings, batch_id)
 
     job.run(links.workbook_links(job.source("schedule_pages"), site_url), store)

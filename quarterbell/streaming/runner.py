@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbell.runtime import output_folder
+from quarterbell.runtime import no_rows, output_folder
 from quarterbell.sinks.tables import Table
 from quarterbell.sources.inputs import read_location
 from quarterbell.sources.schemas import INPUT_SCHEMAS
@@ -70,7 +70,7 @@ class StreamJob:
             query.stop()
         if not Storage(self.spark, self.folder).names_in(f"{self.folder}/checkpoint/commits"):
             # Nothing has ever landed, but readers should still find the tables.
-            store(self.spark.createDataFrame([], stream.schema), None)
+            store(no_rows(self.spark, stream.schema), None)
 
     def _cut_into_files(self, location: str, name: str) -> str:
         """A file stream cannot split a table that is a single file, so that is done here, once."""
