@@ -8,12 +8,15 @@ from quarterbell.functions.text import ColumnOrName, as_column
 AMOUNT = "decimal(24,4)"
 
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# The usual form, which is quicker to match and cannot overflow.
+_PLAIN_NUMBER = r"\A[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal in ASCII digits as a double; null for anything else."""
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER), number).when(text.rlike(_NUMBER), finite(number))
 
 
 def parse_amount(text: ColumnOrName) -> Column:

@@ -24,15 +24,19 @@ def predict_volumes(bars: DataFrame, announcements: DataFrame, cutoff: date) ->
     history, today = code_history(), F.col("quote_date")
 
     def mean(width: int) -> Column:
-        return F.avg("log_volume").over(history.rowsBetween(-width, -1))
+        # A difference of running totals costs the same for any width.
+        total = F.lag("total").over(history) - F.lag("total", width + 1, 0.0).over(history)
+        return F.try_divide(total, F.least("n_earlier", F.lit(width)))
 
     def announces(after: Column, through: Column) -> Column:
         return F.exists("known_dates", lambda day: (day > after) & (day <= through))
 
     traded = bars.where("volume > 0").select(*BAR, F.log("volume").alias("log_volume"))
-    lagged = traded.withColumns(
+    counted = traded.withColumns(
+        {"n_earlier": F.row_number().over(history) - 1, "total": F.sum("log_volume").over(history)}
+    )
+    lagged = counted.withColumns(
         {
-            "n_earlier": F.row_number().over(history) - 1,
             **{f"mean_{width}": mean(width) for width in (1, 2, 5, _MIN_HISTORY, 60)},
             **{f"day_{back}": F.lag(today, back).over(history) for back in (1, 2, 3)},
         }

@@ -56,21 +56,30 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 
 def rolling_statistics(bars: DataFrame) -> DataFrame:
-    """Means over 25 and 75 bars and extremes over 250 bars of the split-adjusted close."""
-    history, close = code_history(), F.col("adjusted_close")
+    """Means over 25 and 75 bars and extremes over 250 bars of the split-adjusted close.
+
+    Spark goes through a sliding frame anew for every row. So only the shortest frame slides, and
+    the longer ones are put together from its results 25, 50, ... bars earlier.
+    """
+    history, close, stride = code_history(), F.col("adjusted_close"), 25
+    recent = history.rowsBetween(1 - stride, 0)
+    parts = {"total": F.sum(close), "high": F.max(close), "low": F.min(close)}
+    closes = adjust_for_splits(bars).where("close_price > 0").select(*BAR, close)
+    strides = closes.withColumns({name: part.over(recent) for name, part in parts.items()})
+
+    def last(width: int, part: str) -> list[Column]:
+        return [F.lag(part, back).over(history) for back in range(0, width, stride)]
 
     def mean(width: int) -> Column:
-        is_full = F.row_number().over(history) >= width
-        return F.when(is_full, F.avg(close).over(history.rowsBetween(1 - width, 0)))
+        return F.when(F.row_number().over(history) >= width, sum(last(width, "total")) / width)
 
-    year = history.rowsBetween(-249, 0)
-    return adjust_for_splits(bars).where("close_price > 0").select(
+    return strides.select(
         *BAR,
         close,
         mean(25).alias("mean_25"),
         mean(75).alias("mean_75"),
-        F.max(close).over(year).alias("high_250"),
-        F.min(close).over(year).alias("low_250"),
+        F.greatest(*last(250, "high")).alias("high_250"),
+        F.least(*last(250, "low")).alias("low_250"),
     )
 
 

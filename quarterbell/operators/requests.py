@@ -11,8 +11,11 @@ from quarterbell.functions.text import empty_if_null, non_empty
 from quarterbell.operators.listings import with_snapshot_date
 from quarterbell.operators.market_days import known_days
 from quarterbell.operators.skew import salted_join
+from quarterbell.runtime import shuffle_partitions
 from quarterbell.sources.schemas import MARKET_DAYS, Endpoint
 
+_RANGE = ["from_date", "to_date"]
+
 
 def served_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     return requests.where((F.col("endpoint") == endpoint.name) & (F.col("status") == HTTP_OK))
@@ -27,16 +30,10 @@ def answer_ranges(
     range, and meets only the facts of those months. The months that exist at all are taken from the
     date text of ``raw_facts``, which is cheap to scan.
     """
-    month = F.trunc(day, "month")
-    months = raw_facts.agg(F.collect_set(F.trunc(parse_date(day), "month"))).scalar()
-    wanted = F.filter("months", lambda start: _within(start, F.trunc("from_date", "month"), "to_date"))
-    lookups = requests.withColumn("months", months).select(
-        "request_id", "code", "from_date", "to_date", F.explode(wanted).alias("month")
-    )
-    answers = _join_by_code(lookups, facts.withColumn("month", month), "month", fact_id)
-    return answers.where(_within(F.col(day), "from_date", "to_date")).select(
-        "request_id", *facts.columns
-    )
+    lookups = _per_month(requests.select("request_id", "code", *_RANGE), raw_facts, day)
+    monthly = facts.withColumn("month", F.trunc(day, "month"))
+    answers = _join_by_code(lookups, monthly, "month", fact_id).where(_within(F.col(day), *_RANGE))
+    return answers.select("request_id", *facts.columns)
 
 
 def narrow_to_on_date(requests: DataFrame) -> DataFrame:
@@ -79,17 +76,21 @@ def market_day_ranges(requests: DataFrame, clamp: bool = False) -> DataFrame:
 
 def answer_market_days(ranges: DataFrame, day_rows: DataFrame) -> DataFrame:
     """One row per answerable request of ``market_day_ranges`` and day that it gets."""
-    # Every day is listed under its own divisions, and under '' for requests that name none.
+    asked = ranges.where("answerable").select(
+        "request_id", "holiday_division", "used_fallback", *_RANGE
+    )
+    # A day is listed under each of its divisions, and under '' for requests that name none.
     listed = day_rows.select(
         parse_date("market_date").alias("market_date"),
-        F.explode(F.array(F.lit(""), empty_if_null("holiday_division"))).alias("holiday_division"),
-    ).join(F.broadcast(known_days(day_rows)), "market_date")
-    days = listed.groupBy("holiday_division").agg(
-        F.collect_set(F.struct("market_date", "closed")).alias("days")
+        F.explode(F.array(F.lit(""), "holiday_division")).alias("holiday_division"),
+    )
+    days = listed.distinct().join(F.broadcast(known_days(day_rows)), "market_date")
+    days = days.withColumn("month", F.trunc("market_date", "month"))
+    lookups = _per_month(asked, day_rows, "market_date")
+    answers = salted_join(lookups, days, ["month", "holiday_division"], "request_id")
+    return answers.where(_within(F.col("market_date"), *_RANGE)).select(
+        "request_id", "market_date", "closed", "used_fallback"
     )
-    wanted = F.filter("days", lambda day: _within(day["market_date"], "from_date", "to_date"))
-    matched = salted_join(ranges.where("answerable"), days, ["holiday_division"], "request_id")
-    return matched.select("request_id", F.inline(wanted), "used_fallback")
 
 
 def hourly_failures(requests: DataFrame) -> DataFrame:
@@ -128,11 +129,19 @@ def frequent_codes(requests: DataFrame, min_share: float) -> DataFrame:
     return codes.where(F.col("approx_requests") >= 0.75 * min_share * F.col("endpoint_requests"))
 
 
+def _per_month(requests: DataFrame, raw_facts: DataFrame, day: str) -> DataFrame:
+    """One row per request and ``month`` of its range. The set of months is calendar-bounded."""
+    months = raw_facts.agg(F.collect_set(F.trunc(parse_date(day), "month"))).scalar()
+    first_month = F.trunc("from_date", "month")
+    wanted = F.filter("months", lambda month: _within(month, first_month, "to_date"))
+    return requests.withColumn("months", months).withColumn("month", F.explode(wanted)).drop("months")
+
+
 def _join_by_code(lookups: DataFrame, facts: DataFrame, period: str, fact_id: str) -> DataFrame:
     """Join on period and code, or on the period alone for lookups without a code."""
     named = salted_join(lookups.where(non_empty("code")), facts, [period, "code"], "request_id")
     # There are few periods, so each is cut into shards and its lookups visit them all.
-    n_shards = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = shuffle_partitions(facts.sparkSession)
     shards = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
     unnamed = salted_join(
         lookups.where(~non_empty("code")).drop("code").withColumn("shard", shards),

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 20_000
+from quarterbell.runtime import shuffle_partitions
+
+ROWS_PER_SALT = 5_000
 
 _HOT_KEYS = 1_000
 _GROUP_SALTS = 1_024
@@ -22,9 +24,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left equi-join that splits the hot keys of ``left`` by its column ``salt_by``.
 
-    Adaptive execution sees only the bytes that enter a join, so it misses a key whose many small
-    rows each match many others. Here the thousand largest keys are split by their row counts, and
-    only their partners are copied. Any other key holds under 0.1% of the rows and joins unsplit.
+    Adaptive execution sees only the bytes that enter a join. It would not split a key whose many
+    small rows each match many others, and would even merge such keys into one task. Here the
+    thousand largest keys are split by their row counts, only their partners are copied, and the
+    number of tasks is fixed. Any other key holds under 0.1% of the rows and joins unsplit.
     """
     keys = list(keys)
     large = left.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
@@ -35,7 +38,8 @@ def salted_join(
     right = right.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    left = left.drop("_salts").repartition(shuffle_partitions(left.sparkSession), *keys, "_salt")
+    return left.join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:

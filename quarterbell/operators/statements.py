@@ -11,6 +11,7 @@ from quarterbell.functions.text import empty_if_null, non_empty
 from quarterbell.operators.asof import join_as_of
 from quarterbell.operators.changes import value_changes
 from quarterbell.operators.dedup import keep_first, keep_latest_fetch
+from quarterbell.runtime import computed_once
 from quarterbell.sources import schemas
 
 DISCLOSURE_ORDER = ["disclosed_date", "disclosed_time", "disclosure_number"]
@@ -63,7 +64,7 @@ def cast_fields(raw: DataFrame) -> DataFrame:
     # A family is cast as one array, which keeps a hundred copies of each parser out of the plan.
     arrays, typed = {}, {}
     for number, (fields, parse) in enumerate(families):
-        arrays[f"_family{number}"] = F.transform(F.expr(f"array({', '.join(fields)})"), parse)
+        arrays[f"_family{number}"] = F.transform(_array_of(fields), parse)
         typed |= {name: f"_family{number}[{place}] as {name}" for place, name in enumerate(fields)}
     return raw.withColumns(arrays).selectExpr(*(typed.get(name, name) for name in raw.columns))
 
@@ -72,23 +73,25 @@ def amount_facts(
     disclosed: DataFrame, items: Sequence[str] = schemas.STATEMENT_AMOUNTS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per disclosure and amount that it really gives, with the columns in ``keep``."""
-    key = ["disclosure_number", "code", "disclosed_date", *keep]
-    stated = disclosed.unpivot(key, list(items), "item", "text")
-    item = F.col("item")
-    basis = F.when(item.startswith("next_forecast"), "next_year_forecast").when(
-        item.startswith("forecast"), "forecast"
+    texts = F.posexplode(_array_of(items)).alias("place", "text")
+    stated = disclosed.select("disclosure_number", "code", "disclosed_date", *keep, texts)
+    facts = computed_once(stated.where(non_empty("text")), "amount", parse_amount("text"))
+    item = F.get(F.lit(list(items)), "place")
+    basis = (
+        F.when(item.startswith("next_forecast"), "next_year_forecast")
+        .when(item.startswith("forecast"), "forecast")
+        .otherwise("result")
     )
-    facts = stated.where(non_empty("text")).select(
+    return facts.where("amount is not null").select(
         "disclosure_number",
-        item,
+        item.alias("item"),
         "code",
         "disclosed_date",
-        basis.otherwise("result").alias("basis"),
+        basis.alias("basis"),
         item.contains("solo").alias("non_consolidated"),
-        parse_amount("text").alias("amount"),
+        "amount",
         *keep,
     )
-    return facts.where("amount is not null")
 
 
 def last_reports(period_reports: DataFrame) -> DataFrame:
@@ -191,6 +194,10 @@ def surprises(profits: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _array_of(fields: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(fields)})")
+
+
 def _parse_flag(text: Column) -> Column:
     return F.when(text.isin("true", "false"), text == "true")
 

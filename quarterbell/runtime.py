@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SESSION_SETTINGS = {
@@ -54,11 +55,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{shared_folder(spark)}/quarterbell-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty, and so removes from plans."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters read, where a plain projection would be computed again."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Save ``rows`` in the shared folder and cut their lineage. A lost executor loses nothing."""
     shared_folder(rows.sparkSession)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbell.functions.filters import matches_request
-from quarterbell.runtime import cached, no_rows, run_together
+from quarterbell.runtime import cached, no_rows, run_together, shuffle_partitions
 from quarterbell.storage import Storage
 
 _PARTITION = "table_part"
@@ -32,7 +32,7 @@ def by_period(day: str, period: str = "month") -> str:
 
 def by_hash(spark: SparkSession, key: str) -> str:
     """Partition a table whose key holds no date, as finely as the session shuffles."""
-    return f"pmod(xxhash64({key}), {spark.conf.get('spark.sql.shuffle.partitions')})"
+    return f"pmod(xxhash64({key}), {shuffle_partitions(spark)})"
 
 
 @dataclass

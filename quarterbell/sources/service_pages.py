@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbell.conventions import SERVICE
 from quarterbell.operators.dedup import keep_first
+from quarterbell.runtime import computed_once
 from quarterbell.sources.inputs import download_failure
 from quarterbell.sources.schemas import Endpoint
 
@@ -28,7 +29,7 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     page = _parse_whole(F.col("body"), f"struct<`{endpoint.name}`: array<{endpoint.record_type}>>")
     ours = responses.where(F.col("endpoint") == endpoint.name)
     # The declared schema cannot tell broken JSON from another shape, so failures are parsed again.
-    pages = _with_reason(_computed_once(ours, "records", page[endpoint.name]), _members())
+    pages = _with_reason(computed_once(ours, "records", page[endpoint.name]), _members())
     return pages.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
@@ -41,8 +42,8 @@ def inspect_pages(responses: DataFrame, record_type: str = "struct<>") -> DataFr
     # Members come as text, in which an array and a string that spells one look the same.
     opens_array = F.rlike("body", F.concat(F.lit(r'"\Q'), "endpoint", F.lit(r'\E"\s*:\s*\[')))
     records = _parse_whole(members[F.col("endpoint")], f"array<{record_type}>")
-    pages = _computed_once(responses, "members", _members())
-    pages = _with_reason(_computed_once(pages, "records", F.when(opens_array, records)), members)
+    pages = computed_once(responses, "members", _members())
+    pages = _with_reason(computed_once(pages, "records", F.when(opens_array, records)), members)
     return pages.withColumn("next_key", members[_CURSOR]).drop("members")
 
 
@@ -78,7 +79,7 @@ def _members() -> Column:
 def _with_reason(pages: DataFrame, members: Column) -> DataFrame:
     all_objects = F.forall("records", lambda record: record.isNotNull())
     reason = download_failure("body").when(all_objects, None).when(members.isNull(), "malformed")
-    return _computed_once(pages, "reason", reason.otherwise("no_records"))
+    return computed_once(pages, "reason", reason.otherwise("no_records"))
 
 
 def _parse_whole(text: Column, data_type: str) -> Column:
@@ -95,8 +96,3 @@ def _parse_whole(text: Column, data_type: str) -> Column:
         return F.when(is_whole, F.get(parsed["items"], 0))
 
     return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), only_item), 0)
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that later filters read, where a plain projection would be computed again."""
-    return rows.withColumn(name, F.explode(F.array(value)))

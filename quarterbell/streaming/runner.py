@@ -78,8 +78,8 @@ class StreamJob:
         storage = Storage(self.spark, parts)
         if not storage.exists(parts):
             rows = read_location(self.spark, location, name)
-            n_files = max(self._batches, rows.rdd.getNumPartitions())
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self._batches))
             with storage.staging_folder(self.folder) as staging:
-                rows.repartition(n_files).write.parquet(f"{staging}/parts")
+                writer.parquet(f"{staging}/parts")
                 storage.move(f"{staging}/parts", parts)
         return parts

@@ -6,7 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from quarterbell.catalog import all_jobs
-from tests.support import assert_matches_sql
+from tests.awkward_data import roughen
+from tests.support import Folder, assert_matches_sql
 
 JOBS = all_jobs()
 
@@ -25,3 +26,14 @@ STATED = {name: sql for name in JOBS if (sql := _sql_of(name))}
 def test_job_matches_its_sql(spark, data_dir, name):
     result = JOBS[name](spark, data_dir).drop("created_at")
     assert assert_matches_sql(result, data_dir, STATED[name]) > 0
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(spark, data_root, tmp_path_factory):
+    return str(roughen(data_root / "sf0.001", Folder(tmp_path_factory.mktemp("awkward"))))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, as_on_a_cluster, name):
+    result = JOBS[name](spark, awkward_dir).drop("created_at")
+    assert_matches_sql(result, awkward_dir, STATED[name])
