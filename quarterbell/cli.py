@@ -19,7 +19,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="save the result as new Parquet folder")

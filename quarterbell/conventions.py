@@ -22,8 +22,8 @@ NAME_CELL = 2
 YEAR_END_CELL = 4
 QUARTER_CELL = 7
 
-# The holiday division of a day on which the exchange is closed.
-CLOSED_DIVISION = "0"
+# The holiday divisions that close the exchange. 1 is open, 2 a half day, 3 a holiday session.
+CLOSED_DIVISIONS = ("0",)
 
 # How many days of closures a calendar looks ahead.
 HORIZON_DAYS = 365

@@ -27,7 +27,7 @@ def score_bars(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
     Moves are measured in robust deviations of the code's own returns. The causes are:
 
     * ``impossible_prices``: a price is not positive, or the high is below the low;
-    * ``mistyped_price``: the close jumps and jumps back, or a price lies far outside the day's range;
+    * ``mistyped_price``: the close jumps and jumps back, or a price is far out of its range;
     * ``missed_split``: the close moves by a split ratio and stays there;
     * ``unexplained_jump``: any other large move. It counts a quarter ``near_disclosure``, that is
       when the issuer disclosed something since its previous close.
@@ -71,7 +71,9 @@ def _with_moves(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
     news = disclosed.select("code", F.col("disclosed_date").alias("disclosed")).distinct()
     # Dated a day early, so that the bar of the day itself sees the disclosure.
     news = news.withColumn("quote_date", F.date_sub("disclosed", 1))
-    informed = join_as_of(bars, news, ["code"], "quote_date", before={"last_news": F.max("disclosed")})
+    informed = join_as_of(
+        bars, news, ["code"], "quote_date", before={"last_news": F.max("disclosed")}
+    )
 
     def previous(value: Column) -> Column:
         earlier = history.rowsBetween(Window.unboundedPreceding, -1)

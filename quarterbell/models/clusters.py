@@ -25,8 +25,12 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int) -> DataFrame:
     centres = fit_centres(vectors, n_clusters, maxIter=50)
     while True:
         nearest = F.array_position("squares", F.array_min("squares")) - 1
-        assigned = _with_squares(vectors, centres).select("code", "vector", nearest.alias("cluster"))
-        summary = assigned.groupBy("cluster").agg(F.min("code"), Summarizer.mean(array_to_vector("vector")))
+        assigned = _with_squares(vectors, centres).select(
+            "code", "vector", nearest.alias("cluster")
+        )
+        summary = assigned.groupBy("cluster").agg(
+            F.min("code"), Summarizer.mean(array_to_vector("vector"))
+        )
         clusters, names, means = map(list, zip(*sorted(summary.collect())))
         centres = np.array([mean.toArray() for mean in means])
         place = F.array_position(F.lit(clusters), F.col("cluster")).cast("int")
@@ -45,7 +49,9 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int) -> DataFrame:
 def _with_squares(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the ``squares`` of each unit vector's distances to the centres."""
     offsets = F.lit((1 + (centres**2).sum(axis=1)).tolist())
-    squares = F.zip_with("dots", offsets, lambda dot, offset: F.greatest(offset - 2 * dot, F.lit(0.0)))
+    squares = F.zip_with(
+        "dots", offsets, lambda dot, offset: F.greatest(offset - 2 * dot, F.lit(0.0))
+    )
     return vectors.withColumn("dots", dot_products(vectors, centres)).withColumn("squares", squares)
 
 

@@ -44,7 +44,9 @@ def _examples(
 
 
 def _score(model, features: Sequence[Column]) -> Column:
-    terms = (_filled(feature) * float(weight) for feature, weight in zip(features, model.coefficients))
+    terms = (
+        _filled(feature) * float(weight) for feature, weight in zip(features, model.coefficients)
+    )
     return sum(terms, F.lit(model.intercept))
 
 

@@ -22,6 +22,7 @@ _PEERS = "code string, peer_rank int, peer_code string, similarity double"
 _FOUND = "code string, visit int, peer_code string, similarity double"
 _MAX_CELLS = 2_048
 _TRIAL_CODES = 128
+_MIN_CANDIDATES = 64
 
 
 def nearest_peers(
@@ -38,13 +39,15 @@ def nearest_peers(
     centres = fit_centres(vectors, n_cells, initMode="random", maxIter=4)
     # Of many identical vectors, the first few can serve as anyone's peers just as well as all.
     members = top_rows(vectors, ["vector"], ["code"], n_peers + 1, "copy")
-    members = checkpoint(members.select("code", "vector", _cells(members, centres, 1)[0].alias("cell")))
+    members = checkpoint(
+        members.select("code", "vector", _cells(members, centres, 1)[0].alias("cell"))
+    )
     sizes = np.zeros(len(centres), int)
     for cell, size in members.groupBy("cell").count().collect():
         sizes[cell] = size
 
     def search(codes: DataFrame, n_visits: int) -> DataFrame:
-        cells = _cells(codes, centres, n_visits, sizes, n_peers + 1)
+        cells = _cells(codes, centres, n_visits, sizes, n_peers + _MIN_CANDIDATES)
         return _search(checkpoint(codes.withColumn("cells", cells)), members, n_peers, block_rows)
 
     trial = search(vectors.orderBy(F.xxhash64("code"), "code").limit(_TRIAL_CODES), len(centres))
@@ -54,7 +57,11 @@ def nearest_peers(
 
 
 def _cells(
-    vectors: DataFrame, centres: np.ndarray, n: int, sizes: np.ndarray | None = None, at_least: int = 0
+    vectors: DataFrame,
+    centres: np.ndarray,
+    n: int,
+    sizes: np.ndarray | None = None,
+    at_least: int = 0,
 ) -> Column:
     """Each vector's ``n`` nearest cells, and more until their ``sizes`` add up to ``at_least``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)

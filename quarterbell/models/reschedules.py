@@ -19,7 +19,7 @@ def predict_moves(rows: DataFrame, cutoff: date) -> DataFrame:
     plan appeared. Weights are learned from the editions fetched before ``cutoff``.
     """
     plans = checkpoint(_plans(rows))
-    cases = checkpoint(salted_join(plans, _track_records(plans), ["code", "day"], "fiscal_year_end"))
+    cases = checkpoint(salted_join(plans, _track_records(plans), ["code", "day"], F.struct(*PLAN)))
     features = [
         F.log((F.col("n_moved") + 0.25) / (F.col("n_planned") - F.col("n_moved") + 1.75)),
         clip(F.datediff("first_date", "day"), 120) / 30,
@@ -48,7 +48,9 @@ def _plans(rows: DataFrame) -> DataFrame:
 
 def _track_records(plans: DataFrame) -> DataFrame:
     """Per issuer and day: how many of its plans had appeared, and had moved, on earlier days."""
-    happenings = plans.selectExpr("code", "stack(2, day, 1, 0, moved_on, 0, 1) as (day, planned, moved)")
+    happenings = plans.selectExpr(
+        "code", "stack(2, day, 1, 0, moved_on, 0, 1) as (day, planned, moved)"
+    )
     daily = happenings.dropna().groupBy("code", "day").sum("planned", "moved")
     earlier = Window.partitionBy("code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return daily.select(

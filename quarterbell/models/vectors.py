@@ -45,7 +45,9 @@ def return_vectors(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFr
 def fit_centres(vectors: DataFrame, k: int, **settings) -> np.ndarray:
     """At most ``k`` k-means centres of at least one vector, as the rows of a matrix."""
     features = vectors.select(array_to_vector("vector").alias("features"))
-    return np.array(KMeans(k=max(k, 2), seed=1, **settings).fit(features).clusterCenters())[:k]
+    # The block solver, which Spark may choose by itself, fails on fewer than k distinct vectors.
+    model = KMeans(k=max(k, 2), seed=1, solver="row", **settings).fit(features)
+    return np.array(model.clusterCenters())[:k]
 
 
 def dot_products(vectors: DataFrame, directions: np.ndarray) -> Column:

@@ -40,7 +40,8 @@ def join_latest_step(rows: DataFrame, day: str, steps: DataFrame, step_day: str)
     calendar-bounded, so it is broadcast and ``rows`` are not shuffled.
     """
     until = F.coalesce(F.date_sub(F.lead(step_day).over(Window.orderBy(step_day)), 1), step_day)
-    held = steps.withColumn("_day", until).withColumn("_day", F.explode(F.sequence(step_day, "_day")))
+    spans = steps.withColumn("_until", until)
+    held = spans.select(*steps.columns, F.explode(F.sequence(step_day, "_until")).alias("_day"))
     # Unlike a plain maximum, this leaves the plan of ``steps`` as it is, so its shuffle is reused.
     last_step = steps.agg(F.array_max(F.collect_list(step_day))).scalar()
     lookups = rows.withColumn("_day", F.when(F.col(day).isNotNull(), F.least(day, last_step)))

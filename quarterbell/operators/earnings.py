@@ -34,14 +34,33 @@ def match_filings(announcements: DataFrame, reports: DataFrame, max_days: int =
     nearest = F.least(early, late, F.lit(max_days))
     match = F.when(early == nearest, F.col("earlier")).when(late == nearest, F.col("later"))
     days_late = F.datediff("match.disclosed_date", "event_date")
-    outcome = F.when(days_late < 0, "early").when(days_late == 0, "on_time").when(days_late > 0, "late")
+    outcome = (
+        F.when(days_late < 0, "early")
+        .when(days_late == 0, "on_time")
+        .when(days_late > 0, "late")
+        .otherwise("unmatched")
+    )
     return around.withColumn("match", match).select(
         "code",
         "event_date",
         "match.disclosure_number",
         "match.disclosed_date",
         days_late.alias("days_late"),
-        outcome.otherwise("unmatched").alias("outcome"),
+        outcome.alias("outcome"),
+    )
+
+
+def unannounced(reports: DataFrame, announcements: DataFrame) -> DataFrame:
+    """The first reports of a period that came out on a day that was not published beforehand.
+
+    ``first_seen`` tells when that day was published after all, and is null if it never was.
+    """
+    first = keep_first(reports, PERIOD, DISCLOSURE_ORDER)
+    planned = announcements.selectExpr("code", "event_date as disclosed_date", "first_seen")
+    return (
+        first.join(planned, ["code", "disclosed_date"], "left")
+        .where("first_seen is null or to_date(first_seen) >= disclosed_date")
+        .select(*PERIOD, "disclosure_number", "disclosed_date", "first_seen")
     )
 
 
@@ -129,7 +148,9 @@ def price_reactions(reports: DataFrame, bars: DataFrame, max_days: int = 7) -> D
     return (
         chances.join(sessions, ["code", "reaction_date"])
         .where("previous_session < earliest and earliest <= reaction_date")
-        .select(*PERIOD, "disclosure_number", "reaction_date", "growth_1", "growth_5", "volume_ratio")
+        .select(
+            *PERIOD, "disclosure_number", "reaction_date", "growth_1", "growth_5", "volume_ratio"
+        )
     )
 
 
@@ -145,7 +166,9 @@ def valuations(bars: DataFrame, reports: DataFrame) -> DataFrame:
         .groupBy("code", F.col("disclosed_date").alias("quote_date"))
         .agg(F.max(F.struct("period_end", *DISCLOSURE_ORDER, *figures)).alias("published"))
     )
-    informed = join_as_of(bars, published, ["code"], "quote_date", before={"report": F.max("published")})
+    informed = join_as_of(
+        bars, published, ["code"], "quote_date", before={"report": F.max("published")}
+    )
     split = F.when(split_factor() != 1, F.struct("quote_date", split_factor().alias("factor")))
     so_far = code_history().rowsBetween(Window.unboundedPreceding, 0)
     since = F.filter("splits", lambda split: split["quote_date"] > F.col("report.period_end"))

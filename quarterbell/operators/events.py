@@ -53,7 +53,9 @@ def closures_with_fallback(
     days = checkpoint(days)
     if not days.where(within_horizon("market_date", run_date, horizon_days)).isEmpty():
         return coming_closures(days, run_date, horizon_days)
-    refusals = responses.where((F.col("endpoint") == MARKET_DAYS.name) & (F.col("status") != HTTP_OK))
+    refusals = responses.where(
+        (F.col("endpoint") == MARKET_DAYS.name) & (F.col("status") != HTTP_OK)
+    )
     message = refusals.agg(F.max_by(error_message(), "response_id")).first()[0]
     first, last = map(parse_date, covered_period(F.lit(message or "")))
     return closed_days(days).where(F.col("market_date").between(first, last))
@@ -108,7 +110,10 @@ def apply_changes(events: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def replay_runs(
-    run_dates: DataFrame, announcements: DataFrame, days: DataFrame, horizon_days: int = HORIZON_DAYS
+    run_dates: DataFrame,
+    announcements: DataFrame,
+    days: DataFrame,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Count the events that a calendar built on each ``run_date`` could have held.
 
@@ -116,30 +121,32 @@ def replay_runs(
     takes it back after the last. Daily sums of these steps are calendar-bounded, and their running
     totals are the counts.
     """
-    counts = ["n_closures", "n_announcements", "n_upcoming"]
 
-    def step(count: str, day: Column, size: Column) -> Column:
-        return F.struct(F.lit(count).alias("count"), day.alias("run_date"), size.alias("size"))
+    def step(counter: str, day: Column, size: Column | int = 1) -> Column:
+        return F.struct(
+            F.lit(counter).alias("counter"), day.alias("day"), F.lit(size).alias("size")
+        )
 
-    def while_ahead(count: str, day: str, known: Column | None = None) -> list[Column]:
+    def while_ahead(counter: str, day: str, known: Column | None = None) -> list[Column]:
         first = F.greatest(F.date_sub(day, horizon_days), F.lit(known))
         size = (first <= F.col(day)).cast("int")
-        return [step(count, first, size), step(count, F.date_add(day, 1), -size)]
+        return [step(counter, first, size), step(counter, F.date_add(day, 1), -size)]
+
+    def taken_by(rows: DataFrame, *steps: Column) -> DataFrame:
+        return rows.select(F.inline(F.array(*steps)))
 
-    known, one = F.to_date("first_seen"), F.lit(1)
-    announced = [step("n_announcements", known, one), *while_ahead("n_upcoming", "event_date", known)]
+    known = F.to_date("first_seen")
+    upcoming = while_ahead("n_upcoming", "event_date", known)
     steps = (
-        announcements.select(F.inline(F.array(*announced)))
-        .union(closed_days(days).select(F.inline(F.array(*while_ahead("n_closures", "market_date")))))
-        .union(run_dates.select(F.inline(F.array(step("n_runs", F.col("run_date"), one)))))
+        taken_by(announcements, step("n_announcements", known), *upcoming)
+        .union(taken_by(closed_days(days), *while_ahead("n_closures", "market_date")))
+        .union(taken_by(run_dates, step("n_runs", F.col("run_date"))))
     )
-    daily = steps.groupBy("run_date").agg(
-        *(
-            F.sum(F.when(F.col("count") == count, F.col("size")).otherwise(0)).alias(count)
-            for count in ["n_runs", *counts]
-        )
-    )
-    totals = daily.withColumns({n: F.sum(n).over(Window.orderBy("run_date")) for n in counts})
+    counts = ["n_closures", "n_announcements", "n_upcoming"]
+    sums = (F.expr(f"sum(if(counter = '{name}', size, 0)) {name}") for name in ["n_runs", *counts])
+    daily = steps.groupBy(F.col("day").alias("run_date")).agg(*sums)
+    to_date = Window.orderBy("run_date")
+    totals = daily.withColumns({name: F.sum(name).over(to_date) for name in counts})
     return totals.where("n_runs > 0").select(
         "run_date", horizon_end("run_date", horizon_days).alias("horizon_end"), *counts
     )

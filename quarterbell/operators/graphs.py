@@ -64,7 +64,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """True if each node that has a root has only one, and is not a root itself."""
     roles = links.selectExpr("stack(2, node, 1, root, 0) as (member, has_root)")
-    totals = roles.groupBy("member").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n"))
+    totals = roles.groupBy("member").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("n")
+    )
     return totals.where("has_root = 1 and n > 1").isEmpty()
 
 
@@ -74,7 +76,8 @@ def chain_members(links: DataFrame, starts: DataFrame) -> DataFrame:
     A node has one successor at most. Each pass doubles the length of the links, so a chain of n
     nodes takes about log2(n) passes, whether or not it ends in a cycle.
     """
-    jumps, reached = checkpoint(links.select("node", "successor")), checkpoint(starts.select("node"))
+    jumps = checkpoint(links.select("node", "successor"))
+    reached = checkpoint(starts.select("node"))
     n_before = 0
     while (n_reached := reached.count()) > n_before:
         n_before = n_reached

@@ -11,7 +11,7 @@ from quarterbell.functions.text import empty_if_null, name_key, non_empty, null_
 from quarterbell.operators.asof import join_latest_step
 from quarterbell.operators.dedup import keep_latest_fetch
 from quarterbell.operators.graphs import component_roots
-from quarterbell.operators.skew import with_group_min
+from quarterbell.operators.skew import salted_join, with_group_min
 from quarterbell.runtime import checkpoint
 from quarterbell.sources.schemas import LISTING_FIELDS
 
@@ -40,7 +40,10 @@ def with_snapshot_date(rows: DataFrame, day: str, snapshots: DataFrame) -> DataF
 
 
 def with_listing(rows: DataFrame, day: str, archive: DataFrame) -> DataFrame:
-    """Add to rows that are unique by code and day the issuer's listing of that day, if ``listed``."""
+    """Add each row's listing as of its day, and whether it was ``listed`` at all.
+
+    With one row per code and day, no key of the join can be hot.
+    """
     listings = latest_listings(archive).withColumn("listed", F.lit(True))
     listings = listings.drop(*(set(rows.columns) - {"code"}))
     dated = with_snapshot_date(rows, day, snapshot_dates(archive))
@@ -94,12 +97,10 @@ def issuer_groups(names: DataFrame) -> DataFrame:
     keyed = checkpoint(borne.select("code", name_key("company_name").alias("name")))
     links = with_group_min(keyed.where(non_empty("name")), "name", "code", "dst")
     roots = component_roots(links.select(F.col("code").alias("src"), "dst")).toDF("code", "root")
-    sizes = checkpoint(roots.groupBy(F.col("root").alias("issuer_code")).count())
     codes = keyed.select("code").distinct().join(roots, "code", "left")
-    issuers = codes.select("code", F.coalesce("root", "code").alias("issuer_code"))
-    return issuers.join(sizes, "issuer_code", "left").select(
-        "code", "issuer_code", (F.zeroifnull("count") + 1).cast("int").alias("n_codes")
-    )
+    issuers = checkpoint(codes.select("code", F.coalesce("root", "code").alias("issuer_code")))
+    sizes = issuers.groupBy("issuer_code").agg(F.count("*").cast("int").alias("n_codes"))
+    return salted_join(issuers, sizes, ["issuer_code"], "code").select(*issuers.columns, "n_codes")
 
 
 def peak_days(listed_announcements: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@
 may therefore be ordered in a single window or broadcast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbell.conventions import CLOSED_DIVISION
+from quarterbell.conventions import CLOSED_DIVISIONS
 from quarterbell.functions.dates import parse_date
 from quarterbell.functions.text import non_empty
 from quarterbell.operators.asof import join_latest_step
@@ -18,24 +20,42 @@ def read_day_flags(records: DataFrame) -> DataFrame:
     division, flag = F.col("holiday_division"), F.col("is_trading_day")
     json_type, digits = F.schema_of_variant(division), division.try_cast("string")
     is_integer = (json_type == "BIGINT") | ((json_type == "STRING") & digits.rlike(r"\A[0-9]+\z"))
+    is_boolean = F.schema_of_variant(flag) == "BOOLEAN"
     return records.withColumns(
         {
             "holiday_division": F.when(is_integer, digits.try_cast("int")),
-            "is_trading_day": F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.try_cast("boolean")),
+            "is_trading_day": F.when(is_boolean, flag.try_cast("boolean")),
         }
     )
 
 
-def says_closed() -> Column:
+def says_closed(closed_divisions: Sequence[str] = CLOSED_DIVISIONS) -> Column:
     """True for a row whose division or flag closes its day. Missing values mean open."""
-    by_division = F.col("holiday_division").cast("string").eqNullSafe(CLOSED_DIVISION)
-    return by_division | F.col("is_trading_day").eqNullSafe(False)
+    by_division = F.col("holiday_division").cast("string").isin(*closed_divisions)
+    return F.coalesce(by_division | ~F.col("is_trading_day"), F.lit(False))
 
 
-def known_days(rows: DataFrame) -> DataFrame:
+def known_days(rows: DataFrame, closed_divisions: Sequence[str] = CLOSED_DIVISIONS) -> DataFrame:
     """One row per valid ``market_date``. It is ``closed`` if any of its rows says so."""
     days = rows.groupBy(parse_date("market_date").alias("market_date"))
-    return days.agg(F.max(says_closed()).alias("closed")).where("market_date is not null")
+    closed = F.max(says_closed(closed_divisions))
+    return days.agg(closed.alias("closed")).where("market_date is not null")
+
+
+def disputed_days(archived: DataFrame, landed: DataFrame) -> DataFrame:
+    """The dates that some archived or landed rows call closed and others open, with their votes."""
+    sources = {"archived": archived, "landed": landed}
+    vote = F.when(says_closed(), "closed").otherwise("open")
+    archived_votes, landed_votes = (
+        rows.select(parse_date("market_date"), F.concat(F.lit(f"n_{source}_"), vote))
+        for source, rows in sources.items()
+    )
+    votes = archived_votes.union(landed_votes).toDF("market_date", "vote").dropna()
+    counts = [f"n_{source}_{state}" for source in sources for state in ("closed", "open")]
+    tally = votes.groupBy("market_date").pivot("vote", counts).count().fillna(0)
+    return tally.where(
+        "n_archived_closed + n_landed_closed > 0 and n_archived_open + n_landed_open > 0"
+    )
 
 
 def closed_days(days: DataFrame) -> DataFrame:
@@ -57,14 +77,17 @@ def day_index(days: DataFrame) -> DataFrame:
     """Every day from the first known to the last, with its state and the open days around it."""
     by_date = Window.orderBy("market_date")
     until = F.coalesce(F.date_sub(F.lead("market_date").over(by_date), 1), "market_date")
-    filled = days.select(F.col("market_date").alias("known"), "closed", until.alias("until")).select(
-        "*", F.explode(F.sequence("known", "until")).alias("market_date")
+    spans = days.select(F.col("market_date").alias("known"), "closed", until.alias("until"))
+    filled = spans.withColumn("market_date", F.explode(F.sequence("known", "until")))
+    state = (
+        F.when(F.col("market_date") != F.col("known"), "unknown")
+        .when(F.col("closed"), "closed")
+        .otherwise("open")
     )
-    state = F.when(F.col("market_date") != F.col("known"), "unknown").when(F.col("closed"), "closed")
     open_day = F.when(F.col("day_state") == "open", F.col("market_date"))
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     later = Window.orderBy(F.desc("market_date")).rowsBetween(Window.unboundedPreceding, -1)
-    return filled.select("market_date", state.otherwise("open").alias("day_state")).withColumns(
+    return filled.select("market_date", state.alias("day_state")).withColumns(
         {
             "open_ordinal": F.count(open_day).over(by_date).cast("int"),
             "previous_open": F.max(open_day).over(earlier),

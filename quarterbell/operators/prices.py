@@ -40,7 +40,8 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     }
     if "volume" in bars.columns:
         adjusted["adjusted_volume"] = F.try_divide("volume", factor)
-    return bars.withColumn("cumulative_factor", F.coalesce(product, F.lit(1.0))).withColumns(adjusted)
+    factored = bars.withColumn("cumulative_factor", F.coalesce(product, F.lit(1.0)))
+    return factored.withColumns(adjusted)
 
 
 def with_growth(bars: DataFrame) -> DataFrame:

@@ -137,7 +137,9 @@ def most_traded(bars: DataFrame, n: int) -> DataFrame:
     """The ``n`` codes with the highest turnover of each day, and their share of that day's."""
     traded = bars.where("turnover_value > 0").select(*BAR, "turnover_value")
     totals = traded.groupBy("quote_date").agg(F.sum("turnover_value").alias("day_total"))
-    leaders = top_rows(traded, ["quote_date"], [F.desc("turnover_value"), "code"], n, "turnover_rank")
+    leaders = top_rows(
+        traded, ["quote_date"], [F.desc("turnover_value"), "code"], n, "turnover_rank"
+    )
     return leaders.join(F.broadcast(totals), "quote_date").selectExpr(
         "quote_date",
         "turnover_rank",

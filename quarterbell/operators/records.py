@@ -27,9 +27,13 @@ def statement_records(pages: DataFrame, **filters) -> DataFrame:
     return records.where(matches_request(parse_date("disclosed_date"), **filters))
 
 
+def market_day_rows(pages: DataFrame) -> DataFrame:
+    """Market days with typed flags and their date as text, like the rows of the archive."""
+    return read_day_flags(page_records(first_landings(pages), schemas.MARKET_DAYS))
+
+
 def market_day_records(pages: DataFrame, **filters) -> DataFrame:
-    records = read_day_flags(page_records(first_landings(pages), schemas.MARKET_DAYS))
-    dated = records.withColumn("market_date", parse_date("market_date"))
+    dated = market_day_rows(pages).withColumn("market_date", parse_date("market_date"))
     return dated.where(matches_request("market_date", **filters))
 
 
@@ -43,7 +47,11 @@ def quote_records(pages: DataFrame, **filters) -> DataFrame:
 
 def quote_columns(quotes: DataFrame) -> list[Column]:
     """The fixed columns of a typed quote table. One that ``quotes`` lacks is a typed null."""
-    types = {"code": "string", **dict.fromkeys(schemas.QUOTE_NUMBERS, "double"), "quote_date": "date"}
+    types = {
+        "code": "string",
+        **dict.fromkeys(schemas.QUOTE_NUMBERS, "double"),
+        "quote_date": "date",
+    }
     present = set(quotes.columns)
     return [
         F.col(name) if name in present else F.lit(None).cast(data_type).alias(name)
@@ -57,7 +65,7 @@ def undated_quotes(pages: DataFrame) -> DataFrame:
 
 
 def quote_rejects(pages: DataFrame, reason: Column) -> DataFrame:
-    """As rejects: the failed quote pages, and each landed record for which there is a ``reason``."""
+    """As rejects: the failed quote pages, and each landed record that has a ``reason``."""
     records = page_records(usable_pages(pages), schemas.QUOTES)
     payload = F.to_json(F.struct(*schemas.QUOTE_FIELDS))
     return all_rejects(

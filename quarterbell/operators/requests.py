@@ -134,7 +134,8 @@ def _per_month(requests: DataFrame, raw_facts: DataFrame, day: str) -> DataFrame
     months = raw_facts.agg(F.collect_set(F.trunc(parse_date(day), "month"))).scalar()
     first_month = F.trunc("from_date", "month")
     wanted = F.filter("months", lambda month: _within(month, first_month, "to_date"))
-    return requests.withColumn("months", months).withColumn("month", F.explode(wanted)).drop("months")
+    offered = requests.withColumn("months", months)
+    return offered.select(*requests.columns, F.explode(wanted).alias("month"))
 
 
 def _join_by_code(lookups: DataFrame, facts: DataFrame, period: str, fact_id: str) -> DataFrame:

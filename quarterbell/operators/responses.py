@@ -4,11 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbell.operators.graphs import chain_members
+from quarterbell.operators.skew import salted_join
 from quarterbell.runtime import checkpoint
 from quarterbell.sources.service_pages import first_landings, inspect_pages, usable_pages
 
 SHORT_PULL_PAGES = 256
 
+# JSON's names for the types of a Spark variant. All other types are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def field_usage(responses: DataFrame) -> DataFrame:
     """How often, and when, each endpoint sent each field with each JSON type."""
@@ -44,21 +54,12 @@ def pull_states(responses: DataFrame, short_pull_pages: int = SHORT_PULL_PAGES)
     A pull of at most ``short_pull_pages`` pages is walked within one row. Longer ones are never
     gathered in one place, but followed with joins.
     """
-    pages = first_landings(inspect_pages(responses).withColumn("records", F.size("records")))
-    pages = checkpoint(pages.select("pull_id", "response_id", "sent_key", "next_key", "records"))
-    targets = pages.select("pull_id", "sent_key", "response_id")
-    sizes = pages.groupBy("pull_id").agg(F.count("*").alias("n_landed"))
-    pages = checkpoint(
-        pages.join(targets.toDF("pull_id", "next_key", "successor"), ["pull_id", "next_key"], "left")
-        .join(checkpoint(sizes), "pull_id")
-        .withColumnRenamed("response_id", "node")
-    )
-
+    pages = _linked_pages(responses)
     is_short = F.col("n_landed") <= short_pull_pages
     chains, long_pulls = _walk_short_pulls(pages.where(is_short)), pages.where(~is_short)
     if not long_pulls.isEmpty():
-        links, starts = long_pulls.where("successor is not null"), long_pulls.where("sent_key is null")
-        chains = chains.union(chain_members(links, starts))
+        links = long_pulls.where("successor is not null")
+        chains = chains.union(chain_members(links, long_pulls.where("sent_key is null")))
 
     on_chain = F.isnotnull("on_chain")
     ends_chain = on_chain & F.isnull("successor")
@@ -87,6 +88,17 @@ def pull_states(responses: DataFrame, short_pull_pages: int = SHORT_PULL_PAGES)
     )
 
 
+def _linked_pages(responses: DataFrame) -> DataFrame:
+    """Each page as a ``node``, with its ``successor`` and the size of its pull, ``n_landed``."""
+    counted = inspect_pages(responses).withColumn("records", F.size("records"))
+    columns = ["pull_id", "response_id as node", "sent_key", "next_key", "records"]
+    pages = checkpoint(first_landings(counted).selectExpr(*columns))
+    successors = pages.selectExpr("pull_id", "sent_key as next_key", "node as successor")
+    sizes = pages.groupBy("pull_id").agg(F.count("*").alias("n_landed"))
+    sized = salted_join(pages, sizes, ["pull_id"], "node")
+    return checkpoint(sized.join(successors, ["pull_id", "next_key"], "left"))
+
+
 def _walk_short_pulls(pages: DataFrame) -> DataFrame:
     pulls = pages.groupBy("pull_id").agg(
         F.max(F.when(F.isnull("sent_key"), F.col("node"))).alias("start"),
@@ -102,8 +114,6 @@ def _walk_short_pulls(pages: DataFrame) -> DataFrame:
 
 
 def _json_type(value: str) -> Column:
+    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array"}
-    names |= {"OBJECT": "object"}
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(lookup[spark_type], F.lit("number"))
+    return F.coalesce(names[spark_type], F.lit("number"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbell.functions.text import ColumnOrName
 from quarterbell.runtime import shuffle_partitions
 
 ROWS_PER_SALT = 5_000
@@ -18,11 +19,11 @@ def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    salt_by: str,
+    salt_by: ColumnOrName,
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An inner or left equi-join that splits the hot keys of ``left`` by its column ``salt_by``.
+    """An inner or left equi-join that splits the hot keys of ``left`` by a hash of ``salt_by``.
 
     Adaptive execution sees only the bytes that enter a join. It would not split a key whose many
     small rows each match many others, and would even merge such keys into one task. Here the

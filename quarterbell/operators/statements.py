@@ -120,7 +120,9 @@ def single_quarters(periods: DataFrame) -> DataFrame:
     quarter_no = F.array_position(F.lit(QUARTERS), F.col("period_type")).cast("int")
     fiscal_month = F.year("fiscal_year_end") * 12 + F.month("fiscal_year_end")
     # On this axis the quarter before is 1 back, and the same quarter of last year 120.
-    placed = periods.withColumns({"quarter_no": quarter_no, "place": fiscal_month * 10 + quarter_no})
+    placed = periods.withColumns(
+        {"quarter_no": quarter_no, "place": fiscal_month * 10 + quarter_no}
+    )
     usable = placed.where("quarter_no > 0 and place is not null")
     quarters = keep_first(usable, ["code", "place"], [F.desc("period_end")])
 
@@ -148,9 +150,10 @@ def profit_forecasts(disclosed: DataFrame) -> DataFrame:
     """One row per disclosure and fiscal year for which it gives a full-year profit ``forecast``."""
     this_year = parse_date("current_fiscal_year_end_date")
     next_year = F.nullif(parse_date("next_fiscal_year_end_date"), this_year)
+    years = {"forecast_profit": this_year, "next_forecast_profit": next_year}
     given = (
         F.struct(year_end.alias("fiscal_year_end"), parse_amount(amount).alias("forecast"))
-        for year_end, amount in ((this_year, "forecast_profit"), (next_year, "next_forecast_profit"))
+        for amount, year_end in years.items()
     )
     return disclosed.select("code", *DISCLOSURE_ORDER, F.inline(F.array(*given))).dropna()
 
@@ -179,7 +182,9 @@ def annual_profits(period_reports: DataFrame) -> DataFrame:
 
 def surprises(profits: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Compare ``annual_profits`` with the last forecast made on an earlier day."""
-    daily = forecasts.groupBy("code", F.col("fiscal_year_end").alias("period_end"), "disclosed_date")
+    daily = forecasts.groupBy(
+        "code", F.col("fiscal_year_end").alias("period_end"), "disclosed_date"
+    )
     last_of_day = daily.agg(F.max(F.struct(*DISCLOSURE_ORDER, "forecast")).alias("said"))
     compared = join_as_of(
         profits, last_of_day, PERIOD, "disclosed_date", before={"last": F.max("said")}

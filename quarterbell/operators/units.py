@@ -35,11 +35,16 @@ def with_units(disclosed: DataFrame) -> DataFrame:
         F.log10(F.try_divide(parse_number(per_share), parse_number(total)))
         for total, per_share in _PER_SHARE_FIGURES.items()
     )
-    shares = (positive(parse_number(name)) for name in ("average_number_of_shares", "issued_shares"))
+    shares = (
+        positive(parse_number(name)) for name in ("average_number_of_shares", "issued_shares")
+    )
     # The median of the pairs, so that one mistyped figure cannot rescale a whole disclosure.
     measured = disclosed.withColumn("ratios", F.sort_array(F.array_compact(F.array(*ratios))))
     measured = measured.withColumns(
-        {"ratio": F.expr("get(ratios, int(size(ratios) / 2))"), "shares": F.log10(F.coalesce(*shares))}
+        {
+            "ratio": F.expr("get(ratios, int(size(ratios) / 2))"),
+            "shares": F.log10(F.coalesce(*shares)),
+        }
     )
     own = _nearest_unit(F.col("ratio") + F.col("shares"))
     issuers = measured.groupBy("code").agg(

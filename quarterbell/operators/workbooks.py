@@ -16,7 +16,7 @@ from quarterbell.functions.cells import (
 from quarterbell.functions.dates import iso_date
 from quarterbell.operators.dedup import keep_first, keep_latest_fetch
 from quarterbell.operators.rejects import all_rejects, rejected_downloads, rejected_rows
-from quarterbell.sources.workbooks import sheet_rows
+from quarterbell.sources.workbooks import sheet_rows, unusable_workbooks
 
 _COUNTS = ["n_urls", "n_readable", "rows_parsed", "rows_kept"]
 
@@ -127,3 +127,39 @@ def audit_counts(urls: DataFrame, decoded: DataFrame) -> DataFrame:
     per_url = tallies.groupBy("url").agg(*sums)
     total = per_url.agg(*sums).select(F.lit("total"), F.lit(""), *_COUNTS)
     return per_url.select(F.lit("workbook").alias("scope"), "url", *_COUNTS).union(total)
+
+
+def failed_downloads(urls: DataFrame, files: DataFrame) -> DataFrame:
+    """The linked ``urls`` that give the calendar no workbook, with the ``reason``.
+
+    That is ``never_tried``; ``status`` if no try succeeded; or else ``empty`` or ``malformed``, for
+    the latest download that did.
+    """
+    tries = files.groupBy("url").agg(
+        F.count("*").alias("n_tries"),
+        F.max("fetched_at").alias("last_tried"),
+        F.max(F.col("status") == HTTP_OK).alias("succeeded"),
+    )
+    damaged = unusable_workbooks(linked_downloads(files, urls)).select("url", "reason")
+    reason = (
+        F.when(F.isnull("n_tries"), "never_tried")
+        .when(~F.col("succeeded"), "status")
+        .otherwise(F.col("reason"))
+    )
+    judged = urls.join(tries, "url", "left").join(damaged, "url", "left")
+    return judged.select(
+        "url", reason.alias("reason"), F.zeroifnull("n_tries").alias("n_tries"), "last_tried"
+    ).where("reason is not null")
+
+
+def header_usage(decoded: DataFrame, header_row: int) -> DataFrame:
+    """In how many workbooks, and when, each column has had each header."""
+    cells = decoded.where(F.col("row_pos") == header_row).select(
+        "url", "fetched_at", F.posexplode("cells").alias("col_pos", "cell")
+    )
+    return cells.groupBy("col_pos", cell_text(F.col("cell")).alias("header")).agg(
+        F.count("*").alias("n_workbooks"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.min("url").alias("example_url"),
+    )

@@ -42,7 +42,9 @@ def reject_announcement_rows(
     and, if it has no date yet, ``undated_announcements``. Returns the rejected ones.
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, output_dir)
-    triaged = announcements.triage_rows(archive.raw("api_announcements"), archive.raw("workbook_rows"))
+    triaged = announcements.triage_rows(
+        archive.raw("api_announcements"), archive.raw("workbook_rows")
+    )
     accepted, rejected, undated = (
         Table(spark, f"{folder}/{outcome}_announcements")
         for outcome in ("accepted", "rejected", "undated")
@@ -77,7 +79,9 @@ def announcements_on_closed_days(spark: SparkSession, data_dir: str) -> DataFram
     """Flag earnings dates that fall on a closure, with the open days around them."""
     archive = Archive(spark, data_dir)
     flagged = on_closed_days(archive.issuer_announcements(), "event_date", archive.days())
-    return flagged.select("code", "event_date", "company_name", "source", "previous_open", "next_open")
+    return flagged.select(
+        "code", "event_date", "company_name", "source", "previous_open", "next_open"
+    )
 
 
 def announcements_with_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +105,15 @@ def schedule_vs_disclosure(spark: SparkSession, data_dir: str, *, max_days: int
     return earnings.match_filings(archive.issuer_announcements(), archive.reports(), max_days)
 
 
+def unannounced_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find what the calendar missed: reports whose day no source had published beforehand."""
+    archive = Archive(spark, data_dir)
+    return earnings.unannounced(archive.reports(), archive.issuer_announcements())
+
+
 def days_to_next_announcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every bar with the next earnings date that was known on its day, without look-ahead."""
     archive = Archive(spark, data_dir)
-    return earnings.countdowns(archive.quoted_days(), archive.issuer_announcements(), archive.days())
+    return earnings.countdowns(
+        archive.quoted_days(), archive.issuer_announcements(), archive.days()
+    )

@@ -63,6 +63,12 @@ SCHEDULE_VS_DISCLOSURE = statement(f"""
     qualify row_number() over (partition by a.code, event_date
         order by abs(disclosed_date - event_date), {DISCLOSURE_ORDER}) = 1""")
 
+UNANNOUNCED_REPORTS = statement(f"""
+    select r.code, period_end, disclosure_number, disclosed_date, first_seen
+    from reports r left join issuer_dates a on a.code = r.code and event_date = disclosed_date
+    qualify row_number() over (partition by r.code, period_end order by {DISCLOSURE_ORDER}) = 1
+        and (first_seen < disclosed_date) is not true""")
+
 DAYS_TO_NEXT_ANNOUNCEMENT = statement("""
     select *, (next_date - quote_date)::int as calendar_days,
         if(next_date is null, null, (select count(*)::int from open_dates

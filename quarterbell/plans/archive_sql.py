@@ -38,7 +38,9 @@ def period_end(message: str, end: int) -> str:
 
 
 def records(endpoint: schemas.Endpoint, view: str = "first_records") -> str:
-    fields = (f"""record->>'$."{name}"' as {column}""" for column, name in endpoint.json_names.items())
+    fields = (
+        f"""record->>'$."{name}"' as {column}""" for column, name in endpoint.json_names.items()
+    )
     return f"""
         select response_id, pull_id, fetched_at, row_pos, {", ".join(fields)}, '{SERVICE}' as source
         from {view} where endpoint = '{endpoint.name}'"""

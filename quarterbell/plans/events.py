@@ -9,6 +9,7 @@ from quarterbell.conventions import ARCHIVE_RUN_DATE, HORIZON_DAYS
 from quarterbell.operators import events
 from quarterbell.operators.announcements import (
     merge_candidates,
+    merge_full_codes,
     reported_rejects,
     triage_rows,
     union_candidates,
@@ -29,18 +30,21 @@ def event_calendar(
     horizon_days: int = HORIZON_DAYS,
     use_service: bool = True,
     use_workbooks: bool = True,
+    canonical_codes: bool = False,
     created_at: datetime | None = None,
 ) -> DataFrame:
     """Build the calendar from the archive: all earnings dates, and the closures in the horizon.
 
     Replaces the ``events`` table whole and returns it. Rows whose date cannot be read are reported
-    in ``event_rejects``; rows without any date are skipped silently.
+    in ``event_rejects``; rows without any date are skipped silently. With ``canonical_codes``,
+    the short and the full code of an issuer give one event instead of two.
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, output_dir)
     service = archive.raw("api_announcements", use_service)
     sheet_rows = archive.raw("workbook_rows", use_workbooks)
+    merge = merge_full_codes if canonical_codes else merge_candidates
     calendar = events.calendar_events(
-        merge_candidates(union_candidates(service, sheet_rows)),
+        merge(union_candidates(service, sheet_rows)),
         events.coming_closures(archive.days(), run_date, horizon_days),
     )
     bad_days = archive.raw("market_days").where(is_undated_closure()).selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbell.conventions import ENTRY_PAGE, HEADER_ROW, SITE_URL
 from quarterbell.operators import links, workbooks
 from quarterbell.operators.rejects import all_rejects, rejected_downloads
-from quarterbell.runtime import cached, output_folder, spread
+from quarterbell.runtime import cached, checkpoint, output_folder, spread
 from quarterbell.sinks.tables import Table, overwrite_all
 from quarterbell.sources.inputs import read_input
 from quarterbell.sources.service_pages import inspect_pages
@@ -35,14 +35,18 @@ def discover_workbook_urls(
 def page_link_depth(
     spark: SparkSession, data_dir: str, *, site_url: str = SITE_URL, entry_page: str = ENTRY_PAGE
 ) -> DataFrame:
-    """Find how many clicks from the entry page each page and workbook lies, if it can be reached."""
+    """Find how many clicks from the entry page each page and workbook lies, if any."""
     pages = read_input(spark, data_dir, "schedule_pages", site_url)
     files = read_input(spark, data_dir, "workbook_files", site_url)
     return links.link_depths(pages, files, site_url, entry_page)
 
 
 def scan_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, header_row: int = HEADER_ROW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    header_row: int = HEADER_ROW,
 ) -> DataFrame:
     """Decode the first sheet of every downloaded workbook into typed cells.
 
@@ -139,6 +143,22 @@ def quarantine_bad_inputs(
     return table.read().select("input_table", "input_id", "status", "reason")
 
 
+def plan_workbook_downloads(
+    spark: SparkSession, data_dir: str, *, site_url: str = SITE_URL
+) -> DataFrame:
+    """List the linked workbooks that must be downloaded (again) before their dates can be used."""
+    files = read_input(spark, data_dir, "workbook_files", site_url)
+    return workbooks.failed_downloads(checkpoint(_linked_urls(spark, data_dir, site_url)), files)
+
+
+def workbook_layout_drift(
+    spark: SparkSession, data_dir: str, *, header_row: int = HEADER_ROW
+) -> DataFrame:
+    """Show the headers that each column has had. Cells are read by position, so a shift matters."""
+    files = spread(read_input(spark, data_dir, "workbook_files"), "file_id")
+    return workbooks.header_usage(decode_workbooks(files, header_row - 1), header_row)
+
+
 def _linked_urls(spark: SparkSession, data_dir: str, site_url: str) -> DataFrame:
     return discover_workbook_urls(spark, data_dir, site_url=site_url).select("url")
 

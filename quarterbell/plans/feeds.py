@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,16 @@ from quarterbell.conventions import (
 from quarterbell.functions.ical import vevent
 from quarterbell.functions.text import non_empty, null_if_empty
 from quarterbell.operators import events
-from quarterbell.operators.announcements import merge_candidates, read_service_rows, union_candidates
+from quarterbell.operators.announcements import (
+    merge_candidates,
+    merge_full_codes,
+    read_service_rows,
+    union_candidates,
+)
 from quarterbell.operators.links import page_rejects, workbook_links
 from quarterbell.operators.listings import with_listing
-from quarterbell.operators.market_days import is_undated_closure, known_days, read_day_flags
+from quarterbell.operators.market_days import is_undated_closure, known_days
+from quarterbell.operators.records import announcement_records, market_day_rows
 from quarterbell.operators.rejects import all_rejects, rejected_downloads, rejected_rows
 from quarterbell.operators.workbooks import linked_downloads, workbook_rejects
 from quarterbell.plans.archive import Archive
@@ -29,7 +36,7 @@ from quarterbell.sinks.tables import Table
 from quarterbell.sources.feeds import read_feed_events, read_ordered_feeds, summarize_feeds
 from quarterbell.sources.inputs import empty_input, read_input, read_location
 from quarterbell.sources.schemas import ANNOUNCEMENTS, MARKET_DAYS
-from quarterbell.sources.service_pages import first_landings, page_records, parse_pages
+from quarterbell.sources.service_pages import parse_pages
 from quarterbell.sources.workbooks import decode_workbooks, sheet_rows
 
 log = logging.getLogger(__name__)
@@ -48,13 +55,16 @@ def publish_calendar_feed(
     workbooks_path: str | None = None,
     use_service: bool = True,
     use_workbooks: bool = True,
+    canonical_codes: bool = False,
+    max_unusable_inputs: int | None = None,
     site_url: str = SITE_URL,
 ) -> DataFrame:
     """Publish one calendar of earnings dates and closures from the landed downloads.
 
     Writes ``calendar.ics``, or ``feed_path``, and a ``rejects`` table of whatever could not be
-    used; bad inputs never stop the run. The ``*_path`` options name inputs that lie outside
-    ``data_dir``. Returns the events as read back from the published file.
+    used. Bad inputs do not stop the run, unless more than ``max_unusable_inputs`` downloads fail:
+    then the previous feed stays. The ``*_path`` options name inputs outside ``data_dir``. Returns
+    the events as read back from the published file.
     """
     folder = output_folder(spark, output_dir)
     feed_path = feed_path or f"{folder}/calendar.ics"
@@ -76,8 +86,7 @@ def publish_calendar_feed(
         cached(parse_pages(responses, MARKET_DAYS)) as day_pages,
         cached(decode_workbooks(linked_downloads(files, urls), HEADER_ROW)) as workbooks,
     ):
-        plans = page_records(first_landings(plan_pages), ANNOUNCEMENTS)
-        day_rows = read_day_flags(page_records(first_landings(day_pages), MARKET_DAYS))
+        plans, day_rows = announcement_records(plan_pages), market_day_rows(day_pages)
         rejects = all_rejects(
             rejected_downloads(plan_pages, "api_responses"),
             rejected_downloads(day_pages, "api_responses"),
@@ -85,15 +94,22 @@ def publish_calendar_feed(
             page_rejects(web_pages),
             workbook_rejects(workbooks),
         )
+        store_rejects = partial(Table(spark, f"{folder}/rejects").overwrite, rejects)
+        if max_unusable_inputs is not None:
+            n_unusable = rejects.where("row_pos is null").count()
+            if n_unusable > max_unusable_inputs:
+                store_rejects()
+                raise RuntimeError(f"{n_unusable} downloads are unusable; see {folder}/rejects")
 
         def publish() -> None:
-            announcements = merge_candidates(union_candidates(plans, sheet_rows(workbooks)))
+            merge = merge_full_codes if canonical_codes else merge_candidates
+            announcements = merge(union_candidates(plans, sheet_rows(workbooks)))
             closures = events.closures_with_fallback(
                 known_days(day_rows), responses, run_date, horizon_days
             )
             publish_feed(events.calendar_events(announcements, closures), feed_path)
 
-        run_together(spark, publish, lambda: Table(spark, f"{folder}/rejects").overwrite(rejects))
+        run_together(spark, publish, store_rejects)
     log.info("published %s; rejects are in %s/rejects", feed_path, folder)
     return read_feed_events(spark, feed_path)
 
@@ -131,7 +147,9 @@ def write_sector_feeds(
         feeds = announced.select("feed").union(sectors).distinct()
         closures = events.coming_closures(archive.days(), run_date, horizon_days)
         entries = announced.unionByName(events.closures_for_feeds(feeds, closures))
-        published = publish_feeds(entries, f"{output_folder(spark, output_dir)}/sector_feeds", feeds)
+        published = publish_feeds(
+            entries, f"{output_folder(spark, output_dir)}/sector_feeds", feeds
+        )
     return summarize_feeds(spark, published)
 
 

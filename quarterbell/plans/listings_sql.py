@@ -5,7 +5,8 @@ from quarterbell.plans.archive_sql import statement
 _VERSIONED = "company_name, sector33_code, scale_category, market_code"
 
 LISTING_HISTORY = statement(f"""
-    select code, min(snapshot_date) as valid_from, arg_max_null(next_date, snapshot_date) as valid_to,
+    select code, min(snapshot_date) as valid_from,
+        arg_max_null(next_date, snapshot_date) as valid_to,
         {_VERSIONED}, count(*)::int as n_snapshots
     from (
         select *, snapshot_no - row_number() over (

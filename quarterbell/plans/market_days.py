@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbell.operators.market_days import closure_runs, day_index
+from quarterbell.operators.market_days import closure_runs, day_index, disputed_days
+from quarterbell.operators.records import market_day_rows
 from quarterbell.plans.archive import Archive
+from quarterbell.sources.schemas import MARKET_DAYS
+from quarterbell.sources.service_pages import parse_pages
 
 
 def open_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +17,10 @@ def open_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def closure_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join consecutive closed days into breaks, such as long weekends and the new-year closure."""
     return closure_runs(Archive(spark, data_dir).days())
+
+
+def market_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which the sources disagree, since one wrong row publishes a closure."""
+    archive = Archive(spark, data_dir)
+    pages = parse_pages(archive.raw("api_responses"), MARKET_DAYS)
+    return disputed_days(archive.raw("market_days"), market_day_rows(pages))

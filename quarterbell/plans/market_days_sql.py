@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the market-day jobs."""
 
-from quarterbell.plans.archive_sql import statement
+from quarterbell.plans.archive_sql import day, statement
+from quarterbell.plans.service_sql import LOAD_MARKET_DAYS
 
 OPEN_DAY_INDEX = statement("""
     select d.market_date,
@@ -24,3 +25,20 @@ CLOSURE_SPANS = statement("""
             select market_date, market_date - (row_number() over (order by market_date))::int as run
             from known_days where closed)
         group by run)""")
+
+MARKET_DAY_CONFLICTS = statement(f"""
+    select market_date,
+        count(*) filter (not landed and closed) as n_archived_closed,
+        count(*) filter (not landed and not closed) as n_archived_open,
+        count(*) filter (landed and closed) as n_landed_closed,
+        count(*) filter (landed and not closed) as n_landed_open
+    from (
+        select *, coalesce(holiday_division = '0' or not is_trading_day, false) as closed
+        from (
+            select {day("market_date")} as market_date, holiday_division, is_trading_day,
+                false as landed
+            from market_days
+            union all
+            select market_date, holiday_division::text, is_trading_day, true
+            from ({LOAD_MARKET_DAYS})))
+    where market_date is not null group by all having count(distinct closed) = 2""")

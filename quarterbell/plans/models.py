@@ -19,7 +19,7 @@ from quarterbell.plans.archive import Archive
 def predict_disclosure_dates(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Predict when each period will be reported, to fill the calendar before a date is published."""
+    """Predict when each period will be reported, to fill the calendar before a date is set."""
     return predict_lags(Archive(spark, data_dir).reports(), cutoff)
 
 
@@ -56,7 +56,9 @@ def approx_similar_issuers(spark: SparkSession, data_dir: str, *, peers: int = 5
     return nearest_peers(return_vectors(Archive(spark, data_dir).returns()), peers)
 
 
-def cluster_issuers_by_returns(spark: SparkSession, data_dir: str, *, clusters: int = 17) -> DataFrame:
+def cluster_issuers_by_returns(
+    spark: SparkSession, data_dir: str, *, clusters: int = 17
+) -> DataFrame:
     """Group codes by how their prices move together, as an alternative to the official sectors."""
     return cluster_vectors(return_vectors(Archive(spark, data_dir).returns()), clusters)
 

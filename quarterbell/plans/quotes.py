@@ -134,7 +134,7 @@ def top_turnover_by_day(spark: SparkSession, data_dir: str, *, top: int = 10) ->
 
 
 def approx_quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate in one scan how many codes and bars the archive covers per month, year and in all."""
+    """Estimate in one scan how many codes and bars there are per month, per year and in all."""
     return quotes.coverage_estimates(Archive(spark, data_dir).raw("daily_quotes"))
 
 

@@ -4,8 +4,8 @@ from quarterbell.plans.archive_sql import QUOTE_NUMBERS, statement
 
 QUOTE_HISTORY = statement(f"""
     select code, quote_date, {QUOTE_NUMBERS}, fetched_at, n_fetches
-    from bars natural join (select code, quote_date, count(*) as n_fetches from fetches group by all)
-""")
+    from bars
+    natural join (select code, quote_date, count(*) as n_fetches from fetches group by all)""")
 
 UPSERT_DAILY_QUOTES = statement(f"""
     select code, quote_date, {QUOTE_NUMBERS}, fetched_at,
@@ -86,7 +86,8 @@ EWMA_VOLATILITY = statement("""
         from growths)""")
 
 MARKET_BETA = statement("""
-    select code, count(*)::int as n_days, covar_pop(own, market) / nullif(var_pop(market), 0) as beta,
+    select code, count(*)::int as n_days,
+        covar_pop(own, market) / nullif(var_pop(market), 0) as beta,
         if(var_pop(own) * var_pop(market) > 0, corr(own, market), null) as correlation
     from (
         select code, ln(growth) as own, avg(ln(growth)) over (partition by quote_date) as market

@@ -41,7 +41,9 @@ def listed_info_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     raw = archive.raw("listed_info")
     asked = requests.served_requests(archive.raw("api_requests"), schemas.LISTINGS)
-    answers = requests.answer_listings(asked, listings.latest_listings(raw), listings.snapshot_dates(raw))
+    answers = requests.answer_listings(
+        asked, listings.latest_listings(raw), listings.snapshot_dates(raw)
+    )
     return answers.select("request_id", "code", "snapshot_date", *schemas.LISTING_ATTRIBUTES)
 
 

@@ -15,7 +15,8 @@ QUOTE_ANSWERS = f"""
     where endpoint = 'daily_quotes' and status = 200"""
 
 STATEMENT_ANSWERS = f"""
-    select request_id, disclosure_number, d.code, disclosed_date, type_of_document, net_sales, profit
+    select request_id, disclosure_number, d.code, disclosed_date, type_of_document,
+        net_sales, profit
     from api_requests r join (select *, unnest([code, '']) as asked from disclosures) d
         on coalesce(r.code, '') = asked and {_in_range("disclosed_date")}
     where endpoint = 'statements' and status = 200 and coalesce(on_date = disclosed_date, true)"""

@@ -1,8 +1,8 @@
 """Jobs that read, load and audit the data service's landed JSON pages.
 
 A ``scan_*`` job gives the records of one endpoint. Its ``load_*`` job also stores them, replacing
-the table so that a rerun doubles nothing, and sets failed pages aside in ``<table>_rejects``. A page
-that landed twice counts once; a filter that is empty lets everything pass.
+the table so that a rerun doubles nothing, and sets failed pages aside in ``<table>_rejects``.
+A page that landed twice counts once; a filter that is empty lets everything pass.
 """
 
 from collections.abc import Callable
@@ -28,7 +28,9 @@ def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = first_landings(inspect_pages(_responses(spark, data_dir), "map<string, variant>"))
     page = ["endpoint", "pull_id", "response_id"]
     unpacked = pages.select(*page, F.posexplode("records").alias("row_pos", "record"))
-    return unpacked.select(*page, F.col("row_pos").cast("bigint"), F.to_json("record").alias("record"))
+    return unpacked.select(
+        *page, F.col("row_pos").cast("bigint"), F.to_json("record").alias("record")
+    )
 
 
 def scan_api_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,9 @@ def load_daily_quotes(
 ) -> DataFrame:
     """Store typed quotes in the ``quotes`` table. Records with a bad date join the rejects."""
     read = partial(records.quote_records, code=code, from_date=from_date, to_date=to_date)
-    return _load(spark, data_dir, output_dir, schemas.QUOTES, "quotes", read, records.undated_quotes)
+    return _load(
+        spark, data_dir, output_dir, schemas.QUOTES, "quotes", read, records.undated_quotes
+    )
 
 
 def scan_statements(
@@ -153,7 +157,7 @@ def load_market_days(
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields and JSON types each endpoint really sends; they vary by plan and version."""
+    """Show which fields and JSON types each endpoint sends; they vary by plan and version."""
     return responses.field_usage(_responses(spark, data_dir))
 
 

@@ -11,7 +11,8 @@ LOAD_API_ANNOUNCEMENTS = statement(f"{_STORED} from ({records(schemas.ANNOUNCEME
 LOAD_STATEMENTS = statement(f"{_STORED} from ({records(schemas.STATEMENTS)})")
 
 LOAD_LISTED_INFO = statement(f"""
-    {_STORED} replace ({day("snapshot_date")} as snapshot_date) from ({records(schemas.LISTINGS)})""")
+    {_STORED} replace ({day("snapshot_date")} as snapshot_date)
+    from ({records(schemas.LISTINGS)})""")
 
 LOAD_DAILY_QUOTES = statement(f"""
     select response_id, row_pos, code, {QUOTE_NUMBERS}, quote_date, source from landed_quotes""")

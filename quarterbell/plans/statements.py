@@ -25,7 +25,9 @@ _OVERVIEW = [
 ]
 
 
-def upsert_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_statements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge landed disclosure pages into ``stored_statements``; later versions replace earlier.
 
     The table keeps all fields, and is first filled from the archive if it does not exist. Failed

@@ -42,10 +42,12 @@ STATEMENT_FACTS = statement(f"""
     where amount is not null""")
 
 _LAST_REPORTS = f"""
-    select code, period_end, disclosure_number, disclosed_date, type_of_current_period as period_type,
-        {day("current_fiscal_year_end_date")} as fiscal_year_end, {amount("net_sales")} as net_sales,
-        {amount("operating_profit")} as operating_profit, {amount("profit")} as profit,
-        (count(*) over term)::int as n_reports, min(disclosed_date) over term as first_disclosed_date
+    select code, period_end, disclosure_number, disclosed_date,
+        type_of_current_period as period_type,
+        {day("current_fiscal_year_end_date")} as fiscal_year_end,
+        {amount("net_sales")} as net_sales, {amount("operating_profit")} as operating_profit,
+        {amount("profit")} as profit, (count(*) over term)::int as n_reports,
+        min(disclosed_date) over term as first_disclosed_date
     from reports
     window term as (partition by code, period_end)
     qualify row_number() over (term order by {DISCLOSURE_ORDER} desc) = 1"""
@@ -57,7 +59,8 @@ STANDALONE_QUARTERS = statement(f"""
         select *, date_trunc('month', fiscal_year_end) as ends,
             list_position(['1Q', '2Q', '3Q', 'FY'], period_type) as quarter_no
         from ({_LAST_REPORTS}) where quarter_no > 0 and ends is not null
-        qualify row_number() over (partition by code, ends, quarter_no order by period_end desc) = 1),
+        qualify row_number() over (
+            partition by code, ends, quarter_no order by period_end desc) = 1),
     parts as (
         select q.code, q.ends, q.quarter_no, q.period_end,
             (q.net_sales - if(q.quarter_no = 1, 0, p.net_sales))::decimal(24,4) as quarter_sales,
@@ -86,7 +89,8 @@ EARNINGS_SURPRISE = statement(f"""
                 where f.code = r.code and f.fiscal_year_end = r.period_end
                     and f.disclosed_date < r.disclosed_date) as last_forecast
         from reports r where type_of_current_period = 'FY' and {amount("r.profit")} is not null
-        qualify row_number() over (partition by code, period_end order by {DISCLOSURE_ORDER}) = 1)""")
+        qualify row_number() over (
+            partition by code, period_end order by {DISCLOSURE_ORDER}) = 1)""")
 
 EARNINGS_PRICE_REACTION = statement(f"""
     with firsts as (
@@ -100,8 +104,8 @@ EARNINGS_PRICE_REACTION = statement(f"""
     select r.code, period_end, disclosure_number, quote_date as reaction_date,
         adjusted_close / base as growth_1, fifth / base as growth_5,
         if(usual > 0, adjusted_volume / usual, null) as volume_ratio
-    from firsts r asof join sessions s on r.code = s.code and
-        disclosed_date + if(disclosed_time <> '' and disclosed_time < '15:00:00', 0, 1) <= quote_date
+    from firsts r asof join sessions s on r.code = s.code and quote_date >=
+        disclosed_date + if(disclosed_time <> '' and disclosed_time < '15:00:00', 0, 1)
     where quote_date - disclosed_date <= 7 and base is not null""")
 
 POINT_IN_TIME_VALUATION = statement(f"""

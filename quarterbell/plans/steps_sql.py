@@ -61,7 +61,9 @@ DISTINCT_EVENTS = statement(f"""
     select {_EVENT} from candidates
     qualify row_number() over (partition by code, event_date order by summary) = 1""")
 
-FILTER_CLOSED_DAYS = statement("from market_days where holiday_division = '0' or not is_trading_day")
+FILTER_CLOSED_DAYS = statement(
+    "from market_days where holiday_division = '0' or not is_trading_day"
+)
 
 DATE_HORIZON = statement("""
     select request_id, requested_at::date as horizon_start, horizon_start + 365 as horizon_end

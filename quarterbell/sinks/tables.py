@@ -142,10 +142,9 @@ class Table:
         self._publish(commit)
 
     def _written_folders(self, write: str) -> dict[str, str]:
-        prefix, names = f"{_PARTITION}=", self._storage.names_in(f"{self.path}/{write}")
-        return {
-            name.removeprefix(prefix): f"{write}/{name}" for name in names if name.startswith(prefix)
-        }
+        names = self._storage.names_in(f"{self.path}/{write}")
+        partitions = (name for name in names if name.startswith(f"{_PARTITION}="))
+        return {name.partition("=")[2]: f"{write}/{name}" for name in partitions}
 
     def _publish(self, commit: _Commit) -> None:
         draft = f"{self.path}/commits/{uuid.uuid4().hex}.draft"

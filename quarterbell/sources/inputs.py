@@ -9,8 +9,9 @@ they landed, in a folder called ``<name>``:
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quarterbell.conventions import HTTP_OK, SITE_URL
 from quarterbell.functions.text import null_if_empty
@@ -19,6 +20,7 @@ from quarterbell.sources.schemas import INPUT_SCHEMAS
 from quarterbell.storage import Storage
 
 _DOWNLOADS = ("api_responses", "schedule_pages", "workbook_files")
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RESPONSE_PATH = r"\A/([^/]+)/([0-9]+)/([0-9]+)_([0-9]{3})(?:_([^/]+))?\.json\z"
 
 
@@ -26,29 +28,38 @@ def read_input(
     spark: SparkSession, data_dir: str, name: str, site_url: str = SITE_URL
 ) -> DataFrame:
     """Read the input called ``name`` from ``data_dir``, with its declared schema."""
-    location = f"{data_dir}/{name}.parquet"
-    if name in _DOWNLOADS and not Storage(spark, location).exists(location):
-        location = f"{data_dir}/{name}"
-    return read_location(spark, location, name, site_url)
+    return read_location(spark, locate_input(spark, data_dir, name), name, site_url)
+
+
+def locate_input(spark: SparkSession, data_dir: str, name: str) -> str:
+    table = f"{data_dir}/{name}.parquet"
+    is_table = name not in _DOWNLOADS or Storage(spark, table).exists(table)
+    return table if is_table else f"{data_dir}/{name}"
 
 
 def read_location(
-    spark: SparkSession, location: str, name: str, site_url: str = SITE_URL
+    spark: SparkSession,
+    location: str,
+    name: str,
+    site_url: str = SITE_URL,
+    reader: DataFrameReader | DataStreamReader | None = None,
 ) -> DataFrame:
-    """Read the input called ``name`` from a ``.parquet`` table or a folder of landed files."""
-    location = str(location).rstrip("/")
+    """Read the input called ``name`` from a ``.parquet`` table or a folder of landed files.
+
+    Pass ``spark.readStream`` as the ``reader`` to follow the files as they land.
+    """
+    location, reader = str(location).rstrip("/"), reader or spark.read
     if location.endswith(".parquet") or name not in _DOWNLOADS:
-        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
-    files = _landed_files(spark, location)
-    if name == "api_responses":
-        return _as_responses(files)
-    downloads = files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.concat(F.lit(site_url), "path").alias("url"),
-        F.lit(HTTP_OK).alias("status"),
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(location)
+    root = Storage(spark, location).qualify(location)
+    files = reader.load(location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).select(
+        F.regexp_replace("path", rf"\A{re.escape(root)}", "").alias("path"),
         "content",
-        "fetched_at",
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
     )
+    if name == "api_responses":
+        return _as_responses(files)
+    downloads = _as_downloads(files, site_url)
     if name == "workbook_files":
         return downloads
     pages = downloads.withColumn("content", _as_text("content"))
@@ -66,13 +77,13 @@ def download_failure(payload: str) -> Column:
     return F.when(F.col("status") != HTTP_OK, "status").when(is_empty, "empty")
 
 
-def _landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    root = Storage(spark, folder).qualify(folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def _as_downloads(files: DataFrame, site_url: str) -> DataFrame:
     return files.select(
-        F.regexp_replace("path", rf"\A{re.escape(root)}", "").alias("path"),
+        F.xxhash64("path").alias("file_id"),
+        F.concat(F.lit(site_url), "path").alias("url"),
+        F.lit(HTTP_OK).alias("status"),
         "content",
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        "fetched_at",
     )
 
 

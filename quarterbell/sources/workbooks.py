@@ -58,7 +58,9 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
 def sheet_cells(decoded: DataFrame) -> DataFrame:
     """One row per cell that is not blank, with its value in the column for its kind."""
     cell = F.col("cell")
-    cells = decoded.select("file_id", "row_pos", F.posexplode_outer("cells").alias("col_pos", "cell"))
+    cells = decoded.select(
+        "file_id", "row_pos", F.posexplode_outer("cells").alias("col_pos", "cell")
+    )
     return cells.where(cell.isNotNull()).select(
         "file_id",
         "row_pos",

@@ -9,6 +9,7 @@ from quarterbell.operators import earnings, schedules
 from quarterbell.operators.announcements import precedence, service_candidates, union_candidates
 from quarterbell.operators.dedup import keep_first
 from quarterbell.operators.events import announcements_as_events
+from quarterbell.operators.skew import salted_join
 from quarterbell.runtime import cached, checkpoint
 from quarterbell.sinks.feeds import publish_feed
 from quarterbell.sinks.tables import by_hash, by_period
@@ -69,10 +70,11 @@ def stream_reschedule_tracker(
         return keep_first(updates.read(), schedules.PLAN, [F.desc("batch_id")]).drop("batch_id")
 
     def store(batch: DataFrame, batch_id: int | None) -> None:
-        with cached(batch):
-            history.append(batch, batch_id)
-            touched = batch.select(*schedules.PLAN).distinct()
-            rows = history.read_touched(touched).join(touched, schedules.PLAN, "left_semi")
+        with cached(batch.distinct()) as landed:
+            history.append(landed, batch_id)
+            touched = landed.select(*schedules.PLAN).distinct()
+            nearby = history.read_touched(landed)
+            rows = salted_join(nearby, touched, schedules.PLAN, F.struct(*schedules.EDITION_ORDER))
             changed = schedules.moved_plans(schedules.plan_moves(rows))
             if updates.exists():
                 changed = changed.join(states(), changed.columns, "left_anti")

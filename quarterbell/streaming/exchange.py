@@ -43,6 +43,7 @@ def stream_workbook_ingest(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    site_url: str = SITE_URL,
     header_row: int = HEADER_ROW,
     batches: int = BATCHES,
     poll_seconds: int | None = None,
@@ -63,6 +64,6 @@ def stream_workbook_ingest(
                 lambda: quarantine.append(rejected_downloads(decoded, "workbook_files"), batch_id),
             )
 
-    job.run(job.source("workbook_files"), store)
+    job.run(job.source("workbook_files", site_url), store)
     fields = ["code", "event_date", "company_name", "fiscal_quarter"]
     return table.read().where("row_pos is not null").select("url", "row_pos", "file_id", *fields)

@@ -1,6 +1,14 @@
 """DuckDB SQL for what each streaming job holds once all of its input has landed."""
 
-from quarterbell.plans.archive_sql import SUMMARY, TYPED_NUMBERS, UID, day, period_end, records, statement
+from quarterbell.plans.archive_sql import (
+    SUMMARY,
+    TYPED_NUMBERS,
+    UID,
+    day,
+    period_end,
+    records,
+    statement,
+)
 from quarterbell.sources.schemas import QUOTES
 
 STREAM_CALENDAR_REFRESH = statement(f"""

@@ -5,10 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbell.conventions import SITE_URL
 from quarterbell.runtime import no_rows, output_folder
 from quarterbell.sinks.tables import Table
-from quarterbell.sources.inputs import read_location
-from quarterbell.sources.schemas import INPUT_SCHEMAS
+from quarterbell.sources.inputs import locate_input, read_location
 from quarterbell.storage import Storage
 
 BATCHES = 3
@@ -36,16 +36,15 @@ class StreamJob:
         self._batches = batches
         self._poll_seconds = poll_seconds
 
-    def source(self, name: str) -> DataFrame:
-        """The input table called ``name`` as a stream of its files."""
-        location = f"{self._data_dir}/{name}.parquet"
+    def source(self, name: str, site_url: str = SITE_URL) -> DataFrame:
+        """The input called ``name`` as a stream of its files."""
+        location = locate_input(self.spark, self._data_dir, name)
         if not Storage(self.spark, location).is_folder(location):
             location = self._cut_into_files(location, name)
-        n_files = len(read_location(self.spark, location, name).inputFiles())
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if n_files:
+        reader = self.spark.readStream
+        if n_files := len(read_location(self.spark, location, name).inputFiles()):
             reader = reader.option("maxFilesPerTrigger", math.ceil(n_files / self._batches))
-        return reader.parquet(location)
+        return read_location(self.spark, location, name, site_url, reader)
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)

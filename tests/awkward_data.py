@@ -7,10 +7,22 @@ from datetime import date, datetime
 from quarterbell.sources.schemas import INPUT_SCHEMAS
 from tests.support import Folder, cell, input_rows
 
-_DATES = ["2024-5-10", "2024-05-10", "2024-05-11", "2023-12-31", "2024-02-30", "2019-01-01", "2031-1-1"]
+_DATES = [
+    "2024-5-10",
+    "2024-05-10",
+    "2024-05-11",
+    "2023-12-31",
+    "2024-02-30",
+    "2019-01-01",
+    "2031-1-1",
+]
 _TEXTS = [None, "", " ", "0", "-3", "2.5e0", "0.5", "x;y,\r\nz", "ｘ", "𠮷", "FY", "true"]
 _CODES = ["777X0", "777X0", "777X0", "777X", "777x0", "", None]
-_MOMENTS = [datetime(2024, 5, 9, 23, 59, 59, 999_999), datetime(2024, 5, 10), datetime(2024, 10, 10)]
+_MOMENTS = [
+    datetime(2024, 5, 9, 23, 59, 59, 999_999),
+    datetime(2024, 5, 10),
+    datetime(2024, 10, 10),
+]
 _CELLS = [
     *map(cell, [None, "", "　", "777X", -7.5, 1e19, float("nan"), *_MOMENTS]),
     {"kind": "date"},
@@ -20,7 +32,7 @@ _CELLS = [
 
 
 def roughen(data_dir, folder: Folder, seed: int = 1) -> Folder:
-    """Fill ``folder`` with the tables of ``data_dir`` plus nulls, junk, ties, copies and a hot code."""
+    """Copy the tables of ``data_dir``, adding nulls, junk, ties, copies and a hot code."""
     rng = random.Random(seed)
     for name in INPUT_SCHEMAS:
         distinct = {repr(row): row for row in input_rows(data_dir, name)}.values()
@@ -62,6 +74,8 @@ def _roughened(rng, row):
 def _roughened_body(rng, body, endpoint):
     try:
         page = json.loads(body)
-        return json.dumps({**page, endpoint: [_roughened(rng, record) for record in page[endpoint]]})
+        return json.dumps(
+            {**page, endpoint: [_roughened(rng, record) for record in page[endpoint]]}
+        )
     except (KeyError, TypeError, ValueError):
         return body

@@ -56,13 +56,17 @@ def first_sheet(content):
 
     sheet_id = re.search(r'<sheet [^>]*r:id="(\w+)"', xml["workbook.xml"])[1]
     target = re.search(rf'Id="{sheet_id}"[^>]*Target="([^"]*)"', xml["_rels/workbook.xml.rels"])[1]
-    epoch = datetime(1904, 1, 1) if 'date1904="1"' in xml["workbook.xml"] else datetime(1899, 12, 30)
+    epoch = datetime(1904, 1, 1) if 'date1904="1"' in xml["workbook.xml"] else datetime(
+        1899, 12, 30
+    )
     shared = re.findall(r"<si>(.*?)</si>", xml.get("sharedStrings.xml", ""), re.S)
     dated = {"14", "22", *re.findall(r'numFmtId="(\d+)" formatCode="y', xml["styles.xml"])}
     styles = re.findall(r'numFmtId="(\d+)"', xml["styles.xml"].partition("<cellXfs")[2])
 
     rows = {}
-    for letter, row, tags, body in re.findall(r'<c r="(\D)(\d+)"([^/>]*)>(.*?)</c>', xml[target], re.S):
+    for letter, row, tags, body in re.findall(
+        r'<c r="(\D)(\d+)"([^/>]*)>(.*?)</c>', xml[target], re.S
+    ):
         tags, value = dict(re.findall(r'(\w+)="(\w+)"', tags)), text(body)
         match tags.get("t"):
             case "s":
@@ -101,7 +105,9 @@ def sheet_announcements(file):
                 "file_id": file["file_id"],
                 "row_pos": row_pos,
                 "event_date": cells[0].date(),
-                "code": "%04d" % cells[1] if isinstance(cells[1], float) else plain(cells[1]).strip(),
+                "code": "%04d" % cells[1] if isinstance(cells[1], float) else plain(
+                    cells[1]
+                ).strip(),
                 "company_name": plain(cells.get(2, "")).strip(),
                 "fiscal_quarter": plain(cells.get(7, "")).strip(),
                 "fiscal_year_end": ends,

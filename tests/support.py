@@ -29,7 +29,7 @@ class Folder:
         return str(self.path)
 
     def add(self, name, *rows):
-        """Rows are dicts. Ids count up, the status is 200 and other fields are null unless given."""
+        """Unless a row gives them, ids count up, the status is 200 and the rest is null."""
         schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
         filled = []
         for row in rows:
@@ -113,4 +113,7 @@ def _same_value(got, wanted):
 
 def _sort_key(row):
     """Nulls first. Floats count only to six digits, so that rounding does not reorder rows."""
-    return [(value is not None, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
+    return [
+        (value is not None, float(f"{value:.6g}") if isinstance(value, float) else value)
+        for value in row
+    ]

@@ -21,13 +21,22 @@ def test_every_job_explains_itself(capsys):
 def test_options_have_the_types_of_their_parameters():
     parse = build_parser().parse_args
     assert parse(["event_calendar", "data"]).run_date == date.today()
-    merge = parse(["merge_by_source_priority", "data", "--no-use-service", "--priority", WORKBOOKS, SERVICE])
-    assert (merge.use_service, merge.use_workbooks, merge.priority) == (False, True, [WORKBOOKS, SERVICE])
+    merge = parse(
+        ["merge_by_source_priority", "data", "--no-use-service", "--priority", WORKBOOKS, SERVICE]
+    )
+    assert (merge.use_service, merge.use_workbooks, merge.priority) == (
+        False,
+        True,
+        [WORKBOOKS, SERVICE],
+    )
     assert parse(["load_daily_quotes", "data", "--code", "00420"]).code == "00420"
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, folder, output_dir):
-    folder.add("market_days", *({"market_date": f"2024-1-{day}", "holiday_division": "0"} for day in (1, 9)))
+    folder.add(
+        "market_days",
+        *({"market_date": f"2024-1-{day}", "holiday_division": "0"} for day in (1, 9)),
+    )
     options = ["--run-date", "2024-01-01", "--horizon-days", "7", "--save", output_dir]
     main(["event_calendar", str(folder), *options])
     assert rows_of(spark.read.parquet(output_dir), "uid") == [("holiday-2024-01-01",)]

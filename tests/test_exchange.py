@@ -120,13 +120,15 @@ def scanned(spark, folder, *contents, output_dir=None):
 
 
 def test_every_way_of_storing_a_cell_is_read(spark, folder):
-    strings = "<si><t> a </t></si><si><r><t>決</t></r><r><t>算</t></r><rPh><t>ケ</t></rPh></si><si><t/></si>"
+    strings = "<si><t> a </t></si>"
+    strings += "<si><r><t>決</t></r><r><t>算</t></r><rPh><t>ケ</t></rPh></si><si><t/></si>"
     rows = """
         <row r="5"><c r="A5"><v>5</v></c></row>
         <row r="6"><c r="A6" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="C6" t="s"><v>2</v></c>
             <c r="D6" t="e"><v>#N/A</v></c><c r="E6" s="1"/><c r="AB6" t="b"><v>0</v></c></row>
         <row r="9"><c r="B9"><f>1+1</f><v>2.5</v></c><c r="C9" t="str"><f>A6</f><v>007</v></c></row>
-        <row><c t="inlineStr"><is><t>x_x000D_y</t></is></c><c t="d"><v>2024-05-10T00:00:00</v></c></row>"""
+        <row><c t="inlineStr"><is><t>x_x000D_y</t></is></c>
+            <c t="d"><v>2024-05-10T00:00:00</v></c></row>"""
     assert scanned(spark, folder, raw_workbook(rows, strings_xml=strings)) == [
         (6, 0, "text", " a "),
         (6, 1, "text", "決算"),
@@ -151,7 +153,9 @@ def test_dates_follow_the_epoch_of_their_workbook(spark, folder):
         cells = "".join(f'<c s="1"><v>{serial}</v></c>' for serial in serials)
         return raw_workbook(f'<row r="6">{cells}</row>', **options)
 
-    cells = scanned(spark, folder, dates(1, 61, 45422.9999999, 1e300), dates(43960.5, date1904=True))
+    cells = scanned(
+        spark, folder, dates(1, 61, 45422.9999999, 1e300), dates(43960.5, date1904=True)
+    )
     assert [value for *_, value in cells] == [
         datetime(1900, 1, 1),
         datetime(1900, 3, 1),
@@ -164,10 +168,14 @@ def test_dates_follow_the_epoch_of_their_workbook(spark, folder):
 def test_an_unreadable_workbook_gives_one_reject_and_no_rows(spark, folder, output_dir):
     good, row = workbook([1]), '<row r="6"><c><v>2</v></c></row>'
     damaged = [good[:200], b"<html>", raw_workbook(row * 5_000 + "<row>"), b"", None]
-    assert scanned(spark, folder, *damaged, workbook(), good, output_dir=output_dir) == [(6, 0, "number", 1)]
+    assert scanned(spark, folder, *damaged, workbook(), good, output_dir=output_dir) == [
+        (6, 0, "number", 1)
+    ]
     rejects = Table(spark, f"{output_dir}/unreadable_workbooks").read()
     reasons = ["malformed", "malformed", "malformed", "empty", "empty"]
-    assert [row[1:] for row in rows_of(rejects, "input_id", "reason", "payload")] == list(zip(reasons, damaged))
+    assert [row[1:] for row in rows_of(rejects, "input_id", "reason", "payload")] == list(
+        zip(reasons, damaged)
+    )
 
 
 def test_only_the_latest_download_of_a_linked_workbook_counts(spark, folder, output_dir):
@@ -190,6 +198,37 @@ def test_only_the_latest_download_of_a_linked_workbook_counts(spark, folder, out
         loaded = exchange.load_workbook_announcements(spark, str(folder), output_dir)
     assert rows_of(loaded, "code", "company_name") == [("0025", "from a"), ("0025", "only in b")]
     rejects = Table(spark, f"{output_dir}/workbook_rejects").read()
-    assert rows_of(rejects, "reason", "row_pos") == [("malformed", None), ("no_code", 8), ("not_a_date", 7)]
+    assert rows_of(rejects, "reason", "row_pos") == [
+        ("malformed", None),
+        ("no_code", 8),
+        ("not_a_date", 7),
+    ]
     counts = Table(spark, f"{output_dir}/ingest_counts").read()
     assert rows_of(counts.where("scope = 'total'")) == [("total", "", 4, 2, 3, 2)]
+
+
+def test_downloads_to_repeat_agree_with_plain_python(spark, data_dir):
+    tries = {}
+    for file in input_rows(data_dir, "workbook_files"):
+        tries.setdefault(file["url"], []).append(file["fetched_at"])
+    expected = []
+    for url, file in brute_force.linked_workbooks(data_dir).items():
+        tried = len(tries.get(url, [])), max(tries.get(url, []), default=None)
+        if file is None:
+            expected.append((url, "status" if url in tries else "never_tried", *tried))
+        elif file["sheet"] is None:
+            expected.append((url, "malformed" if file["content"] else "empty", *tried))
+    assert_same_rows(exchange.plan_workbook_downloads(spark, data_dir).collect(), expected)
+
+
+def test_a_shifted_column_shows_in_the_headers(spark, folder):
+    shifted = raw_workbook('<row r="5"><c r="B5" t="str"><v> date </v></c></row>')
+    contents = {"a": workbook([1, 2]), "b": workbook(), "c": shifted, "d": b"PK"}
+    folder.add("workbook_files", *({"url": url, "content": data} for url, data in contents.items()))
+    headers = exchange.workbook_layout_drift(spark, str(folder))
+    assert rows_of(headers, "col_pos", "header", "n_workbooks", "example_url") == [
+        (0, "", 1, "c"),
+        (0, "date", 2, "a"),
+        (1, "code", 2, "a"),
+        (1, "date", 1, "c"),
+    ]

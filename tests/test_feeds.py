@@ -24,7 +24,9 @@ def test_published_calendar_agrees_with_plain_python(spark, data_dir, output_dir
     winners = {}
     for *_, record in brute_force.landed_records(data_dir, "announcement"):
         if day := valid_date(record.get("Date") or record.get("AnnouncementDate")):
-            details = [record.get(name) or "" for name in ("CompanyName", "FiscalQuarter", "FiscalYear")]
+            details = [
+                record.get(name) or "" for name in ("CompanyName", "FiscalQuarter", "FiscalYear")
+            ]
             winners.setdefault((record.get("Code") or "", day), details)
     for row in brute_force.linked_announcements(data_dir):
         details = [row["company_name"], row["fiscal_quarter"], row["fiscal_year"]]
@@ -42,7 +44,9 @@ def test_published_calendar_agrees_with_plain_python(spark, data_dir, output_dir
             expected.add((f"holiday-{day}", "[休場日] 取引所休場", day, "holiday"))
 
     assert_same_rows(feeds.publish_calendar_feed(spark, data_dir, output_dir).collect(), expected)
-    in_file = [(event["UID"], event["SUMMARY"]) for event in parse_feed(Path(output_dir, "calendar.ics"))]
+    in_file = [
+        (event["UID"], event["SUMMARY"]) for event in parse_feed(Path(output_dir, "calendar.ics"))
+    ]
     assert in_file == [row[:2] for row in sorted(expected, key=lambda row: (row[2], row[0]))]
     assert sorted(path.name for path in Path(output_dir).iterdir()) == ["calendar.ics", "rejects"]
 
@@ -66,7 +70,9 @@ def test_rendered_blocks_agree_with_plain_python(spark, data_dir):
 def test_calendar_is_published_from_files_as_they_landed(spark, tmp_path, output_dir):
     plans = [{"Date": "2025-05-09", "Code": "1"}, {"Date": "soon", "Code": "2"}, {"Code": "3"}]
     landed = {
-        "api_responses/announcement/1/1_200.json": page("announcement", *plans, cursor="a/b")["body"],
+        "api_responses/announcement/1/1_200.json": page(
+            "announcement", *plans, cursor="a/b"
+        )["body"],
         "api_responses/announcement/1/2_200_a%2Fb.json": '{"announcement": [',
         "api_responses/market_days/2/3_200.json": json.dumps(
             {"market_days": [{"Date": day, "HolidayDivision": 0} for day in ("2025-3-1", "x")]}
@@ -81,7 +87,9 @@ def test_calendar_is_published_from_files_as_they_landed(spark, tmp_path, output
         path.write_bytes(content.encode() if isinstance(content, str) else content)
 
     def uids(**options):
-        published = feeds.publish_calendar_feed(spark, f"{tmp_path}/landed (1)", output_dir, **options)
+        published = feeds.publish_calendar_feed(
+            spark, f"{tmp_path}/landed (1)", output_dir, **options
+        )
         return [uid for (uid,) in rows_of(published, "uid")]
 
     from_workbooks = ["0025-announcement-2025-05-12"]
@@ -94,8 +102,11 @@ def test_calendar_is_published_from_files_as_they_landed(spark, tmp_path, output
         ("malformed", b'{"announcement": ['),
     ]
     assert uids(use_service=False) == from_workbooks
+    assert uids(use_service=False, canonical_codes=True) == ["00250-announcement-2025-05-12"]
     assert uids(use_workbooks=False) == from_service
     assert uids(use_service=False, use_workbooks=False) == []
+    with pytest.raises(RuntimeError, match="2 downloads are unusable"):
+        uids(max_unusable_inputs=1)
     assert parse_feed(Path(output_dir, "calendar.ics")) == []
 
 
@@ -126,7 +137,12 @@ def test_a_hot_feed_is_written_and_read_in_pieces_but_stays_in_order(
     spark, as_on_a_cluster, configure, output_dir
 ):
     rows = [
-        ("hot" if n % 4 else f"cold{n % 3}", f"u{n:04d}", "決" * (n % 90), date(2024, 1, 1) + timedelta(n % 50))
+        (
+            "hot" if n % 4 else f"cold{n % 3}",
+            f"u{n:04d}",
+            "決" * (n % 90),
+            date(2024, 1, 1) + timedelta(n % 50),
+        )
         for n in range(2_000)
     ]
     current = publish_feeds(spark.createDataFrame(rows, EVENTS), output_dir, stamp=STAMP)
@@ -136,7 +152,9 @@ def test_a_hot_feed_is_written_and_read_in_pieces_but_stays_in_order(
         in_file = parse_feed(Path(current, f"{feed}.ics"))
         assert [event["UID"] for event in in_file] == [uid for _, uid, _ in ordered]
         expected += [(feed, n, uid, day, title) for n, (day, uid, title) in enumerate(ordered, 1)]
-    configure({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"})
+    configure(
+        {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    )
     assert_same_rows(read_ordered_feeds(spark, current).collect(), expected)
 
 
@@ -150,7 +168,9 @@ def test_any_feed_name_gets_its_own_file_inside_the_folder(spark, tmp_path):
 
 def test_a_rerun_leaves_no_stale_feed_and_a_failed_run_changes_nothing(spark, tmp_path):
     def entries(*names):
-        return spark.createDataFrame([(name, name, "s", date(2024, 1, 1)) for name in names], EVENTS)
+        return spark.createDataFrame(
+            [(name, name, "s", date(2024, 1, 1)) for name in names], EVENTS
+        )
 
     def publish(rows):
         publish_feeds(rows, str(tmp_path), stamp=STAMP)
@@ -175,7 +195,9 @@ def test_a_rerun_leaves_no_stale_feed_and_a_failed_run_changes_nothing(spark, tm
 
 
 def test_a_sector_without_events_still_has_its_wrapper(spark, folder, output_dir):
-    folder.add("listed_info", {"snapshot_date": "never", "sector17_code": "7"}, {"sector17_code": ""})
+    folder.add(
+        "listed_info", {"snapshot_date": "never", "sector17_code": "7"}, {"sector17_code": ""}
+    )
     summary = feeds.write_sector_feeds(spark, str(folder), output_dir)
     assert rows_of(summary) == [("7", 0, 0, None, None)]
     assert parse_feed(Path(output_dir, "sector_feeds/current/7.ics")) == []

@@ -28,8 +28,20 @@ def check(spark, function, expected, data_type="string"):
 
 def test_only_real_days_in_plain_form_are_dates(spark):
     good = {"2024-01-05": date(2024, 1, 5), "2024-1-5": date(2024, 1, 5), "0001-1-1": date(1, 1, 1)}
-    good |= {"2024-02-29": date(2024, 2, 29), "1582-10-10": date(1582, 10, 10), "9999-12-31": date.max}
-    bad = ["2023-02-29", "2024-13-01", "0000-01-01", "2024", "20240105", "2024/01/05", "12024-01-05"]
+    good |= {
+        "2024-02-29": date(2024, 2, 29),
+        "1582-10-10": date(1582, 10, 10),
+        "9999-12-31": date.max,
+    }
+    bad = [
+        "2023-02-29",
+        "2024-13-01",
+        "0000-01-01",
+        "2024",
+        "20240105",
+        "2024/01/05",
+        "12024-01-05",
+    ]
     bad += [" 2024-01-05", "2024-01-05\n", "2024-01-05 10:00", "２０２４-01-05", "未定", "", None]
     check(spark, dates.parse_date, good | dict.fromkeys(bad))
 
@@ -43,7 +55,13 @@ def test_only_finite_ascii_decimals_are_numbers(spark):
 
 
 def test_amounts_are_exact_and_round_half_away_from_zero(spark):
-    amounts = {"0.00005": "0.0001", "-0.00005": "-0.0001", "0.000049": "0", "0E50": "0", " 5. ": "5"}
+    amounts = {
+        "0.00005": "0.0001",
+        "-0.00005": "-0.0001",
+        "0.000049": "0",
+        "0E50": "0",
+        " 5. ": "5",
+    }
     amounts |= {"1E-99999999": "0", "12345678901234567890.12345": "12345678901234567890.1235"}
     expected = {stated: Decimal(amount) for stated, amount in amounts.items()}
     check(spark, numbers.parse_amount, expected | dict.fromkeys(["1E20", "9" * 20 + ".99995"]))
@@ -59,7 +77,9 @@ def test_names_compare_across_width_and_spacing_but_not_case(spark):
 
 
 def test_only_four_character_codes_are_lengthened(spark):
-    check(spark, text.full_code, {"815K": "815K0", "815K0": "815K0", "25": "25", "": "", None: None})
+    check(
+        spark, text.full_code, {"815K": "815K0", "815K0": "815K0", "25": "25", "": "", None: None}
+    )
 
 
 @pytest.mark.parametrize(
@@ -67,8 +87,14 @@ def test_only_four_character_codes_are_lengthened(spark):
     [
         (cells.cell_code, {25: "0025", 4821.9: "4821", 13010: "13010", 0.5: "0000", -25: "-025"}),
         (cells.cell_code, {"25": "25", " 130E0　": "130E0", float("inf"): "inf", None: ""}),
-        (cells.cell_date, {datetime(2024, 1, 15, 10): date(2024, 1, 15), "2024-01-15": None, 45306: None}),
-        (cells.cell_year_end, {datetime(2026, 3, 31): "2026-03-31", " 2026-03": " 2026-03", None: ""}),
+        (
+            cells.cell_date,
+            {datetime(2024, 1, 15, 10): date(2024, 1, 15), "2024-01-15": None, 45306: None},
+        ),
+        (
+            cells.cell_year_end,
+            {datetime(2026, 3, 31): "2026-03-31", " 2026-03": " 2026-03", None: ""},
+        ),
     ],
 )
 def test_cells_are_read_by_their_kind(spark, read, expected):
@@ -85,7 +111,9 @@ def test_covered_period_is_the_first_one_and_unchecked(spark):
         "2024-01-01~2024-12-31 or 2020-01-01~2020-12-31": ("2024-01-01", "2024-12-31"),
         "２０２３-02-30　~\n2022-01-01": ("２０２３-02-30", "2022-01-01"),
     }
-    nothing = dict.fromkeys(["2024-01-01 ～ 2024-12-31", "2024-1-1 ~ 2024-2-2", "", None], (None, None))
+    nothing = dict.fromkeys(
+        ["2024-01-01 ～ 2024-12-31", "2024-1-1 ~ 2024-2-2", "", None], (None, None)
+    )
     check(spark, lambda message: F.struct(*dates.covered_period(message)), expected | nothing)
 
 
@@ -93,7 +121,9 @@ def test_horizon_includes_both_ends(spark):
     days = {date(2023, 12, 31): False, date(2024, 1, 1): True, date(2024, 12, 31): True}
     days[date(2025, 1, 1)] = False
     check(spark, lambda day: dates.within_horizon(day, date(2024, 1, 1)), days, "date")
-    check(spark, lambda day: dates.horizon_end(day, 30), {date(2024, 1, 1): date(2024, 1, 31)}, "date")
+    check(
+        spark, lambda day: dates.horizon_end(day, 30), {date(2024, 1, 1): date(2024, 1, 31)}, "date"
+    )
 
 
 def test_titles_leave_out_empty_parts(spark):
@@ -110,7 +140,9 @@ def test_titles_leave_out_empty_parts(spark):
 
 
 def test_empty_filters_let_everything_pass_but_zero_is_a_value(spark):
-    rows = spark.createDataFrame([(date(2024, 1, n), n % 2) for n in (1, 2, 3)], "day date, kind int")
+    rows = spark.createDataFrame(
+        [(date(2024, 1, n), n % 2) for n in (1, 2, 3)], "day date, kind int"
+    )
 
     def passing(**filters):
         return [row.day.day for row in rows.where(matches_request("day", **filters)).collect()]
@@ -121,7 +153,12 @@ def test_empty_filters_let_everything_pass_but_zero_is_a_value(spark):
 
 
 def test_links_resolve_against_the_site_root(spark):
-    expected = {"/a": "https://s/a", "a": "https://s/a", "//h/a": "https://s//h/a", "": "https://s/"}
+    expected = {
+        "/a": "https://s/a",
+        "a": "https://s/a",
+        "//h/a": "https://s//h/a",
+        "": "https://s/",
+    }
     expected |= {"http://h/a": "http://h/a", "http_notes.xlsx": "http_notes.xlsx"}
     check(spark, lambda href: links.absolute_url(href, "https://s"), expected)
     kept = {"a.xlsx": True, "a.XLSX": False, "a.xlsx?v=1": False, "a.xlsx ": False}
@@ -182,7 +219,10 @@ def test_escaping_and_folding_match_the_standard_and_can_be_undone(spark, texts)
         return F.struct(line, ical.unescape_text(ical.unfold_lines(line)))
 
     assert applied(spark, both_ways, texts) == [
-        (brute_force.folded(brute_force.escaped(value)), value.replace("\r\n", "\n").replace("\r", "\n"))
+        (
+            brute_force.folded(brute_force.escaped(value)),
+            value.replace("\r\n", "\n").replace("\r", "\n"),
+        )
         for value in texts
     ]
 

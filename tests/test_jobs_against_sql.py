@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL returns exactly what that SQL does."""
 
+import math
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -30,10 +31,17 @@ def test_job_matches_its_sql(spark, data_dir, name):
 
 @pytest.fixture(scope="module")
 def awkward_dir(spark, data_root, tmp_path_factory):
-    return str(roughen(data_root / "sf0.001", Folder(tmp_path_factory.mktemp("awkward"))))
+    return str(roughen(data_root / "sf0.01", Folder(tmp_path_factory.mktemp("awkward"))))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, as_on_a_cluster, name):
     result = JOBS[name](spark, awkward_dir).drop("created_at")
     assert_matches_sql(result, awkward_dir, STATED[name])
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_job_without_sql_gives_finite_results_on_awkward_rows(spark, awkward_dir, name):
+    rows = JOBS[name](spark, awkward_dir).collect()
+    assert rows
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

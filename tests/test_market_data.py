@@ -45,13 +45,19 @@ def test_either_a_division_or_a_flag_closes_a_day(spark, folder, output_dir):
     columns = ("market_date", "holiday_division", "is_trading_day")
     folder.add("market_days", *(dict(zip(columns, row)) for row in rows))
     closures = events.holiday_events(spark, str(folder), output_dir).collect()
-    assert sorted(event.uid for event in closures) == [f"holiday-2024-01-0{day}" for day in (1, 3, 4)]
+    assert sorted(event.uid for event in closures) == [
+        f"holiday-2024-01-0{day}" for day in (1, 3, 4)
+    ]
     assert len({event.created_at for event in closures}) == 1 and closures[0].created_at
-    assert rows_of(Table(spark, f"{output_dir}/holiday_rejects").read()) == [("someday", "0", False, None)]
+    assert rows_of(Table(spark, f"{output_dir}/holiday_rejects").read()) == [
+        ("someday", "0", False, None)
+    ]
 
 
 def test_an_event_loses_its_time_of_day(spark):
-    timed = spark.createDataFrame([("u", datetime(2024, 1, 15, 10))], "uid string, event_date timestamp_ntz")
+    timed = spark.createDataFrame(
+        [("u", datetime(2024, 1, 15, 10))], "uid string, event_date timestamp_ntz"
+    )
     created = datetime(2024, 1, 1, 12)
     assert rows_of(stamp_all_day(timed, created)) == [("u", date(2024, 1, 15), True, created)]
 
@@ -65,7 +71,9 @@ def test_sources_can_be_reordered_or_switched_off(spark, folder):
         return rows_of(merged, "source", "company_name")
 
     assert winners() == winners(use_workbooks=False) == [(SERVICE, "")]
-    assert winners(priority=(WORKBOOKS, SERVICE)) == winners(use_service=False) == [(WORKBOOKS, "Alpha")]
+    assert winners(priority=(WORKBOOKS, SERVICE)) == winners(use_service=False) == [
+        (WORKBOOKS, "Alpha")
+    ]
     assert winners(use_service=False, use_workbooks=False) == []
     with pytest.raises(ValueError, match="priority"):
         winners(priority=("fax",))
@@ -73,9 +81,13 @@ def test_sources_can_be_reordered_or_switched_off(spark, folder):
 
 def test_the_horizon_limits_closures_only_and_bad_dates_are_reported(spark, folder, output_dir):
     dates = [("2020-01-01", None), ("soon", "2024-01-02"), ("", "")]
-    folder.add("api_announcements", *({"scheduled_date": a, "announcement_date": b} for a, b in dates))
+    folder.add(
+        "api_announcements", *({"scheduled_date": a, "announcement_date": b} for a, b in dates)
+    )
     folder.add("market_days", *day_rows(d1="0", d2="0", d4="0", d5="0"))
-    calendar = events.event_calendar(spark, str(folder), output_dir, run_date=date(2024, 1, 2), horizon_days=2)
+    calendar = events.event_calendar(
+        spark, str(folder), output_dir, run_date=date(2024, 1, 2), horizon_days=2
+    )
     uids = ["-announcement-2020-01-01", "holiday-2024-01-02", "holiday-2024-01-04"]
     assert rows_of(calendar, "uid") == list(zip(uids))
     assert rows_of(Table(spark, f"{output_dir}/event_rejects").read(), "date_text") == [("soon",)]
@@ -88,7 +100,12 @@ def test_only_a_refused_request_falls_back(spark, folder, output_dir):
         "api_requests",
         {**asked, "request_id": 1, "message": "2024-01-01 ~ 2024-01-02"},
         {**asked, "request_id": 2, "status": 400, "message": "2024-01-01 ~ 2024-01-02"},
-        {**asked, "request_id": 3, "status": 400, "message": "2024-01-02~2024-01-01, 2024-01-01~2024-01-03"},
+        {
+            **asked,
+            "request_id": 3,
+            "status": 400,
+            "message": "2024-01-02~2024-01-01, 2024-01-01~2024-01-03",
+        },
         {**asked, "request_id": 4, "status": 500},
     )
 
@@ -98,12 +115,16 @@ def test_only_a_refused_request_falls_back(spark, folder, output_dir):
 
     assert answers() == [(2, 1), (2, 2)]
     assert answers(clamp=True) == [(2, 2)]
-    assert rows_of(Table(spark, f"{output_dir}/unanswered_requests").read(), "request_id") == [(3,), (4,)]
+    assert rows_of(
+        Table(spark, f"{output_dir}/unanswered_requests").read(), "request_id"
+    ) == [(3,), (4,)]
 
 
 def test_a_bar_on_a_closed_day_bounds_a_history_but_does_not_split_a_hole(spark, folder):
     folder.add("market_days", *day_rows(d1="0", d2="1", d3="0", d4="1", d5="1", d6="1"))
-    folder.add("daily_quotes", *({"code": "1", "quote_date": f"2024-1-{day}"} for day in (1, 3, 5, 20)))
+    folder.add(
+        "daily_quotes", *({"code": "1", "quote_date": f"2024-1-{day}"} for day in (1, 3, 5, 20))
+    )
     assert rows_of(quotes.plan_quote_backfill(spark, str(folder))) == [
         ("1", date(2024, 1, 2), date(2024, 1, 4), 2),
         ("1", date(2024, 1, 6), date(2024, 1, 6), 1),
@@ -120,9 +141,13 @@ def test_absent_quote_columns_become_typed_nulls(spark):
 def test_volatility_follows_its_recurrence_over_any_length(spark, decay, n_days):
     rng = random.Random(1)
     moves = [rng.gauss(0, 0.02) for _ in range(n_days)]
-    variances = accumulate((move**2 for move in moves), lambda old, new: decay * old + (1 - decay) * new)
+    variances = accumulate(
+        (move**2 for move in moves), lambda old, new: decay * old + (1 - decay) * new
+    )
     rows = [("1", date.fromordinal(720_000 + n), move) for n, move in enumerate(moves)]
-    result = weighted_volatility(spark.createDataFrame(rows, ["code", "quote_date", "log_return"]), decay)
+    result = weighted_volatility(
+        spark.createDataFrame(rows, ["code", "quote_date", "log_return"]), decay
+    )
     expected = [(n, math.sqrt(245 * variance)) for n, variance in enumerate(variances, 1)]
     assert_same_rows(rows_of(result, "n_returns", "volatility"), expected)
 
@@ -139,15 +164,21 @@ def test_source_agreement_equals_plain_python(spark, data_dir):
         alike = "normalized" if len(set(map(brute_force.name_key, names))) == 1 else "different"
         name_match = ("exact" if len(set(names)) == 1 else alike) if all(names) else None
         found_in = "both" if len(found) == 2 else "service" if SERVICE in found else "workbook"
-        expected.append((*key, found_in, name_match, len(set(quarters)) == 1 if all(quarters) else None))
+        expected.append(
+            (*key, found_in, name_match, len(set(quarters)) == 1 if all(quarters) else None)
+        )
     assert_same_rows(announcements.source_agreement(spark, data_dir).collect(), expected)
 
 
 def test_issuers_equal_the_components_of_codes_and_names(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = input_rows(data_dir, "listed_info") + input_rows(data_dir, "api_announcements")
-    pairs = {(row["code"], brute_force.name_key(row["company_name"])) for row in rows if row["code"]}
-    least = brute_force.components([(("code", code), ("name", name) if name else ("code", code)) for code, name in pairs])
+    pairs = {
+        (row["code"], brute_force.name_key(row["company_name"])) for row in rows if row["code"]
+    }
+    least = brute_force.components(
+        [(("code", code), ("name", name) if name else ("code", code)) for code, name in pairs]
+    )
     issuers = {code: least["code", code][1] for code, _ in pairs}
     sizes = Counter(issuers.values())
     expected = [(code, issuer, sizes[issuer]) for code, issuer in issuers.items()]
@@ -157,7 +188,12 @@ def test_issuers_equal_the_components_of_codes_and_names(spark, data_root):
 
 def test_units_are_taken_from_the_best_evidence(spark, folder):
     def disclosure(number, code="1", **figures):
-        return {"disclosure_number": number, "local_code": code, "disclosed_date": "2024-05-10", **figures}
+        return {
+            "disclosure_number": number,
+            "local_code": code,
+            "disclosed_date": "2024-05-10",
+            **figures,
+        }
 
     folder.add(
         "fin_statements",
@@ -178,8 +214,12 @@ def test_units_are_taken_from_the_best_evidence(spark, folder):
 def test_totals_that_were_scaled_down_come_back_in_yen(spark, data_dir):
     in_yen = Archive(spark, data_dir).disclosures()
     exponent = "pmod(hash(code), 3) * 3"
-    scaled = in_yen.withColumns({name: F.expr(f"concat({name}, 'E-', {exponent})") for name in TOTALS})
+    scaled = in_yen.withColumns(
+        {name: F.expr(f"concat({name}, 'E-', {exponent})") for name in TOTALS}
+    )
     columns = ["disclosure_number", "item"]
     restated = totals_in_yen(scaled)
     assert set(rows_of(restated, "unit")) == {(1,), (10**3,), (10**6,)}
-    assert rows_of(restated, *columns, "amount_yen") == rows_of(totals_in_yen(in_yen), *columns, "stated_amount")
+    assert rows_of(restated, *columns, "amount_yen") == rows_of(
+        totals_in_yen(in_yen), *columns, "stated_amount"
+    )

@@ -49,22 +49,30 @@ def unit(matrix):
 
 
 def vector_frame(spark, matrix):
-    vectors = {f"{number:04d}": vector for number, vector in enumerate(unit(np.array(matrix, float)))}
+    vectors = {
+        f"{number:04d}": vector for number, vector in enumerate(unit(np.array(matrix, float)))
+    }
     rows = [(code, vector.tolist()) for code, vector in vectors.items()]
     return spark.createDataFrame(rows, "code string, vector array<double>").checkpoint(), vectors
 
 
 def area_under_roc(scored):
-    hits, misses = (np.array([score for score, label in scored if label is side]) for side in (True, False))
+    hits, misses = (
+        np.array([score for score, label in scored if label is side]) for side in (True, False)
+    )
     return (np.sign(hits[:, None] - misses).mean() + 1) / 2
 
 
 def check_peers(peers, vectors, n_peers=5):
     n_peers, rows = min(n_peers, len(vectors) - 1), rows_of(peers)
-    assert [row[:2] for row in rows] == [(code, n + 1) for code in sorted(vectors) for n in range(n_peers)]
+    assert [row[:2] for row in rows] == [
+        (code, n + 1) for code in sorted(vectors) for n in range(n_peers)
+    ]
     assert len({(code, peer) for code, _, peer, _ in rows if code != peer}) == len(rows)
     found = np.array([similarity for *_, similarity in rows])
-    assert found == pytest.approx([vectors[code] @ vectors[peer] for code, _, peer, _ in rows], abs=1e-9)
+    assert found == pytest.approx(
+        [vectors[code] @ vectors[peer] for code, _, peer, _ in rows], abs=1e-9
+    )
     assert (np.diff(found.reshape(-1, n_peers)) <= 0).all()
     matrix = np.array(list(vectors.values()))
     best = np.sort(matrix @ matrix.T - 3 * np.eye(len(matrix)))[:, -n_peers:].sum()
@@ -76,7 +84,9 @@ def check_clusters(members, vectors, n_clusters):
     assert codes.tolist() == sorted(vectors) and len(set(names)) == n_clusters
     assert all(name == min(codes[names == name]) for name in set(names))
     matrix = np.array([vectors[code] for code in codes])
-    to_means = {name: np.linalg.norm(matrix - matrix[names == name].mean(0), axis=1) for name in set(names)}
+    to_means = {
+        name: np.linalg.norm(matrix - matrix[names == name].mean(0), axis=1) for name in set(names)
+    }
     assert distances == pytest.approx([to_means[name][n] for n, name in enumerate(names)], abs=1e-6)
     assert (distances <= np.min(list(to_means.values()), axis=0) + 1e-6).mean() >= 0.95
     assert (distances**2).sum() <= 0.9 * ((matrix - matrix.mean(0)) ** 2).sum() + 1e-9
@@ -114,7 +124,7 @@ def test_clusters_are_stable_and_tight(spark, large_dir, true_vectors):
 
 @pytest.mark.parametrize("n_distinct", [1, 4, 18])
 def test_no_cluster_stays_empty_among_copies(spark, n_distinct):
-    distinct = np.random.default_rng(2).normal(size=(n_distinct, 6))
+    distinct = np.random.default_rng(2).normal(size=(n_distinct, 500))
     frame, vectors = vector_frame(spark, [*distinct, *[distinct[0]] * 100])
     check_clusters(cluster_vectors(frame, 17), vectors, min(n_distinct, 17))
 
@@ -134,7 +144,9 @@ def test_coverage_estimates_are_close(spark, large_dir):
     counts = exact(
         large_dir,
         """select period, count(*), count(distinct code), count(distinct (code, quote_date))
-        from (select *, unnest([strftime(quote_date, '%Y-%m'), year(quote_date)::text, 'all']) as period
+        from (
+            select *, unnest([
+                strftime(quote_date, '%Y-%m'), year(quote_date)::text, 'all']) as period
             from typed_quotes where code <> '' and quote_date is not null)
         group by period order by period""",
     )
@@ -148,7 +160,9 @@ def test_turnover_quantiles_are_close_in_rank(spark, large_dir):
     query = "select date_trunc('month', quote_date)::date, list(turnover_value) from bars"
     months = dict(exact(large_dir, f"{query} where turnover_value > 0 group by all"))
     estimates = rows_of(quotes.approx_turnover_quantiles(spark, large_dir))
-    assert [row[:2] for row in estimates] == [(month, len(months[month])) for month in sorted(months)]
+    assert [row[:2] for row in estimates] == [
+        (month, len(months[month])) for month in sorted(months)
+    ]
     for month, _, *quantiles in estimates:
         ranks = [np.mean(np.array(months[month]) <= quantile) for quantile in quantiles]
         assert ranks == pytest.approx([0.5, 0.9, 0.99], abs=0.002)
@@ -160,14 +174,19 @@ def test_frequent_codes_are_found_among_more_codes_than_the_sketch_holds(spark,
     codes += map(str, range(30_000 - len(codes)))
     random.Random(4).shuffle(codes)
     for part in range(3):
-        folder.add("api_requests", *({"endpoint": "info", "code": code} for code in [*codes[part::3], "", None]))
+        folder.add(
+            "api_requests",
+            *({"endpoint": "info", "code": code} for code in [*codes[part::3], "", None]),
+        )
     found = requests.approx_most_requested_codes(spark, str(folder))
     assert dict(rows_of(found, "code", "approx_requests")) == pytest.approx(frequent, abs=75)
     assert set(rows_of(found, "endpoint_requests")) == {(30_000,)}
 
 
 def test_disclosure_dates_beat_the_median(spark, large_dir):
-    periods = exact(large_dir, "select code, period_end, min(disclosed_date) from reports group by all")
+    periods = exact(
+        large_dir, "select code, period_end, min(disclosed_date) from reports group by all"
+    )
     cutoff = date(2024, 1, 1)
     usual = median((filed - end).days for _, end, filed in periods if filed < cutoff)
     lags = {(code, end): (filed - end).days for code, end, filed in periods if end >= cutoff}
@@ -194,7 +213,8 @@ def test_forecast_scores_rank_beats_higher(spark, large_dir):
                 {amount("forecast_profit")} as forecast
             from reports
             where type_of_current_period = '2Q' and year_end is not null and forecast is not null
-            qualify row_number() over (partition by code, year_end order by {DISCLOSURE_ORDER}) = 1) c
+            qualify row_number() over (
+                partition by code, year_end order by {DISCLOSURE_ORDER}) = 1) c
         left join ({EARNINGS_SURPRISE}) s on s.code = c.code and period_end = year_end
         where c.disclosed_date >= date '2023-10-01'"""
     assert_same_rows(result.drop("probability").collect(), exact(large_dir, cases))
@@ -202,12 +222,17 @@ def test_forecast_scores_rank_beats_higher(spark, large_dir):
 
 
 def test_volume_forecasts_beat_repeating_the_last_volume(spark, large_dir):
-    bars = """select code, quote_date, ln(volume), ln(lag(volume) over past) from bars where volume > 0
+    bars = """select code, quote_date, ln(volume), ln(lag(volume) over past)
+        from bars where volume > 0
         window past as (partition by code order by quote_date)
         qualify row_number() over past > 20 and quote_date >= date '2024-07-01'"""
-    predicted, repeated = rows_of(models.predict_trading_volume(spark, large_dir)), exact(large_dir, bars)
+    predicted, repeated = rows_of(
+        models.predict_trading_volume(spark, large_dir)
+    ), exact(large_dir, bars)
     assert_same_rows((row[:3] for row in predicted), (row[:3] for row in repeated))
-    ours, naive = (np.linalg.norm([row[2] - row[3] for row in rows]) for rows in (predicted, repeated))
+    ours, naive = (
+        np.linalg.norm([row[2] - row[3] for row in rows]) for rows in (predicted, repeated)
+    )
     assert ours <= 0.85 * naive
 
 
@@ -225,7 +250,9 @@ def test_no_prediction_changes_when_its_future_is_taken_away(spark, data_dir):
     assert_unchanged(predict_moves(known_rows, cutoff), predict_moves(rows, cutoff), "moved")
 
     reports, filed = archive.reports(), F.col("disclosed_date")
-    delayed = reports.withColumn("disclosed_date", F.when(filed < cutoff, filed).otherwise(filed + 9))
+    delayed = reports.withColumn(
+        "disclosed_date", F.when(filed < cutoff, filed).otherwise(filed + 9)
+    )
     assert_unchanged(predict_lags(delayed, cutoff), predict_lags(reports, cutoff))
     cutoff = date(2023, 10, 1)
     known_reports = reports.where(filed <= date(2023, 11, 10))
@@ -233,10 +260,14 @@ def test_no_prediction_changes_when_its_future_is_taken_away(spark, data_dir):
 
     bars, planned, cutoff = archive.bars("volume"), archive.issuer_announcements(), date(2024, 7, 1)
     on = F.col("quote_date")
-    known_bars = bars.where(on <= today).withColumn("volume", bars.volume * F.when(on < today, 1).otherwise(7))
+    known_bars = bars.where(on <= today).withColumn(
+        "volume", bars.volume * F.when(on < today, 1).otherwise(7)
+    )
     known_plans = planned.where(F.to_date("first_seen") < today)
     assert_unchanged(
-        predict_volumes(known_bars, known_plans, cutoff), predict_volumes(bars, planned, cutoff), "log_volume"
+        predict_volumes(known_bars, known_plans, cutoff), predict_volumes(
+            bars, planned, cutoff
+        ), "log_volume"
     )
 
 

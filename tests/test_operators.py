@@ -34,7 +34,9 @@ def day(number):
 def test_keep_first_ignores_partitioning_and_copies(spark, rng):
     rows = [(hot_key(rng), position, rng.choice(["a", None])) for position in range(500)]
     expected = {row[0]: row for row in reversed(rows)}.values()
-    shuffled = spark.createDataFrame(rng.sample(rows * 2, 1_000), "key string, at int, value string")
+    shuffled = spark.createDataFrame(
+        rng.sample(rows * 2, 1_000), "key string, at int, value string"
+    )
     assert_same_rows(keep_first(shuffled, ["key"], ["at"]).collect(), expected)
 
 
@@ -42,7 +44,9 @@ def test_keep_first_ignores_partitioning_and_copies(spark, rng):
 def test_value_changes_are_found_across_the_seams_of_ranges(spark, rng, n_rows):
     rows = [(hot_key(rng), position, rng.choice([1, 2, None])) for position in range(n_rows)]
     expected = [
-        (*new, old[2]) for old, new in pairwise(sorted(rows)) if old[0] == new[0] and old[2] != new[2]
+        (*new, old[2]) for old, new in pairwise(sorted(rows)) if old[0] == new[0] and old[2] != new[
+            2
+        ]
     ]
     history = spark.createDataFrame(rows, "key string, at int, value int")
     changes = value_changes(history, ["key"], ["at"], ["value"])
@@ -51,7 +55,9 @@ def test_value_changes_are_found_across_the_seams_of_ranges(spark, rng, n_rows):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join_and_splits_the_hot_key(spark, rng, how):
-    left = spark.createDataFrame([(hot_key(rng), n) for n in range(1_000)] + [(None, -1)], ["key", "id"])
+    left = spark.createDataFrame(
+        [(hot_key(rng), n) for n in range(1_000)] + [(None, -1)], ["key", "id"]
+    )
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], ["key", "value"])
     joined = salted_join(left, right, ["key"], "id", how, rows_per_salt=25)
     assert rows_of(joined) == rows_of(left.join(right, "key", how))
@@ -92,7 +98,10 @@ def test_as_of_join_looks_strictly_back_and_inclusively_ahead(spark, rng):
 def test_latest_step_holds_until_the_next_and_the_last_forever(spark, steps):
     days = [None, date.min, date.max, *map(day, range(12))]
     expected = [
-        (on, max((day(step) for step in steps if on and day(step) <= on), default=None)) for on in days
+        (
+            on,
+            max((day(step) for step in steps if on and day(step) <= on), default=None),
+        ) for on in days
     ]
     rows = spark.createDataFrame(list(zip(days)), "day date")
     table = spark.createDataFrame([(day(step),) for step in steps], "since date")

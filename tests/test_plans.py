@@ -29,7 +29,9 @@ def plan_of(spark, data_root, capsys, as_on_a_cluster, configure):
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_job_has_a_cross_join_or_a_row_by_row_udf(plan_of, name):
-    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(LAZY_JOBS[name]))
+    assert not re.findall(
+        "CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(LAZY_JOBS[name])
+    )
 
 
 def test_repeated_fetches_are_dropped_before_the_first_shuffle(plan_of):

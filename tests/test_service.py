@@ -45,7 +45,9 @@ BODIES = {
 def test_a_usable_body_is_one_object_with_an_array_of_objects(spark, folder, parse):
     folder.add("api_responses", *({"endpoint": "info", "body": body} for body in BODIES))
     pages = parse(read_input(spark, str(folder), "api_responses"))
-    assert dict(zip(BODIES, (reason for _, reason in rows_of(pages, "response_id", "reason")))) == BODIES
+    assert dict(
+        zip(BODIES, (reason for _, reason in rows_of(pages, "response_id", "reason")))
+    ) == BODIES
 
 
 def test_statement_fields_have_the_names_of_the_service():
@@ -56,7 +58,9 @@ def test_statement_fields_have_the_names_of_the_service():
 
 
 def test_every_declared_statement_field_occurs_in_landed_pages(data_dir):
-    sent = {name for *_, record in brute_force.landed_records(data_dir, "statements") for name in record}
+    sent = {
+        name for *_, record in brute_force.landed_records(data_dir, "statements") for name in record
+    }
     assert set(schemas.STATEMENTS.json_names.values()) <= sent
 
 
@@ -82,7 +86,10 @@ def test_quotes_are_typed_and_bad_input_is_set_aside(spark, folder, output_dir):
     columns = ["response_id", "row_pos", "code", "quote_date", *schemas.PRICES]
     assert rows_of(loaded, *columns) == [(2, 1, "13010", date(2024, 1, 5), 1.5, 1200.0, None, None)]
     rejects = Table(spark, f"{output_dir}/quotes_rejects").read()
-    assert rows_of(rejects, "input_id", "row_pos", "reason") == [(1, None, "status"), (2, 0, "bad_date")]
+    assert rows_of(rejects, "input_id", "row_pos", "reason") == [
+        (1, None, "status"),
+        (2, 0, "bad_date"),
+    ]
 
 
 def test_market_day_flags_keep_to_their_json_types(spark, folder):
@@ -103,7 +110,11 @@ def test_market_day_flags_keep_to_their_json_types(spark, folder):
         (service.load_daily_quotes, {"code": "1", "from_date": date(2024, 1, 2)}, [2]),
         (service.load_listed_info, {"code": "", "on_date": date(2024, 1, 2)}, [1]),
         (service.load_statements, {"code": "1", "to_date": date(2024, 1, 2)}, [0]),
-        (service.load_market_days, {"from_date": date(2024, 1, 2), "to_date": date(2024, 1, 3)}, [1, 2]),
+        (
+            service.load_market_days,
+            {"from_date": date(2024, 1, 2), "to_date": date(2024, 1, 3)},
+            [1, 2],
+        ),
     ],
 )
 def test_loads_apply_the_filters_of_a_request(spark, folder, job, filters, kept):
@@ -128,7 +139,9 @@ def test_drift_tells_all_json_types_apart_on_any_endpoint(spark, folder):
     values = ["1", 1, 1e300, True, None, [1], {"a": 1}]
     folder.add("api_responses", page("new.kind", *({"f": value} for value in values), {}))
     drift = service.response_schema_drift(spark, str(folder))
-    shares = dict.fromkeys(["string", "boolean", "null", "array", "object"], 1 / 8) | {"number": 2 / 8}
+    shares = dict.fromkeys(
+        ["string", "boolean", "null", "array", "object"], 1 / 8
+    ) | {"number": 2 / 8}
     assert dict(rows_of(drift, "json_type", "share")) == shares
 
 

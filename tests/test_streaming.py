@@ -58,7 +58,9 @@ def test_a_restart_loses_and_doubles_nothing(spark, landed, tmp_path, monkeypatc
         with pytest.raises(StreamingQueryException, match="stopped before"):
             job(spark, data_dir, str(tmp_path / "stopped"))
     job(spark, data_dir, str(tmp_path / "stopped"))
-    assert stored_tables(spark, tmp_path / "stopped") == stored_tables(spark, tmp_path / "smooth") != {}
+    assert stored_tables(spark, tmp_path / "stopped") == stored_tables(
+        spark, tmp_path / "smooth"
+    ) != {}
 
 
 def test_each_address_is_queued_once_even_if_stopped_between_the_tables(
@@ -85,7 +87,9 @@ def test_each_address_is_queued_once_even_if_stopped_between_the_tables(
 
 
 def test_workbook_stream_agrees_with_plain_python(spark, data_dir):
-    latest = {file["url"]: file for file in brute_force.downloads(data_dir) if file["sheet"] is not None}
+    latest = {
+        file["url"]: file for file in brute_force.downloads(data_dir) if file["sheet"] is not None
+    }
     result = exchange.stream_workbook_ingest(spark, data_dir)
     rows = (row for file in latest.values() for row in brute_force.sheet_announcements(file))
     assert_same_rows(result.collect(), [tuple(map(row.get, result.columns)) for row in rows])
@@ -96,17 +100,30 @@ def test_only_a_newer_readable_download_replaces_an_address(spark, folder, outpu
         content = workbook(*(sheet_values(may(10), code) for code in codes))
         return {"url": url, "fetched_at": may(day), "content": content}
 
-    folder.add("workbook_files", *(download(url, 2, 1, 1) for url in ("broken", "emptied", "late", "new")))
+    folder.add(
+        "workbook_files", *(download(url, 2, 1, 1) for url in ("broken", "emptied", "late", "new"))
+    )
     exchange.stream_workbook_ingest(spark, str(folder), output_dir)
     # The damaged content is made up for the test.
     broken = {**download("broken", 3), "content": b"PK"}
     folder.add("workbook_files", broken, download("emptied", 3), download("new", 3, 2))
     folder.add("workbook_files", download("late", 1, 3), download("emptied", 1, 3))
     result = exchange.stream_workbook_ingest(spark, str(folder), output_dir)
-    assert rows_of(result, "url", "code") == [("broken", "0001")] * 2 + [("late", "0001")] * 2 + [("new", "0002")]
+    assert rows_of(result, "url", "code") == [
+        ("broken", "0001")
+    ] * 2 + [("late", "0001")] * 2 + [("new", "0002")]
     assert Table(spark, f"{output_dir}/workbook_ingest/quarantine").read().count() == 1
 
 
+def test_workbooks_are_streamed_from_files_as_they_land(spark, tmp_path, output_dir):
+    landing = tmp_path / "workbook_files/2024"
+    landing.mkdir(parents=True)
+    for code in (1, 2):
+        (landing / f"{code}.xlsx").write_bytes(workbook(sheet_values(may(10), code)))
+        rows = exchange.stream_workbook_ingest(spark, str(tmp_path), output_dir, site_url="s:")
+    assert rows_of(rows, "url", "code") == [("s:/2024/1.xlsx", "0001"), ("s:/2024/2.xlsx", "0002")]
+
+
 def test_a_late_service_row_displaces_a_workbook_row_in_the_feed(spark, folder, output_dir):
     def published():
         announcements.stream_calendar_refresh(spark, str(folder), output_dir)
@@ -115,13 +132,17 @@ def test_a_late_service_row_displaces_a_workbook_row_in_the_feed(spark, folder,
 
     folder.add("workbook_rows", sheet_row(may(10), "1", "Sheet"))
     assert published() == ["[決算] Sheet (1) Q1 2025"]
-    folder.add("api_announcements", {"scheduled_date": "2024-5-10", "code": "1", "company_name": "Service"})
+    folder.add(
+        "api_announcements", {"scheduled_date": "2024-5-10", "code": "1", "company_name": "Service"}
+    )
     assert published() == ["[決算] Service (1)"]
 
 
 def test_an_edition_out_of_order_is_counted_in_its_place(spark, folder, output_dir):
     def after(fetched, planned):
-        folder.add("workbook_rows", sheet_row(may(planned), 1301, fetched_at=may(fetched), row_pos=fetched))
+        folder.add(
+            "workbook_rows", sheet_row(may(planned), 1301, fetched_at=may(fetched), row_pos=fetched)
+        )
         states = announcements.stream_reschedule_tracker(spark, str(folder), output_dir)
         return rows_of(states, "first_date", "latest_date", "n_moves", "last_moved_at")
 
@@ -135,6 +156,8 @@ def test_an_edition_out_of_order_is_counted_in_its_place(spark, folder, output_d
 def test_the_earliest_response_wins_even_if_it_arrives_last(spark, folder, output_dir):
     for response_id in (2, 1, 3):
         record = {"Date": "2024-05-10", "Code": 1, "Close": response_id}
-        folder.add("api_responses", page("daily_quotes", record, pull_id=1, response_id=response_id))
+        folder.add(
+            "api_responses", page("daily_quotes", record, pull_id=1, response_id=response_id)
+        )
         bars = quotes.stream_quote_ingest(spark, str(folder), output_dir)
     assert rows_of(bars, "close_price") == [(1.0,)]

@@ -35,7 +35,9 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, frame):
     table.merge(frame((FEBRUARY, 20)), by_day)
     assert rows_of(table.read()) == [(None, 3), (JANUARY, 1), (FEBRUARY, 20)]
     assert rows_of(before) == [(None, 3), (JANUARY, 1), (FEBRUARY, 2)]
-    [replaced], [unused] = set(before.inputFiles()) - set(table.read().inputFiles()), table.unused_folders()
+    [replaced], [unused] = set(before.inputFiles()) - set(
+        table.read().inputFiles()
+    ), table.unused_folders()
     assert "2024-02-01" in unused and unused in replaced
 
 
@@ -70,18 +72,28 @@ def test_a_date_range_of_the_history_opens_only_its_months(spark, data_dir, outp
     assert len({Path(file).parent for file in bars.inputFiles()}) == 2
     stored = Table(spark, f"{output_dir}/quote_history").read()
     assert rows_of(bars) == rows_of(stored.where(F.col("quote_date").between(*span.values())))
-    rejects = Table(spark, f"{output_dir}/quote_history_rejects").read().select("record_id").distinct()
+    rejects = Table(
+        spark, f"{output_dir}/quote_history_rejects"
+    ).read().select("record_id").distinct()
     _, [(n_records,)] = run_sql(data_dir, "select count(distinct record_id) from daily_quotes")
     assert stored.agg(F.sum("n_fetches")).first()[0] + rejects.count() == n_records
 
 
 def test_only_strictly_later_quotes_replace_stored_ones(spark, folder, output_dir):
     def landed(code, day):
-        return page("daily_quotes", {"Date": "2024-1-5", "Code": code}, fetched_at=datetime(2024, 2, day))
+        return page(
+            "daily_quotes", {"Date": "2024-1-5", "Code": code}, fetched_at=datetime(2024, 2, day)
+        )
 
     stored = {"quote_date": "2024-01-05", "close_price": "1", "fetched_at": datetime(2024, 2, 2)}
     folder.add("daily_quotes", *({**stored, "code": code} for code in ("equal", "later", "stale")))
-    folder.add("api_responses", landed("equal", 2), landed("later", 3), landed("new", 1), landed("stale", 1))
+    folder.add(
+        "api_responses",
+        landed("equal", 2),
+        landed("later", 3),
+        landed("new", 1),
+        landed("stale", 1),
+    )
     merged = quotes.upsert_daily_quotes(spark, str(folder), output_dir)
     assert rows_of(merged, "code", "close_price", "action") == [
         ("equal", 1.0, "kept"),
@@ -100,7 +112,9 @@ def test_a_second_merge_of_the_same_pages_changes_nothing(spark, data_root, outp
 
 def test_stored_statements_keep_all_fields(spark, folder, output_dir):
     record = {"DisclosureNumber": "1", "DistributionsPerUnit(REIT)": "7"}
-    statements.upsert_statements(spark, str(folder.add("api_responses", page("statements", record))), output_dir)
+    statements.upsert_statements(
+        spark, str(folder.add("api_responses", page("statements", record))), output_dir
+    )
     stored = Table(spark, f"{output_dir}/stored_statements").read()
     assert stored.columns == [*STATEMENT_FIELDS, "fetched_at"]
     assert rows_of(stored, "distributions_per_unit") == [("7",)]
@@ -133,7 +147,12 @@ def test_every_bar_is_either_clean_or_quarantined(spark, data_dir, output_dir):
     key = ["code", "quote_date"]
     violations = rows_of(quotes.quote_quality_checks(spark, data_dir, output_dir), *key)
     clean, quarantined = (
-        rows_of(Table(spark, f"{output_dir}/{name}_bars").read(), *key) for name in ("clean", "quarantined")
+        rows_of(Table(spark, f"{output_dir}/{name}_bars").read(), *key) for name in (
+            "clean",
+            "quarantined",
+        )
     )
     assert quarantined == sorted(set(violations))
-    assert sorted(clean + quarantined) == rows_of(quotes.split_adjusted_prices(spark, data_dir), *key)
+    assert sorted(clean + quarantined) == rows_of(
+        quotes.split_adjusted_prices(spark, data_dir), *key
+    )

@@ -10,7 +10,7 @@ _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationship
 
 
 def raw_workbook(rows_xml, *, strings_xml="", formats=(0, 14), date1904=False):
-    """A workbook whose first sheet is stored second. ``formats`` are built-in ids or format codes."""
+    """A workbook whose first sheet is stored second. ``formats`` are ids or format codes."""
     ids = [code if isinstance(code, int) else 200 + place for place, code in enumerate(formats)]
     custom = "".join(
         f'<numFmt numFmtId="{number}" formatCode={quoteattr(code)}/>'
@@ -35,7 +35,8 @@ def raw_workbook(rows_xml, *, strings_xml="", formats=(0, 14), date1904=False):
         "xl/worksheets/sheet2.xml": _sheet(rows_xml),
         "xl/styles.xml": (
             f"<styleSheet {_MAIN}><numFmts>{custom}</numFmts>"
-            f'<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs>{styles}</cellXfs></styleSheet>'
+            '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
+            f"<cellXfs>{styles}</cellXfs></styleSheet>"
         ),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{strings_xml}</sst>",
     }
