@@ -13,6 +13,8 @@ CALENDAR_FOOTER = f"END:VCALENDAR{CRLF}"
 
 _PRODUCT_ID = "-//quarterbell//Market events//JA"
 _MAX_OCTETS = 75
+# Holds a feed's name exactly. The display name cannot, since escaping merges kinds of line break.
+_FEED_KEY = "X-QUARTERBELL-FEED"
 
 # The longest run of octets that is not followed by a UTF-8 continuation byte. All runs but the
 # first leave room for the space that marks a folded line.
@@ -70,9 +72,15 @@ def calendar_header(name: ColumnOrName) -> Column:
         F.lit("VERSION:2.0"),
         F.lit(f"PRODID:{_PRODUCT_ID}"),
         _text_property("X-WR-CALNAME", name),
+        _text_property(_FEED_KEY, F.url_encode(name)),
     )
 
 
+def calendar_name(unfolded_header: ColumnOrName) -> Column:
+    """The name that was given to ``calendar_header``."""
+    return F.url_decode(property_value(unfolded_header, _FEED_KEY))
+
+
 def _text_property(name: str, text: ColumnOrName) -> Column:
     return fold_line(F.concat(F.lit(f"{name}:"), escape_text(text)))
 

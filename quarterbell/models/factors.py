@@ -1,5 +1,6 @@
 """The common sources of daily returns."""
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 from quarterbell.models.vectors import dot_products
 from quarterbell.runtime import no_rows
 
+MAX_GRAM_DATES = 2_000
+
 _EXPOSURES = "code string, factor_no int, exposure double, explained_share double"
-# Singular values come from a Gram matrix, so below this share of the largest they are noise.
+# Singular values come from their squares, so below this share of the largest they are noise.
 _RANK_TOLERANCE = 1e-6
 
 
-def factor_exposures(vectors: DataFrame, n_factors: int) -> DataFrame:
+def factor_exposures(
+    vectors: DataFrame, n_factors: int, max_gram_dates: int = MAX_GRAM_DATES
+) -> DataFrame:
     """Each code's exposure to the leading right singular vectors of all return vectors.
 
     There are fewer factors if the vectors span fewer dimensions. Each is signed so that its largest
@@ -23,12 +28,9 @@ def factor_exposures(vectors: DataFrame, n_factors: int) -> DataFrame:
     n_codes = vectors.count()
     if not n_codes:
         return no_rows(vectors.sparkSession, _EXPOSURES)
-    rows = vectors.select(array_to_vector("vector").alias("row"))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows))
-    svd = matrix.computeSVD(min(n_factors, matrix.numCols()), rCond=_RANK_TOLERANCE)
-    factors = svd.V.toArray().T.copy()
+    values, factors = _singular_pairs(vectors, n_factors, max_gram_dates)
     factors[factors.max(axis=1) < -factors.min(axis=1)] *= -1
-    shares = F.lit((svd.s.toArray() ** 2 / n_codes).tolist())
+    shares = F.lit((values**2 / n_codes).tolist())
     exposures = F.posexplode(dot_products(vectors, factors)).alias("factor", "exposure")
     return vectors.select("code", exposures).select(
         "code",
@@ -36,3 +38,21 @@ def factor_exposures(vectors: DataFrame, n_factors: int) -> DataFrame:
         "exposure",
         F.get(shares, "factor").alias("explained_share"),
     )
+
+
+def _singular_pairs(
+    vectors: DataFrame, n: int, max_gram_dates: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` greatest singular values, and their right singular vectors as rows.
+
+    With few dates, one pass sums the dates-by-dates Gram matrix, which is then decomposed. With
+    many, that matrix would be too large, and Spark iterates over the vectors instead.
+    """
+    rows = vectors.select(array_to_vector("vector").alias("row"))
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows))
+    if matrix.numCols() > max_gram_dates:
+        svd = matrix.computeSVD(n, rCond=_RANK_TOLERANCE)
+        return svd.s.toArray(), svd.V.toArray().T.copy()
+    squares, directions = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
+    leading = np.flatnonzero(squares > squares[-1] * _RANK_TOLERANCE**2)[::-1][:n]
+    return np.sqrt(squares[leading]), directions.T[leading]

@@ -1,6 +1,6 @@
 """Where the calendar, the filed reports and the prices meet."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbell.functions.dates import parse_date
@@ -67,18 +67,25 @@ def unannounced(reports: DataFrame, announcements: DataFrame) -> DataFrame:
 def confirmed_plans(candidates: DataFrame, raw_statements: DataFrame, max_days: int) -> DataFrame:
     """Each planned date with each report filed on it or up to ``max_days`` later, once.
 
-    Both sides may be streams. Repeated fetches are dropped first and plans are spread over the days
-    that they allow, so the join is keyed by code and day, and its state holds no duplicates.
+    Both sides may be streams. Repeated fetches are dropped first, so the join's state holds no
+    duplicates. It is keyed by code and by stretch of days, of which a plan reaches two at most.
     """
-    plans = distinct_stream(candidates.where("code != ''").select("code", "event_date"))
-    allowed = F.explode(F.sequence("event_date", F.date_add("event_date", max_days)))
+
+    def stretch(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (max_days + 1))
+
+    planned, disclosed = F.col("event_date"), F.col("disclosed_date")
+    deadline = F.date_add(planned, max_days)
+    plans = distinct_stream(candidates.where("code != ''").select("code", planned))
+    plans = plans.withColumn("stretch", F.explode(F.sequence(stretch(planned), stretch(deadline))))
     filed = raw_statements.where(is_report() & non_empty("disclosure_number")).select(
         F.col("local_code").alias("code"),
-        parse_date("disclosed_date").alias("disclosed_date"),
+        parse_date(disclosed).alias("disclosed_date"),
         "disclosure_number",
     )
-    filings = distinct_stream(filed.where(non_empty("code") & F.isnotnull("disclosed_date")))
-    matches = plans.withColumn("disclosed_date", allowed).join(filings, ["code", "disclosed_date"])
+    filings = distinct_stream(filed.where(non_empty("code") & disclosed.isNotNull()))
+    nearby = plans.join(filings.withColumn("stretch", stretch(disclosed)), ["code", "stretch"])
+    matches = nearby.where(disclosed.between(planned, deadline))
     return matches.select(
         "code",
         "event_date",

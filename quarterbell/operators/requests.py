@@ -139,18 +139,23 @@ def _per_month(requests: DataFrame, raw_facts: DataFrame, day: str) -> DataFrame
 
 
 def _join_by_code(lookups: DataFrame, facts: DataFrame, period: str, fact_id: str) -> DataFrame:
-    """Join on period and code, or on the period alone for lookups without a code."""
-    named = salted_join(lookups.where(non_empty("code")), facts, [period, "code"], "request_id")
-    # There are few periods, so each is cut into shards and its lookups visit them all.
-    n_shards = shuffle_partitions(facts.sparkSession)
-    shards = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
-    unnamed = salted_join(
-        lookups.where(~non_empty("code")).drop("code").withColumn("shard", shards),
-        facts.withColumn("shard", F.pmod(F.hash(fact_id), F.lit(n_shards))),
-        [period, "shard"],
+    """Join on period and code, or on the period alone for lookups without a code.
+
+    Each fact is offered under its code and under ``''``. As there are few periods, the second kind
+    of key is cut into shards, and a lookup without a code visits them all.
+    """
+    n_shards, is_open = shuffle_partitions(facts.sparkSession), F.col("asked") == ""
+    asked = lookups.withColumn("asked", empty_if_null("code")).drop("code")
+    shards = F.sequence(F.lit(0), F.when(is_open, n_shards - 1).otherwise(0))
+    offered = facts.withColumn("asked", F.explode(F.array("code", F.lit(""))))
+    shard = F.when(is_open, F.pmod(F.hash(fact_id), F.lit(n_shards))).otherwise(0)
+    answers = salted_join(
+        asked.withColumn("shard", F.explode(shards)),
+        offered.withColumn("shard", shard),
+        [period, "asked", "shard"],
         "request_id",
     )
-    return named.unionByName(unnamed.drop("shard"))
+    return answers.drop("asked", "shard")
 
 
 def _within(day: Column, first: Column | str, last: Column | str) -> Column:

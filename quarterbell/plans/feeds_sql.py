@@ -5,7 +5,8 @@ from quarterbell.plans.archive_sql import SUMMARY, UID, statement
 WRITE_ICS_FEEDS = statement(rf"""
     select code as feed,
         (row_number() over (partition by code order by event_date))::int as event_pos,
-        {UID} as uid, event_date, regexp_replace({SUMMARY}, '\r\n?', chr(10), 'g') as summary
+        regexp_replace({UID}, '\r\n?', chr(10), 'g') as uid, event_date,
+        regexp_replace({SUMMARY}, '\r\n?', chr(10), 'g') as summary
     from issuer_dates""")
 
 WRITE_SECTOR_FEEDS = statement("""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbell.functions.ical import CALENDAR_FOOTER, calendar_header, vevent
+from quarterbell.runtime import shuffle_partitions
 from quarterbell.storage import Storage
 
 _PIECE = "feed string, range_no bigint, segment string, start bigint, size bigint"
@@ -83,11 +84,11 @@ def _write_files(
     pieces = rendered.mapInArrow(partial(_write_segment, staging=staging), _PIECE)
     if names is not None:
         pieces = pieces.unionByName(names.select("feed"), allowMissingColumns=True)
+    # These rows are tiny but stand for whole files, so their number of tasks is set by hand.
+    pieces = pieces.repartition(shuffle_partitions(events.sparkSession), "feed")
     # A feed has at most one piece per range.
     piece = F.when(F.col("size") > 0, F.struct("range_no", "segment", "start", "size"))
     feeds = pieces.groupBy("feed").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    # These rows are tiny but each stands for a file, so their number of tasks is set by hand.
-    feeds = feeds.repartition(events.sparkSession.sparkContext.defaultParallelism, "feed")
     written = feeds.withColumn("header", calendar_header("feed")).mapInArrow(
         partial(_assemble_files, staging=staging), "feed string"
     )

@@ -1,38 +1,15 @@
-"""Reading published iCalendar feeds back into rows."""
+"""Reading published iCalendar feeds, one file or a folder of them, back into rows."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbell.functions.ical import CRLF, property_value, unescape_text, unfold_lines
+from quarterbell.functions import ical
 from quarterbell.functions.labels import event_kind
 
 
-def read_feed_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """One row per event of a feed file, or of a folder of them, and one per file header.
-
-    Only a header has ``feed``, the feed's name; only events have ``uid``, ``summary``,
-    ``event_date`` and ``kind``. Files are cut between events, so a large one is read by many
-    tasks. ``split_start`` and ``split_pos`` keep the order of the ``file``.
-    """
-    blocks = spark.read.text(str(path), lineSep=f"{CRLF}BEGIN:VEVENT{CRLF}").select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("split_pos"),
-        unfold_lines("value").alias("block"),
-    )
-    is_header = F.col("block").startswith("BEGIN:VCALENDAR")
-    fields = {
-        "feed": F.when(is_header, unescape_text(property_value("block", "X-WR-CALNAME"))),
-        "uid": F.when(~is_header, unescape_text(property_value("block", "UID"))),
-        "summary": F.when(~is_header, unescape_text(property_value("block", "SUMMARY"))),
-        "event_date": F.when(~is_header, F.to_date(property_value("block", "DTSTART"), "yyyyMMdd")),
-    }
-    return blocks.withColumns(fields).withColumn("kind", event_kind("uid")).drop("block")
-
-
 def read_feed_events(spark: SparkSession, path: str) -> DataFrame:
-    """The events of one or more feeds, in no order."""
-    events = read_feed_blocks(spark, path).where(F.col("uid").isNotNull())
+    """The events of the feeds, in no order."""
+    events = _with_fields(_read_blocks(spark, path)).where("not is_header")
     return events.select("uid", "summary", "event_date", "kind")
 
 
@@ -40,32 +17,31 @@ def read_ordered_feeds(spark: SparkSession, path: str) -> DataFrame:
     """The events of each feed with ``event_pos``, their place in its file from 1.
 
     Events are numbered within a split and shifted by the sizes of the splits before it, so no task
-    holds a whole feed.
+    holds a whole feed. Both steps read the same shuffle, so each file is opened once.
     """
     split = ["file", "split_start"]
-    blocks = read_feed_blocks(spark, path)
+    blocks = _with_fields(_read_blocks(spark, path).repartition(*split))
+    splits = blocks.groupBy(*split).agg(
+        F.count("*").alias("size"),
+        F.min("split_pos").alias("first_pos"),
+        F.max("feed").alias("feed"),
+    )
     up_to_here = Window.partitionBy("file").orderBy("split_start")
-    splits = blocks.groupBy(*split).agg(F.count("*").alias("size"), F.max("feed").alias("feed"))
-    offsets = splits.select(
+    shifts = splits.select(
         *split,
         F.max("feed").over(up_to_here).alias("feed"),
-        (F.sum("size").over(up_to_here) - F.col("size")).alias("offset"),
+        (F.sum("size").over(up_to_here) - F.col("size") - F.col("first_pos")).alias("shift"),
     )
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("split_pos")) - 1
-    numbered = blocks.drop("feed").withColumn("in_split", in_split).join(offsets, split)
-    return numbered.where(F.col("uid").isNotNull()).select(
-        "feed",
-        (F.col("offset") + F.col("in_split")).cast("int").alias("event_pos"),
-        "uid",
-        "event_date",
-        "summary",
+    placed = blocks.drop("feed").join(shifts, split).selectExpr(
+        "feed", "int(split_pos + shift) as event_pos", "uid", "event_date", "summary"
     )
+    return placed.where("event_pos > 0")
 
 
 def summarize_feeds(spark: SparkSession, path: str) -> DataFrame:
     """Count each feed's announcements and closures from its file, empty feeds included."""
     announced_on = F.when(F.col("kind") == "announcement", F.col("event_date"))
-    counts = read_feed_blocks(spark, path).groupBy("file").agg(
+    counts = _with_fields(_read_blocks(spark, path)).groupBy("file").agg(
         F.max("feed").alias("feed"),
         F.count(announced_on).alias("n_announcements"),
         F.count_if(F.col("kind") == "holiday").alias("n_closures"),
@@ -73,3 +49,35 @@ def summarize_feeds(spark: SparkSession, path: str) -> DataFrame:
         F.max(announced_on).alias("last_date"),
     )
     return counts.drop("file")
+
+
+def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """One row for the header of each ``file`` and one for each event.
+
+    Files are cut between events, so a large one is read by many tasks. ``split_pos`` counts up by
+    one within the split that begins at ``split_start``.
+    """
+    return spark.read.text(str(path), lineSep=f"{ical.CRLF}BEGIN:VEVENT{ical.CRLF}").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("split_pos"),
+        ical.unfold_lines("value").alias("block"),
+    )
+
+
+def _with_fields(blocks: DataFrame) -> DataFrame:
+    is_header = F.col("block").startswith("BEGIN:VCALENDAR")
+    uid = ical.unescape_text(ical.property_value("block", "UID"))
+    of_events = {
+        "uid": uid,
+        "summary": ical.unescape_text(ical.property_value("block", "SUMMARY")),
+        "event_date": F.to_date(ical.property_value("block", "DTSTART"), "yyyyMMdd"),
+        "kind": event_kind(uid),
+    }
+    return blocks.withColumns(
+        {
+            "is_header": is_header,
+            "feed": F.when(is_header, ical.calendar_name("block")),
+            **{name: F.when(~is_header, value) for name, value in of_events.items()},
+        }
+    )

@@ -1,6 +1,7 @@
 """Decoding downloaded XLSX workbooks into typed sheet rows, many files at a time."""
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -8,9 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbell.conventions import HEADER_ROW
 from quarterbell.sources.inputs import download_failure
 from quarterbell.sources.xlsx import FirstSheet
 
+_Reader = Callable[[FirstSheet], list]
+
 _DOWNLOAD = ["file_id", "url", "status", "fetched_at"]
 _UNPACKED = "reason string, row_pos bigint, cells array<struct<kind: string, text: string>>"
 _UNPACKED_ROW = pa.struct(
@@ -23,29 +27,30 @@ _UNPACKED_ROW = pa.struct(
     ]
 )
 _ROWS_PER_BATCH = 2_000
-_LAST_SHEET_ROW = 1_048_576
 
 # Days from each date system's day 0 to 1970-01-01, and the seconds of the years 1 to 9999 from it.
 _DAYS_TO_1970 = {"date1900": 25_569, "date1904": 24_107}
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
-def decode_workbooks(files: DataFrame, header_row: int) -> DataFrame:
+def decode_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """Decode the rows below ``header_row`` in the first sheet of each download.
 
     Gives one row per sheet row, with its ``row_pos`` and typed ``cells``. No download is lost: one
     without data gives a single row with a null ``row_pos``, and so does one that cannot be used,
     which also has a ``reason`` and keeps its ``content``.
     """
-    downloads = files.select(*_DOWNLOAD, download_failure("content").alias("reason"), "content")
-    schema = f"{files.select(*_DOWNLOAD).schema.toDDL()}, {_UNPACKED}, content binary"
-    unpacked = downloads.mapInArrow(partial(_unpack_batches, first_row=header_row + 1), schema)
+    unpacked = _unpack(files, lambda sheet: list(sheet.rows(header_row + 1)))
     return unpacked.withColumn("cells", F.transform("cells", _typed_cell))
 
 
-def unusable_workbooks(files: DataFrame) -> DataFrame:
-    """The downloads that ``decode_workbooks`` gives a ``reason``."""
-    return decode_workbooks(files, _LAST_SHEET_ROW).where(F.col("reason").isNotNull())
+def unusable_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """The downloads that ``decode_workbooks`` gives a ``reason``. No cell leaves its task."""
+
+    def read_through(sheet: FirstSheet) -> list:
+        return list(deque(sheet.rows(header_row + 1), maxlen=0))
+
+    return _unpack(files, read_through).where("reason is not null")
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
@@ -105,9 +110,15 @@ def _serial_moment(system: Column, serial: Column) -> Column:
     return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), moment)
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch], first_row: int) -> Iterator[pa.RecordBatch]:
+def _unpack(files: DataFrame, read: _Reader) -> DataFrame:
+    downloads = files.select(*_DOWNLOAD, download_failure("content").alias("reason"), "content")
+    schema = f"{files.select(*_DOWNLOAD).schema.toDDL()}, {_UNPACKED}, content binary"
+    return downloads.mapInArrow(partial(_unpack_batches, read=read), schema)
+
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch], read: _Reader) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in batched(_unpack_files(batch, first_row), _ROWS_PER_BATCH):
+        for rows in batched(_unpack_files(batch, read), _ROWS_PER_BATCH):
             unpacked = pa.RecordBatch.from_struct_array(pa.array(rows, _UNPACKED_ROW))
             downloads = batch.select(_DOWNLOAD).take(unpacked["download"])
             yield pa.RecordBatch.from_arrays(
@@ -115,14 +126,14 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch], first_row: int) -> Iterat
             )
 
 
-def _unpack_files(batch: pa.RecordBatch, first_row: int) -> Iterator[tuple]:
+def _unpack_files(batch: pa.RecordBatch, read: _Reader) -> Iterator[tuple]:
     for download, reason in enumerate(batch["reason"].to_pylist()):
         content, rows = batch["content"][download].as_py(), []
         if reason is None:
             # A sheet is read to its end first, so that a file damaged late gives no rows at all.
             # Damage can surface as almost any error, and must cost only its own file.
             try:
-                rows = list(FirstSheet(content).rows(first_row))
+                rows = read(FirstSheet(content))
             except MemoryError:
                 raise
             except Exception:

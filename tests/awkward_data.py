@@ -17,7 +17,7 @@ _DATES = [
     "2031-1-1",
 ]
 _TEXTS = [None, "", " ", "0", "-3", "2.5e0", "0.5", "x;y,\r\nz", "ｘ", "𠮷", "FY", "true"]
-_CODES = ["777X0", "777X0", "777X0", "777X", "777x0", "", None]
+_CODES = ["777X0", "777X0", "777X0", "777X", "777x0", "7/\r\n;", "", None]
 _MOMENTS = [
     datetime(2024, 5, 9, 23, 59, 59, 999_999),
     datetime(2024, 5, 10),

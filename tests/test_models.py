@@ -133,11 +133,12 @@ def test_factors_equal_an_exact_decomposition(spark, large_dir, true_vectors):
     check_factors(models.return_factors(spark, large_dir), true_vectors, 3)
 
 
-@pytest.mark.parametrize("rank", [1, 2])
-def test_there_are_no_more_factors_than_the_rank(spark, rank):
+@pytest.mark.parametrize("max_gram_dates", [10, 1_000])
+@pytest.mark.parametrize("rank", [1, 2, 5])
+def test_there_are_no_more_factors_than_the_rank(spark, rank, max_gram_dates):
     rng = np.random.default_rng(3)
     frame, vectors = vector_frame(spark, rng.normal(size=(9, rank)) @ rng.normal(size=(rank, 120)))
-    check_factors(factor_exposures(frame, 3), vectors, rank)
+    check_factors(factor_exposures(frame, 3, max_gram_dates), vectors, min(rank, 3))
 
 
 def test_coverage_estimates_are_close(spark, large_dir):
