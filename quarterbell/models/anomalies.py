@@ -11,7 +11,7 @@ from quarterbell.operators.prices import code_history, split_factor
 from quarterbell.operators.quotes import BAR
 from quarterbell.sources.schemas import PRICES
 
-ANOMALY_INPUTS = (*PRICES, "volume", "turnover_value", "adjustment_factor")
+ANOMALY_INPUTS = (*PRICES, "adjustment_factor")
 
 _SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 10)
 _MIN_SCALE = 0.005

@@ -11,7 +11,7 @@ from quarterbell.runtime import no_rows
 
 _MEMBERS = "code string, cluster_code string, distance double"
 # A squared distance below this is rounding error.
-_SAME_POINT = 1e-13
+_SAME_POINT = 1e-12
 
 
 def cluster_vectors(vectors: DataFrame, n_clusters: int) -> DataFrame:
@@ -22,36 +22,38 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int) -> DataFrame:
     """
     if vectors.isEmpty():
         return no_rows(vectors.sparkSession, _MEMBERS)
-    centres = fit_centres(vectors, n_clusters, maxIter=50)
-    while True:
-        nearest = F.array_position("squares", F.array_min("squares")) - 1
-        assigned = _with_squares(vectors, centres).select(
-            "code", "vector", nearest.alias("cluster")
-        )
-        summary = assigned.groupBy("cluster").agg(
-            F.min("code"), Summarizer.mean(array_to_vector("vector"))
-        )
-        clusters, names, means = map(list, zip(*sorted(summary.collect())))
-        centres = np.array([mean.toArray() for mean in means])
-        place = F.array_position(F.lit(clusters), F.col("cluster")).cast("int")
-        members = _with_squares(assigned, centres).select(
-            "code",
-            "vector",
-            F.element_at(F.lit(names), place).alias("cluster_code"),
-            F.element_at("squares", place).alias("square"),
-        )
-        outliers = _worst_fits(members, n_clusters - len(clusters))
-        if not outliers:
-            return members.select("code", "cluster_code", F.sqrt("square").alias("distance"))
-        centres = np.vstack([centres, *outliers])
+    members, means = _assign(vectors, fit_centres(vectors, n_clusters, maxIter=30))
+    for _ in range(n_clusters):
+        strays = _worst_fits(members, n_clusters - len(means))
+        if not strays:
+            break
+        members, means = _assign(vectors, np.vstack([means, *strays]))
+    return members.select("code", "cluster_code", F.sqrt("square").alias("distance"))
+
+
+def _assign(vectors: DataFrame, centres: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Group vectors by their nearest centre. Returns them, and the means of the groups."""
+    nearest = F.array_position("squares", F.array_min("squares"))
+    assigned = _with_squares(vectors, centres).select("code", "vector", nearest.alias("cluster"))
+    mean = Summarizer.mean(array_to_vector("vector"))
+    summary = assigned.groupBy("cluster").agg(F.min("code"), mean).collect()
+    clusters, names, means = map(list, zip(*sorted(summary)))
+    means = np.array([mean.toArray() for mean in means])
+
+    place = F.array_position(F.lit(clusters), F.col("cluster")).cast("int")
+    members = _with_squares(assigned, means).select(
+        "code",
+        "vector",
+        F.element_at(F.lit(names), place).alias("cluster_code"),
+        F.element_at("squares", place).alias("square"),
+    )
+    return members, means
 
 
 def _with_squares(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the ``squares`` of each unit vector's distances to the centres."""
-    offsets = F.lit((1 + (centres**2).sum(axis=1)).tolist())
-    squares = F.zip_with(
-        "dots", offsets, lambda dot, offset: F.greatest(offset - 2 * dot, F.lit(0.0))
-    )
+    bases = F.lit((1 + (centres**2).sum(axis=1)).tolist())
+    squares = F.zip_with("dots", bases, lambda dot, base: F.greatest(base - 2 * dot, F.lit(0.0)))
     return vectors.withColumn("dots", dot_products(vectors, centres)).withColumn("squares", squares)
 
 

@@ -9,17 +9,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quarterbell.models.vectors import as_lists, as_matrix, fit_centres
+from quarterbell.models.vectors import as_matrix, fit_centres
 from quarterbell.operators.dedup import top_rows
-from quarterbell.runtime import checkpoint, no_rows
+from quarterbell.runtime import checkpoint, no_rows, shuffle_partitions
 
 BLOCK_ROWS = 2_048
 
 _PEERS = "code string, peer_rank int, peer_code string, similarity double"
 _FOUND = "code string, visit int, peer_code string, similarity double"
+_BLOCK = ["cell", "visitor_block", "member_block"]
 _MAX_CELLS = 2_048
 _TRIAL_CODES = 128
 _MIN_CANDIDATES = 64
@@ -35,80 +36,88 @@ def nearest_peers(
     n_codes = vectors.count()
     if n_codes < 2:
         return no_rows(vectors.sparkSession, _PEERS)
-    n_cells = min(math.isqrt(n_codes), _MAX_CELLS)
-    centres = fit_centres(vectors, n_cells, initMode="random", maxIter=4)
-    # Of many identical vectors, the first few can serve as anyone's peers just as well as all.
-    members = top_rows(vectors, ["vector"], ["code"], n_peers + 1, "copy")
-    members = checkpoint(
-        members.select("code", "vector", _cells(members, centres, 1)[0].alias("cell"))
-    )
-    sizes = np.zeros(len(centres), int)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
-
-    def search(codes: DataFrame, n_visits: int) -> DataFrame:
-        cells = _cells(codes, centres, n_visits, sizes, n_peers + _MIN_CANDIDATES)
-        return _search(checkpoint(codes.withColumn("cells", cells)), members, n_peers, block_rows)
-
-    trial = search(vectors.orderBy(F.xxhash64("code"), "code").limit(_TRIAL_CODES), len(centres))
-    found = search(vectors, _visits_needed(trial, n_peers, quality))
+    index = _CellIndex(vectors, min(math.isqrt(n_codes), _MAX_CELLS), n_peers, block_rows)
+    trial_codes = vectors.orderBy(F.xxhash64("code"), "code").limit(_TRIAL_CODES)
+    n_visits = _visits_needed(index.search(trial_codes, index.n_cells), n_peers, quality)
+    found = index.search(vectors, n_visits)
     best = top_rows(found, ["code"], [F.desc("similarity"), "peer_code"], n_peers, "peer_rank")
     return best.select("code", "peer_rank", "peer_code", "similarity")
 
 
-def _cells(
-    vectors: DataFrame,
-    centres: np.ndarray,
-    n: int,
-    sizes: np.ndarray | None = None,
-    at_least: int = 0,
-) -> Column:
-    """Each vector's ``n`` nearest cells, and more until their ``sizes`` add up to ``at_least``."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def nearest(batch: pa.Array) -> pa.Array:
-        distances = (shared.value**2).sum(axis=1) - 2 * as_matrix(batch) @ shared.value.T
-        order = np.argsort(distances, axis=1, kind="stable").astype(np.int32)
-        if sizes is None:
-            return as_lists(order[:, :n])
-        lengths = np.maximum(n, (sizes[order].cumsum(axis=1) < at_least).sum(axis=1) + 1)
-        return pa.array([cells[:length] for cells, length in zip(order, lengths)])
-
-    return F.arrow_udf(nearest, "array<int>")("vector")
-
-
-def _search(seekers: DataFrame, members: DataFrame, n_peers: int, block_rows: int) -> DataFrame:
-    """The best peers of each seeker in each of its ``cells``.
-
-    A cell with many members or many visitors is cut into blocks on both sides, by its counts.
-    """
-    visits = seekers.select("code", "vector", F.posexplode("cells").alias("visit", "cell"))
-
-    def n_blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"n_{name}"))
-
-    grid = F.broadcast(n_blocks(visits, "row").join(n_blocks(members, "column"), "cell"))
-
-    def blocks(side: DataFrame, own: str, other: str):
-        placed = side.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("code"), f"n_{own}"))
-        copies = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1))
-        copied = placed.withColumn(other, copies).drop("n_row", "n_column")
-        return copied.toDF(*copied.columns).groupBy("cell", "row", "column")
-
-    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        similarity = np.zeros((len(visitors), len(residents)))
-        if similarity.size:
-            similarity = as_matrix(visitors["vector"]) @ as_matrix(residents["vector"]).T
+class _CellIndex:
+    """All vectors, each filed under its nearest k-means centre."""
+
+    def __init__(self, vectors: DataFrame, n_cells: int, n_peers: int, block_rows: int):
+        centres = fit_centres(vectors, n_cells, initMode="random", maxIter=4)
+        self.n_cells = len(centres)
+        self._n_peers = n_peers
+        self._block_rows = block_rows
+        self._centres = vectors.sparkSession.sparkContext.broadcast(centres)
+        # Of many identical vectors, the first few serve as anyone's peers just as well as all.
+        members = top_rows(vectors, [F.xxhash64("vector")], ["code"], n_peers + 1, "copy")
+        self._sizes = np.zeros(self.n_cells, int)
+        self._members = checkpoint(members.withColumn("cell", self._nearest_cells(1)[0]))
+        for cell, size in self._members.groupBy("cell").count().collect():
+            self._sizes[cell] = size
+
+    def search(self, vectors: DataFrame, n_visits: int) -> DataFrame:
+        """The best peers of each code in each cell; ``visit`` counts cells from the nearest.
+
+        A cell with many members or many visitors is cut into blocks on both sides, by its counts.
+        """
+        cells = self._nearest_cells(n_visits, self._n_peers + _MIN_CANDIDATES)
+        routes = checkpoint(vectors.withColumn("cells", cells))
+        visitors = routes.select("code", "vector", F.posexplode("cells").alias("visit", "cell"))
+        grid = self._count_blocks(visitors, "visitor_block").join(
+            self._count_blocks(self._members, "member_block"), "cell"
+        )
+        meetings = _in_blocks(visitors, grid, "visitor_block", "member_block").cogroup(
+            _in_blocks(self._members, grid, "member_block", "visitor_block")
+        )
         # One more than is needed, since a visitor may meet itself.
-        n_best = min(n_peers + 1, len(residents))
-        best = np.argpartition(-similarity, n_best - 1, axis=1)[:, :n_best].ravel()
-        rows = np.repeat(np.arange(len(visitors)), n_best)
-        found = visitors.select(["code", "visit"]).take(rows)
-        found = found.append_column("peer_code", residents["code"].take(best))
-        return found.append_column("similarity", pa.array(similarity[rows, best]))
+        n_best = self._n_peers + 1
+        found = meetings.applyInArrow(
+            lambda left, right: _best_matches(left, right, n_best), _FOUND
+        )
+        return found.where("code != peer_code")
+
+    def _count_blocks(self, side: DataFrame, block: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / self._block_rows).alias(f"{block}s"))
+
+    def _nearest_cells(self, n: int, min_members: int = 0) -> Column:
+        """Each vector's ``n`` nearest cells, and more until they hold ``min_members``."""
+        centres, sizes = self._centres, self._sizes
+
+        def nearest(batch: pa.Array) -> pa.Array:
+            distances = (centres.value**2).sum(axis=1) - 2 * as_matrix(batch) @ centres.value.T
+            order = np.argsort(distances, axis=1, kind="stable").astype(np.int32)
+            lengths = np.maximum(n, (sizes[order].cumsum(axis=1) < min_members).sum(axis=1) + 1)
+            return pa.array([cells[:length] for cells, length in zip(order, lengths)])
+
+        return F.arrow_udf(nearest, "array<int>")("vector")
+
+
+def _in_blocks(side: DataFrame, grid: DataFrame, own: str, other: str) -> GroupedData:
+    """Put each row in one block of its own side, and copy it for each block of the other."""
+    # The grid has one row per cell.
+    placed = side.join(F.broadcast(grid), "cell").select(
+        *side.columns,
+        F.pmod(F.xxhash64("code"), f"{own}s").alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+    )
+    # Both sides stem from the same rows, and can be cogrouped only once their columns are renewed.
+    placed = placed.toDF(*placed.columns)
+    return placed.repartition(shuffle_partitions(side.sparkSession), *_BLOCK).groupBy(*_BLOCK)
+
 
-    pairs = blocks(visits, "row", "column").cogroup(blocks(members, "column", "row"))
-    return pairs.applyInArrow(compare, _FOUND).where("code != peer_code")
+def _best_matches(visitors: pa.Table, members: pa.Table, n: int) -> pa.Table:
+    similarity = as_matrix(visitors["vector"]) @ as_matrix(members["vector"]).T
+    n = min(n, len(members))
+    best = np.argpartition(-similarity, n - 1, axis=1)[:, :n].ravel()
+    rows = np.repeat(np.arange(len(visitors)), n)
+    found = visitors.select(["code", "visit"]).take(rows)
+    found = found.append_column("peer_code", members["code"].take(best))
+    return found.append_column("similarity", pa.array(similarity[rows, best]))
 
 
 def _visits_needed(trial: DataFrame, n_peers: int, quality: float) -> int:
@@ -118,10 +127,10 @@ def _visits_needed(trial: DataFrame, n_peers: int, quality: float) -> int:
     found = per_cell.select("code", "visit", "place", "similarity").toArrow()
     code, visit, place, similarity = (column.to_numpy() for column in found.columns)
     _, code = np.unique(code, return_inverse=True)
-    gains = np.full((visit.max() + 1, code.max() + 1, n_peers), -1.0)
-    gains[visit, code, place - 1] = similarity
-    best, totals = np.full_like(gains[0], -1.0), []
-    for gain in gains:
-        best = np.sort(np.hstack([best, gain]), axis=1)[:, -n_peers:]
+    offers = np.full((visit.max() + 1, code.max() + 1, n_peers), -1.0)
+    offers[visit, code, place - 1] = similarity
+    best, totals = np.full_like(offers[0], -1.0), []
+    for offer in offers:
+        best = np.sort(np.hstack([best, offer]), axis=1)[:, -n_peers:]
         totals.append(best.sum())
     return int(np.searchsorted(totals, totals[-1] - (1 - quality) * abs(totals[-1]))) + 1

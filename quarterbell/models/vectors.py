@@ -36,7 +36,7 @@ def return_vectors(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFr
         matrix = np.zeros((len(days), len(axis)))
         columns = axis.searchsorted(days.flatten().to_numpy(zero_copy_only=False))
         matrix[pc.list_parent_indices(days), columns] = values.flatten().fill_null(0.0)
-        return as_lists(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+        return _as_lists(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
 
     vector = on_axis("entries.quote_date", "entries.value")
     return checkpoint(series.select("code", vector.alias("vector")))
@@ -55,7 +55,7 @@ def dot_products(vectors: DataFrame, directions: np.ndarray) -> Column:
     shared = vectors.sparkSession.sparkContext.broadcast(directions)
 
     def multiply(batch: pa.Array) -> pa.Array:
-        return as_lists(as_matrix(batch) @ shared.value.T)
+        return _as_lists(as_matrix(batch) @ shared.value.T)
 
     return F.arrow_udf(multiply, "array<double>")("vector")
 
@@ -64,6 +64,6 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def as_lists(matrix: np.ndarray) -> pa.Array:
+def _as_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

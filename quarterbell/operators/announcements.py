@@ -83,9 +83,9 @@ def issuer_announcements(candidates: DataFrame) -> DataFrame:
 
 def triage_rows(service: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Every row of both sources with the ``reason`` for which the calendar skips it, or null."""
-    judged = {"reason": skip_reason(), "date_text": cell_at(DATE_CELL)["text"]}
+    checked = {"reason": skip_reason(), "date_text": cell_at(DATE_CELL)["text"]}
     columns = [*_CANDIDATE, "reason", "date_text"]
-    workbook_side = map_cells(sheet_rows.withColumns(judged))
+    workbook_side = map_cells(sheet_rows.withColumns(checked))
     return read_service_rows(service).select(*columns).union(workbook_side.select(*columns))
 
 

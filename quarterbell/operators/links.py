@@ -23,8 +23,8 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def page_rejects(pages: DataFrame) -> DataFrame:
     """As rejects: the pages that failed or came back empty. Broken HTML is still read."""
-    judged = pages.withColumn("reason", download_failure("html"))
-    return rejected_downloads(judged, "schedule_pages")
+    checked = pages.withColumn("reason", download_failure("html"))
+    return rejected_downloads(checked, "schedule_pages")
 
 
 def workbook_links(pages: DataFrame, site_url: str = SITE_URL) -> DataFrame:

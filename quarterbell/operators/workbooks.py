@@ -146,8 +146,8 @@ def failed_downloads(urls: DataFrame, files: DataFrame) -> DataFrame:
         .when(~F.col("succeeded"), "status")
         .otherwise(F.col("reason"))
     )
-    judged = urls.join(tries, "url", "left").join(damaged, "url", "left")
-    return judged.select(
+    checked = urls.join(tries, "url", "left").join(damaged, "url", "left")
+    return checked.select(
         "url", reason.alias("reason"), F.zeroifnull("n_tries").alias("n_tries"), "last_tried"
     ).where("reason is not null")
 

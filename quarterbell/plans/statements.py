@@ -36,7 +36,8 @@ def upsert_statements(
     """
     archive, key = Archive(spark, data_dir), ["disclosure_number"]
     path = f"{output_folder(spark, output_dir)}/stored_statements"
-    table = Table(spark, path, by_hash(spark, "disclosure_number"))
+    # Numbers usually begin with the month of filing, so that new pages touch few partitions.
+    table = Table(spark, path, by_hash(spark, "left(disclosure_number, 6)"))
     if not table.exists():
         table.overwrite(statements.latest_versions(archive.raw("fin_statements")).drop("record_id"))
     before = table.read()

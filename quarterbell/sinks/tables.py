@@ -107,7 +107,7 @@ class Table:
                 self._write(commit, combine(stored, incoming))
 
     def unused_folders(self) -> list[str]:
-        """The folders left by earlier versions and stopped writes."""
+        """The folders left by earlier versions and stopped writes. Ask while nothing writes."""
         used = {folder for folders in self._last_commit().folders.values() for folder in folders}
         writes = self._storage.names_in(f"{self.path}/data")
         written = (

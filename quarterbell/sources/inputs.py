@@ -5,6 +5,9 @@ they landed, in a folder called ``<name>``:
 
 * ``api_responses/<endpoint>/<pull id>/<response id>_<status>[_<URL-encoded cursor>].json``
 * ``schedule_pages/<path on the site>`` and ``workbook_files/<path on the site>``
+
+Spark passes over files that are empty or whose name begins with ``_`` or ``.``, and a stream reads
+each path only once. Downloads for which that matters belong in a table.
 """
 
 import re

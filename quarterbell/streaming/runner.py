@@ -35,6 +35,8 @@ class StreamJob:
         self._data_dir = data_dir
         self._batches = batches
         self._poll_seconds = poll_seconds
+        self._storage = Storage(spark, self.folder)
+        self._checkpoint = f"{self.folder}/checkpoint"
 
     def source(self, name: str, site_url: str = SITE_URL) -> DataFrame:
         """The input called ``name`` as a stream of its files."""
@@ -47,7 +49,11 @@ class StreamJob:
         return read_location(self.spark, location, name, site_url, reader)
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+        table = Table(self.spark, f"{self.folder}/{name}", partition_by)
+        if table.exists() and not self._storage.exists(self._checkpoint):
+            # Batches would count from 0 again, and be taken for ones that were already stored.
+            raise FileNotFoundError(f"{table.path} has lost its checkpoint; use a new output_dir")
+        return table
 
     def run(
         self,
@@ -57,7 +63,7 @@ class StreamJob:
     ) -> None:
         """Call ``store`` with each batch and its id. After a stop, it may see a batch again."""
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.option("checkpointLocation", self._checkpoint)
         if self._poll_seconds:
             writer = writer.trigger(processingTime=f"{self._poll_seconds} seconds")
         else:
@@ -67,18 +73,17 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if not Storage(self.spark, self.folder).names_in(f"{self.folder}/checkpoint/commits"):
+        if not self._storage.names_in(f"{self._checkpoint}/commits"):
             # Nothing has ever landed, but readers should still find the tables.
             store(no_rows(self.spark, stream.schema), None)
 
     def _cut_into_files(self, location: str, name: str) -> str:
         """A file stream cannot split a table that is a single file, so that is done here, once."""
         parts = f"{self.folder}/{name}.parquet"
-        storage = Storage(self.spark, parts)
-        if not storage.exists(parts):
+        if not self._storage.exists(parts):
             rows = read_location(self.spark, location, name)
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self._batches))
-            with storage.staging_folder(self.folder) as staging:
+            with self._storage.staging_folder(self.folder) as staging:
                 writer.parquet(f"{staging}/parts")
-                storage.move(f"{staging}/parts", parts)
+                self._storage.move(f"{staging}/parts", parts)
         return parts

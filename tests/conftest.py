@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,10 +13,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried once more, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -66,3 +69,27 @@ def as_on_a_cluster(configure):
             "spark.sql.shuffle.partitions": "7",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Give ``check(name)`` for this case of a test that is parametrised by job name.
+
+    A job on small data leaves most cores idle, so the first case runs the check for all selected
+    names at once. Each case still gets its own result or exception.
+    """
+
+    def outcome(check):
+        if request.function not in outcomes:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[request.function] = {name: pool.submit(check, name) for name in names}
+        return outcomes[request.function][request.node.callspec.params["name"]].result()
+
+    return outcome

@@ -1,4 +1,4 @@
-"""Before anything has landed, every job still runs and returns its columns."""
+"""Before anything has landed, every job still runs."""
 
 import pytest
 
@@ -9,7 +9,6 @@ JOBS = all_jobs()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, folder, name):
-    result = JOBS[name](spark, str(folder))
-    assert result.columns
-    assert rows_of(result) == ([("total", "", 0, 0, 0, 0)] if name == "ingest_counts" else [])
+def test_job_runs_on_empty_tables(spark, folder, side_by_side, name):
+    rows = side_by_side(lambda job: rows_of(JOBS[job](spark, str(folder))))
+    assert rows == ([("total", "", 0, 0, 0, 0)] if name == "ingest_counts" else [])

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
+from quarterbell.conventions import WORKBOOKS
 from quarterbell.plans import exchange, steps
 from quarterbell.sinks.tables import Table
 from tests import brute_force
@@ -62,7 +63,7 @@ def test_workbook_announcements_agree_with_plain_python(spark, data_dir):
     details = ["company_name", "fiscal_year_end", "fiscal_quarter", "fiscal_year"]
     expected = [
         (row["code"], *[str(row["event_date"])] * 2, *map(row.get, details))
-        + ("jpx-excel", row["url"], row["row_pos"])
+        + (WORKBOOKS, row["url"], row["row_pos"])
         for row in brute_force.linked_announcements(data_dir)
     ]
     assert_same_rows(exchange.load_workbook_announcements(spark, data_dir).collect(), expected)

@@ -5,9 +5,11 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quarterbell.plans import events, feeds
+from quarterbell.sinks import feeds as feed_sink
 from quarterbell.sinks.feeds import feed_file_name, publish_feed, publish_feeds
 from quarterbell.sinks.tables import Table
 from quarterbell.sources.feeds import read_ordered_feeds
@@ -194,6 +196,26 @@ def test_a_rerun_leaves_no_stale_feed_and_a_failed_run_changes_nothing(spark, tm
     assert contents() == before
 
 
+def test_tasks_that_die_after_writing_leave_no_trace(spark, as_on_a_cluster, monkeypatch, tmp_path):
+    def dying_once(write):
+        def attempt(batches, staging):
+            written = list(write(batches, staging))
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield from written
+
+        return attempt
+
+    for step in ("_write_segment", "_assemble_files"):
+        monkeypatch.setattr(feed_sink, step, dying_once(getattr(feed_sink, step)))
+    rows = [(str(n % 3), f"u{n:03d}", "s", date(2024, 1, 1)) for n in range(90)]
+    current = Path(publish_feeds(spark.createDataFrame(rows, EVENTS), str(tmp_path)))
+    assert list(tmp_path.iterdir()) == [current]
+    files = sorted(current.iterdir())
+    in_files = [(file.stem, event["UID"]) for file in files for event in parse_feed(file)]
+    assert in_files == sorted(row[:2] for row in rows)
+
+
 def test_a_sector_without_events_still_has_its_wrapper(spark, folder, output_dir):
     folder.add(
         "listed_info", {"snapshot_date": "never", "sector17_code": "7"}, {"sector17_code": ""}

@@ -1,6 +1,7 @@
 """Every job whose result can be stated in SQL returns exactly what that SQL does."""
 
 import math
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -23,25 +24,29 @@ def _sql_of(name):
 STATED = {name: sql for name in JOBS if (sql := _sql_of(name))}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def awkward_dir(spark, data_dir, tmp_path_factory):
+    return str(roughen(data_dir, Folder(tmp_path_factory.mktemp("awkward"))))
+
+
+def compare(spark, data_dir, name):
     result = JOBS[name](spark, data_dir).drop("created_at")
-    assert assert_matches_sql(result, data_dir, STATED[name]) > 0
+    return assert_matches_sql(result, data_dir, STATED[name])
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, data_root, tmp_path_factory):
-    return str(roughen(data_root / "sf0.01", Folder(tmp_path_factory.mktemp("awkward"))))
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(spark, data_dir, side_by_side, name):
+    assert side_by_side(partial(compare, spark, data_dir)) > 0
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, as_on_a_cluster, name):
-    result = JOBS[name](spark, awkward_dir).drop("created_at")
-    assert_matches_sql(result, awkward_dir, STATED[name])
+def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, side_by_side, name):
+    assert side_by_side(partial(compare, spark, awkward_dir)) > 0
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
-def test_job_without_sql_gives_finite_results_on_awkward_rows(spark, awkward_dir, name):
-    rows = JOBS[name](spark, awkward_dir).collect()
+def test_job_without_sql_stays_finite_on_awkward_rows(spark, awkward_dir, side_by_side, name):
+    rows = side_by_side(lambda job: JOBS[job](spark, awkward_dir).collect())
     assert rows
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

@@ -281,7 +281,7 @@ def test_planted_feed_errors_stand_out_but_a_move_on_earnings_does_not(spark):
     closes[180] = 0
     days = [date.fromordinal(738_000 + number) for number in range(200)]
     rows = [
-        ("1", days[n], close, close, close, close, 1.0, close, 0.5 if n == 90 else 1.0)
+        ("1", days[n], close, close, close, close, 0.5 if n == 90 else 1.0)
         for n, close in enumerate(closes.tolist())
     ]
     scored = score_bars(

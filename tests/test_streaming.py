@@ -86,6 +86,12 @@ def test_each_address_is_queued_once_even_if_stopped_between_the_tables(
     assert rows_of(queue, "url") == sorted(zip(seen))
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, folder, output_dir):
+    Table(spark, f"{output_dir}/quote_ingest/bars").append(spark.range(1), batch_id=5)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        quotes.stream_quote_ingest(spark, str(folder), output_dir)
+
+
 def test_workbook_stream_agrees_with_plain_python(spark, data_dir):
     latest = {
         file["url"]: file for file in brute_force.downloads(data_dir) if file["sheet"] is not None
