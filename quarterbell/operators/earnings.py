@@ -135,29 +135,24 @@ def price_reactions(reports: DataFrame, bars: DataFrame, max_days: int = 7) -> D
     history, close = code_history(), F.col("adjusted_close")
     base = F.lag(close).over(history)
     usual_volume = F.avg("adjusted_volume").over(history.rowsBetween(-20, -1))
-    sessions = adjust_for_splits(bars).where(close > 0).select(
-        "code",
+    reaction = F.struct(
         F.col("quote_date").alias("reaction_date"),
-        F.lag("quote_date").over(history).alias("previous_session"),
         (close / base).alias("growth_1"),
         (F.lead(close, 4).over(history) / base).alias("growth_5"),
         (F.col("adjusted_volume") / positive(usual_volume)).alias("volume_ratio"),
     )
+    sessions = adjust_for_splits(bars).where(close > 0).select(*BAR, reaction.alias("session"))
+
     in_session = non_empty("disclosed_time") & (F.col("disclosed_time") < MARKET_CLOSE)
     earliest = F.date_add("disclosed_date", (~in_session).cast("int"))
-    possible_days = F.sequence("disclosed_date", F.date_add("disclosed_date", max_days))
-    chances = keep_first(reports, PERIOD, DISCLOSURE_ORDER).select(
-        *PERIOD,
-        "disclosure_number",
-        earliest.alias("earliest"),
-        F.explode(possible_days).alias("reaction_date"),
-    )
-    return (
-        chances.join(sessions, ["code", "reaction_date"])
-        .where("previous_session < earliest and earliest <= reaction_date")
-        .select(
-            *PERIOD, "disclosure_number", "reaction_date", "growth_1", "growth_5", "volume_ratio"
-        )
+    first_reports = keep_first(reports, PERIOD, DISCLOSURE_ORDER).select(
+        *PERIOD, "disclosure_number", "disclosed_date", earliest.alias("quote_date")
+    )
+    next_session = {"reaction": F.min("session")}
+    matched = join_as_of(first_reports, sessions, ["code"], "quote_date", onward=next_session)
+    is_prompt = F.datediff("reaction.reaction_date", "disclosed_date") <= max_days
+    return matched.where(is_prompt & F.isnotnull("reaction.growth_1")).select(
+        *PERIOD, "disclosure_number", "reaction.*"
     )
 
 

@@ -1,36 +1,61 @@
 """Graph traversals as repeated joins. Every pass is checkpointed, so plans stay short."""
 
-from functools import reduce
+from collections import defaultdict
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbell.operators.skew import broadcast_if_few, with_group_min
-from quarterbell.runtime import checkpoint
+from quarterbell.runtime import checkpoint, checkpoint_as_table
 
-_LEVELS_PER_UNION = 16
+TAIL_EDGES = 500_000
 
+_LEVELS_PER_CLEANUP = 16
 
-def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
+
+def shortest_depths(edges: DataFrame, roots: DataFrame, tail_edges: int = TAIL_EDGES) -> DataFrame:
     """The least number of ``edges`` (src, dst) from any of the ``roots`` (node) to each node.
 
-    Returns (node, depth) for the nodes that can be reached. While the frontier is small it is
-    broadcast, so a level reads the edges without shuffling them.
+    Returns (node, depth) for the nodes that can be reached. Each level is a join; while the
+    frontier is small it is broadcast, so the edges are not shuffled. A long, thin chain would cost
+    a Spark job per node, so a deep search ends in one step once at most ``tail_edges`` are left.
     """
     edges = checkpoint(edges)
     frontier = checkpoint(roots.select("node").distinct())
-    levels, depth, n_seen = [frontier.withColumn("depth", F.lit(0))], 0, 0
-    while n_frontier := frontier.count():
-        depth, n_seen = depth + 1, n_seen + n_frontier
-        seen = reduce(DataFrame.unionByName, levels)
-        if len(levels) >= _LEVELS_PER_UNION:
-            levels = [seen := checkpoint(seen)]
+    seen, n_seen = frontier.withColumn("depth", F.lit(0)), 0
+    for depth in count(1):
+        if not (n_frontier := frontier.count()):
+            return seen
+        n_seen += n_frontier
+        known = broadcast_if_few(seen.selectExpr("node as dst"), n_seen)
+        if depth % _LEVELS_PER_CLEANUP == 0:
+            seen, edges = checkpoint(seen), checkpoint(edges.join(known, "dst", "left_anti"))
+            if edges.count() + n_frontier <= tail_edges:
+                return seen.union(_search_tail(edges, frontier, depth))
         sources = broadcast_if_few(frontier.toDF("src"), n_frontier)
-        targets = edges.join(sources, "src", "left_semi").select(F.col("dst").alias("node"))
-        known = broadcast_if_few(seen.select("node"), n_seen)
-        frontier = checkpoint(targets.distinct().join(known, "node", "left_anti"))
-        levels.append(frontier.withColumn("depth", F.lit(depth)))
-    return reduce(DataFrame.unionByName, levels)
+        targets = edges.join(sources, "src", "left_semi").select("dst").distinct()
+        frontier = checkpoint(targets.join(known, "dst", "left_anti").toDF("node"))
+        seen = seen.union(frontier.withColumn("depth", F.lit(depth)))
+
+
+def _search_tail(edges: DataFrame, frontier: DataFrame, next_depth: int) -> DataFrame:
+    """Go on from ``frontier`` over a counted few ``edges``, none of which leads to a seen node."""
+
+    def search(links: pa.Table) -> pa.Table:
+        targets, depths = defaultdict(set), {}
+        for source, target in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+            targets[source].add(target)
+        level, depth = targets[None], next_depth
+        while level := {new for node in level for new in targets[node] if new not in depths}:
+            depths |= dict.fromkeys(level, depth)
+            depth += 1
+        nodes = pa.array(depths.keys(), links["dst"].type)
+        return pa.table({"node": nodes, "depth": pa.array(depths.values(), pa.int32())})
+
+    links = edges.unionByName(frontier.toDF("dst"), allowMissingColumns=True)
+    return links.groupBy().applyInArrow(search, f"{frontier.schema.toDDL()}, depth int")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -84,5 +109,5 @@ def chain_members(links: DataFrame, starts: DataFrame) -> DataFrame:
         further = jumps.join(reached, "node", "left_semi").select("successor")
         reached = checkpoint(reached.union(further).distinct())
         doubled = jumps.toDF("node", "via").join(jumps.toDF("via", "successor"), "via")
-        jumps = checkpoint(doubled.drop("via"))
+        jumps = checkpoint_as_table(doubled.drop("via"))
     return reached

@@ -10,7 +10,7 @@ from quarterbell.functions.dates import covered_period, parse_date
 from quarterbell.functions.text import empty_if_null, non_empty
 from quarterbell.operators.listings import with_snapshot_date
 from quarterbell.operators.market_days import known_days
-from quarterbell.operators.skew import salted_join
+from quarterbell.operators.skew import join_lookups, salted_join
 from quarterbell.runtime import shuffle_partitions
 from quarterbell.sources.schemas import MARKET_DAYS, Endpoint
 
@@ -149,7 +149,7 @@ def _join_by_code(lookups: DataFrame, facts: DataFrame, period: str, fact_id: st
     shards = F.sequence(F.lit(0), F.when(is_open, n_shards - 1).otherwise(0))
     offered = facts.withColumn("asked", F.explode(F.array("code", F.lit(""))))
     shard = F.when(is_open, F.pmod(F.hash(fact_id), F.lit(n_shards))).otherwise(0)
-    answers = salted_join(
+    answers = join_lookups(
         asked.withColumn("shard", F.explode(shards)),
         offered.withColumn("shard", shard),
         [period, "asked", "shard"],

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbell.functions.text import ColumnOrName
-from quarterbell.runtime import shuffle_partitions
+from quarterbell.runtime import checkpoint, shuffle_partitions
 
 ROWS_PER_SALT = 5_000
+BROADCAST_ROWS = 200_000
 
 _HOT_KEYS = 1_000
 _GROUP_SALTS = 1_024
-_BROADCAST_ROWS = 200_000
 
 
 def salted_join(
@@ -40,7 +40,20 @@ def salted_join(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     left = left.drop("_salts").repartition(shuffle_partitions(left.sparkSession), *keys, "_salt")
-    return left.join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return left.hint("merge").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookups(
+    lookups: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: str
+) -> DataFrame:
+    """Inner-join narrow ``lookups`` to ``facts``: by broadcast if they are few, else salted.
+
+    They are counted, since Spark's estimate knows nothing of rows that were exploded.
+    """
+    lookups = checkpoint(lookups)
+    if lookups.count() <= BROADCAST_ROWS:
+        return F.broadcast(lookups).join(facts, list(keys))
+    return salted_join(lookups, facts, keys, salt_by)
 
 
 def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -53,4 +66,4 @@ def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFram
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; otherwise they shuffle."""
-    return F.broadcast(rows) if n_rows <= _BROADCAST_ROWS else rows
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows

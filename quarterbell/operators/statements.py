@@ -123,7 +123,8 @@ def single_quarters(periods: DataFrame) -> DataFrame:
     placed = periods.withColumns(
         {"quarter_no": quarter_no, "place": fiscal_month * 10 + quarter_no}
     )
-    usable = placed.where("quarter_no > 0 and place is not null")
+    # A code's periods are calendar-bounded, so one shuffle can serve all the windows below.
+    usable = placed.where("quarter_no > 0 and place is not null").repartition("code")
     quarters = keep_first(usable, ["code", "place"], [F.desc("period_end")])
 
     def back(column: str, distance: int) -> Column:

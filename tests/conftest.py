@@ -60,8 +60,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
+def as_on_a_cluster(configure, monkeypatch):
     """Keep small data in many partitions, and join it by shuffling, as large data would be."""
+    monkeypatch.setattr("quarterbell.operators.skew.BROADCAST_ROWS", 10)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -117,9 +117,9 @@ def test_components_of_long_paths_hubs_and_cycles(spark, rng):
     assert_same_rows(roots.collect(), expected)
 
 
-def test_depths_have_no_limit_and_ignore_cycles(spark):
-    edges = [*pairwise(range(25)), (24, 0), (3, 3), (2, 6), (2, 6), (90, 1), (91, 92)]
-    depths = graphs.shortest_depths(
-        spark.createDataFrame(edges, ["src", "dst"]), spark.createDataFrame([(0,)], ["node"])
-    )
+@pytest.mark.parametrize(("length", "tail_edges"), [(25, 0), (3_000, 5_000)])
+def test_depths_have_no_limit_and_ignore_cycles(spark, length, tail_edges):
+    edges = [*pairwise(range(length)), (24, 0), (3, 3), (2, 6), (2, 6), (20, 23), (-1, 1), (-2, -3)]
+    links = spark.createDataFrame(edges, ["src", "dst"])
+    depths = graphs.shortest_depths(links, spark.createDataFrame([(0,)], ["node"]), tail_edges)
     assert_same_rows(depths.collect(), brute_force.depths(edges, 0).items())
