@@ -58,10 +58,10 @@ def link_depths(
     pages: DataFrame, workbooks: DataFrame, site_url: str = SITE_URL, entry_page: str = ENTRY_PAGE
 ) -> DataFrame:
     """How many clicks from the entry page each landed url lies; null if it cannot be reached."""
-    landed = pages.select("url", F.lit(False)).union(workbooks.select("url", F.lit(True)))
-    nodes = landed.toDF("node", "is_workbook").groupBy("node").agg(
-        F.max("is_workbook").alias("is_workbook")
+    landed = pages.selectExpr("url as node", "false as is_workbook").union(
+        workbooks.selectExpr("url as node", "true as is_workbook")
     )
+    nodes = landed.groupBy("node").agg(F.max("is_workbook").alias("is_workbook"))
     # A target that never landed has no links of its own, so it cannot shorten any path.
     edges = page_links(pages).select("page_url", absolute_url("href", site_url)).toDF("src", "dst")
     roots = nodes.where(F.col("node") == site_url + entry_page)

@@ -92,7 +92,7 @@ def _linked_pages(responses: DataFrame) -> DataFrame:
     """Each page as a ``node``, with its ``successor`` and the size of its pull, ``n_landed``."""
     counted = inspect_pages(responses).withColumn("records", F.size("records"))
     columns = ["pull_id", "response_id as node", "sent_key", "next_key", "records"]
-    pages = checkpoint(first_landings(counted).selectExpr(*columns))
+    pages = checkpoint(first_landings(counted, ["pull_id"]).selectExpr(*columns))
     successors = pages.selectExpr("pull_id", "sent_key as next_key", "node as successor")
     sizes = pages.groupBy("pull_id").agg(F.count("*").alias("n_landed"))
     sized = salted_join(pages, sizes, ["pull_id"], "node")

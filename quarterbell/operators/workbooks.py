@@ -34,9 +34,8 @@ def linked_downloads(files: DataFrame, urls: DataFrame) -> DataFrame:
 
 def skip_reason() -> Column:
     """Why a sheet row is not an announcement: ``not_a_date`` or ``no_code``; null if it is one."""
-    return F.when(cell_date(cell_at(DATE_CELL)).isNull(), "not_a_date").when(
-        cell_at(CODE_CELL).isNull(), "no_code"
-    )
+    is_undated = cell_date(cell_at(DATE_CELL)).isNull()
+    return F.when(is_undated, "not_a_date").when(cell_at(CODE_CELL).isNull(), "no_code")
 
 
 def accepted_rows(rows: DataFrame) -> DataFrame:

@@ -174,7 +174,8 @@ _VIEWS = {
             and list_has_all(['OBJECT'], json_type(content, '$[*]'))""",
     "first_pages": """
         from good_pages
-        qualify row_number() over (partition by pull_id, sent_key order by response_id) = 1""",
+        qualify row_number() over (
+            partition by endpoint, pull_id, sent_key order by response_id) = 1""",
     "all_records": """
         select response_id, pull_id, endpoint, fetched_at, unnest(elements) as record,
             generate_subscripts(elements, 1) - 1 as row_pos

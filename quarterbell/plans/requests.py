@@ -65,9 +65,8 @@ def market_days_with_fallback(
 def extract_date_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read from each refusal the period that the client's plan covers, as unchecked text."""
     refused = Archive(spark, data_dir).raw("api_requests").where(F.col("status") != HTTP_OK)
-    return refused.select("request_id", *covered_period("message")).toDF(
-        "request_id", "period_from", "period_to"
-    )
+    first, last = covered_period("message")
+    return refused.select("request_id", first.alias("period_from"), last.alias("period_to"))
 
 
 def approx_most_requested_codes(

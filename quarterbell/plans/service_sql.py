@@ -47,7 +47,8 @@ RESPONSE_SCHEMA_DRIFT = statement("""
 FOLLOW_PAGE_CURSORS = statement("""
     with recursive links as (
         select pull_id, sent_key, body->>'pagination_key' as next_key, len(elements) as n
-        from first_pages),
+        from good_pages
+        qualify row_number() over (partition by pull_id, sent_key order by response_id) = 1),
     chain as (
         from links where sent_key is null
         union

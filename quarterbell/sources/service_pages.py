@@ -4,6 +4,8 @@ A good page is ``{"<endpoint>": [records], "pagination_key": "..."}``. Parsing n
 a page that cannot be used gets a ``reason`` instead of ``records``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +53,9 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("reason").isNull())
 
 
-def first_landings(pages: DataFrame) -> DataFrame:
-    """The usable pages, each once: a retry can land a page of a pull again."""
-    return keep_first(usable_pages(pages), ["pull_id", "sent_key"], ["response_id"])
+def first_landings(pages: DataFrame, pull: Sequence[str] = ("endpoint", "pull_id")) -> DataFrame:
+    """The usable pages, each once: a retry can land a page of a ``pull`` again."""
+    return keep_first(usable_pages(pages), [*pull, "sent_key"], ["response_id"])
 
 
 def page_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -55,6 +55,8 @@ def _roughened(rng, row):
             return sometimes(cells, [None, [], cells[:2]])
         if field == "body":
             return _roughened_body(rng, value, row["endpoint"])
+        if field == "pull_id":
+            return sometimes(value, [1], 0.3)
         if field.lower() in ("code", "local_code"):
             return sometimes(value, _CODES, 0.4)
         if field.endswith("_at"):

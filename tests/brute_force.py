@@ -56,9 +56,8 @@ def first_sheet(content):
 
     sheet_id = re.search(r'<sheet [^>]*r:id="(\w+)"', xml["workbook.xml"])[1]
     target = re.search(rf'Id="{sheet_id}"[^>]*Target="([^"]*)"', xml["_rels/workbook.xml.rels"])[1]
-    epoch = datetime(1904, 1, 1) if 'date1904="1"' in xml["workbook.xml"] else datetime(
-        1899, 12, 30
-    )
+    from_1904 = 'date1904="1"' in xml["workbook.xml"]
+    epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
     shared = re.findall(r"<si>(.*?)</si>", xml.get("sharedStrings.xml", ""), re.S)
     dated = {"14", "22", *re.findall(r'numFmtId="(\d+)" formatCode="y', xml["styles.xml"])}
     styles = re.findall(r'numFmtId="(\d+)"', xml["styles.xml"].partition("<cellXfs")[2])
@@ -98,16 +97,14 @@ def sheet_announcements(file):
 
     for row_pos, cells in sorted((file["sheet"] or {}).items()):
         if isinstance(cells.get(0), datetime) and 1 in cells:
-            ends = cells.get(4, "")
+            code, ends = cells[1], cells.get(4, "")
             ends = plain(ends.date() if isinstance(ends, datetime) else ends)
             yield {
                 "url": file["url"],
                 "file_id": file["file_id"],
                 "row_pos": row_pos,
                 "event_date": cells[0].date(),
-                "code": "%04d" % cells[1] if isinstance(cells[1], float) else plain(
-                    cells[1]
-                ).strip(),
+                "code": "%04d" % code if isinstance(code, float) else plain(code).strip(),
                 "company_name": plain(cells.get(2, "")).strip(),
                 "fiscal_quarter": plain(cells.get(7, "")).strip(),
                 "fiscal_year_end": ends,
@@ -145,7 +142,8 @@ def landed_records(data_dir, endpoint=None):
     pages = {}
     for response in sorted(input_rows(data_dir, "api_responses"), key=lambda r: r["response_id"]):
         if endpoint in (None, response["endpoint"]) and not response_failure(response):
-            pages.setdefault((response["pull_id"], response["sent_key"]), response)
+            key = response["endpoint"], response["pull_id"], response["sent_key"]
+            pages.setdefault(key, response)
     return [
         (page["response_id"], position, record)
         for page in pages.values()

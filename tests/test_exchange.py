@@ -169,14 +169,12 @@ def test_dates_follow_the_epoch_of_their_workbook(spark, folder):
 def test_an_unreadable_workbook_gives_one_reject_and_no_rows(spark, folder, output_dir):
     good, row = workbook([1]), '<row r="6"><c><v>2</v></c></row>'
     damaged = [good[:200], b"<html>", raw_workbook(row * 5_000 + "<row>"), b"", None]
-    assert scanned(spark, folder, *damaged, workbook(), good, output_dir=output_dir) == [
-        (6, 0, "number", 1)
-    ]
+    cells = scanned(spark, folder, *damaged, workbook(), good, output_dir=output_dir)
+    assert cells == [(6, 0, "number", 1)]
     rejects = Table(spark, f"{output_dir}/unreadable_workbooks").read()
     reasons = ["malformed", "malformed", "malformed", "empty", "empty"]
-    assert [row[1:] for row in rows_of(rejects, "input_id", "reason", "payload")] == list(
-        zip(reasons, damaged)
-    )
+    in_order = rows_of(rejects, "input_id", "reason", "payload")
+    assert [row[1:] for row in in_order] == list(zip(reasons, damaged))
 
 
 def test_only_the_latest_download_of_a_linked_workbook_counts(spark, folder, output_dir):

@@ -72,9 +72,9 @@ def test_rendered_blocks_agree_with_plain_python(spark, data_dir):
 def test_calendar_is_published_from_files_as_they_landed(spark, tmp_path, output_dir):
     plans = [{"Date": "2025-05-09", "Code": "1"}, {"Date": "soon", "Code": "2"}, {"Code": "3"}]
     landed = {
-        "api_responses/announcement/1/1_200.json": page(
-            "announcement", *plans, cursor="a/b"
-        )["body"],
+        "api_responses/announcement/1/1_200.json": json.dumps(
+            {"announcement": plans, "pagination_key": "a/b"}
+        ),
         "api_responses/announcement/1/2_200_a%2Fb.json": '{"announcement": [',
         "api_responses/market_days/2/3_200.json": json.dumps(
             {"market_days": [{"Date": day, "HolidayDivision": 0} for day in ("2025-3-1", "x")]}

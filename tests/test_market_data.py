@@ -49,9 +49,8 @@ def test_either_a_division_or_a_flag_closes_a_day(spark, folder, output_dir):
         f"holiday-2024-01-0{day}" for day in (1, 3, 4)
     ]
     assert len({event.created_at for event in closures}) == 1 and closures[0].created_at
-    assert rows_of(Table(spark, f"{output_dir}/holiday_rejects").read()) == [
-        ("someday", "0", False, None)
-    ]
+    rejects = Table(spark, f"{output_dir}/holiday_rejects").read()
+    assert rows_of(rejects) == [("someday", "0", False, None)]
 
 
 def test_an_event_loses_its_time_of_day(spark):
@@ -71,9 +70,8 @@ def test_sources_can_be_reordered_or_switched_off(spark, folder):
         return rows_of(merged, "source", "company_name")
 
     assert winners() == winners(use_workbooks=False) == [(SERVICE, "")]
-    assert winners(priority=(WORKBOOKS, SERVICE)) == winners(use_service=False) == [
-        (WORKBOOKS, "Alpha")
-    ]
+    reordered = winners(priority=(WORKBOOKS, SERVICE))
+    assert reordered == winners(use_service=False) == [(WORKBOOKS, "Alpha")]
     assert winners(use_service=False, use_workbooks=False) == []
     with pytest.raises(ValueError, match="priority"):
         winners(priority=("fax",))
@@ -115,9 +113,8 @@ def test_only_a_refused_request_falls_back(spark, folder, output_dir):
 
     assert answers() == [(2, 1), (2, 2)]
     assert answers(clamp=True) == [(2, 2)]
-    assert rows_of(
-        Table(spark, f"{output_dir}/unanswered_requests").read(), "request_id"
-    ) == [(3,), (4,)]
+    unanswered = Table(spark, f"{output_dir}/unanswered_requests").read()
+    assert rows_of(unanswered, "request_id") == [(3,), (4,)]
 
 
 def test_a_bar_on_a_closed_day_bounds_a_history_but_does_not_split_a_hole(spark, folder):

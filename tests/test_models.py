@@ -227,9 +227,8 @@ def test_volume_forecasts_beat_repeating_the_last_volume(spark, large_dir):
         from bars where volume > 0
         window past as (partition by code order by quote_date)
         qualify row_number() over past > 20 and quote_date >= date '2024-07-01'"""
-    predicted, repeated = rows_of(
-        models.predict_trading_volume(spark, large_dir)
-    ), exact(large_dir, bars)
+    predicted = rows_of(models.predict_trading_volume(spark, large_dir))
+    repeated = exact(large_dir, bars)
     assert_same_rows((row[:3] for row in predicted), (row[:3] for row in repeated))
     ours, naive = (
         np.linalg.norm([row[2] - row[3] for row in rows]) for rows in (predicted, repeated)
@@ -266,9 +265,9 @@ def test_no_prediction_changes_when_its_future_is_taken_away(spark, data_dir):
     )
     known_plans = planned.where(F.to_date("first_seen") < today)
     assert_unchanged(
-        predict_volumes(known_bars, known_plans, cutoff), predict_volumes(
-            bars, planned, cutoff
-        ), "log_volume"
+        predict_volumes(known_bars, known_plans, cutoff),
+        predict_volumes(bars, planned, cutoff),
+        "log_volume",
     )
 
 

@@ -44,9 +44,9 @@ def test_keep_first_ignores_partitioning_and_copies(spark, rng):
 def test_value_changes_are_found_across_the_seams_of_ranges(spark, rng, n_rows):
     rows = [(hot_key(rng), position, rng.choice([1, 2, None])) for position in range(n_rows)]
     expected = [
-        (*new, old[2]) for old, new in pairwise(sorted(rows)) if old[0] == new[0] and old[2] != new[
-            2
-        ]
+        (*new, old[2])
+        for old, new in pairwise(sorted(rows))
+        if old[0] == new[0] and old[2] != new[2]
     ]
     history = spark.createDataFrame(rows, "key string, at int, value int")
     changes = value_changes(history, ["key"], ["at"], ["value"])

@@ -45,9 +45,8 @@ BODIES = {
 def test_a_usable_body_is_one_object_with_an_array_of_objects(spark, folder, parse):
     folder.add("api_responses", *({"endpoint": "info", "body": body} for body in BODIES))
     pages = parse(read_input(spark, str(folder), "api_responses"))
-    assert dict(
-        zip(BODIES, (reason for _, reason in rows_of(pages, "response_id", "reason")))
-    ) == BODIES
+    reasons = [reason for _, reason in rows_of(pages, "response_id", "reason")]
+    assert dict(zip(BODIES, reasons)) == BODIES
 
 
 def test_statement_fields_have_the_names_of_the_service():
@@ -139,9 +138,8 @@ def test_drift_tells_all_json_types_apart_on_any_endpoint(spark, folder):
     values = ["1", 1, 1e300, True, None, [1], {"a": 1}]
     folder.add("api_responses", page("new.kind", *({"f": value} for value in values), {}))
     drift = service.response_schema_drift(spark, str(folder))
-    shares = dict.fromkeys(
-        ["string", "boolean", "null", "array", "object"], 1 / 8
-    ) | {"number": 2 / 8}
+    shares = dict.fromkeys(["string", "boolean", "null", "array", "object"], 1 / 8)
+    shares["number"] = 2 / 8
     assert dict(rows_of(drift, "json_type", "share")) == shares
 
 

@@ -58,9 +58,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, landed, tmp_path, monkeypatc
         with pytest.raises(StreamingQueryException, match="stopped before"):
             job(spark, data_dir, str(tmp_path / "stopped"))
     job(spark, data_dir, str(tmp_path / "stopped"))
-    assert stored_tables(spark, tmp_path / "stopped") == stored_tables(
-        spark, tmp_path / "smooth"
-    ) != {}
+    stopped, smooth = (stored_tables(spark, tmp_path / how) for how in ("stopped", "smooth"))
+    assert stopped == smooth != {}
 
 
 def test_each_address_is_queued_once_even_if_stopped_between_the_tables(
@@ -115,9 +114,8 @@ def test_only_a_newer_readable_download_replaces_an_address(spark, folder, outpu
     folder.add("workbook_files", broken, download("emptied", 3), download("new", 3, 2))
     folder.add("workbook_files", download("late", 1, 3), download("emptied", 1, 3))
     result = exchange.stream_workbook_ingest(spark, str(folder), output_dir)
-    assert rows_of(result, "url", "code") == [
-        ("broken", "0001")
-    ] * 2 + [("late", "0001")] * 2 + [("new", "0002")]
+    unchanged = [("broken", "0001")] * 2 + [("late", "0001")] * 2
+    assert rows_of(result, "url", "code") == [*unchanged, ("new", "0002")]
     assert Table(spark, f"{output_dir}/workbook_ingest/quarantine").read().count() == 1
 
 

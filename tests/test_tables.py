@@ -35,9 +35,8 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, frame):
     table.merge(frame((FEBRUARY, 20)), by_day)
     assert rows_of(table.read()) == [(None, 3), (JANUARY, 1), (FEBRUARY, 20)]
     assert rows_of(before) == [(None, 3), (JANUARY, 1), (FEBRUARY, 2)]
-    [replaced], [unused] = set(before.inputFiles()) - set(
-        table.read().inputFiles()
-    ), table.unused_folders()
+    [replaced] = set(before.inputFiles()) - set(table.read().inputFiles())
+    [unused] = table.unused_folders()
     assert "2024-02-01" in unused and unused in replaced
 
 
@@ -72,9 +71,7 @@ def test_a_date_range_of_the_history_opens_only_its_months(spark, data_dir, outp
     assert len({Path(file).parent for file in bars.inputFiles()}) == 2
     stored = Table(spark, f"{output_dir}/quote_history").read()
     assert rows_of(bars) == rows_of(stored.where(F.col("quote_date").between(*span.values())))
-    rejects = Table(
-        spark, f"{output_dir}/quote_history_rejects"
-    ).read().select("record_id").distinct()
+    rejects = Table(spark, f"{output_dir}/quote_history_rejects").read().distinct()
     _, [(n_records,)] = run_sql(data_dir, "select count(distinct record_id) from daily_quotes")
     assert stored.agg(F.sum("n_fetches")).first()[0] + rejects.count() == n_records
 
