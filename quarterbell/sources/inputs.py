@@ -6,12 +6,14 @@ they landed, in a folder called ``<name>``:
 * ``api_responses/<endpoint>/<pull id>/<response id>_<status>[_<URL-encoded cursor>].json``
 * ``schedule_pages/<path on the site>`` and ``workbook_files/<path on the site>``
 
-Spark passes over files that are empty or whose name begins with ``_`` or ``.``, and a stream reads
-each path only once. Downloads for which that matters belong in a table.
+Spark passes over files whose name begins with ``_`` or ``.``. A stream also passes over empty
+files, and reads each path only once. Downloads for which that matters belong in a table.
 """
 
 import re
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -54,12 +56,7 @@ def read_location(
     location, reader = str(location).rstrip("/"), reader or spark.read
     if location.endswith(".parquet") or name not in _DOWNLOADS:
         return reader.schema(INPUT_SCHEMAS[name]).parquet(location)
-    root = Storage(spark, location).qualify(location)
-    files = reader.load(location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).select(
-        F.regexp_replace("path", rf"\A{re.escape(root)}", "").alias("path"),
-        "content",
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-    )
+    files = _landed_files(spark, reader, location)
     if name == "api_responses":
         return _as_responses(files)
     downloads = _as_downloads(files, site_url)
@@ -80,6 +77,23 @@ def download_failure(payload: str) -> Column:
     return F.when(F.col("status") != HTTP_OK, "status").when(is_empty, "empty")
 
 
+def _landed_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    """Each file's ``path`` below ``folder``, and unless it is empty, its content and time."""
+    scan = reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    scheme, place = re.split(":/+", Storage(spark, folder).qualify(folder), maxsplit=1)
+    path = F.regexp_replace("path", rf"\A{scheme}:/+{re.escape(place)}", "").alias("path")
+    landed_at = F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at")
+    files = scan.select(path, "content", landed_at)
+    if scan.isStreaming:
+        return files
+    # Spark lists empty files but gives them no row, which would hide a failed download.
+    uris = pa.array(map(unquote, scan.inputFiles()), pa.string())
+    listed = spark.createDataFrame(pa.table({"path": uris})).select(path)
+    return files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
+
+
 def _as_downloads(files: DataFrame, site_url: str) -> DataFrame:
     return files.select(
         F.xxhash64("path").alias("file_id"),

@@ -40,7 +40,9 @@ class Folder:
             filled.append({**ids, **times, "status": 200, "source_file": "a.xlsx", **row})
         table = self.path / f"{name}.parquet"
         file = table / f"{len(list(table.iterdir())):04d}.parquet"
-        pq.write_table(pa.Table.from_pylist(filled, schema), file)
+        # A running stream must not see a file that is half written.
+        pq.write_table(pa.Table.from_pylist(filled, schema), self.path / "draft")
+        (self.path / "draft").rename(file)
         return self
 
 

@@ -231,3 +231,14 @@ def test_a_shifted_column_shows_in_the_headers(spark, folder):
         (1, "code", 2, "a"),
         (1, "date", 1, "c"),
     ]
+
+
+def test_an_empty_file_in_a_folder_is_a_reject_too(spark, tmp_path, output_dir):
+    landing = tmp_path / "in 100%/workbook_files"
+    landing.mkdir(parents=True)
+    assert exchange.scan_workbooks(spark, str(landing.parent), output_dir).isEmpty()
+    for name, content in {"a+b %41#.xlsx": workbook([1]), "empty.xlsx": b""}.items():
+        (landing / name).write_bytes(content)
+    assert exchange.scan_workbooks(spark, str(landing.parent), output_dir).count() == 1
+    rejects = Table(spark, f"{output_dir}/unreadable_workbooks").read()
+    assert rows_of(rejects, "reason") == [("empty",)]

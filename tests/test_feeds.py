@@ -69,7 +69,7 @@ def test_rendered_blocks_agree_with_plain_python(spark, data_dir):
     assert_same_rows(feeds.render_ics(spark, data_dir).collect(), expected)
 
 
-def test_calendar_is_published_from_files_as_they_landed(spark, tmp_path, output_dir):
+def test_calendar_is_published_from_files_as_they_landed(spark, folder, tmp_path, output_dir):
     plans = [{"Date": "2025-05-09", "Code": "1"}, {"Date": "soon", "Code": "2"}, {"Code": "3"}]
     landed = {
         "api_responses/announcement/1/1_200.json": json.dumps(
@@ -106,6 +106,7 @@ def test_calendar_is_published_from_files_as_they_landed(spark, tmp_path, output
     assert uids(use_service=False) == from_workbooks
     assert uids(use_service=False, canonical_codes=True) == ["00250-announcement-2025-05-12"]
     assert uids(use_workbooks=False) == from_service
+    assert uids(pages_path=f"{folder}/schedule_pages.parquet") == from_service
     assert uids(use_service=False, use_workbooks=False) == []
     with pytest.raises(RuntimeError, match="2 downloads are unusable"):
         uids(max_unusable_inputs=1)

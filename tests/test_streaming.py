@@ -1,5 +1,7 @@
 """Streams give the same result whatever the order of arrival, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -142,6 +144,25 @@ def test_a_late_service_row_displaces_a_workbook_row_in_the_feed(spark, folder,
     assert published() == ["[決算] Service (1)"]
 
 
+def test_a_polling_job_publishes_rows_that_land_while_it_runs(spark, folder, output_dir):
+    feed = Path(output_dir, "calendar_refresh/calendar.ics")
+    refresh = announcements.stream_calendar_refresh
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(refresh, spark, str(folder), output_dir, poll_seconds=1)
+        try:
+            for n_events in (1, 2):
+                folder.add("api_announcements", {"scheduled_date": f"2024-5-{n_events}"})
+                deadline = time.monotonic() + 120
+                while not (feed.exists() and len(brute_force.parse_feed(feed)) == n_events):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_an_edition_out_of_order_is_counted_in_its_place(spark, folder, output_dir):
     def after(fetched, planned):
         folder.add(
