@@ -38,13 +38,16 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         stream = self._files.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a new file."""
         stream = self._files.create(self._path(path), False)
