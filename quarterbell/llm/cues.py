@@ -24,7 +24,7 @@ _PUNCTUATION_TO_SPACE = np.frombuffer(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8
 )
 _OTHER_PUNCTUATION = "¡¿«»‘’“”„…–—"
-_LEAST_EVIDENCE = 6.0
+_LEAST_EVIDENCE = 5.0
 
 
 class Cue(NamedTuple):

@@ -30,7 +30,7 @@ SEED_PATTERNS = {
 }
 
 _FALSE_FLAG_COST = 2.0
-_LEAST_GAIN = 3.0
+_LEAST_GAIN = 2.0
 
 
 class Voters:
