@@ -24,7 +24,7 @@ Kind = tuple[str, str, bool]
 _NAMES = BLOCKS | {"a", "img", "inline"}
 _PRIOR_TOKENS = 20
 _PRIOR_CHANCES = {FURNITURE: 0.0001, BESIDE: 0.0001, WITHIN: 0.999}
-_UNMARKED_PRIOR_CHANCES = {("a", True): 0.1, ("a", False): 0.3, ("inline", False): 0.9}
+_PROSE_TAGS = frozenset("blockquote br h1 h2 h3 h4 h5 h6 inline p pre".split())
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[Kind, float]) -> DataFrame:
@@ -88,7 +88,8 @@ def fit_token_weights(labelled: DataFrame) -> dict[Kind, float]:
 
     weights = {}
     for name, is_word in product(_NAMES, (False, True)):
-        general = _UNMARKED_PRIOR_CHANCES.get((name, is_word), 0.9 if is_word else 0.3)
+        is_prose = name != "a" if is_word else name in _PROSE_TAGS
+        general = 0.9 if is_prose else 0.1
         priors = _PRIOR_CHANCES | {UNMARKED: (general + estimate((name, is_word), general)) / 2}
         for zone, prior in priors.items():
             chance = estimate((zone, name, is_word), prior)
@@ -120,10 +121,14 @@ def _marked_text(page: Page) -> str:
 
 
 def _kinds(page: Page) -> Iterator[tuple[Kind, int]]:
-    """The kind of each token, and how often it counts: a tag once, and text once for each word."""
-    for (name, text, _), zone in zip(page.tokens, page.zones):
+    """The kind of each token, and how often it counts: a tag once, and text once for each word.
+
+    Furniture within the marked article does not count, so that an advert cannot cut it in two.
+    """
+    for (name, text, is_furniture), zone in zip(page.tokens, page.zones):
         kind = zone, name if name in _NAMES else "inline", text is not None
-        yield kind, 1 if text is None else len(text.split())
+        size = 1 if text is None else len(text.split())
+        yield kind, 0 if is_furniture and zone == WITHIN else size
 
 
 def _blocks(page: Page) -> Iterator[tuple[range, str]]:

@@ -3,11 +3,12 @@
 import html
 import re
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
-# Where a token stands: in menus, adverts and the like; within the element that the page marks as
-# its article; beside that element; or on a page that marks none.
-FURNITURE, WITHIN, BESIDE, UNMARKED = "furniture", "within", "beside", "unmarked"
+# Where a token stands: within the element that the page marks as its article; else in menus,
+# adverts and the like; else beside the marked article, or on a page that marks none.
+WITHIN, FURNITURE, BESIDE, UNMARKED = "within", "furniture", "beside", "unmarked"
 
 # Elements that begin and end a block, that have no content, and that end at the next of their kind.
 BLOCKS = frozenset(
@@ -26,6 +27,7 @@ _FURNITURE_NAMES = frozenset(
     " newsletter notice pagination popup promo related replies share sidebar social sponsor"
     " sponsored subscribe widget".split()
 )
+_WRAPPERS = ("article", "div", "form", "section", "table")
 
 _MARKUP = re.compile(
     r"""<(?: !--(?: -?> | .*?(?:--!?>|\Z) )
@@ -59,13 +61,26 @@ class _Element(NamedTuple):
 
 
 class Page:
-    """The ``tokens`` of a page and the ``zones`` of each. Any text is read in linear time."""
+    """The ``tokens`` of a page and the ``zones`` of each. Any text is read in linear time.
+
+    Some pages wrap everything in a form, or in a box named after its sidebar. Such a wrapper shows
+    by holding the headline and most of the text, and the page is then read again without its hint.
+    """
 
     def __init__(self, source: str):
+        self._wrappers: set[int] = set()
+        self._read(source)
+        self._wrappers = self._find_wrappers()
+        if self._wrappers:
+            self._read(source)
+        self.zones = self._find_zones()
+
+    def _read(self, source: str) -> None:
         self.tokens: list[Token] = []
         self._open, self._n_open = [_Element()], Counter()
         self._marks: list[range] = []
-        position = 0
+        self._headed: set[range] = set()
+        self._last_headline, position = -1, 0
         for match in _MARKUP.finditer(source):
             if position < match.start():
                 self._add_text(source[position : match.start()])
@@ -77,7 +92,6 @@ class Page:
         self._add_text(source[position:])
         while len(self._open) > 1:
             self._close(self._open[1].name)
-        self.zones = self._find_zones()
 
     def _add_text(self, text: str) -> None:
         parent = self._open[-1]
@@ -92,7 +106,10 @@ class Page:
             self._close(block)
         parent = self._open[-1]
         is_furniture, is_mark = _hints(name, attributes, parent.in_mark)
+        is_furniture = is_furniture and len(self.tokens) not in self._wrappers
         is_furniture = is_furniture or (parent.is_furniture and name != "main")
+        if name == "h1":
+            self._last_headline = len(self.tokens)
         self.tokens.append(Token(name, None, is_furniture))
         if name not in _VOID and (name in BLOCKS or not attributes.endswith((" /", '"/', "'/"))):
             block = name if name in BLOCKS else parent.block
@@ -107,35 +124,50 @@ class Page:
             self._n_open[element.name] -= 1
             if element.is_mark and not element.is_furniture:
                 self._marks.append(range(element.start, len(self.tokens)))
+            if element.start <= self._last_headline:
+                self._headed.add(range(element.start, len(self.tokens)))
             if element.name == name:
                 break
         self.tokens.append(Token(name, None, element.is_furniture))
 
+    def _find_wrappers(self) -> set[int]:
+        """The places of the opening tags."""
+        openings = ((span, self.tokens[span.start - 1]) for span in self._headed)
+        suspects = [span for span, tag in openings if tag.is_furniture and tag.name in _WRAPPERS]
+        if not suspects:
+            return set()
+        n_chars = [0, *accumulate(len((token.text or "").strip()) for token in self.tokens)]
+        return {
+            span.start - 1
+            for span in suspects
+            if 2 * (n_chars[span.stop] - n_chars[span.start]) > n_chars[-1]
+        }
+
     def _find_zones(self) -> list[str]:
         """The mark is the ``article``, or else ``main``, with the most text outside links.
 
         One without a headline needs a quarter of the page's text, or it is taken for a teaser.
         """
-        n_chars, n_headlines = [0], [0]
+        n_chars = [0]
         for name, text, is_furniture in self.tokens:
             is_prose = text and not is_furniture and name != "a"
             n_chars.append(n_chars[-1] + (len(text.strip()) if is_prose else 0))
-            n_headlines.append(n_headlines[-1] + (name == "h1"))
 
         def size(mark: range) -> int:
             return n_chars[mark.stop] - n_chars[mark.start]
 
         def is_credible(mark: range) -> bool:
-            return n_headlines[mark.stop] > n_headlines[mark.start] or 4 * size(mark) >= n_chars[-1]
+            return mark in self._headed or 4 * size(mark) >= n_chars[-1]
 
         def merit(mark: range) -> tuple[bool, int]:
             return self.tokens[mark.start - 1].name == "article", size(mark)
 
         best = max(filter(is_credible, self._marks), key=merit, default=None)
-        zones = [UNMARKED if best is None else BESIDE] * len(self.tokens)
+        elsewhere = UNMARKED if best is None else BESIDE
+        zones = [FURNITURE if token.is_furniture else elsewhere for token in self.tokens]
         if best is not None:
             zones[best.start : best.stop] = [WITHIN] * len(best)
-        return [FURNITURE if token.is_furniture else zone for token, zone in zip(self.tokens, zones)]
+        return zones
 
 
 def _hints(name: str, attributes: str, in_mark: bool) -> tuple[bool, bool]:
