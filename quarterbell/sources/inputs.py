@@ -6,27 +6,21 @@ they landed, in a folder called ``<name>``:
 * ``api_responses/<endpoint>/<pull id>/<response id>_<status>[_<URL-encoded cursor>].json``
 * ``schedule_pages/<path on the site>`` and ``workbook_files/<path on the site>``
 
-Spark passes over files whose name begins with ``_`` or ``.``. A stream also passes over empty
-files, and reads each path only once. Downloads for which that matters belong in a table.
+Any other file among the responses is a *stray*: a row without a status, whose body is its path.
 """
 
-import re
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from quarterbell.conventions import HTTP_OK, SITE_URL
 from quarterbell.functions.text import null_if_empty
 from quarterbell.runtime import no_rows
+from quarterbell.sources import landed
 from quarterbell.sources.schemas import INPUT_SCHEMAS
 from quarterbell.storage import Storage
 
 _DOWNLOADS = ("api_responses", "schedule_pages", "workbook_files")
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RESPONSE_PATH = r"\A/([^/]+)/([0-9]+)/([0-9]+)_([0-9]{3})(?:_([^/]+))?\.json\z"
+_RESPONSE_PATH = r"\A/[^/]+/([0-9]+)/([0-9]+)_([0-9]{3})(?:_([^/]+))?\.json\z"
 
 
 def read_input(
@@ -42,28 +36,36 @@ def locate_input(spark: SparkSession, data_dir: str, name: str) -> str:
     return table if is_table else f"{data_dir}/{name}"
 
 
+def is_landed_folder(location: str, name: str) -> bool:
+    return name in _DOWNLOADS and not location.endswith(".parquet")
+
+
 def read_location(
-    spark: SparkSession,
-    location: str,
-    name: str,
-    site_url: str = SITE_URL,
-    reader: DataFrameReader | DataStreamReader | None = None,
+    spark: SparkSession, location: str, name: str, site_url: str = SITE_URL
 ) -> DataFrame:
-    """Read the input called ``name`` from a ``.parquet`` table or a folder of landed files.
-
-    Pass ``spark.readStream`` as the ``reader`` to follow the files as they land.
-    """
-    location, reader = str(location).rstrip("/"), reader or spark.read
-    if location.endswith(".parquet") or name not in _DOWNLOADS:
-        return reader.schema(INPUT_SCHEMAS[name]).parquet(location)
-    files = _landed_files(spark, reader, location)
+    """Read the input called ``name`` from a ``.parquet`` table or a folder of landed files."""
+    location = str(location).rstrip("/")
+    if is_landed_folder(location, name):
+        return read_listed(landed.list_files(spark, location), location, name, site_url)
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
+
+
+def read_listed(files: DataFrame, folder: str, name: str, site_url: str = SITE_URL) -> DataFrame:
+    """The listed ``files`` of ``folder`` as rows of the input ``name``. They may be a stream."""
+    files = landed.with_content(files, folder, is_html=name == "schedule_pages")
+    files = files.withColumn("fetched_at", F.col("modified").cast("timestamp_ntz"))
     if name == "api_responses":
         return _as_responses(files)
-    downloads = _as_downloads(files, site_url)
-    if name == "workbook_files":
-        return downloads
-    pages = downloads.withColumn("content", _as_text("content"))
-    return pages.withColumnsRenamed({"file_id": "page_id", "content": "html"})
+    downloads = files.select(
+        landed.download_id().alias("file_id"),
+        F.concat(F.lit(site_url), "path").alias("url"),
+        F.lit(HTTP_OK).alias("status"),
+        "content",
+        "fetched_at",
+    )
+    if name == "schedule_pages":
+        return downloads.withColumnsRenamed({"file_id": "page_id", "content": "html"})
+    return downloads
 
 
 def empty_input(spark: SparkSession, name: str) -> DataFrame:
@@ -72,54 +74,28 @@ def empty_input(spark: SparkSession, name: str) -> DataFrame:
 
 
 def download_failure(payload: str) -> Column:
-    """Why a download is not worth opening: ``status`` or ``empty``; null if it is."""
+    """Why a download is not worth opening: ``stray``, ``status`` or ``empty``; null if it is."""
     is_empty = F.coalesce(F.octet_length(payload), F.lit(0)) == 0
-    return F.when(F.col("status") != HTTP_OK, "status").when(is_empty, "empty")
-
-
-def _landed_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
-) -> DataFrame:
-    """Each file's ``path`` below ``folder``, and unless it is empty, its content and time."""
-    scan = reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    scheme, place = re.split(":/+", Storage(spark, folder).qualify(folder), maxsplit=1)
-    path = F.regexp_replace("path", rf"\A{scheme}:/+{re.escape(place)}", "").alias("path")
-    landed_at = F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at")
-    files = scan.select(path, "content", landed_at)
-    if scan.isStreaming:
-        return files
-    # Spark lists empty files but gives them no row, which would hide a failed download.
-    uris = pa.array(map(unquote, scan.inputFiles()), pa.string())
-    listed = spark.createDataFrame(pa.table({"path": uris})).select(path)
-    return files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
-
-
-def _as_downloads(files: DataFrame, site_url: str) -> DataFrame:
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.concat(F.lit(site_url), "path").alias("url"),
-        F.lit(HTTP_OK).alias("status"),
-        "content",
-        "fetched_at",
-    )
+    failure = F.when(F.isnull("status"), "stray").when(F.col("status") != HTTP_OK, "status")
+    return failure.when(is_empty, "empty")
 
 
 def _as_responses(files: DataFrame) -> DataFrame:
-    misplaced = F.raise_error(F.concat(F.lit("not the path of a landed response: "), "path"))
-    path = F.when(F.col("path").rlike(_RESPONSE_PATH), F.col("path")).otherwise(misplaced)
-    endpoint, pull, response, status, cursor = (
-        F.regexp_extract(path, _RESPONSE_PATH, group) for group in range(1, 6)
+    pull, response, status, cursor = (
+        F.regexp_extract("path", _RESPONSE_PATH, group) for group in range(1, 5)
     )
+    pull, response = pull.try_cast("bigint"), response.try_cast("bigint")
+    cursor = F.try_url_decode(cursor)
+    fits = pull.isNotNull() & response.isNotNull() & cursor.isNotNull()
+    # A negative id cannot be that of a real response.
+    stray_id = landed.download_id().bitwiseOR(F.lit(-(2**63)))
+    body = F.make_valid_utf8(F.col("content").cast("string"))
     return files.select(
-        response.cast("bigint").alias("response_id"),
-        pull.cast("bigint").alias("pull_id"),
-        endpoint.alias("endpoint"),
-        F.url_decode(null_if_empty(cursor)).alias("sent_key"),
-        status.cast("int").alias("status"),
-        _as_text("content").alias("body"),
+        F.when(fits, response).otherwise(stray_id).alias("response_id"),
+        F.when(fits, pull).alias("pull_id"),
+        null_if_empty(F.regexp_extract("path", r"\A/([^/]+)/", 1)).alias("endpoint"),
+        null_if_empty(cursor).alias("sent_key"),
+        F.when(fits, status.try_cast("int")).alias("status"),
+        F.when(fits, body).otherwise(F.col("path")).alias("body"),
         "fetched_at",
     )
-
-
-def _as_text(content: str) -> Column:
-    return F.make_valid_utf8(F.col(content).cast("string"))

@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,11 @@ class Storage:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_and_time(self, path: str) -> tuple[int, int]:
+        """The bytes of a file or of all files below a folder, and its time in milliseconds."""
+        n_bytes = self._files.getContentSummary(self._path(path)).getLength()
+        return n_bytes, self._files.getFileStatus(self._path(path)).getModificationTime()
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
@@ -88,3 +95,9 @@ class Storage:
             yield folder
         finally:
             self._files.delete(self._path(folder), True)
+
+
+def open_in_task(location: str) -> tuple[FileSystem, str]:
+    """Open a qualified Hadoop path from inside a task: its file system, and its path there."""
+    scheme, rest = location.split(":", 1)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
