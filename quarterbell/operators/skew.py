@@ -67,3 +67,11 @@ def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFram
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; otherwise they shuffle."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_few`` for rows not yet counted. If they are few, they are computed once."""
+    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(head) > BROADCAST_ROWS:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))

@@ -16,6 +16,7 @@ from quarterbell.functions.cells import (
 from quarterbell.functions.dates import iso_date
 from quarterbell.operators.dedup import keep_first, keep_latest_fetch
 from quarterbell.operators.rejects import all_rejects, rejected_downloads, rejected_rows
+from quarterbell.operators.skew import broadcast_if_small
 from quarterbell.sources.workbooks import sheet_rows, unusable_workbooks
 
 _COUNTS = ["n_urls", "n_readable", "rows_parsed", "rows_kept"]
@@ -24,12 +25,13 @@ _COUNTS = ["n_urls", "n_readable", "rows_parsed", "rows_kept"]
 def linked_downloads(files: DataFrame, urls: DataFrame) -> DataFrame:
     """The latest successful download of each of ``urls``, spread evenly for decoding.
 
-    Downloads are chosen without reading their content, which then moves once, by its unique id.
+    Downloads are chosen without reading their content, and only that of the chosen ones moves.
     """
-    fetched = files.where(F.col("status") == HTTP_OK).select("file_id", "url", "fetched_at")
-    latest = keep_latest_fetch(fetched, ["url"], ["file_id"]).join(urls, "url", "left_semi")
+    fetched = files.where(F.col("status") == HTTP_OK)
+    latest = keep_latest_fetch(fetched.select("file_id", "url", "fetched_at"), ["url"], ["file_id"])
+    chosen = broadcast_if_small(latest.join(urls, "url", "left_semi").select("file_id"))
     tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    return files.repartition(tasks, "file_id").join(latest.select("file_id"), "file_id")
+    return fetched.join(chosen, "file_id", "left_semi").repartition(tasks, "file_id")
 
 
 def skip_reason() -> Column:
@@ -151,11 +153,9 @@ def failed_downloads(urls: DataFrame, files: DataFrame) -> DataFrame:
     ).where("reason is not null")
 
 
-def header_usage(decoded: DataFrame, header_row: int) -> DataFrame:
+def header_usage(headers: DataFrame) -> DataFrame:
     """In how many workbooks, and when, each column has had each header."""
-    cells = decoded.where(F.col("row_pos") == header_row).select(
-        "url", "fetched_at", F.posexplode("cells").alias("col_pos", "cell")
-    )
+    cells = headers.select("url", "fetched_at", F.posexplode("cells").alias("col_pos", "cell"))
     return cells.groupBy("col_pos", cell_text(F.col("cell")).alias("header")).agg(
         F.count("*").alias("n_workbooks"),
         F.min("fetched_at").alias("first_seen"),

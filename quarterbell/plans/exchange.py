@@ -10,6 +10,7 @@ from quarterbell.sinks.tables import Table, overwrite_all
 from quarterbell.sources.inputs import read_input
 from quarterbell.sources.service_pages import inspect_pages
 from quarterbell.sources.workbooks import (
+    decode_headers,
     decode_workbooks,
     sheet_cells,
     sheet_rows,
@@ -156,7 +157,7 @@ def workbook_layout_drift(
 ) -> DataFrame:
     """Show the headers that each column has had. Cells are read by position, so a shift matters."""
     files = spread(read_input(spark, data_dir, "workbook_files"), "file_id")
-    return workbooks.header_usage(decode_workbooks(files, header_row - 1), header_row)
+    return workbooks.header_usage(decode_headers(files, header_row))
 
 
 def _linked_urls(spark: SparkSession, data_dir: str, site_url: str) -> DataFrame:
