@@ -47,9 +47,13 @@ def latest_bars(raw: DataFrame, numbers: Sequence[str] = QUOTE_NUMBERS) -> DataF
     return cast_numbers(winners.select(*BAR, *numbers, "fetched_at", "record_id"), numbers)
 
 
-def fetch_counts(raw: DataFrame) -> DataFrame:
-    """How many different fetches each bar has had."""
-    return keyed_quotes(raw).groupBy(*BAR).agg(F.count_distinct("record_id").alias("n_fetches"))
+def counted_bars(raw: DataFrame) -> DataFrame:
+    """The ``latest_bars`` with how many different fetches each has had, from one scan."""
+    last = F.max(F.struct("fetched_at", "record_id", *QUOTE_NUMBERS)).alias("last")
+    bars = keyed_quotes(raw).groupBy(*BAR).agg(last, F.count_distinct("record_id").alias("n_fetches"))
+    return cast_numbers(bars.select(*BAR, "last.*", "n_fetches")).select(
+        *BAR, *QUOTE_NUMBERS, "fetched_at", "n_fetches"
+    )
 
 
 def corrections(raw: DataFrame) -> DataFrame:

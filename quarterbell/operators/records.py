@@ -9,40 +9,48 @@ from quarterbell.operators.market_days import read_day_flags
 from quarterbell.operators.quotes import cast_numbers
 from quarterbell.operators.rejects import all_rejects, rejected_downloads, rejected_rows
 from quarterbell.sources import schemas
+from quarterbell.sources.schemas import Endpoint
 from quarterbell.sources.service_pages import first_landings, page_records, usable_pages
 
 
-def announcement_records(pages: DataFrame) -> DataFrame:
-    return page_records(first_landings(pages), schemas.ANNOUNCEMENTS)
+def announcement_records(pages: DataFrame, endpoint: Endpoint = schemas.ANNOUNCEMENTS) -> DataFrame:
+    return page_records(first_landings(pages), endpoint)
 
 
-def listing_records(pages: DataFrame, **filters) -> DataFrame:
-    records = page_records(first_landings(pages), schemas.LISTINGS)
+def listing_records(
+    pages: DataFrame, endpoint: Endpoint = schemas.LISTINGS, **filters
+) -> DataFrame:
+    records = page_records(first_landings(pages), endpoint)
     dated = records.withColumn("snapshot_date", parse_date("snapshot_date"))
     return dated.where(matches_request("snapshot_date", **filters))
 
 
-def statement_records(pages: DataFrame, **filters) -> DataFrame:
-    records = page_records(first_landings(pages), schemas.STATEMENTS)
+def statement_records(
+    pages: DataFrame, endpoint: Endpoint = schemas.STATEMENTS, **filters
+) -> DataFrame:
+    records = page_records(first_landings(pages), endpoint)
     return records.where(matches_request(parse_date("disclosed_date"), **filters))
 
 
-def market_day_rows(pages: DataFrame) -> DataFrame:
+def market_day_rows(pages: DataFrame, endpoint: Endpoint = schemas.MARKET_DAYS) -> DataFrame:
     """Market days with typed flags and their date as text, like the rows of the archive."""
-    return read_day_flags(page_records(first_landings(pages), schemas.MARKET_DAYS))
+    return read_day_flags(page_records(first_landings(pages), endpoint))
 
 
-def market_day_records(pages: DataFrame, **filters) -> DataFrame:
-    dated = market_day_rows(pages).withColumn("market_date", parse_date("market_date"))
+def market_day_records(
+    pages: DataFrame, endpoint: Endpoint = schemas.MARKET_DAYS, **filters
+) -> DataFrame:
+    dated = market_day_rows(pages, endpoint).withColumn("market_date", parse_date("market_date"))
     return dated.where(matches_request("market_date", **filters))
 
 
-def quote_records(pages: DataFrame, **filters) -> DataFrame:
-    records = page_records(first_landings(pages), schemas.QUOTES)
+def quote_records(pages: DataFrame, endpoint: Endpoint = schemas.QUOTES, **filters) -> DataFrame:
+    records = page_records(first_landings(pages), endpoint)
     dated = records.withColumn("quote_date", parse_date("quote_date"))
     wanted = dated.where(F.isnotnull("quote_date") & matches_request("quote_date", **filters))
     origin = ["response_id", "pull_id", "fetched_at", "row_pos"]
-    return cast_numbers(wanted).select(*origin, *quote_columns(wanted), "source")
+    extras = [f"`{name}`" for name in endpoint.json_names if name not in schemas.QUOTE_FIELDS]
+    return cast_numbers(wanted).select(*origin, *quote_columns(wanted), *extras, "source")
 
 
 def quote_columns(quotes: DataFrame) -> list[Column]:
@@ -59,16 +67,20 @@ def quote_columns(quotes: DataFrame) -> list[Column]:
     ]
 
 
-def undated_quotes(pages: DataFrame) -> DataFrame:
+def failed_pages(pages: DataFrame) -> DataFrame:
+    """As rejects: the pages that cannot be used."""
+    return rejected_downloads(pages, "api_responses")
+
+
+def undated_quotes(pages: DataFrame, endpoint: Endpoint = schemas.QUOTES) -> DataFrame:
     """As rejects: the failed quote pages, and the records that have no valid date."""
-    return quote_rejects(pages, F.when(parse_date("quote_date").isNull(), "bad_date"))
+    return quote_rejects(pages, F.when(parse_date("quote_date").isNull(), "bad_date"), endpoint)
 
 
-def quote_rejects(pages: DataFrame, reason: Column) -> DataFrame:
+def quote_rejects(
+    pages: DataFrame, reason: Column, endpoint: Endpoint = schemas.QUOTES
+) -> DataFrame:
     """As rejects: the failed quote pages, and each landed record that has a ``reason``."""
-    records = page_records(usable_pages(pages), schemas.QUOTES)
+    records = page_records(usable_pages(pages), endpoint)
     payload = F.to_json(F.struct(*schemas.QUOTE_FIELDS))
-    return all_rejects(
-        rejected_downloads(pages, "api_responses"),
-        rejected_rows(records, "api_responses", reason, payload),
-    )
+    return all_rejects(failed_pages(pages), rejected_rows(records, "api_responses", reason, payload))

@@ -1,35 +1,53 @@
 """Audits of the data service's responses: are pulls complete, and what do records hold?"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbell.functions import json
+from quarterbell.functions.numbers import parse_number
+from quarterbell.operators.dedup import keep_first
 from quarterbell.operators.graphs import chain_members
 from quarterbell.operators.skew import salted_join
 from quarterbell.runtime import checkpoint
-from quarterbell.sources.service_pages import first_landings, inspect_pages, usable_pages
+from quarterbell.sources.schemas import Endpoint
+from quarterbell.sources.service_pages import (
+    first_landings,
+    inspect_pages,
+    record_texts,
+    usable_pages,
+)
 
 SHORT_PULL_PAGES = 256
 
-# JSON's names for the types of a Spark variant. All other types are numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+
+def extra_fields(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """One row per record of inspected ``pages`` and field that its endpoint does not declare."""
+    known = (
+        F.when(F.col("endpoint") == endpoint.name, F.lit(list(endpoint.json_names.values())))
+        for endpoint in endpoints
+    )
+    fields = _record_fields(first_landings(pages))
+    json_type, value = F.col("json_type"), F.col("value")
+    return fields.where(~F.array_contains(F.coalesce(*known), F.col("field_name"))).select(
+        "response_id",
+        "row_pos",
+        "field_name",
+        "endpoint",
+        "json_type",
+        F.when(json_type.isin("string", "boolean"), value).alias("text_value"),
+        F.when(json_type == "number", parse_number(value)).alias("number_value"),
+        F.when(json_type.isin("array", "object"), value).alias("json_value"),
+    )
 
 
 def field_usage(responses: DataFrame) -> DataFrame:
     """How often, and when, each endpoint sent each field with each JSON type."""
-    pages = usable_pages(inspect_pages(responses, "map<string, variant>"))
-    records = pages.select("endpoint", "fetched_at", F.explode("records").alias("record"))
-    fields = records.select(
-        "endpoint", "fetched_at", F.posexplode_outer("record").alias("pos", "field_name", "value")
-    )
+    fields = _record_fields(usable_pages(inspect_pages(responses)))
     # Each record is counted once, at its first field, so that the pages are parsed only once.
     usage = checkpoint(
-        fields.groupBy("endpoint", "field_name", _json_type("value").alias("json_type")).agg(
+        fields.groupBy("endpoint", "field_name", "json_type").agg(
             F.count("*").alias("n_records"),
             F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_opened"),
             F.min("fetched_at").alias("first_seen"),
@@ -77,7 +95,8 @@ def pull_states(responses: DataFrame, short_pull_pages: int = SHORT_PULL_PAGES)
         .when(F.isnull("resume_key"), "complete")
         .otherwise("interrupted")
     )
-    all_pulls = responses.select("pull_id").distinct().join(pulls, "pull_id", "left").fillna(0)
+    all_pulls = responses.select("pull_id").dropna().distinct()
+    all_pulls = all_pulls.join(pulls, "pull_id", "left").fillna(0)
     return all_pulls.select(
         "pull_id",
         state.alias("pull_state"),
@@ -92,7 +111,8 @@ def _linked_pages(responses: DataFrame) -> DataFrame:
     """Each page as a ``node``, with its ``successor`` and the size of its pull, ``n_landed``."""
     counted = inspect_pages(responses).withColumn("records", F.size("records"))
     columns = ["pull_id", "response_id as node", "sent_key", "next_key", "records"]
-    pages = checkpoint(first_landings(counted, ["pull_id"]).selectExpr(*columns))
+    first = keep_first(usable_pages(counted), ["pull_id", "sent_key"], ["response_id"])
+    pages = checkpoint(first.selectExpr(*columns))
     successors = pages.selectExpr("pull_id", "sent_key as next_key", "node as successor")
     sizes = pages.groupBy("pull_id").agg(F.count("*").alias("n_landed"))
     sized = salted_join(pages, sizes, ["pull_id"], "node")
@@ -113,7 +133,8 @@ def _walk_short_pulls(pages: DataFrame) -> DataFrame:
     return pulls.select(F.explode(F.array_distinct(F.array_compact(walk))).alias("node"))
 
 
-def _json_type(value: str) -> Column:
-    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(names[spark_type], F.lit("number"))
+def _record_fields(pages: DataFrame) -> DataFrame:
+    """One row per field of each record, numbered by ``pos``. An empty record gives one of nulls."""
+    fields = record_texts(pages).select("*", F.posexplode_outer("fields").alias("pos", "field"))
+    parts = ["field.name as field_name", "field.type as json_type", "field.value"]
+    return fields.selectExpr("*", *parts)

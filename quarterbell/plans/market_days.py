@@ -6,7 +6,7 @@ from quarterbell.operators.market_days import closure_runs, day_index, disputed_
 from quarterbell.operators.records import market_day_rows
 from quarterbell.plans.archive import Archive
 from quarterbell.sources.schemas import MARKET_DAYS
-from quarterbell.sources.service_pages import parse_pages
+from quarterbell.sources.service_pages import read_pages
 
 
 def open_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,5 +22,5 @@ def closure_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which the sources disagree, since one wrong row publishes a closure."""
     archive = Archive(spark, data_dir)
-    pages = parse_pages(archive.raw("api_responses"), MARKET_DAYS)
+    pages = read_pages(archive.raw("api_responses"), MARKET_DAYS)
     return disputed_days(archive.raw("market_days"), market_day_rows(pages))

@@ -14,7 +14,7 @@ from quarterbell.plans.archive import Archive
 from quarterbell.runtime import cached, output_folder, run_together
 from quarterbell.sinks.tables import Table, by_period, overwrite_all, read_days
 from quarterbell.sources.schemas import PRICES, QUOTE_NUMBERS, QUOTES
-from quarterbell.sources.service_pages import parse_pages
+from quarterbell.sources.service_pages import read_pages
 
 
 def quote_history(
@@ -31,7 +31,7 @@ def quote_history(
     those of a date range, for which only its months are opened.
     """
     raw, folder = Archive(spark, data_dir).raw("daily_quotes"), output_folder(spark, output_dir)
-    bars = quotes.latest_bars(raw).drop("record_id").join(quotes.fetch_counts(raw), BAR)
+    bars = quotes.counted_bars(raw)
     rejects = raw.withColumn("reason", quotes.unkeyed_reason()).where("reason is not null")
     table = Table(spark, f"{folder}/quote_history", by_period("quote_date"))
     overwrite_all({table: bars, Table(spark, f"{folder}/quote_history_rejects"): rejects})
@@ -51,7 +51,7 @@ def upsert_daily_quotes(
     if not table.exists():
         table.overwrite(archive.bars(*QUOTE_NUMBERS).drop("record_id"))
     before = table.read()
-    with cached(parse_pages(archive.raw("api_responses"), QUOTES)) as pages:
+    with cached(read_pages(archive.raw("api_responses"), QUOTES)) as pages:
         landed = records.quote_records(pages).where(non_empty("code"))
         incoming = keep_latest_fetch(landed, BAR, ["response_id", "row_pos"])
         rejects = records.quote_rejects(pages, quotes.unkeyed_reason())

@@ -2,7 +2,8 @@
 
 A ``scan_*`` job gives the records of one endpoint. Its ``load_*`` job also stores them, replacing
 the table so that a rerun doubles nothing, and sets failed pages aside in ``<table>_rejects``.
-A page that landed twice counts once; a filter that is empty lets everything pass.
+A page that landed twice counts once; a filter that is empty lets everything pass. A load can find
+the records under another ``array_name``, and keep ``extra_fields`` that only some plans send.
 """
 
 from collections.abc import Callable
@@ -10,27 +11,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterbell.operators import records, responses
-from quarterbell.operators.rejects import rejected_downloads
 from quarterbell.runtime import cached, output_folder, spread
-from quarterbell.sinks.tables import Table, overwrite_all
-from quarterbell.sources import schemas
+from quarterbell.sinks.tables import Table, by_period, overwrite_all
+from quarterbell.sources import schemas, service_pages
 from quarterbell.sources.inputs import read_input
-from quarterbell.sources.service_pages import first_landings, inspect_pages, parse_pages
 
-_Step = Callable[[DataFrame], DataFrame]
+_Reader = Callable[[DataFrame, schemas.Endpoint], DataFrame]
 
 
 def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the pages of every endpoint into one JSON text per record, whatever its fields."""
-    pages = first_landings(inspect_pages(_responses(spark, data_dir), "map<string, variant>"))
-    page = ["endpoint", "pull_id", "response_id"]
-    unpacked = pages.select(*page, F.posexplode("records").alias("row_pos", "record"))
-    return unpacked.select(
-        *page, F.col("row_pos").cast("bigint"), F.to_json("record").alias("record")
-    )
+    pages = service_pages.inspect_pages(service_pages.mark_relanded(_responses(spark, data_dir)))
+    unpacked = service_pages.record_texts(service_pages.first_landings(pages))
+    return unpacked.drop("fetched_at", "fields")
 
 
 def scan_api_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +34,17 @@ def scan_api_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_api_announcements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    array_name: str | None = None,
+    extra_fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store the scheduled earnings dates, as unchanged text, in the ``announcements`` table."""
+    endpoint = schemas.ANNOUNCEMENTS.adapted(array_name, extra_fields)
     read = records.announcement_records
-    return _load(spark, data_dir, output_dir, schemas.ANNOUNCEMENTS, "announcements", read)
+    return _load(spark, data_dir, output_dir, endpoint, "announcements", read)
 
 
 def scan_listed_info(
@@ -61,10 +62,13 @@ def load_listed_info(
     *,
     code: str | None = None,
     on_date: date | None = None,
+    array_name: str | None = None,
+    extra_fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store the snapshots of listed issuers in the ``listings`` table."""
+    endpoint = schemas.LISTINGS.adapted(array_name, extra_fields)
     read = partial(records.listing_records, code=code, on_date=on_date)
-    return _load(spark, data_dir, output_dir, schemas.LISTINGS, "listings", read)
+    return _load(spark, data_dir, output_dir, endpoint, "listings", read)
 
 
 def scan_daily_quotes(
@@ -88,12 +92,14 @@ def load_daily_quotes(
     code: str | None = None,
     from_date: date | None = None,
     to_date: date | None = None,
+    array_name: str | None = None,
+    extra_fields: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Store typed quotes in the ``quotes`` table. Records with a bad date join the rejects."""
+    """Store typed quotes in the ``quotes`` table, by month. Bad dates join the rejects."""
+    endpoint = schemas.QUOTES.adapted(array_name, extra_fields)
     read = partial(records.quote_records, code=code, from_date=from_date, to_date=to_date)
-    return _load(
-        spark, data_dir, output_dir, schemas.QUOTES, "quotes", read, records.undated_quotes
-    )
+    rejects, by_month = partial(records.undated_quotes, endpoint=endpoint), by_period("quote_date")
+    return _load(spark, data_dir, output_dir, endpoint, "quotes", read, rejects, by_month)
 
 
 def scan_statements(
@@ -120,11 +126,14 @@ def load_statements(
     on_date: date | None = None,
     from_date: date | None = None,
     to_date: date | None = None,
+    array_name: str | None = None,
+    extra_fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store the financial disclosures, as unchanged text, in the ``statements`` table."""
+    endpoint = schemas.STATEMENTS.adapted(array_name, extra_fields)
     dates = {"on_date": on_date, "from_date": from_date, "to_date": to_date}
     read = partial(records.statement_records, local_code=code, **dates)
-    return _load(spark, data_dir, output_dir, schemas.STATEMENTS, "statements", read)
+    return _load(spark, data_dir, output_dir, endpoint, "statements", read)
 
 
 def scan_market_days(
@@ -149,11 +158,36 @@ def load_market_days(
     holiday_division: int | None = None,
     from_date: date | None = None,
     to_date: date | None = None,
+    array_name: str | None = None,
+    extra_fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store the exchange's open and closed days, typed, in the ``market_days`` table."""
+    endpoint = schemas.MARKET_DAYS.adapted(array_name, extra_fields)
     dates = {"from_date": from_date, "to_date": to_date}
     read = partial(records.market_day_records, holiday_division=holiday_division, **dates)
-    return _load(spark, data_dir, output_dir, schemas.MARKET_DAYS, "market_days", read)
+    return _load(spark, data_dir, output_dir, endpoint, "market_days", read)
+
+
+def load_extra_fields(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    array_names: tuple[str, ...] = (),
+) -> DataFrame:
+    """Store in ``extra_fields`` the values of all fields that the five loads do not know.
+
+    Rows join back to those loads on ``response_id`` and ``row_pos``. Each of ``array_names`` is
+    written ``endpoint=name``, for an endpoint whose records do not come under its own name.
+    """
+    renamed = dict(entry.split("=", 1) for entry in array_names)
+    if unknown := set(renamed) - {endpoint.name for endpoint in schemas.ENDPOINTS}:
+        raise ValueError(f"no such endpoint: {sorted(unknown)}")
+    endpoints = [endpoint.adapted(renamed.get(endpoint.name)) for endpoint in schemas.ENDPOINTS]
+    ours = service_pages.of_endpoints(_responses(spark, data_dir), endpoints)
+    pages = service_pages.inspect_pages(service_pages.mark_relanded(ours), endpoints)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/extra_fields")
+    return _store(pages, table, partial(responses.extra_fields, endpoints=endpoints))
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +204,10 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "api_responses"), "response_id")
 
 
-def _scan(spark: SparkSession, data_dir: str, endpoint: schemas.Endpoint, read: _Step) -> DataFrame:
-    pages = parse_pages(read_input(spark, data_dir, "api_responses"), endpoint)
-    return read(pages).drop("pull_id", "fetched_at")
+def _scan(
+    spark: SparkSession, data_dir: str, endpoint: schemas.Endpoint, read: _Reader
+) -> DataFrame:
+    return _records(_pages(spark, data_dir, endpoint), endpoint, read)
 
 
 def _load(
@@ -181,11 +216,30 @@ def _load(
     output_dir: str | None,
     endpoint: schemas.Endpoint,
     name: str,
-    read: _Step,
-    set_aside: _Step = partial(rejected_downloads, input_table="api_responses"),
+    read: _Reader,
+    set_aside: Callable[[DataFrame], DataFrame] = records.failed_pages,
+    partition_by: str | None = None,
+) -> DataFrame:
+    table = Table(spark, f"{output_folder(spark, output_dir)}/{name}", partition_by)
+    rows_of = partial(_records, endpoint=endpoint, read=read)
+    return _store(_pages(spark, data_dir, endpoint), table, rows_of, set_aside)
+
+
+def _pages(spark: SparkSession, data_dir: str, endpoint: schemas.Endpoint) -> DataFrame:
+    return service_pages.read_pages(read_input(spark, data_dir, "api_responses"), endpoint)
+
+
+def _records(pages: DataFrame, endpoint: schemas.Endpoint, read: _Reader) -> DataFrame:
+    return read(pages, endpoint).drop("pull_id", "fetched_at")
+
+
+def _store(
+    pages: DataFrame,
+    table: Table,
+    rows_of: Callable[[DataFrame], DataFrame],
+    set_aside: Callable[[DataFrame], DataFrame] = records.failed_pages,
 ) -> DataFrame:
-    path = f"{output_folder(spark, output_dir)}/{name}"
-    table, rejects = Table(spark, path), Table(spark, f"{path}_rejects")
-    with cached(parse_pages(read_input(spark, data_dir, "api_responses"), endpoint)) as pages:
-        overwrite_all({table: read(pages).drop("pull_id", "fetched_at"), rejects: set_aside(pages)})
+    rejects = Table(table.spark, f"{table.path}_rejects")
+    with cached(pages):
+        overwrite_all({table: rows_of(pages), rejects: set_aside(pages)})
     return table.read()

@@ -11,7 +11,7 @@ from quarterbell.plans.archive import Archive
 from quarterbell.runtime import cached, output_folder, run_together
 from quarterbell.sinks.tables import Table, by_hash
 from quarterbell.sources.schemas import STATEMENTS
-from quarterbell.sources.service_pages import parse_pages
+from quarterbell.sources.service_pages import read_pages
 
 _OVERVIEW = [
     "disclosure_number",
@@ -41,7 +41,7 @@ def upsert_statements(
     if not table.exists():
         table.overwrite(statements.latest_versions(archive.raw("fin_statements")).drop("record_id"))
     before = table.read()
-    with cached(parse_pages(archive.raw("api_responses"), STATEMENTS)) as pages:
+    with cached(read_pages(archive.raw("api_responses"), STATEMENTS)) as pages:
         landed = records.statement_records(pages)
         incoming = statements.latest_versions(landed, ("response_id", "row_pos"))
         rejects = rejected_downloads(pages, "api_responses")

@@ -159,6 +159,8 @@ _IRREGULAR_NAMES = {
     "treasury_shares": "NumberOfTreasuryStockAtTheEndOfFiscalYear",
 }
 
+_PAGE_COLUMNS = ("response_id", "pull_id", "fetched_at", "row_pos", "source")
+
 
 def json_name(column: str) -> str:
     """The service's name for one of our columns."""
@@ -178,6 +180,7 @@ class Endpoint:
     """
 
     name: str
+    array_name: str
     json_names: Mapping[str, str]
     variants: tuple[str, ...] = ()
 
@@ -189,13 +192,20 @@ class Endpoint:
         )
         return f"struct<{', '.join(fields)}>"
 
-    def with_fields(self, **json_names: str) -> "Endpoint":
-        """Also keep fields that only some plans send, as in ``morning_close="MorningClose"``."""
-        return replace(self, json_names={**self.json_names, **json_names})
+    def adapted(self, array_name: str | None = None, fields: Iterable[str] = ()) -> "Endpoint":
+        """The endpoint as another plan or version sends it: under another name, with more fields.
+
+        An extra field is kept as text, in a column with its JSON name. Known ones stay as they are.
+        """
+        extra = {name: name for name in fields if name not in self.json_names.values()}
+        if clashes := {name.lower() for name in extra} & {*self.json_names, *_PAGE_COLUMNS}:
+            raise ValueError(f"extra fields clash with columns: {sorted(clashes)}")
+        json_names = {**self.json_names, **extra}
+        return replace(self, array_name=array_name or self.array_name, json_names=json_names)
 
 
 def _endpoint(name: str, columns: Iterable[str], *variants: str) -> Endpoint:
-    return Endpoint(name, {column: json_name(column) for column in columns}, variants)
+    return Endpoint(name, name, {column: json_name(column) for column in columns}, variants)
 
 
 ANNOUNCEMENTS = _endpoint("announcement", ANNOUNCEMENT_FIELDS)
@@ -203,3 +213,4 @@ LISTINGS = _endpoint("info", LISTING_FIELDS)
 QUOTES = _endpoint("daily_quotes", QUOTE_FIELDS)
 STATEMENTS = _endpoint("statements", STATEMENT_FIELDS)
 MARKET_DAYS = _endpoint("market_days", MARKET_DAY_FIELDS, "holiday_division", "is_trading_day")
+ENDPOINTS = (ANNOUNCEMENTS, LISTINGS, QUOTES, STATEMENTS, MARKET_DAYS)

@@ -1,26 +1,47 @@
 """The data service's paged JSON responses.
 
-A good page is ``{"<endpoint>": [records], "pagination_key": "..."}``. Parsing never fails a job:
-a page that cannot be used gets a ``reason`` instead of ``records``.
+A good page is ``{"<endpoint>": [records], "pagination_key": "..."}``: exactly one JSON object, with
+an array of objects under the endpoint's name. Parsing never fails a job: a page that cannot be used
+gets a ``reason`` instead of ``records``.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbell.conventions import SERVICE
+from quarterbell.conventions import HTTP_OK, SERVICE
+from quarterbell.functions import json
 from quarterbell.operators.dedup import keep_first
+from quarterbell.operators.skew import broadcast_if_small
 from quarterbell.runtime import computed_once
 from quarterbell.sources.inputs import download_failure
 from quarterbell.sources.schemas import Endpoint
 
 _CURSOR = "pagination_key"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_PAGE = ["endpoint", "pull_id", "sent_key"]
+
+
+def read_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """``parse_pages`` for a whole table of responses, ready for ``first_landings``."""
+    return parse_pages(mark_relanded(of_endpoints(responses, [endpoint])), endpoint)
+
+
+def of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """The responses of the ``endpoints``, and stray files that belong to none."""
+    names = [endpoint.name for endpoint in endpoints]
+    return responses.where(F.col("endpoint").isin(names) | F.isnull("endpoint"))
+
+
+def mark_relanded(responses: DataFrame) -> DataFrame:
+    """Add ``relanded``: whether a retry has landed the same page again. No body is read for it."""
+    landings = responses.where(F.col("status") == HTTP_OK).groupBy(*_PAGE).count()
+    repeated = landings.where("count > 1").toDF(*(f"_{name}" for name in _PAGE), "_count")
+    same_page = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in _PAGE))
+    marked = responses.join(broadcast_if_small(repeated), same_page, "left")
+    return marked.select(*responses.columns, F.isnotnull("_count").alias("relanded"))
 
 
 def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -28,34 +49,39 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 
     Adds ``records`` and ``reason``. Only pages with a reason keep their ``body``.
     """
-    page = _parse_whole(F.col("body"), f"struct<`{endpoint.name}`: array<{endpoint.record_type}>>")
-    ours = responses.where(F.col("endpoint") == endpoint.name)
-    # The declared schema cannot tell broken JSON from another shape, so failures are parsed again.
-    pages = _with_reason(computed_once(ours, "records", page[endpoint.name]), _members())
-    return pages.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    body, name = F.col("body"), endpoint.array_name
+    # A page that fits the schema as a whole needs one pass. Any other is read as in inspect_pages.
+    at_once = json.parse_whole(body, f"struct<`{name}`: array<{endpoint.record_type}>>")[name]
+    members = json.members(body)
+    in_steps = json.objects_in(json.member(members, name), endpoint.record_type)
+    ours = of_endpoints(responses, [endpoint])
+    pages = _with_reason(computed_once(ours, "records", F.coalesce(at_once, in_steps)), members)
+    return pages.withColumn("body", F.when(F.col("reason").isNotNull(), body))
 
 
-def inspect_pages(responses: DataFrame, record_type: str = "struct<>") -> DataFrame:
-    """Parse responses of any endpoint, known or not. Adds ``records``, ``next_key`` and ``reason``.
+def inspect_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ()) -> DataFrame:
+    """Parse responses of any endpoint, known or not. Adds ``next_key`` and ``reason``.
 
-    The default record type keeps no fields, which is enough to count records.
+    ``records`` has no fields, which is enough to count them; ``record_texts`` gives their content.
+    The array is looked for under the endpoint's name, unless one of ``endpoints`` names another.
     """
+    renamed = (F.when(F.col("endpoint") == one.name, one.array_name) for one in endpoints)
     members = F.col("members")
-    # Members come as text, in which an array and a string that spells one look the same.
-    opens_array = F.rlike("body", F.concat(F.lit(r'"\Q'), "endpoint", F.lit(r'\E"\s*:\s*\[')))
-    records = _parse_whole(members[F.col("endpoint")], f"array<{record_type}>")
-    pages = computed_once(responses, "members", _members())
-    pages = _with_reason(computed_once(pages, "records", F.when(opens_array, records)), members)
-    return pages.withColumn("next_key", members[_CURSOR]).drop("members")
+    pages = computed_once(responses, "members", json.members(F.col("body")))
+    pages = pages.withColumn("array", json.member(members, F.coalesce(*renamed, "endpoint")))
+    pages = computed_once(pages, "records", json.objects_in(F.col("array"), "struct<>"))
+    pages = _with_reason(pages, members)
+    return pages.withColumn("next_key", json.member(members, _CURSOR)["value"]).drop("members")
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("reason").isNull())
 
 
-def first_landings(pages: DataFrame, pull: Sequence[str] = ("endpoint", "pull_id")) -> DataFrame:
-    """The usable pages, each once: a retry can land a page of a ``pull`` again."""
-    return keep_first(usable_pages(pages), [*pull, "sent_key"], ["response_id"])
+def first_landings(pages: DataFrame) -> DataFrame:
+    """The usable pages, each once. Only those that ``mark_relanded`` has marked are shuffled."""
+    usable, relanded = usable_pages(pages), F.col("relanded")
+    return usable.where(~relanded).union(keep_first(usable.where(relanded), _PAGE, ["response_id"]))
 
 
 def page_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -69,32 +95,22 @@ def page_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
-def error_message(body: str = "body") -> Column:
-    """The ``message`` of an error response."""
-    return _parse_whole(F.col(body), "struct<message: string>")["message"]
+def record_texts(pages: DataFrame) -> DataFrame:
+    """One row per record of inspected pages: its place, JSON text ``record``, and ``fields``."""
+    page = ["endpoint", "pull_id", "response_id", "fetched_at"]
+    twins = (F.from_json(f"array.{one}", "array<string>").alias(one) for one in ("value", "spaced"))
+    records = pages.select(*page, F.posexplode(F.arrays_zip(*twins)).alias("row_pos", "texts"))
+    text, spaced = F.col("texts.value"), F.col("texts.spaced")
+    fields = json.members(text, spaced).alias("fields")
+    return records.select(*page, F.col("row_pos").cast("bigint"), text.alias("record"), fields)
 
 
-def _members() -> Column:
-    return _parse_whole(F.col("body"), "map<string, string>")
+def error_message(body: str = "body") -> Column:
+    """The ``message`` of an error response."""
+    return json.parse_whole(F.col(body), "struct<message: string>")["message"]
 
 
 def _with_reason(pages: DataFrame, members: Column) -> DataFrame:
-    all_objects = F.forall("records", lambda record: record.isNotNull())
+    all_objects = F.forall("records", F.isnotnull)
     reason = download_failure("body").when(all_objects, None).when(members.isNull(), "malformed")
     return computed_once(pages, "reason", reason.otherwise("no_records"))
-
-
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one JSON value of ``data_type``; null otherwise.
-
-    On its own, ``from_json`` ignores whatever follows the first value and returns parts of damaged
-    ones. Inside a wrapper, both show.
-    """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}'))
-    schema = f"items array<{data_type}>, ended boolean, corrupt string"
-
-    def only_item(parsed: Column) -> Column:
-        is_whole = parsed["ended"] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(is_whole, F.get(parsed["items"], 0))
-
-    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), only_item), 0)

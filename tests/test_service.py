@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 
 from quarterbell.operators.responses import pull_states
-from quarterbell.plans import service
+from quarterbell.plans import exchange, service
 from quarterbell.sinks.tables import Table
 from quarterbell.sources import schemas
 from quarterbell.sources.inputs import read_input
-from quarterbell.sources.service_pages import inspect_pages, page_records, parse_pages
+from quarterbell.sources.service_pages import inspect_pages, parse_pages
 from tests import brute_force
 from tests.support import page, rows_of
 
@@ -38,6 +38,14 @@ BODIES = {
     '{"info": [{}, 1]}': "no_records",
     '{"info": [{}, null]}': "no_records",
     '{"info": [[]]}': "no_records",
+    '{"\\u0069nfo": [{"Code": "1"}]}': None,
+    '{"info": "[{\\"Code\\": \\"3\\"}]", "m": {"info": []}}': "no_records",
+    '{"info": [{"Code": "2"}]}], "x": [1': "malformed",
+    '{"info": [{}]}, {"_seal": "0"}], "x": [1': "malformed",
+    '{"info": [{"Code": "6", "X": {"a": 1, "a": 2}}]}': None,
+    '{"info": [{"Code": "4", "Code": "5"}]}': None,
+    '{"info": 1, "info": [{"Code": "7"}]}': None,
+    '{"info": [{}], "info": 1}': "no_records",
 }
 
 
@@ -49,6 +57,33 @@ def test_a_usable_body_is_one_object_with_an_array_of_objects(spark, folder, par
     assert dict(zip(BODIES, reasons)) == BODIES
 
 
+def test_loads_and_audits_agree_on_what_is_usable(spark, folder):
+    folder.add("api_responses", *({"endpoint": "info", "body": body} for body in BODIES))
+    data_dir, reasons = str(folder), dict(enumerate(BODIES.values(), 1))
+    quarantined = rows_of(exchange.quarantine_bad_inputs(spark, data_dir), "input_id", "reason")
+    assert dict(quarantined) == {number: reason for number, reason in reasons.items() if reason}
+    states = rows_of(service.follow_page_cursors(spark, data_dir), "pull_id", "pull_state")
+    assert states == [(n, "not_started" if reason else "complete") for n, reason in reasons.items()]
+    loaded, place = service.load_listed_info(spark, data_dir), ["response_id", "row_pos"]
+    codes = [code for *_, code in rows_of(loaded, *place, "code")]
+    assert codes == [None, '{"x":[2]}', "1", "6", "5", "7"]
+    assert rows_of(service.scan_paged_json(spark, data_dir), *place) == rows_of(loaded, *place)
+    drift = service.response_schema_drift(spark, data_dir)
+    assert rows_of(drift, "field_name", "json_type", "n_records", "share") == [
+        ("Code", "object", 1, 1 / 6),
+        ("Code", "string", 4, 4 / 6),
+        ("X", "object", 1, 1 / 6),
+    ]
+
+
+def test_the_first_usable_landing_wins_when_many_pages_land_again(spark, folder, as_on_a_cluster):
+    for pull_id in range(20):
+        broken = {"endpoint": "info", "body": "{", "pull_id": pull_id}
+        landings = [page("info", {"Code": code}, pull_id=pull_id) for code in ("first", "second")]
+        folder.add("api_responses", broken, *landings)
+    assert rows_of(service.load_listed_info(spark, str(folder)), "code") == [("first",)] * 20
+
+
 def test_statement_fields_have_the_names_of_the_service():
     assert (len(set(schemas.STATEMENT_FIELDS)), len(schemas.STATEMENT_AMOUNTS)) == (107, 86)
     name = schemas.json_name
@@ -128,10 +163,59 @@ def test_loads_apply_the_filters_of_a_request(spark, folder, job, filters, kept)
 
 
 def test_an_endpoint_can_be_extended_by_fields_of_other_plans(spark, folder):
-    folder.add("api_responses", page("daily_quotes", {"Code": "1", "MorningClose": 7}))
-    endpoint = schemas.QUOTES.with_fields(morning_close="MorningClose")
-    pages = parse_pages(read_input(spark, str(folder), "api_responses"), endpoint)
-    assert rows_of(page_records(pages, endpoint), "code", "morning_close") == [("1", "7")]
+    record = {"Date": "2024-01-05", "Code": "1", "MorningClose": 7}
+    folder.add("api_responses", page("daily_quotes", record))
+    loaded = service.load_daily_quotes(spark, str(folder), extra_fields=("MorningClose", "Code"))
+    assert rows_of(loaded, "code", "MorningClose") == [("1", "7")]
+
+
+def test_unknown_fields_are_kept_with_their_types(spark, folder, output_dir):
+    fields = r'''"Code": "1", "code": " a\"b ", "\u004e": 1.5e2, "Huge": 1e999, "Flag": false,
+        "None": null, "Twice": 1, "Twice": "2", "List": [1, "x"], "Map": {"a": {}}, "": ""'''
+    folder.add(
+        "api_responses",
+        {"endpoint": "info", "pull_id": 1, "body": f'{{"info": [{{}}, {{{fields}}}]}}'},
+        page("info", {"Again": 1}, pull_id=1),
+        page("other", {"Elsewhere": 1}),
+        {"endpoint": "market_days", "body": '{"days": [{"Date": "x", "Code": true}]}'},
+        {"endpoint": "statements", "body": "{"},
+    )
+    for _ in range(2):
+        extras = service.load_extra_fields(
+            spark, str(folder), output_dir, array_names=("market_days=days",)
+        )
+    assert rows_of(extras) == [
+        (1, 1, "", "info", "string", "", None, None),
+        (1, 1, "Flag", "info", "boolean", "false", None, None),
+        (1, 1, "Huge", "info", "number", None, None, None),
+        (1, 1, "List", "info", "array", None, None, '[1,"x"]'),
+        (1, 1, "Map", "info", "object", None, None, '{"a":{}}'),
+        (1, 1, "N", "info", "number", None, 150.0, None),
+        (1, 1, "None", "info", "null", None, None, None),
+        (1, 1, "Twice", "info", "string", "2", None, None),
+        (1, 1, "code", "info", "string", ' a"b ', None, None),
+        (4, 0, "Code", "market_days", "boolean", "true", None, None),
+    ]
+    rejects = Table(spark, f"{output_dir}/extra_fields_rejects").read()
+    assert rows_of(rejects, "input_id", "reason") == [(5, "malformed")]
+
+
+def test_extra_fields_agree_with_plain_python(spark, data_dir):
+    expected = {
+        (response_id, row_pos, name): value
+        for endpoint in schemas.ENDPOINTS
+        for response_id, row_pos, record in brute_force.landed_records(data_dir, endpoint.name)
+        for name, value in record.items()
+        if name not in endpoint.json_names.values()
+    }
+
+    def value_of(row):
+        if row.json_type in ("array", "object", "boolean"):
+            return json.loads(row.json_value or row.text_value)
+        return row.number_value if row.json_type == "number" else row.text_value
+
+    rows = service.load_extra_fields(spark, data_dir).collect()
+    assert len(rows) == len(expected) > 0 and {row[:3]: value_of(row) for row in rows} == expected
 
 
 def test_drift_tells_all_json_types_apart_on_any_endpoint(spark, folder):
