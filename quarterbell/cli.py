@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    default = date.today() if parameter.name == "run_date" else parameter.default
+    default = parameter.default
     option = {"default": default, "help": None if default is None else "default: %(default)s"}
     annotation = parameter.annotation
     value_type = next(kind for kind in get_args(annotation) or [annotation] if kind is not NoneType)

@@ -28,9 +28,4 @@ CLOSED_DIVISIONS = ("0",)
 # How many days of closures a calendar looks ahead.
 HORIZON_DAYS = 365
 
-# Run dates of jobs that are given none. They are fixed, so that a result never depends on the
-# day on which it is computed; the command line passes today's date.
-ARCHIVE_RUN_DATE = date(2025, 1, 1)
-LANDING_RUN_DATE = date(2025, 3, 1)
-
 HTTP_OK = 200

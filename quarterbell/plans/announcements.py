@@ -1,8 +1,11 @@
 """Jobs that reconcile, follow and enrich the archived earnings dates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbell.operators import announcements, earnings, listings, schedules
+from quarterbell.conventions import HORIZON_DAYS
+from quarterbell.operators import announcements, earnings, listings, previews, schedules, statements
 from quarterbell.operators.market_days import on_closed_days
 from quarterbell.plans.archive import Archive
 from quarterbell.runtime import cached, output_folder
@@ -117,3 +120,27 @@ def days_to_next_announcement(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings.countdowns(
         archive.quoted_days(), archive.issuer_announcements(), archive.days()
     )
+
+
+def earnings_preview(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date | None = None,
+    horizon_days: int = HORIZON_DAYS,
+    use_service: bool = True,
+    use_workbooks: bool = True,
+) -> DataFrame:
+    """Brief readers on each company's next earnings date: listing, price, results and forecast.
+
+    Only what was fetched before the run date counts. That is today unless one is given.
+    """
+    run_date = run_date or date.today()
+    archive = Archive(spark, data_dir, fetched_before=run_date)
+    planned = announcements.issuer_announcements(archive.candidates(use_service, use_workbooks))
+    return previews.with_latest_figures(
+        previews.next_announcements(planned, archive.raw("listed_info"), run_date, horizon_days),
+        archive.bars("close_price"),
+        statements.last_reports(archive.reports()),
+        statements.profit_forecasts(archive.disclosures()),
+    )

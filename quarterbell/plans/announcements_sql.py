@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the announcement jobs."""
 
-from quarterbell.plans.archive_sql import DISCLOSURE_ORDER, UID, statement
+from quarterbell.plans.archive_sql import DISCLOSURE_ORDER, UID, amount, day, statement
 
 MERGE_BY_SOURCE_PRIORITY = statement("""
     select code, event_date, company_name, fiscal_quarter, fiscal_year, fiscal_year_end, source
@@ -78,3 +78,29 @@ DAYS_TO_NEXT_ANNOUNCEMENT = statement("""
         from bars b left join issuer_dates a
             on a.code = b.code and event_date >= quote_date and first_seen::date < quote_date
         group by all)""")
+
+EARNINGS_PREVIEW = statement(
+    f"""
+    select code, event_date, company_name, sector17_code, market_code, quote_date, close_price,
+        period_end, period_type, profit, forecast_year_end, forecast_profit,
+        if(forecast_profit > 0 and forecast_year_end = year_end, profit / forecast_profit, null)
+            as progress
+    from (
+        from listed_dates join issuer_dates using (code, event_date)
+        where event_date - date '2025-01-01' between 0 and 365
+        qualify row_number() over (partition by code order by event_date) = 1)
+    left join (
+        select code, max(quote_date) as quote_date, arg_max(close_price, quote_date) as close_price
+        from bars where close_price > 0 group by code) using (code)
+    left join (
+        select code, period_end, type_of_current_period as period_type,
+            {amount("profit")} as profit, {day("current_fiscal_year_end_date")} as year_end
+        from reports qualify row_number() over (
+            partition by code order by period_end desc, {DISCLOSURE_ORDER} desc) = 1) using (code)
+    left join (
+        select code, fiscal_year_end as forecast_year_end, forecast as forecast_profit
+        from forecasts qualify row_number() over (
+            partition by code order by fiscal_year_end desc, {DISCLOSURE_ORDER} desc) = 1)
+        using (code)""",
+    fetched_before="2025-01-01",
+)

@@ -1,8 +1,10 @@
 """The cleaned views of a data folder that many jobs start from."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbell.operators import announcements, market_days, prices, quotes, schedules, statements
 from quarterbell.sources.inputs import empty_input, read_input
@@ -10,16 +12,20 @@ from quarterbell.sources.inputs import empty_input, read_input
 
 @dataclass(frozen=True)
 class Archive:
-    """Lazy views of the input tables in ``data_dir``."""
+    """Lazy views of the input tables in ``data_dir``, or of what was ``fetched_before`` a day."""
 
     spark: SparkSession
     data_dir: str
+    fetched_before: date | None = None
 
     def raw(self, name: str, is_used: bool = True) -> DataFrame:
         """An input as it is; one that is switched off is empty and need not exist."""
         if not is_used:
             return empty_input(self.spark, name)
-        return read_input(self.spark, self.data_dir, name)
+        rows = read_input(self.spark, self.data_dir, name)
+        if self.fetched_before and "fetched_at" in rows.columns:
+            return rows.where(F.col("fetched_at") < F.lit(self.fetched_before).cast("timestamp_ntz"))
+        return rows
 
     def candidates(self, use_service: bool = True, use_workbooks: bool = True) -> DataFrame:
         return announcements.union_candidates(

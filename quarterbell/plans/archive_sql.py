@@ -57,6 +57,7 @@ PRECEDENCE = f"source <> '{SERVICE}', source_file, row_pos"
 DISCLOSURE_ORDER = "(disclosed_date, disclosed_time, disclosure_number)"
 
 _LATEST = "order by fetched_at desc, record_id desc"
+_ARCHIVES = ("api_announcements", "workbook_rows", "listed_info", "daily_quotes", "fin_statements")
 
 # Each view may use those above it.
 _VIEWS = {
@@ -189,10 +190,17 @@ _VIEWS = {
 }
 
 
-def statement(query: str) -> str:
-    """Make ``query`` complete, by defining the views that it uses before it."""
+def statement(query: str, fetched_before: str | None = None) -> str:
+    """Make ``query`` complete, by defining the views that it uses before it.
+
+    With ``fetched_before``, they see only the archived rows from before that day.
+    """
+    known = {
+        name: f"from main.{name} where fetched_at < date '{fetched_before}'"
+        for name in (_ARCHIVES if fetched_before else ())
+    }
     definitions = []
-    for name, view in reversed(_VIEWS.items()):
+    for name, view in reversed((known | _VIEWS).items()):
         if re.search(rf"\b{name}\b", " ".join([query, *definitions])):
             definitions.insert(0, f"{name} as ({dedent(view)})")
     query = dedent(query).strip()

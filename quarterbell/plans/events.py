@@ -1,11 +1,11 @@
 """Jobs that build and maintain the calendar as a table of events."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbell.conventions import ARCHIVE_RUN_DATE, HORIZON_DAYS
+from quarterbell.conventions import HORIZON_DAYS
 from quarterbell.operators import events
 from quarterbell.operators.announcements import (
     merge_candidates,
@@ -26,7 +26,7 @@ def event_calendar(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_date: date = ARCHIVE_RUN_DATE,
+    run_date: date | None = None,
     horizon_days: int = HORIZON_DAYS,
     use_service: bool = True,
     use_workbooks: bool = True,
@@ -37,7 +37,8 @@ def event_calendar(
 
     Replaces the ``events`` table whole and returns it. Rows whose date cannot be read are reported
     in ``event_rejects``; rows without any date are skipped silently. With ``canonical_codes``,
-    the short and the full code of an issuer give one event instead of two.
+    the short and the full code of an issuer give one event instead of two. The run date is today
+    unless one is given.
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, output_dir)
     service = archive.raw("api_announcements", use_service)
@@ -45,7 +46,7 @@ def event_calendar(
     merge = merge_full_codes if canonical_codes else merge_candidates
     calendar = events.calendar_events(
         merge(union_candidates(service, sheet_rows)),
-        events.coming_closures(archive.days(), run_date, horizon_days),
+        events.coming_closures(archive.days(), run_date or date.today(), horizon_days),
     )
     bad_days = archive.raw("market_days").where(is_undated_closure()).selectExpr(
         "'market_days' as source", "'bad_date' as reason", "market_date as date_text"
@@ -84,16 +85,18 @@ def calendar_changes(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_date: date = ARCHIVE_RUN_DATE,
-    previous_run_date: date = date(2024, 10, 10),
+    run_date: date | None = None,
+    previous_run_date: date | None = None,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Bring a stored calendar up to date, and tell what subscribers will see change.
 
     If there is no ``stored_calendar`` table yet, it is first built as it stood on
     ``previous_run_date``. The differences are saved as ``calendar_changes`` and then applied, which
-    rewrites only the years that they touch.
+    rewrites only the years that they touch. The dates default to today and the day before the run.
     """
+    run_date = run_date or date.today()
+    previous_run_date = previous_run_date or run_date - timedelta(1)
     archive, folder = Archive(spark, data_dir), output_folder(spark, output_dir)
     candidates, days = archive.candidates(), archive.days()
 

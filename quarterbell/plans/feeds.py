@@ -7,13 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbell.conventions import (
-    ARCHIVE_RUN_DATE,
-    HEADER_ROW,
-    HORIZON_DAYS,
-    LANDING_RUN_DATE,
-    SITE_URL,
-)
+from quarterbell.conventions import HEADER_ROW, HORIZON_DAYS, SITE_URL
 from quarterbell.functions.ical import vevent
 from quarterbell.functions.text import non_empty, null_if_empty
 from quarterbell.operators import events
@@ -36,7 +30,7 @@ from quarterbell.sinks.tables import Table
 from quarterbell.sources.feeds import read_feed_events, read_ordered_feeds, summarize_feeds
 from quarterbell.sources.inputs import empty_input, read_input, read_location
 from quarterbell.sources.schemas import ANNOUNCEMENTS, MARKET_DAYS
-from quarterbell.sources.service_pages import parse_pages
+from quarterbell.sources.service_pages import mark_relanded, of_endpoints, parse_pages
 from quarterbell.sources.workbooks import decode_workbooks, sheet_rows
 
 log = logging.getLogger(__name__)
@@ -47,7 +41,7 @@ def publish_calendar_feed(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_date: date = LANDING_RUN_DATE,
+    run_date: date | None = None,
     horizon_days: int = HORIZON_DAYS,
     feed_path: str | None = None,
     responses_path: str | None = None,
@@ -58,15 +52,17 @@ def publish_calendar_feed(
     canonical_codes: bool = False,
     max_unusable_inputs: int | None = None,
     site_url: str = SITE_URL,
+    market_days_array: str = MARKET_DAYS.array_name,
 ) -> DataFrame:
     """Publish one calendar of earnings dates and closures from the landed downloads.
 
     Writes ``calendar.ics``, or ``feed_path``, and a ``rejects`` table of whatever could not be
     used. Bad inputs do not stop the run, unless more than ``max_unusable_inputs`` downloads fail:
-    then the previous feed stays. The ``*_path`` options name inputs outside ``data_dir``. Returns
-    the events as read back from the published file.
+    then the previous feed stays. The ``*_path`` options name inputs outside ``data_dir``. The
+    run date is today unless one is given. ``market_days_array`` is the name under which the service
+    sends its days, such as ``trading_calendar``. Returns the events as read back from the file.
     """
-    folder = output_folder(spark, output_dir)
+    run_date, folder = run_date or date.today(), output_folder(spark, output_dir)
     feed_path = feed_path or f"{folder}/calendar.ics"
 
     def landed(name: str, location: str | None, is_used: bool) -> DataFrame:
@@ -77,19 +73,20 @@ def publish_calendar_feed(
         return read_input(spark, data_dir, name, site_url)
 
     responses = landed("api_responses", responses_path, use_service)
+    marked = mark_relanded(of_endpoints(responses, [ANNOUNCEMENTS, MARKET_DAYS]))
     web_pages = landed("schedule_pages", pages_path, use_workbooks)
     files = landed("workbook_files", workbooks_path, use_workbooks)
     urls = workbook_links(web_pages, site_url).select("url").distinct()
 
     with (
-        cached(parse_pages(responses, ANNOUNCEMENTS)) as plan_pages,
-        cached(parse_pages(responses, MARKET_DAYS)) as day_pages,
+        cached(parse_pages(marked, ANNOUNCEMENTS)) as plan_pages,
+        cached(parse_pages(marked, MARKET_DAYS.adapted(market_days_array))) as day_pages,
         cached(decode_workbooks(linked_downloads(files, urls), HEADER_ROW)) as workbooks,
     ):
         plans, day_rows = announcement_records(plan_pages), market_day_rows(day_pages)
         rejects = all_rejects(
             rejected_downloads(plan_pages, "api_responses"),
-            rejected_downloads(day_pages, "api_responses"),
+            rejected_downloads(day_pages.dropna(subset="endpoint"), "api_responses"),
             _bad_dates(plans, day_rows),
             page_rejects(web_pages),
             workbook_rejects(workbooks),
@@ -130,15 +127,15 @@ def write_sector_feeds(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_date: date = ARCHIVE_RUN_DATE,
+    run_date: date | None = None,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Publish one calendar per sector, with its issuers' earnings dates and the coming closures.
 
     Writes ``sector_feeds/current/<sector>.ics``; issuers without a sector go to ``unknown``.
-    Returns what each written file holds.
+    The run date is today unless one is given. Returns what each written file holds.
     """
-    archive = Archive(spark, data_dir)
+    archive, run_date = Archive(spark, data_dir), run_date or date.today()
     listings = archive.raw("listed_info")
     listed = with_listing(archive.issuer_announcements(), "event_date", listings)
     feed = F.coalesce(null_if_empty("sector17_code"), F.lit("unknown")).alias("feed")
@@ -157,14 +154,14 @@ def render_ics(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = ARCHIVE_RUN_DATE,
+    run_date: date | None = None,
     stamp: datetime | None = None,
 ) -> DataFrame:
     """Serialise each event of the calendar as a VEVENT block, escaped and folded.
 
-    Blocks are stamped with ``stamp``, or else with the start of the run date.
+    Blocks are stamped with ``stamp``, or else with the start of the run date, by default today.
     """
-    archive = Archive(spark, data_dir)
+    archive, run_date = Archive(spark, data_dir), run_date or date.today()
     calendar = events.calendar_events(
         merge_candidates(archive.candidates()), events.coming_closures(archive.days(), run_date)
     )

@@ -2,7 +2,8 @@
 
 import json
 import math
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -11,9 +12,29 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbell.catalog import all_jobs
 from quarterbell.sources.schemas import INPUT_SCHEMAS
 
 FETCHED = datetime(2024, 1, 1, 18)
+# The days just after the archive and the landed downloads of the test tables end.
+ARCHIVE_DAY, LANDING_DAY = date(2025, 1, 1), date(2025, 3, 1)
+
+
+def dated_jobs():
+    """All jobs by name. Those that would run as of today run on a day that suits the tables."""
+    jobs = all_jobs()
+    dates = {name: {"run_date": ARCHIVE_DAY} for name in jobs if "run_date" in jobs[name].__annotations__}
+    dates["publish_calendar_feed"]["run_date"] = LANDING_DAY
+    dates["calendar_changes"]["previous_run_date"] = date(2024, 10, 10)
+    return jobs | {name: partial(jobs[name], **options) for name, options in dates.items()}
+
+
+def land(folder, files):
+    """Write the contents of ``files`` under their paths in ``folder``."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
 
 
 class Folder:

@@ -20,7 +20,7 @@ def test_every_job_explains_itself(capsys):
 
 def test_options_have_the_types_of_their_parameters():
     parse = build_parser().parse_args
-    assert parse(["event_calendar", "data"]).run_date == date.today()
+    assert parse(["render_ics", "data", "--run-date", "2024-01-02"]).run_date == date(2024, 1, 2)
     merge = parse(
         ["merge_by_source_priority", "data", "--no-use-service", "--priority", WORKBOOKS, SERVICE]
     )

@@ -9,19 +9,18 @@ import pytest
 
 from quarterbell.catalog import all_jobs
 from tests.awkward_data import roughen
-from tests.support import Folder, assert_matches_sql
+from tests.support import Folder, assert_matches_sql, dated_jobs
 
-JOBS = all_jobs()
+JOBS = dated_jobs()
 
 
-def _sql_of(name):
-    module = JOBS[name].__module__
+def _sql_of(name, module):
     beside = "quarterbell.streaming.final_tables_sql" if "streaming" in module else f"{module}_sql"
     constants = vars(import_module(beside)) if find_spec(beside) else {}
     return constants.get(name.upper()) or constants.get(f"UNSTAMPED_{name.upper()}")
 
 
-STATED = {name: sql for name in JOBS if (sql := _sql_of(name))}
+STATED = {name: sql for name, job in all_jobs().items() if (sql := _sql_of(name, job.__module__))}
 
 
 @pytest.fixture(scope="module")
