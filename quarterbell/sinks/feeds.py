@@ -16,13 +16,13 @@ from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbell.functions.ical import CALENDAR_FOOTER, calendar_header, vevent
 from quarterbell.runtime import shuffle_partitions
-from quarterbell.storage import Storage
+from quarterbell.sources.landed import list_files
+from quarterbell.storage import Storage, open_in_task
 
 _PIECE = "feed string, range_no bigint, segment string, start bigint, size bigint"
 _COPY_BYTES = 8 << 20
@@ -47,17 +47,21 @@ def publish_feeds(
 ) -> str:
     """Write one file per ``feed`` of ``events`` to ``<folder>/current``, and return that path.
 
-    Feeds in ``names`` get a file even if they have no events. The previous release moves to
-    ``<folder>/superseded`` as a whole, so a feed that has ended leaves no file among the current.
+    Feeds in ``names`` get a file even if they have no events. On a rerun each file is replaced by
+    a rename of its own, so a subscriber always finds the old feed or the new. Feeds that have ended
+    then move to ``<folder>/ended``.
     """
     storage = Storage(events.sparkSession, str(folder))
     current = f"{folder}/current"
     with storage.staging_folder(folder) as staging:
         release = _write_files(events, names, staging, stamp)
-        if storage.exists(current):
-            storage.make_folder(f"{folder}/superseded")
-            storage.move(current, f"{folder}/superseded/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}")
-        storage.move(release, current)
+        if not storage.exists(current):
+            storage.move(release, current)
+            return current
+        old, new = (list_files(events.sparkSession, files) for files in (current, release))
+        _move_files(new, release, storage.qualify(current))
+        ended = old.join(new, "path", "left_anti")
+        _move_files(ended, storage.qualify(current), storage.qualify(f"{folder}/ended"))
     return current
 
 
@@ -98,7 +102,7 @@ def _write_files(
 
 def _write_segment(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
     """Save a range's events, and tell where each feed's lie. Every attempt writes its own file."""
-    files, folder = _open_folder(staging)
+    files, folder = open_in_task(staging)
     segment, pieces = uuid.uuid4().hex, {}
     with files.open_output_stream(f"{folder}/{segment}", buffer_size=_COPY_BYTES) as output:
         for batch in batches:
@@ -114,7 +118,7 @@ def _write_segment(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[
 
 def _assemble_files(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
     """Write each feed under a private name, and move it into the release once it is whole."""
-    files, folder = _open_folder(staging)
+    files, folder = open_in_task(staging)
     for batch in batches:
         for feed in batch.to_pylist():
             draft = f"{folder}/{uuid.uuid4().hex}"
@@ -130,7 +134,18 @@ def _assemble_files(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator
         yield batch.select(["feed"])
 
 
-def _open_folder(location: str) -> tuple[FileSystem, str]:
-    """Open a qualified Hadoop path from inside a task."""
-    scheme, rest = location.split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+def _move_files(listed: DataFrame, source: str, target: str) -> None:
+    """Rename the ``listed`` files from one folder into another, over those of the same name."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, from_folder), (_, to_folder) = open_in_task(source), open_in_task(target)
+        for batch in batches:
+            files.create_dir(to_folder)
+            for path in batch["path"].to_pylist():
+                # An earlier attempt of this task may have moved it.
+                if files.get_file_info(from_folder + path).is_file:
+                    files.move(from_folder + path, to_folder + path)
+            yield batch
+
+    dealt = listed.select("path").repartition(shuffle_partitions(listed.sparkSession), "path")
+    dealt.mapInArrow(move, "path string").write.format("noop").mode("append").save()

@@ -3,19 +3,28 @@
 import json
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from quarterbell.plans import events, feeds
+from quarterbell.plans import events, exchange, feeds, service
 from quarterbell.sinks import feeds as feed_sink
 from quarterbell.sinks.feeds import feed_file_name, publish_feed, publish_feeds
 from quarterbell.sinks.tables import Table
 from quarterbell.sources.feeds import read_ordered_feeds
 from tests import brute_force
 from tests.brute_force import parse_feed, valid_date
-from tests.support import assert_same_rows, page, rows_of, sheet_values
+from tests.support import (
+    ARCHIVE_DAY,
+    LANDING_DAY,
+    assert_same_rows,
+    land,
+    page,
+    rows_of,
+    sheet_values,
+)
 from tests.workbook_builder import workbook
 
 STAMP = datetime(2025, 1, 1)
@@ -45,7 +54,8 @@ def test_published_calendar_agrees_with_plain_python(spark, data_dir, output_dir
         if day and closes and 0 <= (day - date(2025, 3, 1)).days <= 365:
             expected.add((f"holiday-{day}", "[休場日] 取引所休場", day, "holiday"))
 
-    assert_same_rows(feeds.publish_calendar_feed(spark, data_dir, output_dir).collect(), expected)
+    published = feeds.publish_calendar_feed(spark, data_dir, output_dir, run_date=LANDING_DAY)
+    assert_same_rows(published.collect(), expected)
     in_file = [
         (event["UID"], event["SUMMARY"]) for event in parse_feed(Path(output_dir, "calendar.ics"))
     ]
@@ -55,7 +65,7 @@ def test_published_calendar_agrees_with_plain_python(spark, data_dir, output_dir
 
 def test_rendered_blocks_agree_with_plain_python(spark, data_dir):
     expected = []
-    for event in events.event_calendar(spark, data_dir).collect():
+    for event in events.event_calendar(spark, data_dir, run_date=ARCHIVE_DAY).collect():
         lines = [
             "BEGIN:VEVENT",
             f"DTSTART;VALUE=DATE:{event.event_date:%Y%m%d}",
@@ -66,7 +76,7 @@ def test_rendered_blocks_agree_with_plain_python(spark, data_dir):
         ]
         block = "".join(f"{brute_force.folded(line)}\r\n" for line in lines)
         expected.append((event.uid, block, len(block.encode())))
-    assert_same_rows(feeds.render_ics(spark, data_dir).collect(), expected)
+    assert_same_rows(feeds.render_ics(spark, data_dir, run_date=ARCHIVE_DAY).collect(), expected)
 
 
 def test_calendar_is_published_from_files_as_they_landed(spark, folder, tmp_path, output_dir):
@@ -83,14 +93,11 @@ def test_calendar_is_published_from_files_as_they_landed(spark, folder, tmp_path
         "workbook_files/files/q 1.xlsx": workbook(sheet_values(datetime(2025, 5, 12), 25)),
         "workbook_files/bad.xlsx": "<html>",
     }
-    for name, content in landed.items():
-        path = tmp_path / "landed (1)" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    data_dir = land(tmp_path / "landed (1)", landed)
 
     def uids(**options):
         published = feeds.publish_calendar_feed(
-            spark, f"{tmp_path}/landed (1)", output_dir, **options
+            spark, data_dir, output_dir, run_date=LANDING_DAY, **options
         )
         return [uid for (uid,) in rows_of(published, "uid")]
 
@@ -133,7 +140,42 @@ def test_unknown_horizon_falls_back_to_the_latest_refusal(
         for message in ("covers 2023-01-01 ~ 2024-12-31", last_refusal)
     )
     folder.add("api_responses", page("market_days", *days), *refusals)
-    assert rows_of(feeds.publish_calendar_feed(spark, str(folder)), "uid") == list(zip(closures))
+    published = feeds.publish_calendar_feed(spark, str(folder), run_date=LANDING_DAY)
+    assert rows_of(published, "uid") == list(zip(closures))
+
+
+def test_no_landed_file_is_passed_over_and_no_stray_stops_the_feed(spark, tmp_path, output_dir):
+    names = ["_media/a.xlsx", "x/_b.xlsx", "x/y/.z/deep/c.xlsx", "決算.xlsx"]
+    strays = ["/.DS_Store", "/announcement/1/2_200.json.part", "/announcement/1/3_200_%zz.json"]
+    strays += [f"/market_days/1/{'9' * 30}_200.json"]
+    files = {
+        **{
+            f"workbook_files/{name}": workbook(sheet_values(datetime(2025, 5, 12), code))
+            for code, name in enumerate(names)
+        },
+        **{f"api_responses{path}": "{}" for path in strays},
+        "api_responses/daily_quotes/2/2_200.json.part": "{",
+        "api_responses/announcement/1/4_200.json": "",
+        "schedule_pages/_index.html": "".join(f"<a href=/{n}>" for n in names).encode("shift_jis"),
+    }
+    data_dir = land(tmp_path / "landed", files)
+    published = feeds.publish_calendar_feed(spark, data_dir, output_dir)
+    assert rows_of(published, "uid") == [(f"000{n}-announcement-2025-05-12",) for n in range(4)]
+    rejects = rows_of(Table(spark, f"{output_dir}/rejects").read(), "reason", "payload")
+    assert rejects == [("empty", b""), *(("stray", path.encode()) for path in strays)]
+    assert exchange.quarantine_bad_inputs(spark, data_dir).count() == 6
+    assert rows_of(service.follow_page_cursors(spark, data_dir), "pull_id") == [(1,)]
+
+
+def test_closures_come_from_today_and_from_a_renamed_array(spark, folder):
+    days = [date.today() + timedelta(ahead) for ahead in (-2, 2, 370)]
+    body = {"trading_calendar": [{"Date": str(day), "HolidayDivision": "0"} for day in days]}
+    folder.add("api_responses", {"endpoint": "market_days", "body": json.dumps(body)})
+    folder.add("market_days", *({"market_date": str(day), "holiday_division": "0"} for day in days))
+    renamed = feeds.publish_calendar_feed(spark, str(folder), market_days_array="trading_calendar")
+    assert rows_of(renamed, "event_date") == [(days[1],)]
+    assert rows_of(events.event_calendar(spark, str(folder)), "event_date") == [(days[1],)]
+    assert service.load_market_days(spark, str(folder), array_name="trading_calendar").count() == 3
 
 
 def test_a_hot_feed_is_written_and_read_in_pieces_but_stays_in_order(
@@ -197,6 +239,34 @@ def test_a_rerun_leaves_no_stale_feed_and_a_failed_run_changes_nothing(spark, tm
     assert contents() == before
 
 
+@pytest.mark.parametrize("failing", ["a.ics", "b.ics", "new.ics", "ended.ics"])
+def test_feeds_stay_online_whichever_rename_fails(spark, tmp_path, monkeypatch, failing):
+    def publish(edition, *names):
+        rows = [(name, name, edition, date(2024, 1, 1)) for name in names]
+        publish_feeds(spark.createDataFrame(rows, EVENTS), str(tmp_path))
+
+    def editions():
+        files = (tmp_path / "current").iterdir()
+        return {file.stem: parse_feed(file)[0]["SUMMARY"] for file in files}
+
+    def open_badly(location, open_in_task=feed_sink.open_in_task):
+        files, path = open_in_task(location)
+
+        def move(source, target):
+            assert not source.endswith(failing), "rename refused"
+            files.move(source, target)
+
+        return Mock(wraps=files, move=move), path
+
+    publish("first", "a", "b", "ended")
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="rename refused"):
+        patched.setattr(feed_sink, "open_in_task", open_badly)
+        publish("second", "a", "b", "new")
+    assert set(editions()) >= {"a", "b", "ended"}
+    publish("third", "a", "b", "new")
+    assert editions() == dict.fromkeys(["a", "b", "new"], "third")
+
+
 def test_tasks_that_die_after_writing_leave_no_trace(spark, as_on_a_cluster, monkeypatch, tmp_path):
     def dying_once(write):
         def attempt(batches, staging):
