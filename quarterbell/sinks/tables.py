@@ -8,11 +8,13 @@ under ``commits/`` lists it. Nothing is deleted, so running readers are never di
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,14 +151,21 @@ class Table:
     def _publish(self, commit: _Commit) -> None:
         draft = f"{self.path}/commits/{uuid.uuid4().hex}.draft"
         self._storage.write_text(draft, json.dumps(asdict(commit)))
-        self._storage.move(draft, f"{self.path}/commits/{commit.version:08d}.json")
+        self._storage.move(draft, self._commit_path(commit.version))
 
     def _last_commit(self) -> _Commit:
-        folder = f"{self.path}/commits"
-        names = [name for name in self._storage.names_in(folder) if name.endswith(".json")]
-        if not names:
+        """Versions have no gaps, so the last is found by bisection, without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._storage.exists(self._commit_path(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        if not (version := bisect_left(range(1, beyond), True, key=is_missing)):
             return _Commit(self._partition_by)
-        return _Commit(**json.loads(self._storage.read_text(f"{folder}/{names[-1]}")))
+        return _Commit(**json.loads(self._storage.read_text(self._commit_path(version))))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:08d}.json"
 
     def _next_commit(self, batch_id: int | None) -> _Commit | None:
         commit = self._last_commit()

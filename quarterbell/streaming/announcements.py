@@ -10,10 +10,11 @@ from quarterbell.operators.announcements import precedence, service_candidates,
 from quarterbell.operators.dedup import keep_first
 from quarterbell.operators.events import announcements_as_events
 from quarterbell.operators.skew import salted_join
-from quarterbell.runtime import cached, checkpoint
+from quarterbell.operators.upserts import replace_keys
+from quarterbell.runtime import cached, checkpoint_as_table
 from quarterbell.sinks.feeds import publish_feed
 from quarterbell.sinks.tables import by_hash, by_period
-from quarterbell.streaming.runner import BATCHES, StreamJob
+from quarterbell.streaming.runner import BATCH_BYTES, BATCHES, STATE_ON_DISK, StreamJob
 
 
 def stream_calendar_refresh(
@@ -22,6 +23,7 @@ def stream_calendar_refresh(
     output_dir: str | None = None,
     *,
     batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the announcement ``events`` and their ``calendar.ics`` current as both sources land.
@@ -29,7 +31,9 @@ def stream_calendar_refresh(
     Stored events remember their precedence, so a late service row still displaces a workbook row.
     The feed is published when the backlog is worked off or, when polling, after every batch.
     """
-    job = StreamJob(spark, "calendar_refresh", data_dir, output_dir, batches, poll_seconds)
+    job = StreamJob(
+        spark, "calendar_refresh", data_dir, output_dir, batches, batch_bytes, poll_seconds
+    )
     table = job.table("events", by_period("event_date", "year"))
     best = partial(keep_first, keys=["uid"], order=["precedence"])
 
@@ -53,35 +57,37 @@ def stream_reschedule_tracker(
     output_dir: str | None = None,
     *,
     batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Count the moves of each planned date as workbook editions land, in whatever order.
 
     A late edition can fall between any two rows of a plan, so all rows are kept. They lie in the
     ``plan_rows`` table, where a hot plan can be split, and not in per-key state. Each batch
-    recomputes the plans that it touches and appends those that changed to ``plan_updates``.
-    Returns the latest update of each plan.
+    recomputes the plans that it touches, appends those that changed to ``plan_updates``, and puts
+    them in ``plan_states``, which is returned. Only the partitions of touched plans are read.
     """
-    job = StreamJob(spark, "reschedule_tracker", data_dir, output_dir, batches, poll_seconds)
-    history = job.table("plan_rows", by_hash(spark, "fiscal_year_end, fiscal_quarter"))
+    job = StreamJob(
+        spark, "reschedule_tracker", data_dir, output_dir, batches, batch_bytes, poll_seconds
+    )
+    by_plan = by_hash(spark, ", ".join(schedules.PLAN))
+    history, states = job.table("plan_rows", by_plan), job.table("plan_states", by_plan)
     updates = job.table("plan_updates")
 
-    def states() -> DataFrame:
-        return keep_first(updates.read(), schedules.PLAN, [F.desc("batch_id")]).drop("batch_id")
-
     def store(batch: DataFrame, batch_id: int | None) -> None:
         with cached(batch.distinct()) as landed:
             history.append(landed, batch_id)
             touched = landed.select(*schedules.PLAN).distinct()
             nearby = history.read_touched(landed)
             rows = salted_join(nearby, touched, schedules.PLAN, F.struct(*schedules.EDITION_ORDER))
-            changed = schedules.moved_plans(schedules.plan_moves(rows))
-            if updates.exists():
-                changed = changed.join(states(), changed.columns, "left_anti")
-            updates.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            moved = checkpoint_as_table(schedules.moved_plans(schedules.plan_moves(rows)))
+        changed = moved.join(states.read_touched(moved), moved.columns, "left_anti")
+        # The updates go first: once a state is stored, it no longer looks changed.
+        updates.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        states.merge(changed, partial(replace_keys, keys=schedules.PLAN), batch_id)
 
     job.run(schedules.plan_rows(job.source("workbook_rows")).drop("company_name"), store)
-    return states()
+    return states.read()
 
 
 def stream_disclosure_matches(
@@ -91,16 +97,23 @@ def stream_disclosure_matches(
     *,
     max_days_late: int = 7,
     batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Confirm planned earnings dates as the reports come in, appending each to ``matches`` once."""
-    job = StreamJob(spark, "disclosure_matches", data_dir, output_dir, batches, poll_seconds)
+    """Confirm planned earnings dates as the reports come in, appending each to ``matches`` once.
+
+    A row may come at any time, so no key is ever forgotten. The state is therefore kept on disk.
+    """
+    job = StreamJob(
+        spark, "disclosure_matches", data_dir, output_dir, batches, batch_bytes, poll_seconds
+    )
     table = job.table("matches")
 
     def store(batch: DataFrame, batch_id: int | None) -> None:
         # A repeated batch is not stored again, but must still run so that the join's state does.
-        table.append(checkpoint(batch), batch_id)
+        table.append(checkpoint_as_table(batch), batch_id)
 
     plans = service_candidates(job.source("api_announcements"))
-    job.run(earnings.confirmed_plans(plans, job.source("fin_statements"), max_days_late), store)
+    matches = earnings.confirmed_plans(plans, job.source("fin_statements"), max_days_late)
+    job.run(matches, store, settings=STATE_ON_DISK)
     return table.read()

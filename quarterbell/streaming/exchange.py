@@ -8,7 +8,7 @@ from quarterbell.operators.rejects import rejected_downloads
 from quarterbell.runtime import cached, run_together, spread
 from quarterbell.sinks.tables import by_hash
 from quarterbell.sources.workbooks import decode_workbooks
-from quarterbell.streaming.runner import BATCHES, StreamJob
+from quarterbell.streaming.runner import BATCH_BYTES, BATCHES, StreamJob
 
 
 def stream_new_workbook_links(
@@ -18,13 +18,16 @@ def stream_new_workbook_links(
     *,
     site_url: str = SITE_URL,
     batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Watch fetched pages, and append each workbook address to ``download_queue`` exactly once.
 
     Returns ``sightings``: when each address was first and last linked, and from how many pages.
     """
-    job = StreamJob(spark, "new_workbook_links", data_dir, output_dir, batches, poll_seconds)
+    job = StreamJob(
+        spark, "new_workbook_links", data_dir, output_dir, batches, batch_bytes, poll_seconds
+    )
     sightings, queue = job.table("sightings", by_hash(spark, "url")), job.table("download_queue")
 
     def store(batch: DataFrame, batch_id: int | None) -> None:
@@ -46,13 +49,16 @@ def stream_workbook_ingest(
     site_url: str = SITE_URL,
     header_row: int = HEADER_ROW,
     batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Decode workbooks into ``rows`` as they land; a newer download replaces its address's rows.
 
     An unreadable download replaces nothing and goes to ``quarantine``.
     """
-    job = StreamJob(spark, "workbook_ingest", data_dir, output_dir, batches, poll_seconds)
+    job = StreamJob(
+        spark, "workbook_ingest", data_dir, output_dir, batches, batch_bytes, poll_seconds
+    )
     table, quarantine = job.table("rows", by_hash(spark, "url")), job.table("quarantine")
 
     def store(files: DataFrame, batch_id: int | None) -> None:

@@ -12,7 +12,7 @@ from quarterbell.runtime import cached, run_together
 from quarterbell.sinks.tables import by_period
 from quarterbell.sources.schemas import PRICES, QUOTES
 from quarterbell.sources.service_pages import page_records, parse_pages, usable_pages
-from quarterbell.streaming.runner import BATCHES, StreamJob
+from quarterbell.streaming.runner import BATCH_BYTES, BATCHES, StreamJob
 
 
 def stream_quote_ingest(
@@ -21,6 +21,7 @@ def stream_quote_ingest(
     output_dir: str | None = None,
     *,
     batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Parse quote pages as they land into typed ``bars``, one per pull, code and day.
@@ -28,7 +29,7 @@ def stream_quote_ingest(
     A redelivered record adds nothing: the earliest response wins, even if it arrives last. Failed
     pages and bad records go to ``quarantine``.
     """
-    job = StreamJob(spark, "quote_ingest", data_dir, output_dir, batches, poll_seconds)
+    job = StreamJob(spark, "quote_ingest", data_dir, output_dir, batches, batch_bytes, poll_seconds)
     table, quarantine = job.table("bars", by_period("quote_date")), job.table("quarantine")
     key = ["pull_id", *quotes.BAR]
     first = partial(keep_first, keys=key, order=["response_id", "row_pos"])
@@ -54,10 +55,13 @@ def stream_latest_quotes(
     output_dir: str | None = None,
     *,
     batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a ``board`` of each code's most recent close as bars, corrections and repeats land."""
-    job = StreamJob(spark, "latest_quotes", data_dir, output_dir, batches, poll_seconds)
+    job = StreamJob(
+        spark, "latest_quotes", data_dir, output_dir, batches, batch_bytes, poll_seconds
+    )
     board = job.table("board")
 
     def store(updated: DataFrame, batch_id: int | None) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbell.operators.requests import hourly_failures
 from quarterbell.operators.upserts import replace_keys
 from quarterbell.sinks.tables import by_period
-from quarterbell.streaming.runner import BATCHES, StreamJob
+from quarterbell.streaming.runner import BATCH_BYTES, BATCHES, StreamJob
 
 
 def stream_request_error_rates(
@@ -16,13 +16,16 @@ def stream_request_error_rates(
     output_dir: str | None = None,
     *,
     batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``hourly_counts`` of the service's failures, to see them before a calendar goes empty.
 
     There is no watermark, so a late request still counts. State is one row per endpoint and hour.
     """
-    job = StreamJob(spark, "request_error_rates", data_dir, output_dir, batches, poll_seconds)
+    job = StreamJob(
+        spark, "request_error_rates", data_dir, output_dir, batches, batch_bytes, poll_seconds
+    )
     table = job.table("hourly_counts", by_period("window_start", "year"))
 
     def store(updated: DataFrame, batch_id: int | None) -> None:

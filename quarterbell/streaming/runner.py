@@ -1,24 +1,43 @@
 """What all streaming jobs share: file sources, a checkpoint, and tables beside it."""
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quarterbell.conventions import SITE_URL
 from quarterbell.runtime import no_rows, output_folder
 from quarterbell.sinks.tables import Table
-from quarterbell.sources.inputs import locate_input, read_location
+from quarterbell.sources.inputs import is_landed_folder, locate_input, read_listed
+from quarterbell.sources.landed import LISTING
+from quarterbell.sources.schemas import INPUT_SCHEMAS
 from quarterbell.storage import Storage
+from quarterbell.streaming.intake import Intake
 
 BATCHES = 3
+BATCH_BYTES = 16 << 30
+
+# For state that grows with the input: it lives on the executors' disks, and not on their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+_STARTING = threading.Lock()
 
 
 class StreamJob:
     """One streaming query, with its checkpoint and tables in ``<output_dir>/<name>``.
 
-    The files that have landed are worked off in about ``batches`` steps. The query then stops,
-    unless ``poll_seconds`` says how often it should go on looking for more.
+    What has landed is worked off in about ``batches`` steps, or in more if a step would hold over
+    ``batch_bytes`` of one input. The query then stops, unless ``poll_seconds`` says how often it
+    should go on looking for more. A polling query takes all that has landed, up to ``batch_bytes``.
     """
 
     def __init__(
@@ -28,25 +47,37 @@ class StreamJob:
         data_dir: str,
         output_dir: str | None,
         batches: int = BATCHES,
+        batch_bytes: int = BATCH_BYTES,
         poll_seconds: int | None = None,
     ):
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
         self._data_dir = data_dir
-        self._batches = batches
+        self._batches = 1 if poll_seconds else batches
+        self._batch_bytes = batch_bytes
         self._poll_seconds = poll_seconds
         self._storage = Storage(spark, self.folder)
         self._checkpoint = f"{self.folder}/checkpoint"
+        self._intakes: list[Callable[[], None]] = []
 
     def source(self, name: str, site_url: str = SITE_URL) -> DataFrame:
-        """The input called ``name`` as a stream of its files."""
+        """The input called ``name`` as a stream. A folder of Parquet files is followed in place."""
         location = locate_input(self.spark, self._data_dir, name)
-        if not Storage(self.spark, location).is_folder(location):
-            location = self._cut_into_files(location, name)
-        reader = self.spark.readStream
-        if n_files := len(read_location(self.spark, location, name).inputFiles()):
-            reader = reader.option("maxFilesPerTrigger", math.ceil(n_files / self._batches))
-        return read_location(self.spark, location, name, site_url, reader)
+        storage = Storage(self.spark, location)
+        if is_landed_folder(location, name):
+            intake = self._intake(name, LISTING)
+            self._intakes.append(partial(intake.take_landed_files, location))
+            return read_listed(intake.stream(), location, name, site_url)
+        if not storage.is_folder(location):
+            intake = self._intake(name, INPUT_SCHEMAS[name])
+            self._intakes.append(partial(intake.take_table_file, location))
+            return intake.stream()
+        limit = self._batch_bytes
+        if not self._poll_seconds:
+            n_bytes, _ = storage.size_and_time(location)
+            limit = min(limit, math.ceil(max(n_bytes, 1) / self._batches))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", limit)
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(location)
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         table = Table(self.spark, f"{self.folder}/{name}", partition_by)
@@ -60,16 +91,23 @@ class StreamJob:
         stream: DataFrame,
         store: Callable[[DataFrame, int | None], None],
         output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Call ``store`` with each batch and its id. After a stop, it may see a batch again."""
+        """Call ``store`` with each batch and its id. After a stop, it may see a batch again.
+
+        ``settings`` hold for this query alone, and only where the session has none of its own.
+        """
+        self._take_in()
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
         writer = writer.option("checkpointLocation", self._checkpoint)
         if self._poll_seconds:
             writer = writer.trigger(processingTime=f"{self._poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        query = writer.start()
+        query = self._start(writer, settings or {})
         try:
+            while self._poll_seconds and not query.awaitTermination(self._poll_seconds):
+                self._take_in()
             query.awaitTermination()
         finally:
             query.stop()
@@ -77,13 +115,22 @@ class StreamJob:
             # Nothing has ever landed, but readers should still find the tables.
             store(no_rows(self.spark, stream.schema), None)
 
-    def _cut_into_files(self, location: str, name: str) -> str:
-        """A file stream cannot split a table that is a single file, so that is done here, once."""
-        parts = f"{self.folder}/{name}.parquet"
-        if not self._storage.exists(parts):
-            rows = read_location(self.spark, location, name)
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self._batches))
-            with self._storage.staging_folder(self.folder) as staging:
-                writer.parquet(f"{staging}/parts")
-                self._storage.move(f"{staging}/parts", parts)
-        return parts
+    def _intake(self, name: str, schema: str) -> Intake:
+        folder = f"{self.folder}/intake/{name}"
+        return Intake(self.spark, folder, schema, self._batches, self._batch_bytes)
+
+    def _take_in(self) -> None:
+        for take in self._intakes:
+            take()
+
+    def _start(self, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they are changed just for that."""
+        with _STARTING:
+            unset = [key for key in settings if self.spark.conf.get(key, None) is None]
+            try:
+                for key in unset:
+                    self.spark.conf.set(key, settings[key])
+                return writer.start()
+            finally:
+                for key in unset:
+                    self.spark.conf.unset(key)

@@ -6,16 +6,17 @@ from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quarterbell.catalog import all_jobs
 from quarterbell.sinks.tables import Table
 from quarterbell.sources.schemas import INPUT_SCHEMAS
-from quarterbell.streaming import announcements, exchange, quotes
+from quarterbell.streaming import announcements, exchange, quotes, requests
 from quarterbell.streaming.runner import StreamJob
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, page, rows_of, sheet_row, sheet_values
+from tests.support import assert_same_rows, input_rows, land, page, rows_of, sheet_row, sheet_values
 from tests.workbook_builder import workbook
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -130,6 +131,79 @@ def test_workbooks_are_streamed_from_files_as_they_land(spark, tmp_path, output_
     assert rows_of(rows, "url", "code") == [("s:/2024/1.xlsx", "0001"), ("s:/2024/2.xlsx", "0002")]
 
 
+def test_a_second_download_to_a_path_replaces_the_first(spark, tmp_path, output_dir):
+    def ingest(*codes):
+        content = workbook(*(sheet_values(may(10), code) for code in codes))
+        data_dir = land(tmp_path, {"workbook_files/_media/q1.xlsx": content})
+        return rows_of(exchange.stream_workbook_ingest(spark, data_dir, output_dir), "code")
+
+    land(tmp_path, {"workbook_files/empty.xlsx": b""})
+    assert ingest(1, 2, 3) == [("0001",), ("0002",), ("0003",)]
+    assert ingest(4) == [("0004",)]
+    quarantine = Table(spark, f"{output_dir}/workbook_ingest/quarantine").read()
+    assert rows_of(quarantine, "reason") == [("empty",)]
+
+
+def test_a_stray_file_costs_a_stream_one_quarantine_row(spark, tmp_path, output_dir):
+    body = page("daily_quotes", {"Date": "2024-05-10", "Code": 1})["body"]
+    names = ("1_200.json", "2_200.json.part")
+    data_dir = land(tmp_path, {f"api_responses/daily_quotes/1/{name}": body for name in names})
+    for _ in range(2):
+        assert quotes.stream_quote_ingest(spark, data_dir, output_dir).count() == 1
+    quarantine = Table(spark, f"{output_dir}/quote_ingest/quarantine").read()
+    assert rows_of(quarantine, "reason", "payload") == [("stray", b"/daily_quotes/1/2_200.json.part")]
+
+
+def test_a_table_file_that_grows_is_followed_and_one_that_shrinks_is_refused(
+    spark, data_dir, tmp_path, output_dir
+):
+    def n_counted(n_rows):
+        rows = pq.read_table(f"{data_dir}/api_requests.parquet")[:n_rows]
+        pq.write_table(rows, tmp_path / "api_requests.parquet")
+        counts = requests.stream_request_error_rates(spark, str(tmp_path), output_dir, batches=1)
+        return sum(row.n_requests for row in counts.collect())
+
+    assert [n_counted(n_rows) for n_rows in (20, 100, 100)] == [20, 100, 100]
+    with pytest.raises(ValueError, match="lost rows"):
+        n_counted(50)
+
+
+def test_no_batch_exceeds_the_byte_limit_by_more_than_a_file(spark, folder, output_dir):
+    for _ in range(4):
+        folder.add("api_requests", {"endpoint": "info"})
+    requests.stream_request_error_rates(spark, str(folder), output_dir, batches=1, batch_bytes=10)
+    assert len(list(Path(output_dir).glob("*/checkpoint/commits/[0-9]"))) == 4
+
+
+def test_join_state_is_on_disk_and_the_session_is_left_alone(spark, folder, output_dir):
+    folder.add("api_announcements", {"scheduled_date": "2024-5-10", "code": "1"})
+    announcements.stream_disclosure_matches(spark, str(folder), output_dir)
+    assert "RocksDB" in Path(output_dir, "disclosure_matches/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_batch_reads_only_the_partitions_of_the_plans_that_it_touches(
+    spark, folder, output_dir, monkeypatch
+):
+    def edition(day, codes):
+        rows = (sheet_row(may(day), code, fetched_at=may(day)) for code in codes)
+        folder.add("workbook_rows", *rows)
+
+    edition(1, range(1000, 1100))
+    edition(2, range(1000, 1100))
+    announcements.stream_reschedule_tracker(spark, str(folder), output_dir, batches=1)
+    n_read, read = [], Table._read
+
+    def counting_read(table, commit, partitions):
+        n_read.append(len(partitions))
+        return read(table, commit, partitions)
+
+    monkeypatch.setattr(Table, "_read", counting_read)
+    edition(3, [1000])
+    states = announcements.stream_reschedule_tracker(spark, str(folder), output_dir)
+    assert set(n_read[:-1]) == {1} and rows_of(states, "n_moves") == [(1,)] * 99 + [(2,)]
+
+
 def test_a_late_service_row_displaces_a_workbook_row_in_the_feed(spark, folder, output_dir):
     def published():
         announcements.stream_calendar_refresh(spark, str(folder), output_dir)
