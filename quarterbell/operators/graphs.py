@@ -1,61 +1,69 @@
 """Graph traversals as repeated joins. Every pass is checkpointed, so plans stay short."""
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbell.operators.skew import broadcast_if_few, with_group_min
 from quarterbell.runtime import checkpoint, checkpoint_as_table
 
-TAIL_EDGES = 500_000
+_PASSES_PER_CLEANUP = 16
+_THIN_LINKS = 4
 
-_LEVELS_PER_CLEANUP = 16
 
-
-def shortest_depths(edges: DataFrame, roots: DataFrame, tail_edges: int = TAIL_EDGES) -> DataFrame:
+def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The least number of ``edges`` (src, dst) from any of the ``roots`` (node) to each node.
 
-    Returns (node, depth) for the nodes that can be reached. Each level is a join; while the
-    frontier is small it is broadcast, so the edges are not shuffled. A long, thin chain would cost
-    a Spark job per node, so a deep search ends in one step once at most ``tail_edges`` are left.
+    Returns (node, depth) for the nodes that can be reached. Each pass joins the nodes whose depth
+    just fell to the edges; while they are few they are broadcast, so the edges are not shuffled. A
+    long, thin chain would cost a pass per node, so a search that runs deep is given ``_shortcuts``.
     """
-    edges = checkpoint(edges)
-    frontier = checkpoint(roots.select("node").distinct())
-    seen, n_seen = frontier.withColumn("depth", F.lit(0)), 0
-    for depth in count(1):
+    edges = checkpoint(edges.select("src", "dst", F.lit(1).alias("length")))
+    seen = frontier = checkpoint(roots.select("node", F.lit(0).alias("depth")).distinct())
+    n_seen = 0
+    for n_passes in count(1):
         if not (n_frontier := frontier.count()):
-            return seen
+            return _least_depths(seen)
         n_seen += n_frontier
-        known = broadcast_if_few(seen.selectExpr("node as dst"), n_seen)
-        if depth % _LEVELS_PER_CLEANUP == 0:
-            seen, edges = checkpoint(seen), checkpoint(edges.join(known, "dst", "left_anti"))
-            if edges.count() + n_frontier <= tail_edges:
-                return seen.union(_search_tail(edges, frontier, depth))
-        sources = broadcast_if_few(frontier.toDF("src"), n_frontier)
-        targets = edges.join(sources, "src", "left_semi").select("dst").distinct()
-        frontier = checkpoint(targets.join(known, "dst", "left_anti").toDF("node"))
-        seen = seen.union(frontier.withColumn("depth", F.lit(depth)))
-
-
-def _search_tail(edges: DataFrame, frontier: DataFrame, next_depth: int) -> DataFrame:
-    """Go on from ``frontier`` over a counted few ``edges``, none of which leads to a seen node."""
-
-    def search(links: pa.Table) -> pa.Table:
-        targets, depths = defaultdict(set), {}
-        for source, target in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
-            targets[source].add(target)
-        level, depth = targets[None], next_depth
-        while level := {new for node in level for new in targets[node] if new not in depths}:
-            depths |= dict.fromkeys(level, depth)
-            depth += 1
-        nodes = pa.array(depths.keys(), links["dst"].type)
-        return pa.table({"node": nodes, "depth": pa.array(depths.values(), pa.int32())})
-
-    links = edges.unionByName(frontier.toDF("dst"), allowMissingColumns=True)
-    return links.groupBy().applyInArrow(search, f"{frontier.schema.toDDL()}, depth int")
+        if n_passes % _PASSES_PER_CLEANUP == 0:
+            seen = checkpoint_as_table(_least_depths(seen))
+        known = broadcast_if_few(seen.toDF("dst", "known_depth"), n_seen)
+        if n_passes == _PASSES_PER_CLEANUP:
+            # All depths so far are final, so links back to them, as to a home page, can go.
+            edges = checkpoint_as_table(edges.join(known, "dst", "left_anti"))
+            edges = checkpoint_as_table(edges.unionByName(_shortcuts(edges)).distinct())
+        reached = edges.join(broadcast_if_few(frontier.toDF("src", "depth"), n_frontier), "src")
+        offers = _least_depths(reached.selectExpr("dst as node", "depth + length as depth"))
+        no_gain = F.expr("node = dst and known_depth <= depth")
+        frontier = checkpoint(offers.join(known, no_gain, "left_anti"))
+        seen = seen.union(frontier)
+
+
+def _least_depths(depths: DataFrame) -> DataFrame:
+    return depths.groupBy("node").agg(F.min("depth").alias("depth"))
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """Edges that stand for walks of ``length`` 1, 2, 4 and so on, by pointer doubling.
+
+    Only nodes whose walks end in a few places get them, so the edges grow by a logarithmic factor
+    at most. Each stands for a real walk, and so speeds the search up without changing any depth.
+    """
+
+    def thin(walks: DataFrame) -> DataFrame:
+        few = walks.groupBy("src").count().where(F.col("count") <= _THIN_LINKS)
+        return checkpoint_as_table(walks.join(few, "src", "left_semi"))
+
+    shortcuts = jumps = thin(edges)
+    for _ in range(jumps.count().bit_length()):
+        onward = jumps.selectExpr("src as via", "dst")
+        doubled = jumps.selectExpr("src", "dst as via", "2 * length as length").join(onward, "via")
+        jumps = thin(doubled.where("src != dst").drop("via").distinct())
+        if jumps.isEmpty():
+            break
+        shortcuts = shortcuts.unionByName(jumps)
+    return shortcuts
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,9 +118,20 @@ def test_components_of_long_paths_hubs_and_cycles(spark, rng):
     assert_same_rows(roots.collect(), expected)
 
 
-@pytest.mark.parametrize(("length", "tail_edges"), [(25, 0), (3_000, 5_000)])
-def test_depths_have_no_limit_and_ignore_cycles(spark, length, tail_edges):
+@pytest.mark.parametrize("length", [25, 3_000])
+def test_depths_have_no_limit_and_ignore_cycles(spark, length):
     edges = [*pairwise(range(length)), (24, 0), (3, 3), (2, 6), (2, 6), (20, 23), (-1, 1), (-2, -3)]
     links = spark.createDataFrame(edges, ["src", "dst"])
-    depths = graphs.shortest_depths(links, spark.createDataFrame([(0,)], ["node"]), tail_edges)
+    depths = graphs.shortest_depths(links, spark.createDataFrame([(0,)], ["node"]))
     assert_same_rows(depths.collect(), brute_force.depths(edges, 0).items())
+
+
+def test_a_long_chain_with_links_back_takes_few_passes(spark, monkeypatch):
+    chain = list(pairwise(range(1_000)))
+    edges = [*chain, *((b, a) for a, b in chain), *((n, 0) for n in range(1_000)), (100, 700)]
+    passes = Mock(wraps=graphs.checkpoint)
+    monkeypatch.setattr(graphs, "checkpoint", passes)
+    links = spark.createDataFrame(edges, ["src", "dst"])
+    depths = graphs.shortest_depths(links, spark.createDataFrame([(0,)], ["node"]))
+    assert_same_rows(depths.collect(), brute_force.depths(edges, 0).items())
+    assert passes.call_count < 45
