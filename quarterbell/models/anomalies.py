@@ -19,6 +19,8 @@ _MEDIAN_TO_DEVIATION = 1.4826
 # A move of this many of a code's usual deviations scores a half.
 _SUSPICIOUS_DEVIATIONS = 10
 _NEWS_DISCOUNT = 0.25
+# The day's own move hides a split ratio by no more than this many deviations.
+_SPLIT_TOLERANCE = 2.5
 
 
 def score_bars(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
@@ -29,8 +31,10 @@ def score_bars(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
     * ``impossible_prices``: a price is not positive, or the high is below the low;
     * ``mistyped_price``: the close jumps and jumps back, or a price is far out of its range;
     * ``missed_split``: the close moves by a split ratio and stays there;
-    * ``unexplained_jump``: any other large move. It counts a quarter ``near_disclosure``, that is
-      when the issuer disclosed something since its previous close.
+    * ``unexplained_jump``: any other large move.
+
+    The last two count a quarter ``near_disclosure``, that is when the issuer disclosed something
+    since its previous close. Days without trades are looked across.
     """
     move, next_move = F.col("log_return"), F.col("next_return")
     opening, high, low, closing = (F.log(positive(price)) for price in PRICES)
@@ -44,12 +48,12 @@ def score_bars(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
     way_back = F.abs(move + F.col("previous_return")) < F.abs(move) / 2
     lasting = F.when(way_back, None).otherwise(F.abs(move) - F.zeroifnull(taken_back))
     off_ratio = F.least(*(F.abs(F.abs(move) - math.log(ratio)) for ratio in _SPLIT_RATIOS))
-    like_split = deviations(off_ratio) < 4
+    like_split = deviations(off_ratio) < _SPLIT_TOLERANCE
     news = F.when(F.col("near_disclosure"), _NEWS_DISCOUNT).otherwise(1.0)
     scores = {
         "impossible_prices": F.when((F.least(*PRICES) <= 0) | (high < low), 1.0),
         "mistyped_price": _squash(deviations(F.greatest(taken_back, stray))),
-        "missed_split": _squash(F.when(like_split, deviations(lasting))),
+        "missed_split": _squash(F.when(like_split, deviations(lasting) * news)),
         "unexplained_jump": _squash(F.when(~like_split, deviations(lasting) * news)),
     }
     findings = (
@@ -86,11 +90,12 @@ def _with_moves(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
             "near_disclosure": F.coalesce(F.col("last_news") >= last_close_on, F.lit(False)),
         }
     )
+    priced = Window.partitionBy("code", close.isNull()).orderBy("quote_date")
     typical = F.median(F.abs("log_return")).over(Window.partitionBy("code"))
     return moves.withColumns(
         {
-            "previous_return": F.lag("log_return").over(history),
-            "next_return": F.lead("log_return").over(history),
+            "previous_return": F.lag("log_return").over(priced),
+            "next_return": F.lead("log_return").over(priced),
             "scale": F.greatest(typical * _MEDIAN_TO_DEVIATION, F.lit(_MIN_SCALE)),
         }
     )

@@ -12,35 +12,34 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_ROWS_PER_FEATURE = 5
-
 
 def fit_regression(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The ridge estimate of ``label``; zero if there is too little to learn from."""
-    examples, n_rows = _examples(training, features, label)
-    if not n_rows:
-        return F.lit(0.0)
+    """The ridge estimate of ``label``. If the labels do not differ it is their value, or zero."""
+    examples, n_rows, total, varies = _examples(training, features, label)
+    if not varies:
+        return F.lit(total / max(n_rows, 1))
     ridge = LinearRegression(regParam=1 / n_rows, standardization=False, solver="normal")
     return _score(ridge.fit(examples), features)
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The logistic estimate that ``label`` is true; a half if there is too little to learn from."""
-    examples, n_rows = _examples(training, features, label)
-    if not n_rows:
-        return F.lit(0.5)
+    """The logistic estimate that ``label`` is true. With one class it is the smoothed base rate."""
+    examples, n_rows, n_true, varies = _examples(training, features, label)
+    if not varies:
+        return F.lit((n_true + 1) / (n_rows + 2))
     model = LogisticRegression(regParam=1 / n_rows, standardization=False, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_score(model, features)))
 
 
 def _examples(
     training: DataFrame, features: Sequence[Column], label: Column
-) -> tuple[DataFrame, int]:
-    """The training vectors, and their number if they are enough and their labels differ."""
+) -> tuple[DataFrame, int, float, bool]:
+    """The training vectors, their number, the sum of their labels, and whether those differ."""
     vector = array_to_vector(F.array(*map(_filled, features)))
     examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
-    n_rows, varies = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    return examples, n_rows if varies and n_rows >= _MIN_ROWS_PER_FEATURE * len(features) else 0
+    summary = examples.agg(F.count("*"), F.sum("label"), F.min("label") < F.max("label"))
+    n_rows, total, varies = summary.first()
+    return examples, n_rows, total or 0.0, bool(varies)
 
 
 def _score(model, features: Sequence[Column]) -> Column:

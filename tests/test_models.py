@@ -14,6 +14,7 @@ from quarterbell.models.clusters import cluster_vectors
 from quarterbell.models.disclosure_dates import predict_lags
 from quarterbell.models.factors import factor_exposures
 from quarterbell.models.forecast_beats import predict_beats
+from quarterbell.models.linear import fit_probability, fit_regression
 from quarterbell.models.neighbours import nearest_peers
 from quarterbell.models.reschedules import predict_moves
 from quarterbell.models.volumes import predict_volumes
@@ -294,3 +295,32 @@ def test_planted_feed_errors_stand_out_but_a_move_on_earnings_does_not(spark):
         150: "unexplained_jump",
         180: "impossible_prices",
     }
+
+
+def test_an_earnings_fall_is_no_split_and_a_typo_is_seen_across_a_day_without_trades(spark, folder):
+    # The typo and the split without its factor are made up for the test.
+    closes = 1_000 * np.exp(np.random.default_rng(7).normal(0, 0.02, 200).cumsum())
+    closes[50:] *= 0.7
+    closes[100:] *= 0.5
+    closes[150], closes[151] = closes[150] * 10, np.nan
+    days = [date.fromordinal(738_000 + number) for number in range(200)]
+    bars = (
+        {"code": "1", "quote_date": str(day), **dict.fromkeys(ANOMALY_INPUTS[:4], str(close))}
+        for day, close in zip(days, closes)
+    )
+    filing = {"local_code": "1", "disclosure_number": "1", "disclosed_date": str(days[49])}
+    folder.add("daily_quotes", *bars).add("fin_statements", filing)
+    scored = models.score_quote_anomalies(spark, str(folder)).where("score >= 0.5")
+    assert rows_of(scored, "quote_date", "cause") == [
+        (days[100], "missed_split"),
+        (days[150], "mistyped_price"),
+    ]
+
+
+def test_a_small_training_set_is_still_fitted(spark):
+    rows = spark.createDataFrame([(-1.0, False), (1.0, True), (2.0, True)], ["x", "y"])
+    x, y = rows["x"], rows["y"]
+    for fit in (fit_probability, fit_regression):
+        low, middle, high = (value for (value,) in rows.select(fit(rows, [x], y)).collect())
+        assert low < middle < high
+    assert rows.select(fit_probability(rows.where(y), [x], y)).first()[0] == 0.75
