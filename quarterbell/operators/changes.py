@@ -1,7 +1,10 @@
 """Finding where a value changes in ordered histories of any length."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +24,39 @@ def value_changes(
     opens_range = before.isNull()
     is_change = (before["key"] == state["key"]) & (before["value"] != state["value"])
 
-    ranged = rows.repartitionByRange(*sequence).withColumn("_range", F.spark_partition_id())
-    in_range = Window.partitionBy("_range").orderBy(*sequence)
-    whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    candidates = ranged.withColumns(
-        {"_before": F.lag(state).over(in_range), "_range_end": F.last(state).over(whole_range)}
-    ).where(opens_range | is_change)
+    ordered = rows.repartitionByRange(*sequence).sortWithinPartitions(*sequence)
+    ordered = ordered.withColumns({"_range": F.spark_partition_id(), "_state": state})
+    schema = ordered.withColumns({"_before": state, "_range_end": state}).drop("_state").schema
+    candidates = ordered.mapInArrow(_changes_in_range, schema.toNullable())
 
     # The opening rows, one per range, meet in one group. All other rows stay with their range.
     seams = Window.partitionBy(F.when(~opens_range, F.col("_range"))).orderBy("_range")
     stitched = candidates.withColumn("_before", F.coalesce(before, F.lag("_range_end").over(seams)))
     return stitched.where(is_change).select(*rows.columns, before["value"].alias("previous"))
+
+
+def _changes_in_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The changes among sorted rows, and then the first row with the state of the last."""
+    opening = last = None
+    for batch in filter(len, batches):
+        states, rows = batch["_state"], batch.drop_columns("_state")
+        if opening is None:
+            opening, last = rows[:1], states[:1]
+        before = pa.concat_arrays([last, states[:-1]])
+        same_key, same_value = (_equal(states.field(n), before.field(n)) for n in ("key", "value"))
+        yield _with_states(rows, before, pa.nulls(len(rows), states.type)).filter(same_key & ~same_value)
+        last = states[-1:]
+    if opening is not None:
+        yield _with_states(opening, pa.nulls(1, last.type), last)
+
+
+def _with_states(rows: pa.RecordBatch, before: pa.Array, range_end: pa.Array) -> pa.RecordBatch:
+    return rows.append_column("_before", before).append_column("_range_end", range_end)
+
+
+def _equal(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+    same_fields = [
+        pc.coalesce(pc.equal(one, other), pc.and_(one.is_null(), other.is_null()))
+        for one, other in zip(left.flatten(), right.flatten())
+    ]
+    return np.all(same_fields, axis=0)

@@ -12,7 +12,7 @@ from quarterbell.operators.listings import with_snapshot_date
 from quarterbell.operators.market_days import known_days
 from quarterbell.operators.skew import join_lookups, salted_join
 from quarterbell.runtime import shuffle_partitions
-from quarterbell.sources.schemas import MARKET_DAYS, Endpoint
+from quarterbell.sources.schemas import LISTINGS, MARKET_DAYS, QUOTES, STATEMENTS, Endpoint
 
 _RANGE = ["from_date", "to_date"]
 
@@ -93,6 +93,42 @@ def answer_market_days(ranges: DataFrame, day_rows: DataFrame) -> DataFrame:
     )
 
 
+def effective_ranges(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Reduce the filters of each lookup to the value ``asked`` for, or '', and a range of days."""
+    endpoint = F.col("endpoint")
+    lookups = requests.where(endpoint.isin(QUOTES.name, STATEMENTS.name, LISTINGS.name, MARKET_DAYS.name))
+    lookups = lookups.withColumn("day", F.coalesce("on_date", F.to_date("requested_at")))
+    # No day passes the range of a listing lookup from before the first snapshot.
+    snapshot = F.coalesce("snapshot_date", "day")
+
+    def bound(name: str, narrowed: Column) -> Column:
+        own = F.when(endpoint == LISTINGS.name, snapshot).when(endpoint == STATEMENTS.name, narrowed)
+        return own.otherwise(F.col(name)).alias(name)
+
+    asked = F.when(endpoint == MARKET_DAYS.name, F.col("holiday_division")).otherwise(F.col("code"))
+    return with_snapshot_date(lookups, "day", snapshots).select(
+        "request_id",
+        "endpoint",
+        empty_if_null(asked).alias("asked"),
+        bound("from_date", F.greatest("from_date", "on_date")),
+        bound("to_date", F.least("to_date", "on_date")),
+    )
+
+
+def count_answers(ranges: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give ``ranges`` (endpoint, asked, from_date, to_date) the ``n_rows`` that would answer them.
+
+    ``facts`` is (endpoint, asked, day), with a row for each filter value that a fact passes. They
+    are counted per day first, which leaves a calendar-bounded array for each value.
+    """
+    daily = facts.groupBy("endpoint", "asked", "day").count()
+    days = daily.groupBy("endpoint", "asked").agg(F.collect_list(F.struct("day", "count")).alias("days"))
+    wanted = F.filter("days", lambda one: _within(one["day"], *_RANGE))
+    n_rows = F.aggregate(wanted["count"], F.lit(0).cast("bigint"), lambda total, n: total + n)
+    joined = ranges.join(days, ["endpoint", "asked"], "left")
+    return joined.select(*ranges.columns, F.zeroifnull(n_rows).alias("n_rows"))
+
+
 def hourly_failures(requests: DataFrame) -> DataFrame:
     """Requests and failures per endpoint and clock hour. ``requests`` may be a stream."""
     failed = F.col("status") != HTTP_OK

@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from quarterbell import conventions
 from quarterbell.functions import cells, dates, labels
 from quarterbell.functions.links import absolute_url
-from quarterbell.operators import announcements, events, links, market_days, quotes, workbooks
+from quarterbell.operators import (
+    announcements,
+    events,
+    links,
+    market_days,
+    quotes,
+    requests,
+    workbooks,
+)
+from quarterbell.operators.listings import latest_listings, snapshot_dates
 from quarterbell.operators.records import quote_columns
-from quarterbell.operators.requests import answer_market_days, market_day_ranges
-from quarterbell.plans import requests
 from quarterbell.plans.archive import Archive
 from quarterbell.runtime import spread
 from quarterbell.sources.inputs import read_input
@@ -201,17 +208,22 @@ def filter_key_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that pass the code, date and division filters of each served lookup."""
     archive = Archive(spark, data_dir)
     served = archive.raw("api_requests").where(F.col("status") == conventions.HTTP_OK)
-    answers = {
-        "daily_quotes": requests.answer_quote_requests(spark, data_dir),
-        "statements": requests.answer_statement_requests(spark, data_dir),
-        "info": requests.listed_info_as_of(spark, data_dir),
-        "market_days": answer_market_days(market_day_ranges(served), archive.raw("market_days")),
-    }
-    passed = reduce(DataFrame.union, (rows.select("request_id") for rows in answers.values()))
-    lookups = served.where(F.col("endpoint").isin(*answers))
-    return lookups.join(passed.groupBy("request_id").count(), "request_id", "left").select(
-        "request_id", "endpoint", F.zeroifnull("count").alias("n_rows")
-    )
+    listing_archive = archive.raw("listed_info")
+
+    def offered(endpoint: str, rows: DataFrame, key: str, day: Column) -> DataFrame:
+        asked = F.explode(F.array(key, F.lit("")))
+        return rows.select(F.lit(endpoint), asked, day).toDF("endpoint", "asked", "day").dropna()
+
+    market_date = dates.parse_date("market_date")
+    facts = [
+        offered("daily_quotes", archive.quoted_days(), "code", F.col("quote_date")),
+        offered("statements", archive.disclosures(), "code", F.col("disclosed_date")),
+        offered("info", latest_listings(listing_archive), "code", F.col("snapshot_date")),
+        offered("market_days", archive.raw("market_days"), "holiday_division", market_date).distinct(),
+    ]
+    ranges = requests.effective_ranges(served, snapshot_dates(listing_archive))
+    counted = requests.count_answers(ranges, reduce(DataFrame.union, facts))
+    return counted.select("request_id", "endpoint", "n_rows")
 
 
 def _cell_readings(spark: SparkSession, data_dir: str, cell: Column, reading: Column) -> DataFrame:

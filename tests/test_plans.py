@@ -4,16 +4,25 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quarterbell import runtime
 from quarterbell.catalog import all_jobs
-from quarterbell.plans import announcements, exchange, quotes, service, statements
+from quarterbell.operators.workbooks import linked_downloads
+from quarterbell.plans import announcements, exchange, quotes, service, statements, steps
+from quarterbell.sources.inputs import read_input
 
 LAZY_JOBS = {
     name: job
     for name, job in all_jobs().items()
     if "output_dir" not in job.__annotations__ and not job.__module__.endswith("models")
 }
+WRITING_JOBS = {
+    name: job
+    for name, job in all_jobs().items()
+    if "output_dir" in job.__annotations__ and not name.startswith("stream_")
+}
+SLOW_OPERATORS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture
@@ -29,9 +38,50 @@ def plan_of(spark, data_root, capsys, as_on_a_cluster, configure):
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_job_has_a_cross_join_or_a_row_by_row_udf(plan_of, name):
-    assert not re.findall(
-        "CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(LAZY_JOBS[name])
-    )
+    assert not re.findall(SLOW_OPERATORS, plan_of(LAZY_JOBS[name]))
+
+
+@pytest.fixture
+def written_plans(spark, data_root, as_on_a_cluster, monkeypatch):
+    """Run a job, and give the plan of each table that it writes."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *arguments)
+
+    def run(job):
+        job(spark, str(data_root / "sf0.001"))
+        return plans
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return run
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_no_write_has_a_cross_join_or_a_row_by_row_udf(written_plans, side_by_side, name):
+    plans = side_by_side(lambda job: written_plans(WRITING_JOBS[job]))
+    assert not re.findall(SLOW_OPERATORS, "".join(plans))
+
+
+def test_quote_history_is_one_scan_and_no_join(written_plans):
+    bars = max(written_plans(quotes.quote_history), key=len)
+    assert (bars.count("FileScan"), bars.count("Join"), bars.count("Exchange")) == (1, 0, 3)
+
+
+def test_only_chosen_workbooks_are_shuffled(plan_of):
+    def chosen(spark, data_dir):
+        files = read_input(spark, data_dir, "workbook_files")
+        return linked_downloads(files, files.select("url").limit(2))
+
+    _, below_shuffle = plan_of(chosen).split("Exchange hashpartitioning")
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_shuffle)
+    assert "EqualTo(status,200)" in below_shuffle
+
+
+def test_only_pages_that_landed_twice_are_shuffled(plan_of):
+    usual, relanded = plan_of(service.scan_daily_quotes).split("Exchange hashpartitioning")
+    assert "FileScan" in usual and re.search("BroadcastHashJoin.*Inner", relanded)
 
 
 def test_repeated_fetches_are_dropped_before_the_first_shuffle(plan_of):
@@ -44,7 +94,9 @@ def test_repeated_fetches_are_dropped_before_the_first_shuffle(plan_of):
     [
         (announcements.merge_canonical_codes, 1),
         (announcements.source_agreement, 1),
-        (service.scan_daily_quotes, 1),
+        (quotes.quote_corrections, 3),
+        (announcements.announcement_reschedules, 3),
+        (statements.forecast_revisions, 3),
         (exchange.extract_page_links, 0),
         (quotes.rolling_quote_stats, 2),
         (quotes.ewma_volatility, 2),
@@ -61,10 +113,16 @@ def test_scans_read_only_the_rows_and_columns_in_use(plan_of):
 
 
 def test_pages_are_parsed_and_links_decoded_once(plan_of):
-    assert len(re.findall(r"from_json\(\S*daily_quotes", plan_of(service.scan_daily_quotes))) == 1
+    branches = plan_of(service.scan_daily_quotes).split("FileScan")[:-1]
+    assert [len(re.findall(r"from_json\(\S*daily_quotes", one)) for one in branches] == [1, 1]
     assert plan_of(exchange.discover_workbook_urls).count("ArrowEvalPython") == 1
 
 
+def test_lookups_are_counted_without_building_their_answers(plan_of):
+    plan = plan_of(steps.filter_key_and_dates)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("FileScan") <= 8
+
+
 def test_checkpoints_and_outputs_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert runtime.output_folder(spark, None).startswith(shared)
