@@ -74,9 +74,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges never multiply, and the passes grow only with the logarithm of a component's size.
     """
     ends = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")
-    links = checkpoint(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
+    links = checkpoint_as_table(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
     while not _forms_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = checkpoint_as_table(_small_star(checkpoint_as_table(_large_star(links))))
     return links
 
 
