@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quarterbell.llm.batches import id_and_text
 from quarterbell.runtime import checkpoint_as_table
 
+_SPARE_TEXTS = 100
+
 
 class SampleSize(NamedTuple):
     """The most texts, and the most bytes of text, that a classifier is fitted on."""
@@ -37,7 +39,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame | None, size: SampleSize)
     distinct = sizes.groupBy("key", "bytes").agg(
         F.min("doc_id").alias("doc_id"), F.avg("label").alias("label")
     )
-    first = distinct.where(F.col("bytes") <= size.bytes).orderBy("key").limit(size.texts)
+    distinct = checkpoint_as_table(distinct.where(F.col("bytes") <= size.bytes))
+    # Hashes are even, so the first ones lie well below this, and only those meet in one task.
+    share = min((2 * size.texts + _SPARE_TEXTS) / max(distinct.count(), 1), 1)
+    first = distinct.where(F.col("key") <= (share - 0.5) * 2**64).orderBy("key").limit(size.texts)
     fits = F.sum("bytes").over(Window.orderBy("key")) <= size.bytes
     chosen = first.withColumn("fits", fits).where("fits").select("doc_id", "key", "label")
     sample = texts.join(F.broadcast(chosen), ["doc_id", "key"]).select("key", "text", "label")
