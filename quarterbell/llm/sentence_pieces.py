@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarterbell.llm import batches
 from quarterbell.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from quarterbell.llm.prefix_table import PrefixTable
-from quarterbell.llm.words import TOKEN_ID, WordEncoder, Words
+from quarterbell.llm.words import TOKEN_ID, WordIds, Words
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -53,8 +53,7 @@ class _Encoder:
     """No piece spans words, so texts are cut before each run of spaces and encoded word by word."""
 
     def __init__(self, model: PieceModel, add_ends: bool):
-        table = PrefixTable(model)
-        self._encode_words = WordEncoder(lambda words: map(table.encode, words))
+        self._ids = WordIds(PrefixTable(model).encode)
         self._lead = " " if model.adds_leading_space else ""
         self._ends = ([model.begin_id], [model.end_id]) if add_ends else ([], [])
 
@@ -67,7 +66,7 @@ class _Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = batches.cut_bytes(data, cuts).view(pa.string())
-        return self._encode_words(Words.of(words, np.searchsorted(cuts, offsets)), *self._ends)
+        return self._ids.of_texts(Words.of(words, np.searchsorted(cuts, offsets)), *self._ends)
 
 
 class _Decoder:

@@ -1,40 +1,58 @@
-"""Encoding with a ``tokenizers`` file whose tokens never hold or depend on white space."""
+"""Encoding with a ``tokenizers`` file that drops white space and splits off punctuation."""
 
-from collections.abc import Iterator
-from itertools import batched, pairwise
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quarterbell.llm.words import TOKEN_ID, WordEncoder, split_words
+from quarterbell.llm.words import TOKEN_ID, WordIds, split_words
 
-_WORDS_PER_CALL = 256
-_PROBE = " One  two's,\n\t3 fóur\r\n"
+# The Latin, Greek and Cyrillic alphabets lie below this code point.
+_END_OF_ALPHABETS = 0x500
+_CLOSING_MARKS = "!\"#$%&)*,.:;?"
+_PROBE = " One  two's,\n\t3 Fóur?! ЖЁЛТЫЙ. x1\r\n"
 
 
 class WordTokenizer:
     """Turns texts into the library's ids and then ``end_id``; a distinct word is encoded once.
 
-    A tokenizer to which white space matters raises ValueError.
+    Most of the library's time goes into normalising and splitting. A run of letters needs neither
+    but for a table lookup, so it goes straight to the model. All other words take the whole way.
+    A tokenizer for which these short cuts do not hold raises ValueError.
     """
 
     def __init__(self, definition: str, end_id: int):
-        tokenizer = Tokenizer.from_str(definition)
+        self._definition, self._end_id = definition, end_id
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+            raise ValueError("the tokenizer does not normalise text and split it at white space")
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        letters = filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS)))
+        normal = {letter: tokenizer.normalizer.normalize_str(letter) for letter in letters}
+        normal = {letter: form for letter, form in normal.items() if normal.get(form) == form}
+        spelled = {form: tokenizer.pre_tokenizer.pre_tokenize_str(form)[0][0] for form in normal}
+        self._normal, self._spelled = str.maketrans(normal), str.maketrans(spelled)
+        self._plain_word = re.compile(f"([{''.join(normal)}]+)([{_CLOSING_MARKS}]*)")
+        self._tokenize, self._ids = tokenizer.model.tokenize, WordIds(self._encode)
 
-        def encode(words: list[str]) -> Iterator[bytes]:
-            for group in batched(words, _WORDS_PER_CALL):
-                encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-                ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-                cuts = np.searchsorted(encoding.word_ids, range(len(group) + 1)) * TOKEN_ID.itemsize
-                yield from (ids[start:end] for start, end in pairwise(cuts.tolist()))
+        found = np.frombuffer(self(pa.array([_PROBE]))[0].as_py(), TOKEN_ID)[:-1]
+        if found.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            raise ValueError("the tokenizer's ids depend on white space or adjacent marks")
 
-        expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if np.frombuffer(b"".join(encode(_PROBE.split())), TOKEN_ID).tolist() != expected:
-            raise ValueError("the tokenizer's ids depend on the white space between words")
-        self._encode_words, self._end_id = WordEncoder(encode), end_id
+    def __reduce__(self) -> tuple:
+        return WordTokenizer, (self._definition, self._end_id)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return self._encode_words(split_words(texts), [], [self._end_id])
+        return self._ids.of_texts(split_words(texts), [], [self._end_id])
+
+    def _encode(self, word: str) -> bytes:
+        if not (plain := self._plain_word.fullmatch(word)):
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        elif (letters := plain[1].translate(self._normal)) != word:
+            return self._ids[letters] + self._ids[plain[2]]
+        else:
+            ids = [token.id for token in self._tokenize(word.translate(self._spelled))]
+        return struct.pack(f"<{len(ids)}I", *ids)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from quarterbell.llm.batches import byte_view, cut_bytes, offsets_of
 
-# Token ids travel as bytes in the layout that trainers read: little-endian unsigned 32-bit integers.
+# Token ids travel as bytes as trainers read them: little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
 
@@ -51,24 +51,24 @@ def places_in(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(values, vocabulary.cast(values.type)).fill_null(-1).to_numpy()
 
 
-class WordEncoder:
-    """Encodes texts word by word, and remembers the ids of the first ``capacity`` short words."""
+class WordIds(dict[str, bytes]):
+    """The ids of any word, by ``encode``. Those of the first ``capacity`` short words are kept."""
 
     LONGEST_KEPT = 64
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], capacity: int = 650_000):
+        super().__init__()
         self._encode, self._capacity = encode, capacity
-        self._known: dict[str, bytes] = {}
 
-    def __call__(self, words: Words, first: Iterable[int], last: Iterable[int]) -> pa.Array:
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) < self._capacity and len(word) <= self.LONGEST_KEPT:
+            self[word] = ids
+        return ids
+
+    def of_texts(self, words: Words, first: Iterable[int], last: Iterable[int]) -> pa.Array:
         """The ids of each text, between the ids ``first`` and ``last``."""
-        distinct = words.distinct.to_pylist()
-        ids = list(map(self._known.get, distinct))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(new, self._encode([distinct[place] for place in new])):
-            ids[place] = encoded
-            if len(self._known) < self._capacity and len(distinct[place]) <= self.LONGEST_KEPT:
-                self._known[distinct[place]] = encoded
+        ids = list(map(self.__getitem__, words.distinct.to_numpy(zero_copy_only=False)))
         data, offsets = byte_view(pa.array(ids, pa.large_binary()).take(words.index))
         first, last = (np.array(ends, TOKEN_ID).tobytes() for ends in (first, last))
         body = cut_bytes(data, offsets[words.offsets])
