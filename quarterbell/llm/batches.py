@@ -42,7 +42,7 @@ def map_values(
     schema: str,
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Replace a ``column`` without nulls by the columns that ``compute`` makes of it, row by row."""
+    """Replace a ``column`` without nulls by what ``compute`` makes of it, row by row."""
     others = rows.drop(column).schema
 
     def keep_others(part: pa.RecordBatch) -> Columns:

@@ -55,7 +55,7 @@ class CueFinder:
         for term, n_words in cues:
             is_term = term.endswith(" ") or len(term) in STEM_LENGTHS
             if not is_term or not 1 <= n_words <= MOST_WORDS:
-                raise ValueError(f"not a word, or a stem of 4 to 8 letters, in 1 to 3 words: {term}")
+                raise ValueError(f"{term!r}: stems have 4 to 8 letters, and cues 1 to 3 words")
         terms = pa.array([cue.term for cue in cues], pa.string()).dictionary_encode()
         self._terms, self._n_cues = terms.dictionary, len(cues)
         self._cue_at = np.full((len(self._terms), MOST_WORDS + 1), -1)

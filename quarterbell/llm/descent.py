@@ -10,7 +10,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Kingma and Ba's optimiser, with a rate that falls to zero. It changes ``weights`` in place."""
+    """Kingma and Ba's optimiser, with a rate that falls to zero. ``weights`` change in place."""
 
     def __init__(self, weights: Mapping[str, np.ndarray], rate: float, n_steps: int):
         self._weights, self._rate, self._n_steps, self._step = weights, rate, n_steps, 0

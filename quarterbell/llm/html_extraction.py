@@ -111,8 +111,9 @@ def best_run(scores: Iterable[float]) -> range:
 
 def _main_text(page: Page, weights: Mapping[Kind, float]) -> str:
     run = best_run(weights[kind] * size for kind, size in _kinds(page))
-    blocks = _blocks(page)
-    return "\n".join(text for span, text in blocks if span.start < run.stop and run.start < span.stop)
+    return "\n".join(
+        text for span, text in _blocks(page) if span.start < run.stop and run.start < span.stop
+    )
 
 
 def _marked_text(page: Page) -> str:

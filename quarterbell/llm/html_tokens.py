@@ -113,8 +113,8 @@ class Page:
         self.tokens.append(Token(name, None, is_furniture))
         if name not in _VOID and (name in BLOCKS or not attributes.endswith((" /", '"/', "'/"))):
             block = name if name in BLOCKS else parent.block
-            in_mark = is_mark or parent.in_mark
-            self._open.append(_Element(name, len(self.tokens), block, is_furniture, is_mark, in_mark))
+            start, in_mark = len(self.tokens), is_mark or parent.in_mark
+            self._open.append(_Element(name, start, block, is_furniture, is_mark, in_mark))
             self._n_open[name] += 1
 
     def _close(self, name: str) -> None:

@@ -46,7 +46,9 @@ class _Berths(NamedTuple):
     first_offset: int
 
 
-def cut_pieces(docs: DataFrame, tokenize: Callable[[pa.Array], pa.Array], capacity: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenize: Callable[[pa.Array], pa.Array], capacity: int
+) -> DataFrame:
     """Tokenize ``docs`` into (doc_id, start, length, doc_tokens, ids).
 
     Only a document longer than ``capacity`` is cut: into full pieces and one remainder. An empty or
@@ -59,7 +61,8 @@ def cut_pieces(docs: DataFrame, tokenize: Callable[[pa.Array], pa.Array], capaci
         n_pieces = -(-np.diff(offsets) // piece_bytes)
         numbers = batches.joined_ranges(np.zeros_like(n_pieces), n_pieces)
         cuts = np.append(np.repeat(offsets[:-1], n_pieces) + numbers * piece_bytes, len(data))
-        pieces = pa.ListArray.from_arrays(batches.offsets_of(n_pieces), batches.cut_bytes(data, cuts))
+        pieces = batches.cut_bytes(data, cuts)
+        pieces = pa.ListArray.from_arrays(batches.offsets_of(n_pieces), pieces)
         return {"doc_tokens": np.diff(offsets) // TOKEN_ID.itemsize, "pieces": pieces}
 
     schema = "doc_tokens long, pieces array<binary>"

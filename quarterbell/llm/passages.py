@@ -95,7 +95,7 @@ def _word_buckets(distinct: pa.Array) -> np.ndarray:
 
 
 def _repeats(words: Words, text: np.ndarray, passage: np.ndarray) -> list[np.ndarray]:
-    """Whether a word follows itself, recurs in its passage, or ends three that recur in its text."""
+    """Whether a word follows itself, recurs in its passage, or ends a triple that recurs."""
     positions = words.positions()
     last, second_last = (np.where(positions >= n, np.roll(words.index, n), -1) for n in (1, 2))
     triple = ((text * _MIXER + second_last) * _MIXER + last) * _MIXER + words.index

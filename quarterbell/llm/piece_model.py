@@ -12,7 +12,8 @@ SPACE_MARK = "▁"
 # Field numbers of the format's protocol buffers: the model, a piece, the trainer, the normaliser.
 _PIECE, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 3, 24, 35, 41, 42, 44
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 41, 42, 44
 _CHARACTER_MAP, _LEADING_SPACE, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 _MERGE_TYPE = 2
 

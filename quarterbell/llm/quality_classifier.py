@@ -46,7 +46,9 @@ class QualityModel:
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """How likely the text is to be good. An empty or null text is one empty passage."""
-        return batches.score_column(lambda texts: self.forward(describe_passages(texts)).score, text)
+        return batches.score_column(
+            lambda texts: self.forward(describe_passages(texts)).score, text
+        )
 
     def explain(self, docs: DataFrame) -> DataFrame:
         """Give (doc_id, score, attention), with the weight of each passage in text order."""

@@ -4,7 +4,8 @@ UNIGRAM_SCORES = r"""
 with tokens as (
     select doc_id, crc32(doc_id::varchar) % 7 = 2 as held_out,
         unnest(list_append(regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'), '')) as token
     from documents
 ),
@@ -26,7 +27,8 @@ with parts as (
 ),
 words as (select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from parts),
 windows as (
-    select doc_id, place, word || ' ' || lead(word) over ahead || ' ' || lead(word, 2) over ahead as three
+    select doc_id, place,
+        word || ' ' || lead(word) over ahead || ' ' || lead(word, 2) over ahead as three
     from words window ahead as (partition by doc_id order by place)
 ),
 repeated as (
@@ -34,7 +36,8 @@ repeated as (
     qualify count(*) over (partition by doc_id, three) > 1
 ),
 covered as (
-    select doc_id, count(distinct place + step) as n from repeated, range(3) as steps(step) group by doc_id
+    select doc_id, count(distinct place + step) as n
+    from repeated, range(3) as steps(step) group by doc_id
 )
 select doc_id, len(words) as n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) as word_chars,

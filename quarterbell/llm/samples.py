@@ -35,7 +35,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame | None, size: SampleSize)
     if labels is None:
         sizes = sizes.withColumn("label", F.lit(1.0))
     else:
-        sizes = sizes.join(labels.select("doc_id", F.col("label").cast("double")).dropna(), "doc_id")
+        known = labels.select("doc_id", F.col("label").cast("double")).dropna()
+        sizes = sizes.join(known, "doc_id")
     distinct = sizes.groupBy("key", "bytes").agg(
         F.min("doc_id").alias("doc_id"), F.avg("label").alias("label")
     )

@@ -31,7 +31,7 @@ _LINKS_AT_ONCE = 1_000_000
 
 
 class Nearness(NamedTuple):
-    """``n_segments`` (2, 4 or 8) and ``block_size`` shape the search but never change its result."""
+    """``n_segments`` (2, 4 or 8) and ``block_size`` shape the search, not its result."""
 
     shingle_words: int = 3
     max_distance: int = 3
@@ -104,8 +104,9 @@ def _with_components(texts: DataFrame, nearness: Nearness) -> DataFrame:
         prints = [_fingerprint(text, nearness.shingle_words) for text in encoded]
         return {"fingerprint": np.array(prints, np.int64)}
 
-    prints = checkpoint_as_table(batches.map_values(texts, "text", fingerprints, "fingerprint long"))
-    distinct = checkpoint_as_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    prints = batches.map_values(texts, "text", fingerprints, "fingerprint long")
+    prints, least = checkpoint_as_table(prints), F.min("doc_id").alias("least")
+    distinct = checkpoint_as_table(prints.groupBy("fingerprint").agg(least))
     links = checkpoint_as_table(fingerprint_links(distinct, nearness))
     roots = component_roots(links).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left")
@@ -129,7 +130,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _index(fingerprints: DataFrame, width: int, block_size: int) -> DataFrame:
-    """(bucket, block, members): the fingerprints by segment and value, in blocks of bounded size."""
+    """(bucket, block, members): the fingerprints by segment and value, in bounded blocks."""
     buckets = (
         F.shiftrightunsigned("fingerprint", segment * width).bitwiseAND((1 << width) - 1)
         + (segment << width)

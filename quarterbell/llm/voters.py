@@ -22,8 +22,8 @@ SEED_LEXICONS = {
 
 # Turns of phrase, in the syntax of RE2.
 SEED_PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a (?:total|complete|piece of))\b",
-    "threat": r"(?i)\b(?:i|we)(?:'ll| will| am going to| are going to) (?:kill|hurt|beat|end) you\b",
+    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a (?:total|piece of))\b",
+    "threat": r"(?i)\b(?:i|we)(?:'ll| will| (?:am|are) going to) (?:kill|hurt|beat|end) you\b",
     "death_wish": r"(?i)\b(?:kill yourself|go die|drop dead|hope you die|(?:rot|burn) in hell)\b",
     "dismissal": r"(?i)\b(?:shut up|shut your mouth|get lost|go to hell|nobody likes you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",
@@ -58,7 +58,8 @@ class Voters:
 
 def parse_lexicon(entries: str) -> list[Cue]:
     """Read words and starred stems that are separated by white space."""
-    return [Cue(word[:-1] if word.endswith("*") else f"{word} ") for word in entries.lower().split()]
+    words = entries.lower().split()
+    return [Cue(word[:-1] if word.endswith("*") else f"{word} ") for word in words]
 
 
 def mine_lexicons(

@@ -34,7 +34,7 @@ def empty_dir(data_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
-    """Nulls in every column, repeated rows, clashing names, and made-up bytes that are not UTF-8."""
+    """Nulls everywhere, repeated rows, clashing names, and made-up bytes that are not UTF-8."""
     folder = tmp_path_factory.mktemp("awkward")
     texts = [text and text.encode() for text in [*ODD_TEXTS, *map(prose, range(20))]]
     texts = pa.array([*texts, b"bad \xff\xc3 bytes", texts[-1], texts[-1]]).view(pa.string())
@@ -103,7 +103,9 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, data_root, output
         (queries.toxicity_scores, "toxic", corpus.TOXICITY_FOLD),
     ],
 )
-def test_held_out_labels_and_other_columns_change_no_score(spark, data_dir, tmp_path, job, label, fold):
+def test_held_out_labels_and_other_columns_change_no_score(
+    spark, data_dir, tmp_path, job, label, fold
+):
     flipped = F.when(in_fold(*fold), 1 - F.col(label)).otherwise(F.col(label))
     labels = corpus.read_table(spark, data_dir, "labels").withColumn(label, flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")

@@ -38,12 +38,13 @@ CASES = {
         f"{FIRST}\n{SECOND}",
     ),
     "short paragraph after an advert": (
-        f"<article><h1>Hi</h1><aside>{MENU}</aside><p>{FIRST}</p><aside>{MENU}</aside><p>End.</article>",
+        f"<article><h1>Hi</h1><aside>{MENU}</aside><p>{FIRST}</p>"
+        f"<aside>{MENU}</aside><p>End.</article>",
         f"Hi\n{FIRST}\nEnd.",
     ),
     "longer comments and an unnamed box": (
-        f"<body class='has-sidebar'><article><h1>Title</h1><p>{SECOND}</article><div><p>{OTHER}</div>"
-        f"<section class='comment-list'><article><p>{OTHER}</article></section>",
+        f"<body class='has-sidebar'><article><h1>Title</h1><p>{SECOND}</article>"
+        f"<div><p>{OTHER}</div><section class=comment-list><article><p>{OTHER}</article></section>",
         f"Title\n{SECOND}",
     ),
     "no hints at all": (
@@ -112,7 +113,7 @@ def test_labelled_pages_decide_between_two_regions(spark):
     for seeds in (range(9), range(10, 19)):
         text = "\n".join(prose(seed, 3) for seed in seeds)
         labelled = [(source, text)] * 20 + [(None, text), (source, None)]
-        weights = fit_token_weights(spark.createDataFrame(labelled, "html string, main_text string"))
+        weights = fit_token_weights(spark.createDataFrame(labelled, ["html", "main_text"]))
         assert extracted(spark, [source], weights) == [text]
 
 

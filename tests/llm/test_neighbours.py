@@ -41,7 +41,8 @@ def checked_recall(rows, vectors, k):
 def test_job_reaches_the_recall(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     vectors = np.array([row["embedding"] for row in table_rows(data_dir, "embeddings")])
-    assert checked_recall(queries.embedding_neighbours(spark, data_dir).collect(), vectors, 20) >= 0.9
+    rows = queries.embedding_neighbours(spark, data_dir).collect()
+    assert checked_recall(rows, vectors, 20) >= 0.9
 
 
 def test_groves_are_added_until_the_recall_is_reached(spark):
@@ -80,7 +81,7 @@ def test_forest_stops_at_the_deepest_level_with_enough_entries():
     draw = np.random.default_rng(4)
     vectors, asked = draw.normal(size=(500, 6)), draw.normal(size=(20, 6))
     differing = np.array(
-        [hash_strings(asked, 7, tree)[:, None] ^ hash_strings(vectors, 7, tree) for tree in (1, 2, 3)]
+        [hash_strings(asked, 7, n)[:, None] ^ hash_strings(vectors, 7, n) for n in (1, 2, 3)]
     )
     for query, rows in enumerate(HashForest(vectors, 3, 7).candidates(asked, 25)):
         levels = (differing[:, query] >> free == 0 for free in range(DEPTH + 1))

@@ -11,7 +11,8 @@ from tests.llm.texts import ODD_TEXTS, by_id, documents, held_out_errors, labels
 def spoiled(seed, before, after):
     """Prose with one passage of junk between the given numbers of clean ones."""
     junk = prose(seed, PASSAGE_WORDS).replace(" ", "$$ ")
-    return f"{prose(seed + 1, before * PASSAGE_WORDS)} {junk} {prose(seed + 2, after * PASSAGE_WORDS)}"
+    start, end = prose(seed + 1, before * PASSAGE_WORDS), prose(seed + 2, after * PASSAGE_WORDS)
+    return f"{start} {junk} {end}"
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def test_gradients_match_finite_differences(model):
     draw = np.random.default_rng(3)
     weights = {name: draw.normal(0, 0.4, array.shape) for name, array in model.weights.items()}
     trial = QualityModel(model.centre, weights)
-    bags, labels = describe_passages(pa.array([spoiled(1, 2, 1), prose(9), ""])), np.array([0, 1, 0])
+    bags = describe_passages(pa.array([spoiled(1, 2, 1), prose(9), ""]))
+    labels = np.array([0, 1, 0])
 
     def loss():
         return -np.log(np.abs(1 - labels - trial.forward(bags).score)).mean()

@@ -75,8 +75,8 @@ def test_guarantee_holds_in_all_strata_at_once(spark):
     rows = spark.range(0, 60_000, numPartitions=4).selectExpr(
         "id as doc_id", "id % 40 as stratum", "false as base_failed", "int(id < 40000) as label"
     )
-    shares = {name: F.pow(F.rand(seed), 0.1 + 0.9 * F.col("label")) for seed, name in ((1, "x"), (99, "y"))}
-    rows = rows.withColumns(shares)
+    power = 0.1 + 0.9 * F.col("label")
+    rows = rows.withColumns({"x": F.pow(F.rand(1), power), "y": F.pow(F.rand(99), power)})
     risk = Risk(false_rejection=0.1, confidence=0.99, cost_of_good_text=0)
     cutoffs = choose_cutoffs(rows.drop("label"), rows, {"x": "x", "y": "y"}, risk).collect()
     assert len(cutoffs) == 80

@@ -34,7 +34,8 @@ def test_job_digests_match_the_library(spark, data_dir, library):
     rows = by_id(queries.sentence_piece_digests(spark, data_dir))
     for row, doc in zip(rows, table_rows(data_dir, "documents"), strict=True):
         ids = library.encode(doc["text"], add_bos=True, add_eos=True)
-        digests = [hashlib.sha256(x).hexdigest() for x in (as_bytes(ids), library.decode(ids).encode())]
+        contents = as_bytes(ids), library.decode(ids).encode()
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
         assert tuple(row) == (doc["doc_id"], len(ids), *digests)
 
 
@@ -72,12 +73,13 @@ def test_any_ids_decode_as_in_the_library(spark, library, model):
 def test_table_equals_merging_for_any_vocabulary_with_ties(scores, word):
     names = [f"<0x{byte:02X}>" for byte in range(256)] + list(scores)
     kinds = [BYTE] * 256 + [NORMAL] * len(scores)
-    table = PrefixTable(PieceModel(names, [0] * 256 + list(scores.values()), kinds, 0, 0, False, ""))
+    model = PieceModel(names, [0] * 256 + list(scores.values()), kinds, 0, 0, False, "")
     parts = list(word)
     while places := [n for n in range(len(parts) - 1) if parts[n] + parts[n + 1] in scores]:
         best = max(places, key=lambda n: scores[parts[n] + parts[n + 1]])
         parts[best : best + 2] = [parts[best] + parts[best + 1]]
-    assert table.encode(word) == as_bytes([names.index(p) if p in scores else ord(p) for p in parts])
+    expected = [names.index(part) if part in scores else ord(part) for part in parts]
+    assert PrefixTable(model).encode(word) == as_bytes(expected)
 
 
 def test_a_model_of_another_type_is_refused(library):

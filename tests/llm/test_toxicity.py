@@ -91,7 +91,11 @@ def test_each_voter_sets_its_own_bit():
     voters = Voters({name: parse_lexicon(v) for name, v in SEED_LEXICONS.items()}, SEED_PATTERNS)
     votes = voters(pa.array(["You are such an idiot. Shut up!", "A fine day.", "f**k this trash"]))
     names = [[name for bit, name in enumerate(voters.names) if vote >> bit & 1] for vote in votes]
-    assert names == [["insults", "name_calling", "dismissal"], [], ["dehumanising", "masked_profanity"]]
+    assert names == [
+        ["insults", "name_calling", "dismissal"],
+        [],
+        ["dehumanising", "masked_profanity"],
+    ]
 
 
 def test_a_clean_corpus_teaches_that_nothing_is_toxic(spark):

@@ -34,8 +34,8 @@ ODD_TEXTS = [
 
 def prose(seed, n_words=120):
     """Sentences of words that follow Zipf's law."""
-    draw = random.Random(seed)
-    words = draw.choices(VOCABULARY, [1 / rank for rank in range(8, len(VOCABULARY) + 8)], k=n_words)
+    frequencies = [1 / rank for rank in range(8, len(VOCABULARY) + 8)]
+    words = random.Random(seed).choices(VOCABULARY, frequencies, k=n_words)
     sentences = (" ".join(words[start : start + 12]) for start in range(0, n_words, 12))
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
