@@ -42,7 +42,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written to ``output_dir/<name>`` and read again."""
+    """Apply the stages to ``documents``. Each is saved in ``output_dir/<name>`` and reread."""
     folder = output_folder(spark, output_dir)
     rows = corpus.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
