@@ -9,6 +9,7 @@ one, and a shared slot keeps one count for an unknown word. The probabilities th
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ _SLICE_BYTES = 4 << 20
 _TOKENS_PER_TASK = 5_000_000
 _TASKS_PER_CORE = 4
 _BLOCK_ROWS = 256
+_LEVELS_PER_DOUBLING = 8
 _UPDATES = "block long, visits binary, change binary"
 
 
@@ -50,7 +52,7 @@ class Slots(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` (token, count) grows with the corpus and stays a table. The rest has a fixed size."""
+    """``counts`` (token, count) grows with the corpus and stays a table. The rest is bounded."""
 
     counts: DataFrame
     n_tokens: int
@@ -88,11 +90,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, broadcast_words: int = 1
     """Give (doc_id, n_tokens, n_known, base_score, score) for every row of ``docs``.
 
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of the add-one
-    unigram model. An empty or null text is its end token alone. The counts of the most frequent
-    ``broadcast_words`` tokens go to the tasks and all others are joined, so every count is exact,
-    and no frequent word is ever a shuffle key.
+    unigram model. An empty or null text is its end token alone. The counts of at most
+    ``broadcast_words`` frequent tokens go to the tasks and all others are joined, so every count is
+    exact, and no frequent word is ever a shuffle key.
     """
-    frequent = _most_frequent(model.counts, broadcast_words)
+    frequent = _above_a_common_count(model.counts, broadcast_words)
     log_counts = np.log10(frequent["count"].to_numpy() + 1)
     shared = (frequent["token"].combine_chunks(), np.append(log_counts, 0), model.weights)
     shared, slots = docs.sparkSession.sparkContext.broadcast(shared), model.slots
@@ -151,6 +153,15 @@ def _most_frequent(counts: DataFrame, n_rows: int) -> pa.Table:
     return counts.orderBy(F.desc("count"), "token").limit(n_rows).toArrow()
 
 
+def _above_a_common_count(counts: DataFrame, most_rows: int) -> pa.Table:
+    """Frequent tokens, cut off by a histogram: a long top list would meet in one task."""
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(n_rows for _, n_rows in histogram)
+    beyond = (value for (value, _), total in zip(histogram, totals) if total > most_rows)
+    return counts.where(level > next(beyond, -1)).toArrow()
+
+
 def _choose_slots(counts: DataFrame, n_slots: int, known_mass: int) -> Slots:
     """Slots are ordered by their spelling from the end, so that a class holds similar words."""
     n_endings = int(n_slots * _SHARED_SLOTS)

@@ -18,7 +18,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 N_TABLES = 2 * len(FEATURES)
 
 _HISTORY = max(map(max, FEATURES))
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 1024
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 _Step = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -32,6 +32,9 @@ class MaxEnt:
         self._width, self._table_rows = weights.shape[1], len(weights) // N_TABLES
         self._slot_prior = (mass / mass.sum()).astype(np.float32).reshape(-1, self._width)
         self._class_prior = self._slot_prior.sum(axis=1)
+        self._running_sum = np.triu(np.ones((self._width, self._width), np.float32))
+        # Fresh arrays of this size would cost more in page faults than the arithmetic on them.
+        self._total, self._spare = np.empty((2, _BATCH_TOKENS, self._width), np.float32)
 
     def log10_rates(self, tokens: Words, slots: np.ndarray) -> np.ndarray:
         """For each token, log10 of its slot's probability per unit of the slot's mass."""
@@ -40,7 +43,7 @@ class MaxEnt:
         for start in range(0, len(places), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             for _, odds, seen in self._steps(stream, places[batch]):
-                probability[batch] *= odds[np.arange(len(seen)), seen] / np.vecdot(odds, ones)
+                probability[batch] *= odds[np.arange(len(seen)), seen] / (odds @ ones)
         return np.log10(probability / self._mass[slots])
 
     def learn(
@@ -54,18 +57,20 @@ class MaxEnt:
         """
         stream, places = self._stream(tokens, slots)
         random.shuffle(places)
-        weights = self._weights.reshape(-1)
+        # ``add.at`` is thirty times slower on the copy of a type that an unpickled array has.
+        weights, visits = self._weights.view(np.float32).reshape(-1), visits.view(np.float64)
         for start in range(0, len(places), _BATCH_TOKENS):
             for rows, odds, seen in self._steps(stream, places[start : start + _BATCH_TOKENS]):
-                running = np.cumsum(odds, axis=1, out=odds)
+                running = np.matmul(odds, self._running_sum, out=self._spare[: len(seen)])
                 point = running[:, -1:] * random.random((len(seen), 1), np.float32)
                 drawn = (running > point).argmax(axis=1)
-                before = visits[rows]
-                np.add.at(visits, rows.ravel(), 1.0)
-                after = visits[rows]
-                step = (1 / (after - before + np.sqrt(after + 100))).astype(np.float32).ravel()
-                np.add.at(weights, (rows * self._width + seen).ravel(), step)
-                np.subtract.at(weights, (rows * self._width + drawn).ravel(), step)
+                cells, rows = rows * self._width, rows.ravel()
+                before = visits.take(rows)
+                np.add.at(visits, rows, 1.0)
+                after = visits.take(rows)
+                step = (1 / (after - before + np.sqrt(after + 100))).astype(np.float32)
+                np.add.at(weights, (cells + seen).ravel(), step)
+                np.subtract.at(weights, (cells + drawn).ravel(), step)
 
     def _stream(self, tokens: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slots with a run of start marks before each text, and the place of each token."""
@@ -82,17 +87,22 @@ class MaxEnt:
                 context[:] = context * (len(self._mass) + 1) + stream[places - distance]
         classes, members = np.divmod(stream[places], self._width)
         rows = self._rows(contexts, first_table=0)
-        yield rows, self._odds(rows, self._class_prior), classes
+        yield rows, self._odds(rows, None), classes
         rows = self._rows(contexts * self._width + classes, first_table=len(FEATURES))
-        yield rows, self._odds(rows, self._slot_prior.take(classes, axis=0)), members
+        yield rows, self._odds(rows, classes), members
 
     def _rows(self, contexts: np.ndarray, first_table: int) -> np.ndarray:
         hashes = (contexts.view(np.uint64) * _GOLDEN_RATIO >> 32).view(np.int64)
         tables = first_table + np.arange(len(FEATURES))[:, None]
         return tables * self._table_rows + (hashes * self._table_rows >> 32)
 
-    def _odds(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        total = self._weights.take(rows[0], axis=0)
+    def _odds(self, rows: np.ndarray, classes: np.ndarray | None) -> np.ndarray:
+        """The odds of each class or, given the ``classes``, of their slots. The array is reused."""
+        total, spare = self._total[: rows.shape[1]], self._spare[: rows.shape[1]]
+        self._weights.take(rows[0], 0, total, "clip")
         for more in rows[1:]:
-            total += self._weights.take(more, axis=0)
-        return np.multiply(np.exp(total, out=total), prior, out=total)
+            total += self._weights.take(more, 0, spare, "clip")
+        np.exp(total, out=total)
+        if classes is None:
+            return np.multiply(total, self._class_prior, out=total)
+        return np.multiply(total, self._slot_prior.take(classes, 0, spare, "clip"), out=total)
