@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterbell.functions.numbers import positive
@@ -18,9 +18,11 @@ _MIN_SCALE = 0.005
 _MEDIAN_TO_DEVIATION = 1.4826
 # A move of this many of a code's usual deviations scores a half.
 _SUSPICIOUS_DEVIATIONS = 10
-_NEWS_DISCOUNT = 0.25
+_NEWS_DISCOUNT = 0.1
 # The day's own move hides a split ratio by no more than this many deviations.
 _SPLIT_TOLERANCE = 2.5
+# Wrong bars in a row that the sound ones around them can still outvote.
+_LONGEST_EXCURSION = 3
 
 
 def score_bars(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
@@ -29,38 +31,33 @@ def score_bars(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
     Moves are measured in robust deviations of the code's own returns. The causes are:
 
     * ``impossible_prices``: a price is not positive, or the high is below the low;
-    * ``mistyped_price``: the close jumps and jumps back, or a price is far out of its range;
+    * ``mistyped_price``: the close leaves its level for up to three bars and comes back, or one
+      price is far from the others;
     * ``missed_split``: the close moves by a split ratio and stays there;
-    * ``unexplained_jump``: any other large move.
+    * ``unexplained_jump``: any other large move that stays.
 
-    The last two count a quarter ``near_disclosure``, that is when the issuer disclosed something
+    The last two count a tenth ``near_disclosure``, that is when the issuer disclosed something
     since its previous close. Days without trades are looked across.
     """
-    move, next_move = F.col("log_return"), F.col("next_return")
     opening, high, low, closing = (F.log(positive(price)) for price in PRICES)
-
-    def deviations(size: Column) -> Column:
-        return size / F.col("scale")
-
-    taken_back = F.when(move * next_move < 0, F.least(F.abs(move), F.abs(next_move)))
-    stray = F.greatest(F.greatest(opening, closing) - high, low - F.least(opening, closing))
-    # The way back from a mistyped close is not a second error.
-    way_back = F.abs(move + F.col("previous_return")) < F.abs(move) / 2
-    lasting = F.when(way_back, None).otherwise(F.abs(move) - F.zeroifnull(taken_back))
-    off_ratio = F.least(*(F.abs(F.abs(move) - math.log(ratio)) for ratio in _SPLIT_RATIOS))
-    like_split = deviations(off_ratio) < _SPLIT_TOLERANCE
-    news = F.when(F.col("near_disclosure"), _NEWS_DISCOUNT).otherwise(1.0)
+    wicks = high - F.greatest(opening, closing), F.least(opening, closing) - low
+    stray = F.greatest(F.col("excursion"), *map(F.abs, wicks))
+    lasting = F.abs("lasting_move")
+    off_ratio = F.least(*(F.abs(lasting - math.log(ratio)) for ratio in _SPLIT_RATIOS))
+    like_split = _deviations(off_ratio) < _SPLIT_TOLERANCE
+    unexplained = lasting * F.when(F.col("near_disclosure"), _NEWS_DISCOUNT).otherwise(1.0)
     scores = {
         "impossible_prices": F.when((F.least(*PRICES) <= 0) | (high < low), 1.0),
-        "mistyped_price": _squash(deviations(F.greatest(taken_back, stray))),
-        "missed_split": _squash(F.when(like_split, deviations(lasting) * news)),
-        "unexplained_jump": _squash(F.when(~like_split, deviations(lasting) * news)),
+        "mistyped_price": _squash(stray),
+        "missed_split": _squash(F.when(like_split, unexplained)),
+        "unexplained_jump": _squash(F.when(~like_split, unexplained)),
     }
     findings = (
         F.struct(F.zeroifnull(score).alias("score"), F.lit(cause).alias("cause"))
         for cause, score in scores.items()
     )
-    return _with_moves(bars, disclosed).withColumn("worst", F.greatest(*findings)).select(
+    moves = _with_lasting_moves(_with_returns(bars, disclosed))
+    return moves.withColumn("worst", F.greatest(*findings)).select(
         *BAR,
         "worst.score",
         F.when(F.col("worst.score") >= 0.5, F.col("worst.cause")).alias("cause"),
@@ -69,37 +66,53 @@ def score_bars(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
     )
 
 
-def _with_moves(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
-    """Add the returns around each bar, the code's usual ``scale`` and ``near_disclosure``."""
-    history, close = code_history(), positive("close_price")
+def _with_returns(bars: DataFrame, disclosed: DataFrame) -> DataFrame:
+    """Add the split-adjusted log ``level``, its ``log_return`` and ``near_disclosure``."""
     news = disclosed.select("code", F.col("disclosed_date").alias("disclosed")).distinct()
     # Dated a day early, so that the bar of the day itself sees the disclosure.
     news = news.withColumn("quote_date", F.date_sub("disclosed", 1))
     informed = join_as_of(
         bars, news, ["code"], "quote_date", before={"last_news": F.max("disclosed")}
     )
-
-    def previous(value: Column) -> Column:
-        earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(value, ignorenulls=True).over(earlier)
-
-    last_close_on = previous(F.when(close.isNotNull(), F.col("quote_date")))
-    moves = informed.withColumns(
+    level = F.log(positive("close_price")) - F.sum(F.log(split_factor())).over(code_history())
+    is_fresh = F.col("last_news") >= F.lag("quote_date").over(_priced_history())
+    return informed.withColumn("level", level).withColumns(
         {
-            "log_return": F.log(close) - F.log(previous(close) * split_factor()),
-            "near_disclosure": F.coalesce(F.col("last_news") >= last_close_on, F.lit(False)),
+            "log_return": F.col("level") - F.lag("level").over(_priced_history()),
+            "near_disclosure": F.coalesce(is_fresh & F.isnotnull("level"), F.lit(False)),
         }
     )
-    priced = Window.partitionBy("code", close.isNull()).orderBy("quote_date")
+
+
+def _with_lasting_moves(bars: DataFrame) -> DataFrame:
+    """Add the code's usual ``scale``, and tell a short ``excursion`` from a ``lasting_move``.
+
+    The median of as many bars before as after follows a lasting move, and ignores an excursion.
+    """
+    reach, level = _LONGEST_EXCURSION, F.col("level")
+    before = F.collect_list(level).over(_priced_history().rowsBetween(-reach, -1))
+    after = F.collect_list(level).over(_priced_history().rowsBetween(1, reach))
     typical = F.median(F.abs("log_return")).over(Window.partitionBy("code"))
-    return moves.withColumns(
-        {
-            "previous_return": F.lag("log_return").over(priced),
-            "next_return": F.lead("log_return").over(priced),
-            "scale": F.greatest(typical * _MEDIAN_TO_DEVIATION, F.lit(_MIN_SCALE)),
-        }
-    )
+    scale = F.greatest(typical * _MEDIAN_TO_DEVIATION, F.lit(_MIN_SCALE))
+    bars = bars.withColumns({"before": before, "after": after, "scale": scale})
+
+    n_each = F.least(F.size("before"), F.size("after"))
+    sides = (F.slice(side, 1, n_each) for side in (F.reverse("before"), "after"))
+    median = F.get(F.sort_array(F.concat(F.array(level), *sides)), n_each)
+    excursion = F.abs(level - median)
+    sound = F.when(_deviations(excursion) > _SUSPICIOUS_DEVIATIONS / 2, median).otherwise(level)
+    lasting = F.col("sound") - F.lag("sound").over(_priced_history())
+    bars = bars.withColumns({"excursion": excursion, "sound": sound})
+    return bars.withColumn("lasting_move", lasting)
+
+
+def _priced_history() -> WindowSpec:
+    return Window.partitionBy("code", F.isnull("level")).orderBy("quote_date")
+
+
+def _deviations(size: Column) -> Column:
+    return size / F.col("scale")
 
 
-def _squash(deviations: Column) -> Column:
-    return 1 - 1 / (1 + F.pow(positive(deviations) / _SUSPICIOUS_DEVIATIONS, 2))
+def _squash(size: Column) -> Column:
+    return 1 - 1 / (1 + F.pow(_deviations(size) / _SUSPICIOUS_DEVIATIONS, 2))

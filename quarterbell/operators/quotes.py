@@ -13,7 +13,7 @@ from quarterbell.functions.dates import parse_date
 from quarterbell.functions.numbers import parse_number
 from quarterbell.functions.text import non_empty
 from quarterbell.operators.changes import value_changes
-from quarterbell.operators.dedup import keep_latest_fetch, top_rows
+from quarterbell.operators.dedup import keep_first, keep_latest_fetch, top_rows
 from quarterbell.operators.market_days import open_days, with_open_ordinal
 from quarterbell.sources.schemas import PRICES, QUOTE_NUMBERS
 
@@ -47,10 +47,17 @@ def latest_bars(raw: DataFrame, numbers: Sequence[str] = QUOTE_NUMBERS) -> DataF
     return cast_numbers(winners.select(*BAR, *numbers, "fetched_at", "record_id"), numbers)
 
 
+def first_bars(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Like ``latest_bars``, but each bar as it first came, before any correction."""
+    winners = keep_first(keyed_quotes(raw), BAR, ["fetched_at", "record_id"])
+    return cast_numbers(winners.select(*BAR, *numbers), numbers)
+
+
 def counted_bars(raw: DataFrame) -> DataFrame:
     """The ``latest_bars`` with how many different fetches each has had, from one scan."""
     last = F.max(F.struct("fetched_at", "record_id", *QUOTE_NUMBERS)).alias("last")
-    bars = keyed_quotes(raw).groupBy(*BAR).agg(last, F.count_distinct("record_id").alias("n_fetches"))
+    n_fetches = F.count_distinct("record_id").alias("n_fetches")
+    bars = keyed_quotes(raw).groupBy(*BAR).agg(last, n_fetches)
     return cast_numbers(bars.select(*BAR, "last.*", "n_fetches")).select(
         *BAR, *QUOTE_NUMBERS, "fetched_at", "n_fetches"
     )

@@ -4,6 +4,8 @@ Disclosures do not name their unit. But per-share figures are always in yen, so
 times the number of shares, divided by the matching total, reveals it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from quarterbell.sources.schemas import STATEMENT_AMOUNTS
 
 TOTALS = tuple(name for name in STATEMENT_AMOUNTS if "_per_" not in name and "_ratio" not in name)
 
+_USUAL_SHARES = 10_000_000
 _PER_SHARE_FIGURES = {
     "profit": "earnings_per_share",
     "equity": "book_value_per_share",
@@ -29,7 +32,8 @@ def with_units(disclosed: DataFrame) -> DataFrame:
     """Add each disclosure's ``unit`` in yen, and the best ``evidence`` that there is for it.
 
     That is its ``own_shares``; else the ``issuer_shares`` of the issuer's other disclosures, since
-    a revised forecast gives no share count; else the ``issuer_habit``; else yen is ``assumed``.
+    a revised forecast gives no share count; else the ``issuer_habit``; else the ``usual_shares`` of
+    a listed company; else yen is ``assumed``.
     """
     ratios = (
         F.log10(F.try_divide(parse_number(per_share), parse_number(total)))
@@ -38,22 +42,24 @@ def with_units(disclosed: DataFrame) -> DataFrame:
     shares = (
         positive(parse_number(name)) for name in ("average_number_of_shares", "issued_shares")
     )
-    # The median of the pairs, so that one mistyped figure cannot rescale a whole disclosure.
+    # The median of the pairs, so that one mistyped figure cannot rescale a whole disclosure. Of two
+    # it is the lower, because a figure that has lost its decimal point is too large.
     measured = disclosed.withColumn("ratios", F.sort_array(F.array_compact(F.array(*ratios))))
     measured = measured.withColumns(
         {
-            "ratio": F.expr("get(ratios, int(size(ratios) / 2))"),
+            "ratio": F.expr("get(ratios, int((size(ratios) - 1) / 2))"),
             "shares": F.log10(F.coalesce(*shares)),
         }
     )
-    own = _nearest_unit(F.col("ratio") + F.col("shares"))
+    own = _nearest_unit(F.col("ratio") + F.col("shares"), factor=3)
     issuers = measured.groupBy("code").agg(
-        F.avg("shares").alias("usual_shares"), F.mode(own, deterministic=True).alias("usual_unit")
+        F.avg("shares").alias("issuer_shares"), F.mode(own, deterministic=True).alias("usual_unit")
     )
     findings = {
         "own_shares": own,
-        "issuer_shares": _nearest_unit(F.col("ratio") + F.col("usual_shares")),
+        "issuer_shares": _nearest_unit(F.col("ratio") + F.col("issuer_shares"), factor=6),
         "issuer_habit": F.col("usual_unit"),
+        "usual_shares": _nearest_unit(F.col("ratio") + math.log10(_USUAL_SHARES), factor=20),
         "assumed": F.lit(1),
     }
     evidence = (F.when(unit.isNotNull(), name) for name, unit in findings.items())
@@ -78,6 +84,7 @@ def totals_in_yen(disclosed: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_unit(log_unit: Column) -> Column:
-    """The unit within a factor of ten of the measured one; null if there is none."""
-    return F.coalesce(*(F.when(F.abs(log_unit - power) <= 1, 10**power) for power in (0, 3, 6)))
+def _nearest_unit(log_unit: Column, factor: float) -> Column:
+    """The unit within ``factor`` of the measured one; null if there is none."""
+    is_near = {power: F.abs(log_unit - power) <= math.log10(factor) for power in (0, 3, 6)}
+    return F.coalesce(*(F.when(near, 10**power) for power, near in is_near.items()))

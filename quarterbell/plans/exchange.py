@@ -160,6 +160,14 @@ def workbook_layout_drift(
     return workbooks.header_usage(decode_headers(files, header_row))
 
 
+def legacy_layout_drift(
+    spark: SparkSession, data_dir: str, *, header_row: int = HEADER_ROW
+) -> DataFrame:
+    """Show the headers of the old workbooks, to see which cannot be read by position."""
+    files = spread(read_input(spark, data_dir, "legacy_workbooks"), "file_id")
+    return workbooks.header_usage(decode_headers(files, header_row))
+
+
 def _linked_urls(spark: SparkSession, data_dir: str, site_url: str) -> DataFrame:
     return discover_workbook_urls(spark, data_dir, site_url=site_url).select("url")
 

@@ -13,6 +13,7 @@ from quarterbell.models.neighbours import nearest_peers
 from quarterbell.models.reschedules import predict_moves
 from quarterbell.models.vectors import return_vectors
 from quarterbell.models.volumes import predict_volumes
+from quarterbell.operators.quotes import first_bars
 from quarterbell.plans.archive import Archive
 
 
@@ -51,6 +52,13 @@ def score_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_bars(archive.bars(*ANOMALY_INPUTS), archive.disclosures())
 
 
+def score_vendor_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the second supplier's bars as they first came, to see which not to rely on yet."""
+    archive = Archive(spark, data_dir)
+    delivered = first_bars(archive.raw("vendor_quotes"), ANOMALY_INPUTS)
+    return score_bars(delivered, archive.disclosures())
+
+
 def approx_similar_issuers(spark: SparkSession, data_dir: str, *, peers: int = 5) -> DataFrame:
     """Find the codes whose prices move most like each code's; their earnings dates matter to it."""
     return nearest_peers(return_vectors(Archive(spark, data_dir).returns()), peers)

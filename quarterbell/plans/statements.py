@@ -72,6 +72,12 @@ def normalize_statement_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.totals_in_yen(Archive(spark, data_dir).disclosures())
 
 
+def normalize_regional_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate in yen the totals of the regional exchange, whose issuers choose their own unit."""
+    raw = Archive(spark, data_dir).raw("regional_statements")
+    return units.totals_in_yen(statements.disclosures(raw))
+
+
 def latest_disclosure_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last word on each reporting period, so that corrections replace the originals."""
     return statements.last_reports(Archive(spark, data_dir).reports())

@@ -130,6 +130,12 @@ INPUT_SCHEMAS = {
         "requested_at timestamp_ntz"
     ),
 }
+# Other suppliers, and older years, deliver in the same layouts.
+INPUT_SCHEMAS |= {
+    "regional_statements": INPUT_SCHEMAS["fin_statements"],
+    "legacy_workbooks": INPUT_SCHEMAS["workbook_files"],
+    "vendor_quotes": _archive(("quote_date", "code", *PRICES, "volume", "adjustment_factor")),
+}
 
 # The service names a field like our column in CamelCase, with these short forms spelled out ...
 _SHORT_FORMS = {

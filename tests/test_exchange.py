@@ -242,3 +242,10 @@ def test_an_empty_file_in_a_folder_is_a_reject_too(spark, tmp_path, output_dir):
     assert exchange.scan_workbooks(spark, str(landing.parent), output_dir).count() == 1
     rejects = Table(spark, f"{output_dir}/unreadable_workbooks").read()
     assert rows_of(rejects, "reason") == [("empty",)]
+
+
+def test_old_workbooks_show_columns_that_moved(spark, data_dir):
+    def places_of_code(job):
+        return len(rows_of(job(spark, data_dir).where("header = 'コード'"), "col_pos"))
+
+    assert places_of_code(exchange.legacy_layout_drift) > 1

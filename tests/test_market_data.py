@@ -220,3 +220,11 @@ def test_totals_that_were_scaled_down_come_back_in_yen(spark, data_dir):
     assert rows_of(restated, *columns, "amount_yen") == rows_of(
         totals_in_yen(in_yen), *columns, "stated_amount"
     )
+
+
+def test_regional_totals_no_longer_jump_once_restated(spark, data_root):
+    totals = statements.normalize_regional_units(spark, str(data_root / "sf0.1"))
+    assets = totals.where("item = 'total_assets' and stated_amount > 0").groupBy("code")
+    jumps = (F.max(name) / F.min(name) > 100 for name in ("stated_amount", "amount_yen"))
+    _, as_stated, in_yen = zip(*assets.agg(*jumps).collect())
+    assert sum(as_stated) > 100 and sum(in_yen) <= 0.02 * sum(as_stated)

@@ -18,6 +18,7 @@ from quarterbell.models.linear import fit_probability, fit_regression
 from quarterbell.models.neighbours import nearest_peers
 from quarterbell.models.reschedules import predict_moves
 from quarterbell.models.volumes import predict_volumes
+from quarterbell.operators.quotes import first_bars, latest_bars
 from quarterbell.plans import models, quotes, requests
 from quarterbell.plans.archive import Archive
 from quarterbell.plans.archive_sql import DISCLOSURE_ORDER, amount, day, statement
@@ -324,3 +325,15 @@ def test_a_small_training_set_is_still_fitted(spark):
         low, middle, high = (value for (value,) in rows.select(fit(rows, [x], y)).collect())
         assert low < middle < high
     assert rows.select(fit_probability(rows.where(y), [x], y)).first()[0] == 0.75
+
+
+def test_flagged_vendor_bars_are_those_that_the_vendor_later_corrects(spark, data_dir):
+    raw = Archive(spark, data_dir).raw("vendor_quotes")
+    first, last = (
+        {row[:2]: np.array(row[2:7], float) for row in pick(raw, ANOMALY_INPUTS).collect()}
+        for pick in (first_bars, latest_bars)
+    )
+    wrong = {bar for bar in first if (np.abs(first[bar] - last[bar]) > 0).any()}
+    scored = models.score_vendor_quotes(spark, data_dir)
+    flagged = set(rows_of(scored.where("score >= 0.5"), "code", "quote_date"))
+    assert len(wrong & flagged) >= 0.85 * max(len(wrong), len(flagged)) > 0
