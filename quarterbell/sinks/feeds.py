@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbell.functions.ical import CALENDAR_FOOTER, calendar_header, vevent
-from quarterbell.runtime import shuffle_partitions
+from quarterbell.runtime import checkpoint_as_table, shuffle_partitions
 from quarterbell.sources.landed import list_files
 from quarterbell.storage import Storage, open_in_task
 
@@ -51,16 +51,16 @@ def publish_feeds(
     a rename of its own, so a subscriber always finds the old feed or the new. Feeds that have ended
     then move to ``<folder>/ended``.
     """
-    storage = Storage(events.sparkSession, str(folder))
-    current = f"{folder}/current"
+    spark, current = events.sparkSession, f"{folder}/current"
+    storage = Storage(spark, str(folder))
     with storage.staging_folder(folder) as staging:
         release = _write_files(events, names, staging, stamp)
         if not storage.exists(current):
             storage.move(release, current)
             return current
-        old, new = (list_files(events.sparkSession, files) for files in (current, release))
+        new = checkpoint_as_table(list_files(spark, release))
+        ended = checkpoint_as_table(list_files(spark, current).join(new, "path", "left_anti"))
         _move_files(new, release, storage.qualify(current))
-        ended = old.join(new, "path", "left_anti")
         _move_files(ended, storage.qualify(current), storage.qualify(f"{folder}/ended"))
     return current
 

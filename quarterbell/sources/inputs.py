@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterbell.conventions import HTTP_OK, SITE_URL
 from quarterbell.functions.text import null_if_empty
-from quarterbell.runtime import no_rows
+from quarterbell.runtime import checkpoint_as_table, no_rows
 from quarterbell.sources import landed
 from quarterbell.sources.schemas import INPUT_SCHEMAS
 from quarterbell.storage import Storage
@@ -46,7 +46,8 @@ def read_location(
     """Read the input called ``name`` from a ``.parquet`` table or a folder of landed files."""
     location = str(location).rstrip("/")
     if is_landed_folder(location, name):
-        return read_listed(landed.list_files(spark, location), location, name, site_url)
+        files = checkpoint_as_table(landed.list_files(spark, location))
+        return read_listed(files, location, name, site_url)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
 
 

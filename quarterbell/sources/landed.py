@@ -14,7 +14,7 @@ from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbell.runtime import checkpoint_as_table, shuffle_partitions
+from quarterbell.runtime import shuffle_partitions
 from quarterbell.storage import Storage, open_in_task
 
 LISTING = "path string, size bigint, modified timestamp"
@@ -31,9 +31,10 @@ _JAPANESE_CHARSET = "cp932"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored ``LISTING`` of the files below ``folder``; each ``path`` begins with a slash.
+    """The ``LISTING`` of the files below ``folder``; each ``path`` begins with a slash.
 
-    The folders of the first levels are dealt out to tasks, which then walk all below them.
+    The folders of the first levels are dealt out to tasks, which then walk all below them. Each
+    action lists anew, so store the result if several must agree.
     """
     storage = Storage(spark, folder)
     if not storage.is_folder(folder):
@@ -46,7 +47,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         if level:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
         entries = entries.mapInArrow(expand, LISTING)
-    return checkpoint_as_table(entries)
+    return entries
 
 
 def with_content(files: DataFrame, folder: str, is_html: bool = False) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from quarterbell.runtime import cached
 from quarterbell.sources import landed
 from quarterbell.storage import Storage
 
 
 class Intake:
-    """The deliveries in ``folder``. One has ``batches`` files, or more to keep to ``batch_bytes``."""
+    """The deliveries in ``folder``: ``batches`` files each, or more to keep to ``batch_bytes``."""
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, batches: int, batch_bytes: int
@@ -31,7 +32,7 @@ class Intake:
         return self._taken(self._spark.readStream.option("maxFilesPerTrigger", 1))
 
     def take_table_file(self, path: str) -> None:
-        """Take the rows that the file has gained. If it has lost or changed any, raise ValueError."""
+        """Take the rows that the file has gained. Raise ValueError if it lost or changed any."""
         n_bytes, modified = Storage(self._spark, path).size_and_time(path)
         state, deliveries = f"{n_bytes}-{modified}", self._deliveries()
         if deliveries and deliveries[-1].endswith(f"-{state}"):
@@ -46,10 +47,11 @@ class Intake:
 
     def take_landed_files(self, folder: str) -> None:
         """Take the files that are new, or have another size or time. Their bytes stay in place."""
-        files = landed.list_files(self._spark, folder).subtract(self._taken(self._spark.read))
-        (n_bytes,) = files.agg(F.sum("size")).first()
-        if n_bytes is not None:
-            self._deliver(files, "path", n_bytes, "files")
+        listed = landed.list_files(self._spark, folder)
+        with cached(listed.subtract(self._taken(self._spark.read))) as files:
+            (n_bytes,) = files.agg(F.sum("size")).first()
+            if n_bytes is not None:
+                self._deliver(files, "path", n_bytes, "files")
 
     def _deliver(self, rows: DataFrame, order: str, n_bytes: int, label: str) -> None:
         n_files = max(self._batches, math.ceil(n_bytes / self._batch_bytes))
