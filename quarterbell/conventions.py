@@ -1,7 +1,5 @@
 """Fixed values that upstream systems and subscribers rely on."""
 
-from datetime import date
-
 # Labels in the ``source`` column: the JSON data service and the exchange's workbooks.
 SERVICE = "j-quants"
 WORKBOOKS = "jpx-excel"

@@ -44,7 +44,8 @@ def _changes_in_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             opening, last = rows[:1], states[:1]
         before = pa.concat_arrays([last, states[:-1]])
         same_key, same_value = (_equal(states.field(n), before.field(n)) for n in ("key", "value"))
-        yield _with_states(rows, before, pa.nulls(len(rows), states.type)).filter(same_key & ~same_value)
+        compared = _with_states(rows, before, pa.nulls(len(rows), states.type))
+        yield compared.filter(same_key & ~same_value)
         last = states[-1:]
     if opening is not None:
         yield _with_states(opening, pa.nulls(1, last.type), last)

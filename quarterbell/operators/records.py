@@ -83,4 +83,5 @@ def quote_rejects(
     """As rejects: the failed quote pages, and each landed record that has a ``reason``."""
     records = page_records(usable_pages(pages), endpoint)
     payload = F.to_json(F.struct(*schemas.QUOTE_FIELDS))
-    return all_rejects(failed_pages(pages), rejected_rows(records, "api_responses", reason, payload))
+    bad_records = rejected_rows(records, "api_responses", reason, payload)
+    return all_rejects(failed_pages(pages), bad_records)

@@ -95,15 +95,15 @@ def answer_market_days(ranges: DataFrame, day_rows: DataFrame) -> DataFrame:
 
 def effective_ranges(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Reduce the filters of each lookup to the value ``asked`` for, or '', and a range of days."""
-    endpoint = F.col("endpoint")
-    lookups = requests.where(endpoint.isin(QUOTES.name, STATEMENTS.name, LISTINGS.name, MARKET_DAYS.name))
+    endpoint, filtered = F.col("endpoint"), (QUOTES, STATEMENTS, LISTINGS, MARKET_DAYS)
+    lookups = requests.where(endpoint.isin([one.name for one in filtered]))
     lookups = lookups.withColumn("day", F.coalesce("on_date", F.to_date("requested_at")))
     # No day passes the range of a listing lookup from before the first snapshot.
     snapshot = F.coalesce("snapshot_date", "day")
 
     def bound(name: str, narrowed: Column) -> Column:
-        own = F.when(endpoint == LISTINGS.name, snapshot).when(endpoint == STATEMENTS.name, narrowed)
-        return own.otherwise(F.col(name)).alias(name)
+        own = F.when(endpoint == LISTINGS.name, snapshot)
+        return own.when(endpoint == STATEMENTS.name, narrowed).otherwise(F.col(name)).alias(name)
 
     asked = F.when(endpoint == MARKET_DAYS.name, F.col("holiday_division")).otherwise(F.col("code"))
     return with_snapshot_date(lookups, "day", snapshots).select(
@@ -122,7 +122,8 @@ def count_answers(ranges: DataFrame, facts: DataFrame) -> DataFrame:
     are counted per day first, which leaves a calendar-bounded array for each value.
     """
     daily = facts.groupBy("endpoint", "asked", "day").count()
-    days = daily.groupBy("endpoint", "asked").agg(F.collect_list(F.struct("day", "count")).alias("days"))
+    counts = F.collect_list(F.struct("day", "count"))
+    days = daily.groupBy("endpoint", "asked").agg(counts.alias("days"))
     wanted = F.filter("days", lambda one: _within(one["day"], *_RANGE))
     n_rows = F.aggregate(wanted["count"], F.lit(0).cast("bigint"), lambda total, n: total + n)
     joined = ranges.join(days, ["endpoint", "asked"], "left")

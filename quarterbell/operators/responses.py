@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbell.functions import json
 from quarterbell.functions.numbers import parse_number
 from quarterbell.operators.dedup import keep_first
 from quarterbell.operators.graphs import chain_members

@@ -70,7 +70,7 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Like ``broadcast_if_few`` for rows not yet counted. If they are few, they are computed once."""
+    """Like ``broadcast_if_few`` for rows not yet counted. Few rows are computed only once."""
     head = rows.limit(BROADCAST_ROWS + 1).toArrow()
     if len(head) > BROADCAST_ROWS:
         return rows

@@ -24,7 +24,8 @@ class Archive:
             return empty_input(self.spark, name)
         rows = read_input(self.spark, self.data_dir, name)
         if self.fetched_before and "fetched_at" in rows.columns:
-            return rows.where(F.col("fetched_at") < F.lit(self.fetched_before).cast("timestamp_ntz"))
+            midnight = F.lit(self.fetched_before).cast("timestamp_ntz")
+            return rows.where(F.col("fetched_at") < midnight)
         return rows
 
     def candidates(self, use_service: bool = True, use_workbooks: bool = True) -> DataFrame:

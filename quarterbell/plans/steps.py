@@ -214,12 +214,12 @@ def filter_key_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         asked = F.explode(F.array(key, F.lit("")))
         return rows.select(F.lit(endpoint), asked, day).toDF("endpoint", "asked", "day").dropna()
 
-    market_date = dates.parse_date("market_date")
+    day_rows, market_date = archive.raw("market_days"), dates.parse_date("market_date")
     facts = [
         offered("daily_quotes", archive.quoted_days(), "code", F.col("quote_date")),
         offered("statements", archive.disclosures(), "code", F.col("disclosed_date")),
         offered("info", latest_listings(listing_archive), "code", F.col("snapshot_date")),
-        offered("market_days", archive.raw("market_days"), "holiday_division", market_date).distinct(),
+        offered("market_days", day_rows, "holiday_division", market_date).distinct(),
     ]
     ranges = requests.effective_ranges(served, snapshot_dates(listing_archive))
     counted = requests.count_answers(ranges, reduce(DataFrame.union, facts))

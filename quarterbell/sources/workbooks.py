@@ -46,8 +46,11 @@ def decode_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFram
 
 def decode_headers(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """Like ``decode_workbooks``, for the header row alone. No other row leaves its task."""
-    unpacked = _unpack(files, lambda sheet: [r for r in sheet.rows(header_row) if r[0] == header_row])
-    return unpacked.withColumn("cells", F.transform("cells", _typed_cell))
+
+    def header(sheet: FirstSheet) -> list:
+        return [(number, cells) for number, cells in sheet.rows(header_row) if number == header_row]
+
+    return _unpack(files, header).withColumn("cells", F.transform("cells", _typed_cell))
 
 
 def unusable_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:

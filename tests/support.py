@@ -23,7 +23,8 @@ ARCHIVE_DAY, LANDING_DAY = date(2025, 1, 1), date(2025, 3, 1)
 def dated_jobs():
     """All jobs by name. Those that would run as of today run on a day that suits the tables."""
     jobs = all_jobs()
-    dates = {name: {"run_date": ARCHIVE_DAY} for name in jobs if "run_date" in jobs[name].__annotations__}
+    dated = (name for name, job in jobs.items() if "run_date" in job.__annotations__)
+    dates = {name: {"run_date": ARCHIVE_DAY} for name in dated}
     dates["publish_calendar_feed"]["run_date"] = LANDING_DAY
     dates["calendar_changes"]["previous_run_date"] = date(2024, 10, 10)
     return jobs | {name: partial(jobs[name], **options) for name, options in dates.items()}

@@ -151,7 +151,8 @@ def test_a_stray_file_costs_a_stream_one_quarantine_row(spark, tmp_path, output_
     for _ in range(2):
         assert quotes.stream_quote_ingest(spark, data_dir, output_dir).count() == 1
     quarantine = Table(spark, f"{output_dir}/quote_ingest/quarantine").read()
-    assert rows_of(quarantine, "reason", "payload") == [("stray", b"/daily_quotes/1/2_200.json.part")]
+    (stray,) = quarantine.collect()
+    assert (stray.reason, stray.payload) == ("stray", b"/daily_quotes/1/2_200.json.part")
 
 
 def test_a_table_file_that_grows_is_followed_and_one_that_shrinks_is_refused(

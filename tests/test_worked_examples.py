@@ -167,7 +167,8 @@ def distinct_events(folder):
 @example
 def backfill_calendar_runs(folder):
     add_new_year(folder)
-    dates = [("01-02", "01-02"), ("2025-01-01", "01-02"), ("2025-01-02", "01-01"), ("06-01", "01-03")]
+    dates = [("01-02", "01-02"), ("2025-01-01", "01-02"), ("2025-01-02", "01-01")]
+    dates += [("06-01", "01-03")]
     folder.add("api_announcements", *(plan("A", day, fetched) for day, fetched in dates))
     runs = [{"requested_at": at(day, 23), "status": 500} for day in ("01-02", "01-02", "01-03")]
     folder.add("api_requests", *lookups("market_days", *runs))
@@ -182,7 +183,8 @@ def add_editions(folder):
     """One plan, under both forms of its code, that moves away and back."""
     moves = [(1301, "05-10", "04-01"), ("13010", "05-14", "04-02"), (1301, "05-14", "04-03")]
     last = edition(1301, "05-10", "05-15", "Renamed")
-    folder.add("workbook_rows", last, *(edition(*one) for one in moves), edition(2, "05-01", "04-01"))
+    folder.add("workbook_rows", last, *(edition(*one) for one in moves))
+    folder.add("workbook_rows", edition(2, "05-01", "04-01"))
 
 
 @example
@@ -346,8 +348,8 @@ def market_day_conflicts(folder):
 
 def add_listings(folder):
     """A changes twice. B is missing from March, and comes back as it was."""
-    states = [("01-31", "Old", "1"), ("02-29", "Old", "1"), ("03-31", "New", "2"), ("04-30", "", "2")]
-    first = (listing("A", day, company_name=name, market_code=market) for day, name, market in states)
+    states = zip(("01-31", "02-29", "03-31", "04-30"), ("Old", "Old", "New", ""), "1122")
+    first = (listing("A", day, company_name=name, market_code=code) for day, name, code in states)
     second = (listing("B", day, company_name="Beta") for day in ("01-31", "02-29", "04-30"))
     folder.add("listed_info", *first, *second)
 
@@ -442,8 +444,10 @@ def top_turnover_by_day(folder):
 def typed_statements(folder):
     fields = {"profit": "1e3", "equity": "n/a", "issued_shares": "90.0", "treasury_shares": "1.5"}
     flags = {"retrospective_restatement": "true", "other_accounting_changes": "TRUE"}
-    folder.add("fin_statements", filing(1, "A", "05-09"), filing(1, "A", "2024-5-10", **fields, **flags))
-    return " ".join(["disclosed_date", *fields, *flags]), ("05-10", 1000, None, 90, None, True, None)
+    final = filing(1, "A", "2024-5-10", **fields, **flags)
+    folder.add("fin_statements", filing(1, "A", "05-09"), final)
+    columns = " ".join(["disclosed_date", *fields, *flags])
+    return columns, ("05-10", 1000, None, 90, None, True, None)
 
 
 @example
