@@ -7,10 +7,9 @@ See Goodman, "Classes for Fast Maximum Entropy Training" (2001), and Mikolov et
 for Training Large Scale Neural Network Language Models" (2011).
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
+from quarterbell.llm.descent import sigmoid
 from quarterbell.llm.words import Words
 
 # How far back each feature looks: the bigram, the trigram and two skip bigrams.
@@ -19,10 +18,9 @@ N_TABLES = 2 * len(FEATURES)
 
 _HISTORY = max(map(max, FEATURES))
 _BATCH_TOKENS = 1024
+_RATE = 2.0
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
-_Step = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 class MaxEnt:
     """``mass`` has the smoothed count of each slot; ``weights`` has ``N_TABLES`` equal tables."""
@@ -30,79 +28,94 @@ class MaxEnt:
     def __init__(self, mass: np.ndarray, weights: np.ndarray):
         self._mass, self._weights = mass, weights
         self._width, self._table_rows = weights.shape[1], len(weights) // N_TABLES
-        self._slot_prior = (mass / mass.sum()).astype(np.float32).reshape(-1, self._width)
-        self._class_prior = self._slot_prior.sum(axis=1)
-        self._running_sum = np.triu(np.ones((self._width, self._width), np.float32))
         # Fresh arrays of this size would cost more in page faults than the arithmetic on them.
-        self._total, self._spare = np.empty((2, _BATCH_TOKENS, self._width), np.float32)
+        self._scratch = np.empty((2, _BATCH_TOKENS, self._width), np.float32)
 
     def log10_rates(self, tokens: Words, slots: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its slot's probability per unit of the slot's mass."""
+        """For each token, log10 of its slot's probability per unit of the slot's mass.
+
+        Both softmaxes are exact. Tokens are taken class by class, which keeps their rows in cache.
+        """
         stream, places = self._stream(tokens, slots)
-        probability, ones = np.ones(len(places)), np.ones(self._width, np.float32)
-        for start in range(0, len(places), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            for _, odds, seen in self._steps(stream, places[batch]):
-                probability[batch] *= odds[np.arange(len(seen)), seen] / (odds @ ones)
-        return np.log10(probability / self._mass[slots])
+        slot_mass = self._mass.reshape(-1, self._width)
+        class_mass, classes = slot_mass.sum(axis=1), (slots // self._width).astype(np.int16)
+        ends = np.cumsum(np.bincount(classes, minlength=self._width))
+        rates = np.empty(len(slots))
+        for number, members in enumerate(np.split(np.argsort(classes, kind="stable"), ends[:-1])):
+            for start in range(0, len(members), _BATCH_TOKENS):
+                batch = members[start : start + _BATCH_TOKENS]
+                class_rows, slot_rows = self._rows(stream, places[batch], classes[batch])
+                rate = self._rate(class_rows, class_mass, number) * class_mass[number]
+                within = slots[batch] - number * self._width
+                rates[batch] = rate * self._rate(slot_rows, slot_mass[number], within)
+        return np.log10(rates)
 
     def learn(
         self, tokens: Words, slots: np.ndarray, visits: np.ndarray, random: np.random.Generator
     ) -> None:
         """One pass of stochastic gradient ascent, which changes the weights and their ``visits``.
 
-        The gradient is the seen outcome less the expected one. A draw from the exact softmax
-        stands for the expectation: that is unbiased, and touches two weights of a row, not all.
-        A row's step shrinks with its visits, and no batch moves a weight by more than 1.
+        Each softmax is sampled: the seen outcome competes with one rival drawn from the unigram
+        distribution. That aims at the same model (Ma and Collins, 2018), and touches two weights of
+        a row, not all. A row's step shrinks with its visits, and with those of the same batch.
         """
         stream, places = self._stream(tokens, slots)
         random.shuffle(places)
         # ``add.at`` is thirty times slower on the copy of a type that an unpickled array has.
         weights, visits = self._weights.view(np.float32).reshape(-1), visits.view(np.float64)
+        slot_mass = self._mass.reshape(-1, self._width)
+        classes, members = np.divmod(stream[places], self._width)
+        rival_classes = _draw(slot_mass.sum(axis=1)[None], np.zeros_like(classes), random)
+        seen = np.stack([classes, members])[:, None]
+        rivals = np.stack([rival_classes, _draw(slot_mass, classes, random)])[:, None]
         for start in range(0, len(places), _BATCH_TOKENS):
-            for rows, odds, seen in self._steps(stream, places[start : start + _BATCH_TOKENS]):
-                running = np.matmul(odds, self._running_sum, out=self._spare[: len(seen)])
-                point = running[:, -1:] * random.random((len(seen), 1), np.float32)
-                drawn = (running > point).argmax(axis=1)
-                cells, rows = rows * self._width, rows.ravel()
-                before = visits.take(rows)
-                np.add.at(visits, rows, 1.0)
-                after = visits.take(rows)
-                step = (1 / (after - before + np.sqrt(after + 100))).astype(np.float32)
-                np.add.at(weights, (cells + seen).ravel(), step)
-                np.subtract.at(weights, (cells + drawn).ravel(), step)
+            batch = slice(start, start + _BATCH_TOKENS)
+            rows = self._rows(stream, places[batch], classes[batch])
+            right, wrong = (rows * self._width + outcome[..., batch] for outcome in (seen, rivals))
+            lead = (weights.take(right) - weights.take(wrong)).sum(axis=1, keepdims=True)
+            before = visits.take(rows)
+            np.add.at(visits, rows.ravel(), 1.0)
+            n_now = (visits.take(rows) - before).astype(np.float32)
+            caution = n_now + np.sqrt(before.astype(np.float32) + 100)
+            step = (_RATE * sigmoid(-lead) / caution).ravel()
+            np.add.at(weights, right.ravel(), step)
+            np.subtract.at(weights, wrong.ravel(), step)
 
     def _stream(self, tokens: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slots with a run of start marks before each text, and the place of each token."""
         places = np.arange(len(slots)) + _HISTORY * (tokens.texts() + 1)
-        stream = np.full(len(slots) + _HISTORY * len(tokens.sizes), len(self._mass))
+        stream = np.full(len(slots) + _HISTORY * len(tokens.sizes), len(self._mass), np.int32)
         stream[places] = slots
         return stream, places
 
-    def _steps(self, stream: np.ndarray, places: np.ndarray) -> Iterator[_Step]:
-        """For the class and then the slot: the active rows, the odds, and the seen outcome."""
-        contexts = np.zeros((len(FEATURES), len(places)), np.int64)
-        for context, distances in zip(contexts, FEATURES):
+    def _rows(self, stream: np.ndarray, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The row that each feature of each token hashes to, for its class and for its slot."""
+        keys = np.zeros((2, len(FEATURES), len(places)), np.int64)
+        for context, distances in zip(keys[0], FEATURES):
             for distance in distances:
-                context[:] = context * (len(self._mass) + 1) + stream[places - distance]
-        classes, members = np.divmod(stream[places], self._width)
-        rows = self._rows(contexts, first_table=0)
-        yield rows, self._odds(rows, None), classes
-        rows = self._rows(contexts * self._width + classes, first_table=len(FEATURES))
-        yield rows, self._odds(rows, classes), members
-
-    def _rows(self, contexts: np.ndarray, first_table: int) -> np.ndarray:
-        hashes = (contexts.view(np.uint64) * _GOLDEN_RATIO >> 32).view(np.int64)
-        tables = first_table + np.arange(len(FEATURES))[:, None]
-        return tables * self._table_rows + (hashes * self._table_rows >> 32)
-
-    def _odds(self, rows: np.ndarray, classes: np.ndarray | None) -> np.ndarray:
-        """The odds of each class or, given the ``classes``, of their slots. The array is reused."""
-        total, spare = self._total[: rows.shape[1]], self._spare[: rows.shape[1]]
-        self._weights.take(rows[0], 0, total, "clip")
+                context *= len(self._mass) + 1
+                context += stream.take(places - distance)
+        keys[1] = keys[0] * self._width + classes
+        hashes = (keys.view(np.uint64) * _GOLDEN_RATIO >> 32).view(np.int64)
+        tables = np.arange(N_TABLES).reshape(2, -1, 1)
+        return (hashes * self._table_rows >> 32) + tables * self._table_rows
+
+    def _rate(self, rows: np.ndarray, mass: np.ndarray, seen: np.ndarray | int) -> np.ndarray:
+        """The probability of the ``seen`` outcomes per unit of their ``mass``."""
+        tilt, spare = self._scratch[:, : rows.shape[1]]
+        self._weights.take(rows[0], axis=0, out=tilt, mode="clip")
         for more in rows[1:]:
-            total += self._weights.take(more, 0, spare, "clip")
-        np.exp(total, out=total)
-        if classes is None:
-            return np.multiply(total, self._class_prior, out=total)
-        return np.multiply(total, self._slot_prior.take(classes, 0, spare, "clip"), out=total)
+            tilt += self._weights.take(more, axis=0, out=spare, mode="clip")
+        np.exp(tilt, out=tilt)
+        return tilt[np.arange(len(tilt)), seen].astype(float) / (tilt @ mass.astype(np.float32))
+
+
+def _draw(masses: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each of ``rows``, a column drawn in proportion to that row of ``masses``."""
+    draws = np.empty(len(rows), np.int16)
+    order, sizes = np.argsort(rows.astype(np.int16), kind="stable"), np.bincount(rows)
+    for mass, members in zip(masses, np.split(order, np.cumsum(sizes))):
+        if len(members):
+            counts = random.multinomial(len(members), mass / mass.sum())
+            draws[members] = random.permutation(np.repeat(np.arange(len(mass)), counts))
+    return draws
