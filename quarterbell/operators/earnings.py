@@ -7,7 +7,7 @@ from quarterbell.functions.dates import parse_date
 from quarterbell.functions.numbers import parse_number, positive
 from quarterbell.functions.text import non_empty
 from quarterbell.operators.asof import join_as_of
-from quarterbell.operators.dedup import distinct_stream, keep_first
+from quarterbell.operators.dedup import keep_first
 from quarterbell.operators.market_days import with_open_ordinal
 from quarterbell.operators.prices import adjust_for_splits, code_history, split_factor
 from quarterbell.operators.quotes import BAR
@@ -64,11 +64,26 @@ def unannounced(reports: DataFrame, announcements: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_plans(candidates: DataFrame, raw_statements: DataFrame, max_days: int) -> DataFrame:
-    """Each planned date with each report filed on it or up to ``max_days`` later, once.
+def plans_and_filings(candidates: DataFrame, raw_statements: DataFrame) -> DataFrame:
+    """Planned dates and filed reports as (code, day, disclosure_number). Both may be streams.
 
-    Both sides may be streams. Repeated fetches are dropped first, so the join's state holds no
-    duplicates. It is keyed by code and by stretch of days, of which a plan reaches two at most.
+    A plan has no disclosure number.
+    """
+    plans = candidates.select("code", F.col("event_date").alias("day"))
+    filed = raw_statements.where(is_report() & non_empty("disclosure_number")).select(
+        F.col("local_code").alias("code"),
+        parse_date("disclosed_date").alias("day"),
+        "disclosure_number",
+    )
+    both = plans.unionByName(filed, allowMissingColumns=True)
+    return both.where(non_empty("code") & F.isnotnull("day"))
+
+
+def newly_confirmed(entries: DataFrame, max_days: int) -> DataFrame:
+    """Each planned date with each report filed on it or up to ``max_days`` later, if one is new.
+
+    ``entries`` are distinct ``plans_and_filings`` with a flag ``is_new``. The join is keyed by code
+    and by stretch of days, of which a plan reaches two at most.
     """
 
     def stretch(day: Column) -> Column:
@@ -76,16 +91,12 @@ def confirmed_plans(candidates: DataFrame, raw_statements: DataFrame, max_days:
 
     planned, disclosed = F.col("event_date"), F.col("disclosed_date")
     deadline = F.date_add(planned, max_days)
-    plans = distinct_stream(candidates.where("code != ''").select("code", planned))
+    is_plan = F.isnull("disclosure_number")
+    plans = entries.where(is_plan).selectExpr("code", "day as event_date", "is_new as is_new_plan")
     plans = plans.withColumn("stretch", F.explode(F.sequence(stretch(planned), stretch(deadline))))
-    filed = raw_statements.where(is_report() & non_empty("disclosure_number")).select(
-        F.col("local_code").alias("code"),
-        parse_date(disclosed).alias("disclosed_date"),
-        "disclosure_number",
-    )
-    filings = distinct_stream(filed.where(non_empty("code") & disclosed.isNotNull()))
+    filings = entries.where(~is_plan).withColumnRenamed("day", "disclosed_date")
     nearby = plans.join(filings.withColumn("stretch", stretch(disclosed)), ["code", "stretch"])
-    matches = nearby.where(disclosed.between(planned, deadline))
+    matches = nearby.where(disclosed.between(planned, deadline)).where("is_new or is_new_plan")
     return matches.select(
         "code",
         "event_date",

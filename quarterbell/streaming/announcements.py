@@ -14,7 +14,7 @@ from quarterbell.operators.upserts import replace_keys
 from quarterbell.runtime import cached, checkpoint_as_table
 from quarterbell.sinks.feeds import publish_feed
 from quarterbell.sinks.tables import by_hash, by_period
-from quarterbell.streaming.runner import BATCH_BYTES, BATCHES, STATE_ON_DISK, StreamJob
+from quarterbell.streaming.runner import BATCH_BYTES, BATCHES, StreamJob
 
 
 def stream_calendar_refresh(
@@ -102,18 +102,26 @@ def stream_disclosure_matches(
 ) -> DataFrame:
     """Confirm planned earnings dates as the reports come in, appending each to ``matches`` once.
 
-    A row may come at any time, so no key is ever forgotten. The state is therefore kept on disk.
+    A row may come at any time, so no plan or report is ever forgotten. They lie in the ``seen``
+    table and not in the executors' memory, and a batch reads only the months around its own rows.
     """
     job = StreamJob(
         spark, "disclosure_matches", data_dir, output_dir, batches, batch_bytes, poll_seconds
     )
-    table = job.table("matches")
+    matches, seen = job.table("matches"), job.table("seen", by_period("day"))
+    reach = F.sequence(F.date_sub("day", max_days_late), F.date_add("day", max_days_late))
 
     def store(batch: DataFrame, batch_id: int | None) -> None:
-        # A repeated batch is not stored again, but must still run so that the join's state does.
-        table.append(checkpoint_as_table(batch), batch_id)
+        with cached(batch.distinct()) as landed:
+            days = landed.dropDuplicates(["day"]).withColumn("day", F.explode(reach))
+            earlier = seen.read_touched(days).withColumn("is_new", F.lit(False))
+            both = earlier.unionByName(landed.withColumn("is_new", F.lit(True)))
+            is_new = F.min("is_new").alias("is_new")
+            with cached(both.groupBy(*landed.columns).agg(is_new)) as entries:
+                # The matches go first: once a row has been seen, it no longer looks new.
+                matches.append(earnings.newly_confirmed(entries, max_days_late), batch_id)
+                seen.append(entries.where("is_new").drop("is_new"), batch_id)
 
     plans = service_candidates(job.source("api_announcements"))
-    matches = earnings.confirmed_plans(plans, job.source("fin_statements"), max_days_late)
-    job.run(matches, store, settings=STATE_ON_DISK)
-    return table.read()
+    job.run(earnings.plans_and_filings(plans, job.source("fin_statements")), store)
+    return matches.read()

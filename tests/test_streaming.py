@@ -176,11 +176,19 @@ def test_no_batch_exceeds_the_byte_limit_by_more_than_a_file(spark, folder, outp
     assert len(list(Path(output_dir).glob("*/checkpoint/commits/[0-9]"))) == 4
 
 
-def test_join_state_is_on_disk_and_the_session_is_left_alone(spark, folder, output_dir):
-    folder.add("api_announcements", {"scheduled_date": "2024-5-10", "code": "1"})
-    announcements.stream_disclosure_matches(spark, str(folder), output_dir)
-    assert "RocksDB" in Path(output_dir, "disclosure_matches/checkpoint/offsets/0").read_text()
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+def test_late_rows_find_their_match_across_months_with_no_state_store(spark, folder, output_dir):
+    def after(planned, disclosed):
+        report = {"type_of_document": "FYFinancialStatements", "disclosure_number": disclosed}
+        folder.add("api_announcements", {"code": "1", "scheduled_date": planned})
+        folder.add("fin_statements", {"local_code": "1", "disclosed_date": disclosed, **report})
+        matches = announcements.stream_disclosure_matches(spark, str(folder), output_dir)
+        return rows_of(matches, "disclosure_number", "days_late")
+
+    assert after(planned="2024-05-31", disclosed="2024-08-01") == []
+    both = [("2024-06-07", 7), ("2024-08-01", 2)]
+    assert after(planned="2024-07-30", disclosed="2024-06-07") == both
+    assert after(planned="2024-05-30", disclosed="2024-06-07") == both
+    assert not Path(output_dir, "disclosure_matches/checkpoint/state").exists()
 
 
 def test_a_batch_reads_only_the_partitions_of_the_plans_that_it_touches(

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from quarterbell.operators.events import EVENT, apply_changes
 from quarterbell.operators.upserts import replace_keys
-from quarterbell.plans import announcements, events, quotes, statements
+from quarterbell.plans import announcements, quotes, statements
 from quarterbell.sinks.tables import Table, by_period
 from quarterbell.sources.schemas import STATEMENT_FIELDS
-from tests.support import page, rows_of, run_sql
+from tests.support import dated_jobs, page, rows_of, run_sql
 
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 by_day = partial(replace_keys, keys=["day"])
@@ -118,14 +118,15 @@ def test_stored_statements_keep_all_fields(spark, folder, output_dir):
 
 
 def test_changes_turn_the_stored_calendar_into_the_new_one_once(spark, data_dir, output_dir):
-    changes = events.calendar_changes(spark, data_dir, output_dir)
+    update, build = (dated_jobs()[name] for name in ("calendar_changes", "event_calendar"))
+    changes = update(spark, data_dir, output_dir)
     assert set(rows_of(changes, "change")) == {("added",), ("removed",), ("retitled",)}
     stored = Table(spark, f"{output_dir}/stored_calendar")
-    new_calendar = rows_of(events.event_calendar(spark, data_dir), *EVENT)
+    new_calendar = rows_of(build(spark, data_dir), *EVENT)
     assert rows_of(stored.read()) == new_calendar
     stored.merge(Table(spark, f"{output_dir}/calendar_changes").read(), apply_changes)
     assert rows_of(stored.read()) == new_calendar
-    assert events.calendar_changes(spark, data_dir, output_dir).isEmpty()
+    assert update(spark, data_dir, output_dir).isEmpty()
 
 
 def test_accepted_rejected_and_undated_rows_add_up(spark, data_dir, output_dir):
