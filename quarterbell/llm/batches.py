@@ -14,6 +14,8 @@ from quarterbell.functions.text import ColumnOrName
 
 SLICE_BYTES = 2 << 20
 
+_SCORED_BYTES = 1 << 20
+
 Columns = Mapping[str, pa.Array | np.ndarray]
 
 
@@ -65,6 +67,7 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[column], max_bytes):
                 yield pa.record_batch(dict(compute(batch[part])))
+        _return_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -74,7 +77,8 @@ def score_column(score: Callable[[pa.Array], np.ndarray], text: ColumnOrName) ->
 
     @F.arrow_udf("double")
     def text_score(texts: pa.Array) -> pa.Array:
-        scores = [score(texts[part]) for part in slices(texts)]
+        scores = [score(texts[part]) for part in slices(texts, _SCORED_BYTES)]
+        _return_memory()
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
     return text_score(plain_text(text))
@@ -103,3 +107,9 @@ def joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All of ``range(start, start + size)``, one after the other."""
     offsets = offsets_of(sizes)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
+def _return_memory() -> None:
+    """Workers outlive their tasks, and each of their allocators would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -27,6 +27,7 @@ from quarterbell.llm.voters import (
     mine_lexicons,
     parse_lexicon,
 )
+from quarterbell.operators.skew import broadcast_if_few
 from quarterbell.runtime import checkpoint_as_table
 
 _N_STEPS = 400
@@ -95,12 +96,11 @@ def _posterior_labels(
     counts = voted.groupBy("votes", "label").count().toArrow()
     counts = counts.sort_by([("votes", "ascending"), ("label", "ascending")])
     model = fit_label_model(*(column.to_numpy() for column in counts.columns), len(voters.names))
-
-    @F.arrow_udf("double")
-    def posterior(votes: pa.Array) -> pa.Array:
-        return pa.array(model.posterior(votes.to_numpy()))
-
-    return model, voted.withColumn("label", F.coalesce("label", posterior("votes")))
+    patterns = np.unique(counts["votes"])
+    posteriors = pa.table({"votes": patterns, "posterior": model.posterior(patterns)})
+    posteriors = broadcast_if_few(docs.sparkSession.createDataFrame(posteriors), len(patterns))
+    label = F.coalesce("label", "posterior").alias("label")
+    return model, voted.join(posteriors, "votes").select("doc_id", label)
 
 
 def _fit_classifier(hits: Hits, targets: np.ndarray) -> tuple[np.ndarray, float]:
