@@ -73,15 +73,19 @@ def publish_calendar_feed(
         return read_input(spark, data_dir, name, site_url)
 
     responses = landed("api_responses", responses_path, use_service)
-    marked = mark_relanded(of_endpoints(responses, [ANNOUNCEMENTS, MARKET_DAYS]))
     web_pages = landed("schedule_pages", pages_path, use_workbooks)
     files = landed("workbook_files", workbooks_path, use_workbooks)
     urls = workbook_links(web_pages, site_url).select("url").distinct()
+    marked, linked = run_together(
+        spark,
+        partial(mark_relanded, of_endpoints(responses, [ANNOUNCEMENTS, MARKET_DAYS])),
+        partial(linked_downloads, files, urls),
+    )
 
     with (
         cached(parse_pages(marked, ANNOUNCEMENTS)) as plan_pages,
         cached(parse_pages(marked, MARKET_DAYS.adapted(market_days_array))) as day_pages,
-        cached(decode_workbooks(linked_downloads(files, urls), HEADER_ROW)) as workbooks,
+        cached(decode_workbooks(linked, HEADER_ROW)) as workbooks,
     ):
         plans, day_rows = announcement_records(plan_pages), market_day_rows(day_pages)
         rejects = all_rejects(
