@@ -16,9 +16,14 @@ DEPTH = 32
 
 
 def hash_strings(vectors: np.ndarray, *seed: int) -> np.ndarray:
-    """On which side of ``DEPTH`` hyperplanes each vector lies, the first as the highest bit."""
-    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], DEPTH))
-    return np.packbits(vectors @ planes > 0, axis=1).view(">u4")[:, 0].astype(np.int64)
+    """On which side of ``DEPTH`` hyperplanes each vector lies, the first as the highest bit.
+
+    The planes are at right angles as far as the dimension allows, so that no bit repeats another.
+    """
+    size = vectors.shape[1]
+    drawn = np.random.default_rng(seed).standard_normal((-(-DEPTH // size), size, min(size, DEPTH)))
+    planes = np.hstack(np.linalg.qr(drawn).Q)[:, :DEPTH]
+    return np.packbits(vectors @ planes > 0).view(">u4").astype(np.int64)
 
 
 class HashForest:
@@ -39,8 +44,8 @@ class HashForest:
         while len(climbing):
             free = free_bits[climbing, None]
             prefixes = keys[climbing] >> free
-            starts[climbing] = np.searchsorted(self._keys, prefixes << free)
-            ends[climbing] = np.searchsorted(self._keys, (prefixes + 1) << free)
+            starts[climbing] = self._places(prefixes << free)
+            ends[climbing] = self._places((prefixes + 1) << free)
             n_found = (ends[climbing] - starts[climbing]).sum(axis=1)
             climbing = climbing[(n_found < n_wanted) & (free_bits[climbing] < DEPTH)]
             free_bits[climbing] += 1
@@ -50,11 +55,15 @@ class HashForest:
 
     def _descend(self, keys: np.ndarray) -> np.ndarray:
         """How many bits of each query are left after its longest match in any tree."""
-        places = np.searchsorted(self._keys, keys)
+        places = self._places(keys)
         below, above = (self._keys.take(places + step, mode="clip") ^ keys for step in (-1, 0))
         _, bit_lengths = np.frexp(np.minimum(below, above).min(axis=1))
         return bit_lengths.astype(np.int64)
 
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the ``keys`` belong. Going tree by tree keeps the searched part in cache."""
+        return np.searchsorted(self._keys, keys.T).T
+
     def _keys_of(self, vectors: np.ndarray) -> np.ndarray:
         trees = range(1, self._n_trees + 1)
         keys = [tree << DEPTH | hash_strings(vectors, self._seed, tree) for tree in trees]

@@ -27,6 +27,8 @@ _log = logging.getLogger(__name__)
 _PAIRS = "query_id long, vec_id long, score double"
 _CELL = ["size", "grove", "prefix"]
 _VALUES_AT_ONCE = 1 << 16
+_ROUNDING = 1e-10
+_SPARE_GROVES = 1.2
 
 
 class Effort(NamedTuple):
@@ -74,7 +76,7 @@ def nearest_neighbours(
         if recall >= effort.target_recall or effort.n_candidates == math.inf:
             break
         if groves.stop * effort.n_candidates < n_rows:
-            groves = range(groves.stop, 2 * groves.stop)
+            groves = range(groves.stop, _groves_needed(groves.stop, recall, effort.target_recall))
         else:
             # More groves would cost more than one tree that ascends all the way to its root.
             groves, cell_bits = range(groves.stop, groves.stop + 1), 0
@@ -88,6 +90,13 @@ def nearest_neighbours(
     return Neighbours(found.select("query_id", "rank", "vec_id", "score"), recall, groves.stop)
 
 
+def _groves_needed(n_groves: int, recall: float, target: float) -> int:
+    """Each grove finds about the same share of what the others missed. At most fourfold."""
+    if (1 - recall) ** 3 >= 1 - target:
+        return 4 * n_groves
+    return math.ceil(_SPARE_GROVES * n_groves * math.log(1 - target) / math.log(1 - recall))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     def is_finite(value: Column) -> Column:
         return F.coalesce(F.abs(value) < math.inf, F.lit(False))
@@ -190,15 +199,17 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
 def _score(asked: pa.Table, held: pa.Table, candidates: Iterable[np.ndarray], k: int) -> pa.Table:
     """The best ``k`` of each query's ``candidates``, which are row numbers of ``held``."""
     ids, vectors = held["id"].to_numpy(), _matrix(held["embedding"])
+    rounding = _ROUNDING * np.abs(vectors).max(initial=0)
     query_ids, vec_ids, best_scores = [], [], []
     for own, query, rows in zip(asked["id"].to_pylist(), _matrix(asked["embedding"]), candidates):
         rows = rows[ids[rows] != own]
+        if len(rows) > k:
+            parts = np.array_split(rows, len(rows) * len(query) // _VALUES_AT_ONCE + 1)
+            rough = np.concatenate([vectors.take(part, axis=0) @ query for part in parts])
+            rows = rows[rough >= np.partition(rough, -k)[-k] - rounding * np.abs(query).sum()]
         # Row by row, unlike in a matrix product, equal vectors get exactly equal scores.
-        parts = np.array_split(rows, len(rows) * len(query) // _VALUES_AT_ONCE + 1)
-        scores = np.concatenate([(vectors[part] * query).sum(axis=1) for part in parts])
-        least = np.partition(scores, -k)[-k] if len(scores) > k else -math.inf
-        leaders = np.flatnonzero(scores >= least)
-        best = leaders[np.lexsort((ids[rows[leaders]], -scores[leaders]))[:k]]
+        scores = (vectors[rows] * query).sum(axis=1)
+        best = np.lexsort((ids[rows], -scores))[:k]
         query_ids += [own] * len(best)
         vec_ids += ids[rows[best]].tolist()
         best_scores += scores[best].tolist()
