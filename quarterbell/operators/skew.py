@@ -12,7 +12,7 @@ ROWS_PER_SALT = 5_000
 BROADCAST_ROWS = 200_000
 
 _HOT_KEYS = 1_000
-_GROUP_SALTS = 1_024
+_GROUP_SALTS = 256
 
 
 def salted_join(
