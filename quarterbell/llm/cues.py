@@ -70,6 +70,12 @@ class CueFinder:
         return Hits(text[cue >= 0], cue[cue >= 0], (len(texts), self._n_cues))
 
 
+def has_any_cue(cues: Sequence[Cue]) -> Column:
+    """Whether the column ``text`` has at least one of the ``cues``."""
+    finder, ones = CueFinder(cues), np.ones(len(cues))
+    return batches.score_column(lambda texts: finder(texts).sum_by_text(ones), "text") > 0
+
+
 def strongest_cues(sample: DataFrame, n_cues: int) -> list[Cue]:
     """Of all cues in ``sample`` (text, label), those that go with high labels most surely.
 

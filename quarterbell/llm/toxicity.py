@@ -66,14 +66,13 @@ def fit_toxicity_model(
 
     The given voters are joined by lexicons mined from labelled texts. The label model sees the
     votes on all documents. Mining and the classifier each use a sample of at most ``sample_size``,
-    and its ``n_cues`` strongest cues. If nothing is labelled or flagged, no text counts as toxic.
+    and weigh ``n_cues`` cues at a time. If nothing is labelled or flagged, no text counts as toxic.
     """
     labels = labels.select("doc_id", F.col("label").cast("double")).dropna()
     lexicons = {name: parse_lexicon(entries) for name, entries in lexicons.items()}
     sample = labelled_sample(docs, labels, sample_size)
-    cues = strongest_cues(sample, n_cues)
     n_free = MAX_VOTERS - len(lexicons) - len(patterns)
-    voters = Voters(lexicons | mine_lexicons(cues, *collect_hits(sample, cues), n_free), patterns)
+    voters = Voters(lexicons | mine_lexicons(sample, n_cues, n_free), patterns)
 
     label_model, posteriors = _posterior_labels(docs, labels, voters)
 

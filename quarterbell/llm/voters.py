@@ -1,12 +1,14 @@
 """The noisy voters of the toxicity model. Each one flags a text or stays silent."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from quarterbell.llm.cues import Cue, CueFinder, Hits
+from quarterbell.llm.cues import Cue, CueFinder, Hits, collect_hits, has_any_cue, strongest_cues
+from quarterbell.runtime import checkpoint_as_table
 
 # A text's votes are the bits of one number, so at most 2 ** MAX_VOTERS patterns are ever counted.
 MAX_VOTERS = 20
@@ -62,20 +64,34 @@ def parse_lexicon(entries: str) -> list[Cue]:
     return [Cue(word[:-1] if word.endswith("*") else f"{word} ") for word in words]
 
 
-def mine_lexicons(
-    cues: Sequence[Cue], hits: Hits, labels: np.ndarray, n_lexicons: int
-) -> dict[str, list[Cue]]:
-    """Lexicons for the languages and slang at hand: a greedy cover of the toxic texts.
+def mine_lexicons(sample: DataFrame, n_cues: int, n_lexicons: int) -> dict[str, list[Cue]]:
+    """Lexicons for the languages and slang of a bounded ``sample`` (key, text, label).
 
-    A cue is taken for the toxic texts that no earlier cue flags, so words that merely stand beside
-    abuse are left out. The cues are dealt out in turn, which gives voters of similar reach.
+    The cues are dealt out in turn, which gives voters of similar reach.
     """
-    lexicons: dict[str, list[Cue]] = {}
+    cues = list(_covering_cues(sample, n_cues)) if n_lexicons > 0 else []
+    return {f"mined_{turn}": cues[turn::n_lexicons] for turn in range(min(n_lexicons, len(cues)))}
+
+
+def _covering_cues(sample: DataFrame, n_cues: int) -> Iterator[Cue]:
+    """Cover the toxic texts, choosing among the ``n_cues`` strongest cues at a time.
+
+    Every word of a text with many near copies is a strong cue, and those can take all the places.
+    So whenever the places are full, the flagged texts are set aside and the rest are mined again.
+    """
+    while True:
+        strongest = strongest_cues(sample, n_cues)
+        taken = list(_greedy_cover(strongest, *collect_hits(sample, strongest)))
+        yield from taken
+        if len(strongest) < n_cues or not taken:
+            return
+        sample = checkpoint_as_table(sample.where(~has_any_cue(taken)))
+
+
+def _greedy_cover(cues: Sequence[Cue], hits: Hits, labels: np.ndarray) -> Iterator[Cue]:
+    """Only texts that no earlier cue flags count, so words that merely stand by abuse are left."""
     worth = labels - _FALSE_FLAG_COST * (1 - labels)
-    for turn in range(len(cues) if n_lexicons > 0 else 0):
-        gains = hits.sum_by_cue(worth)
-        if gains[best := np.argmax(gains)] < _LEAST_GAIN:
-            break
-        lexicons.setdefault(f"mined_{turn % n_lexicons}", []).append(cues[best])
+    while (gains := hits.sum_by_cue(worth)).max(initial=0) >= _LEAST_GAIN:
+        best = np.argmax(gains)
         worth[hits.texts[hits.cues == best]] = 0
-    return lexicons
+        yield cues[best]

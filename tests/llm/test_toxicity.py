@@ -14,6 +14,7 @@ from quarterbell.llm.voters import SEED_LEXICONS, SEED_PATTERNS, Voters, parse_l
 from tests.llm.texts import (
     ODD_TEXTS,
     SYLLABLES,
+    VOCABULARY,
     by_id,
     documents,
     held_out_errors,
@@ -60,6 +61,17 @@ def test_lexicons_are_mined_for_an_unknown_language(spark):
     assert clean < 0.1 and unseen_form > 0.9
 
 
+def test_floods_of_near_copies_do_not_hide_rarer_abuse(spark):
+    floods = [" ".join(f"{word}{mark}" for word in VOCABULARY[110:]) for mark in "xy"]
+    copies = [f"{flood} {prose(seed, 5)}" for flood in floods for seed in range(100)]
+    rarer = [f"{prose(seed)} {abuse}" for seed, abuse in enumerate(["grözna", "blurvo"] * 15)]
+    docs = documents(spark, [*copies, *rarer, *map(prose, range(100, 400))])
+    model = fit_toxicity_model(docs, labels_of(spark, [1] * 230 + [0] * 300))
+    texts = [prose(900), f"{prose(901)} grözna", f"blurvo {prose(902)}", *floods]
+    clean, *toxic = scores_of(spark, model, texts)
+    assert clean < 0.1 and min(toxic) > 0.9
+
+
 def test_label_model_recovers_accuracies_and_an_echo():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2
