@@ -95,9 +95,13 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several outputs are written from them."""
+    """Keep ``rows`` on the executors while several outputs are written from them.
+
+    The cache is filled at once. Otherwise each scan that finds it empty starts a stage to fill it.
+    """
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

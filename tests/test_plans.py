@@ -123,6 +123,20 @@ def test_lookups_are_counted_without_building_their_answers(plan_of):
     assert plan.count("SortMergeJoin") == 1 and plan.count("FileScan") <= 8
 
 
+def test_a_cache_is_full_before_its_first_reader_and_gone_after_its_last(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    with runtime.cached(spark.range(100).mapInArrow(counted, "id long")) as rows:
+        assert n_computed.value == 100
+        assert runtime.run_together(spark, rows.count, rows.union(rows).count) == [100, 200]
+    assert n_computed.value == 100 and not rows.storageLevel.useMemory
+
+
 def test_checkpoints_and_outputs_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert runtime.output_folder(spark, None).startswith(shared)
