@@ -1,8 +1,10 @@
 """Jobs that publish iCalendar feeds."""
 
 import logging
+from contextlib import ExitStack
 from datetime import date, datetime, time
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from quarterbell.operators.announcements import (
 from quarterbell.operators.links import page_rejects, workbook_links
 from quarterbell.operators.listings import with_listing
 from quarterbell.operators.market_days import is_undated_closure, known_days
-from quarterbell.operators.records import announcement_records, market_day_rows
-from quarterbell.operators.rejects import all_rejects, rejected_downloads, rejected_rows
+from quarterbell.operators.records import announcement_records, failed_pages, market_day_rows
+from quarterbell.operators.rejects import all_rejects, rejected_rows
 from quarterbell.operators.workbooks import linked_downloads, workbook_rejects
 from quarterbell.plans.archive import Archive
 from quarterbell.runtime import cached, output_folder, run_together
@@ -29,8 +31,8 @@ from quarterbell.sinks.feeds import publish_feed, publish_feeds
 from quarterbell.sinks.tables import Table
 from quarterbell.sources.feeds import read_feed_events, read_ordered_feeds, summarize_feeds
 from quarterbell.sources.inputs import empty_input, read_input, read_location
-from quarterbell.sources.schemas import ANNOUNCEMENTS, MARKET_DAYS
-from quarterbell.sources.service_pages import mark_relanded, of_endpoints, parse_pages
+from quarterbell.sources.schemas import ANNOUNCEMENTS, MARKET_DAYS, Endpoint
+from quarterbell.sources.service_pages import read_pages
 from quarterbell.sources.workbooks import decode_workbooks, sheet_rows
 
 log = logging.getLogger(__name__)
@@ -75,26 +77,16 @@ def publish_calendar_feed(
     responses = landed("api_responses", responses_path, use_service)
     web_pages = landed("schedule_pages", pages_path, use_workbooks)
     files = landed("workbook_files", workbooks_path, use_workbooks)
-    urls = workbook_links(web_pages, site_url).select("url").distinct()
-    marked, linked = run_together(
-        spark,
-        partial(mark_relanded, of_endpoints(responses, [ANNOUNCEMENTS, MARKET_DAYS])),
-        partial(linked_downloads, files, urls),
-    )
-
-    with (
-        cached(parse_pages(marked, ANNOUNCEMENTS)) as plan_pages,
-        cached(parse_pages(marked, MARKET_DAYS.adapted(market_days_array))) as day_pages,
-        cached(decode_workbooks(linked, HEADER_ROW)) as workbooks,
-    ):
-        plans, day_rows = announcement_records(plan_pages), market_day_rows(day_pages)
-        rejects = all_rejects(
-            rejected_downloads(plan_pages, "api_responses"),
-            rejected_downloads(day_pages.dropna(subset="endpoint"), "api_responses"),
-            _bad_dates(plans, day_rows),
-            page_rejects(web_pages),
-            workbook_rejects(workbooks),
+    days_endpoint = MARKET_DAYS.adapted(market_days_array)
+
+    with ExitStack() as caches:
+        (plans, bad_plans), (sheets, bad_sheets), (closures, bad_days) = run_together(
+            spark,
+            partial(_service_plans, caches, responses),
+            partial(_linked_sheets, caches, web_pages, files, site_url),
+            partial(_closures, caches, responses, days_endpoint, run_date, horizon_days),
         )
+        rejects = all_rejects(bad_plans, bad_sheets, bad_days)
         store_rejects = partial(Table(spark, f"{folder}/rejects").overwrite, rejects)
         if max_unusable_inputs is not None:
             n_unusable = rejects.where("row_pos is null").count()
@@ -104,10 +96,7 @@ def publish_calendar_feed(
 
         def publish() -> None:
             merge = merge_full_codes if canonical_codes else merge_candidates
-            announcements = merge(union_candidates(plans, sheet_rows(workbooks)))
-            closures = events.closures_with_fallback(
-                known_days(day_rows), responses, run_date, horizon_days
-            )
+            announcements = merge(union_candidates(plans, sheets))
             publish_feed(events.calendar_events(announcements, closures), feed_path)
 
         run_together(spark, publish, store_rejects)
@@ -174,10 +163,33 @@ def render_ics(
     return rendered.withColumn("n_octets", F.octet_length("vevent"))
 
 
-def _bad_dates(plans: DataFrame, day_rows: DataFrame) -> DataFrame:
-    plan_reason = F.nullif("reason", F.lit("no_date"))
-    day_reason = F.when(is_undated_closure(), "bad_date")
-    return all_rejects(
-        rejected_rows(read_service_rows(plans), "api_responses", plan_reason, "date_text"),
-        rejected_rows(day_rows, "api_responses", day_reason, "market_date"),
-    )
+class _Source(NamedTuple):
+    """What one source gives the calendar, and what of it could not be used."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
+
+def _service_plans(caches: ExitStack, responses: DataFrame) -> _Source:
+    pages = caches.enter_context(cached(read_pages(responses, ANNOUNCEMENTS)))
+    plans, reason = announcement_records(pages), F.nullif("reason", F.lit("no_date"))
+    bad_dates = rejected_rows(read_service_rows(plans), "api_responses", reason, "date_text")
+    return _Source(plans, all_rejects(failed_pages(pages), bad_dates))
+
+
+def _linked_sheets(caches: ExitStack, pages: DataFrame, files: DataFrame, site_url: str) -> _Source:
+    linked = linked_downloads(files, workbook_links(pages, site_url).select("url").distinct())
+    workbooks = caches.enter_context(cached(decode_workbooks(linked, HEADER_ROW)))
+    rejects = all_rejects(page_rejects(pages), workbook_rejects(workbooks))
+    return _Source(sheet_rows(workbooks), rejects)
+
+
+def _closures(
+    caches: ExitStack, responses: DataFrame, endpoint: Endpoint, run_date: date, horizon_days: int
+) -> _Source:
+    """Stray files belong to no endpoint. They are rejected once, with the service's plans."""
+    pages = caches.enter_context(cached(read_pages(responses.dropna(subset="endpoint"), endpoint)))
+    days, reason = market_day_rows(pages), F.when(is_undated_closure(), "bad_date")
+    closures = events.closures_with_fallback(known_days(days), responses, run_date, horizon_days)
+    bad_dates = rejected_rows(days, "api_responses", reason, "market_date")
+    return _Source(closures, all_rejects(failed_pages(pages), bad_dates))

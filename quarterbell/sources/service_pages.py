@@ -6,7 +6,7 @@ gets a ``reason`` instead of ``records``.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     body, name = F.col("body"), endpoint.array_name
     # A page that fits the schema as a whole needs one pass. Any other is read as in inspect_pages.
     at_once = json.parse_whole(body, f"struct<`{name}`: array<{endpoint.record_type}>>")[name]
-    members = json.members(body)
+    members = _body_members()
     in_steps = json.objects_in(json.member(members, name), endpoint.record_type)
     ours = of_endpoints(responses, [endpoint])
     pages = _with_reason(computed_once(ours, "records", F.coalesce(at_once, in_steps)), members)
@@ -67,7 +67,7 @@ def inspect_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ()) -> D
     """
     renamed = (F.when(F.col("endpoint") == one.name, one.array_name) for one in endpoints)
     members = F.col("members")
-    pages = computed_once(responses, "members", json.members(F.col("body")))
+    pages = computed_once(responses, "members", _body_members())
     pages = pages.withColumn("array", json.member(members, F.coalesce(*renamed, "endpoint")))
     pages = computed_once(pages, "records", json.objects_in(F.col("array"), "struct<>"))
     pages = _with_reason(pages, members)
@@ -110,6 +110,12 @@ def error_message(body: str = "body") -> Column:
     return json.parse_whole(F.col(body), "struct<message: string>")["message"]
 
 
+@cache
+def _body_members() -> Column:
+    """This takes hundreds of calls into the JVM to build, and a stream needs it in every batch."""
+    return json.members(F.col("body"))
+
+
 def _with_reason(pages: DataFrame, members: Column) -> DataFrame:
     all_objects = F.forall("records", F.isnotnull)
     reason = download_failure("body").when(all_objects, None).when(members.isNull(), "malformed")
