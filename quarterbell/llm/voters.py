@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quarterbell.llm.cues import Cue, CueFinder, Hits, collect_hits, has_any_cue, strongest_cues
-from quarterbell.runtime import checkpoint_as_table
 
 # A text's votes are the bits of one number, so at most 2 ** MAX_VOTERS patterns are ever counted.
 MAX_VOTERS = 20
@@ -69,23 +68,25 @@ def mine_lexicons(sample: DataFrame, n_cues: int, n_lexicons: int) -> dict[str,
 
     The cues are dealt out in turn, which gives voters of similar reach.
     """
-    cues = list(_covering_cues(sample, n_cues)) if n_lexicons > 0 else []
+    cues = _covering_cues(sample, n_cues) if n_lexicons > 0 else []
     return {f"mined_{turn}": cues[turn::n_lexicons] for turn in range(min(n_lexicons, len(cues)))}
 
 
-def _covering_cues(sample: DataFrame, n_cues: int) -> Iterator[Cue]:
+def _covering_cues(sample: DataFrame, n_cues: int) -> list[Cue]:
     """Cover the toxic texts, choosing among the ``n_cues`` strongest cues at a time.
 
     Every word of a text with many near copies is a strong cue, and those can take all the places.
-    So whenever the places are full, the flagged texts are set aside and the rest are mined again.
+    So while each place holds a cue of several toxic texts, those not yet flagged are mined again.
     """
+    cover, unflagged = [], sample
     while True:
-        strongest = strongest_cues(sample, n_cues)
-        taken = list(_greedy_cover(strongest, *collect_hits(sample, strongest)))
-        yield from taken
-        if len(strongest) < n_cues or not taken:
-            return
-        sample = checkpoint_as_table(sample.where(~has_any_cue(taken)))
+        strongest = strongest_cues(unflagged, n_cues)
+        hits, labels = collect_hits(unflagged, strongest)
+        taken = list(_greedy_cover(strongest, hits, labels))
+        cover += taken
+        if not taken or (hits.sum_by_cue(labels) >= _LEAST_GAIN).sum() < n_cues:
+            return cover
+        unflagged = sample.where(~has_any_cue(cover))
 
 
 def _greedy_cover(cues: Sequence[Cue], hits: Hits, labels: np.ndarray) -> Iterator[Cue]:
