@@ -1,13 +1,14 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on a whole corpus.
 
 Tokens are the words of a text, with A-Z in lower case, and one end token. Each falls into a slot:
-frequent words have their own, and the others share one with words of the same ending. ``maxent``
-predicts the slot from the history. Within a slot, a word has the share given by its count plus
-one, and a shared slot keeps one count for an unknown word. The probabilities therefore sum to 1.
+frequent words have their own, and the others share one with words of the same ending. A shared slot
+is the root of a tree with a leaf for each of its training words, however many, and one for an
+unknown word. ``maxent`` predicts the leaf from the leaves before it, so every training word is told
+apart from all others, as an outcome and in the history. The probabilities of all leaves sum to 1.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -15,8 +16,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quarterbell.llm import batches, maxent
@@ -27,6 +29,8 @@ END = ""
 
 _ENDING_LENGTH = 3
 _SHARED_SLOTS = 1 / 8
+_LEAST_TABLE_ROWS = 1 << 14
+_ROWS_PER_ROOT_TOKEN = 2
 _SLICE_BYTES = 4 << 20
 _COUNTED_BYTES = 12 << 20
 _TOKENS_PER_TASK = 5_000_000
@@ -51,23 +55,53 @@ class Slots(NamedTuple):
         return self.numbers[np.where(word >= 0, word, shared)][tokens.index]
 
 
+class Leaves(NamedTuple):
+    """The trees below the shared slots, with ``mass`` and ``parents`` as ``maxent`` takes them.
+
+    ``numbers`` has the leaves of the words with the sorted ``hashes``. ``others`` has, for each
+    slot, the leaf of any other word: the slot itself if it is not shared, or else its unknown word.
+    """
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+    others: np.ndarray
+    mass: np.ndarray
+    parents: np.ndarray
+
+    def of(self, tokens: Words, slots: Slots) -> np.ndarray:
+        hashes = _hashes(tokens.distinct)
+        # A search in ascending order stays in cache.
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        known = np.flatnonzero(places < len(self.hashes))
+        known = known[self.hashes[places[known]] == hashes[order[known]]]
+        leaves = self.others[slots.of(_each_once(tokens.distinct))]
+        leaves[order[known]] = self.numbers[places[known]]
+        return leaves[tokens.index]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` (token, count) grows with the corpus and stays a table. The rest is bounded."""
+    """``counts`` (token, count) stays a table. Each task holds the ``leaves`` and the ``weights``.
+
+    The leaves take about 16 bytes for each distinct token.
+    """
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     slots: Slots
+    leaves: Leaves
     weights: np.ndarray
 
 
 def fit_language_model(
-    docs: DataFrame, width: int = 64, table_rows: int = 1 << 14, mixing_steps: int = 3
+    docs: DataFrame, width: int = 64, table_rows: int | None = None, mixing_steps: int = 3
 ) -> LanguageModel:
     """Count every token of ``docs``, then learn from every token once.
 
-    There are ``width`` classes of ``width`` slots, and ``table_rows`` hashed rows per feature.
+    There are ``width`` classes of ``width`` slots, and ``table_rows`` hashed rows per feature and
+    kind of step. By default they grow with the root of the number of tokens, as vocabularies do.
     Training is iterative parameter mixing (McDonald et al., 2010): in each of ``mixing_steps``
     the tasks take gradient steps on their share of the texts, and their changes are averaged.
     Without any text the model knows one token, the unknown one, and gives it probability 1.
@@ -76,15 +110,20 @@ def fit_language_model(
     counts = checkpoint_as_table(_token_counts(texts))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     slots = _choose_slots(counts, width * width, n_tokens + n_distinct)
+    leaves = _grow_leaves(counts, slots, width)
+    if table_rows is None:
+        table_rows = _LEAST_TABLE_ROWS + _ROWS_PER_ROOT_TOKEN * math.isqrt(n_tokens)
     weights = np.zeros((maxent.N_TABLES * table_rows, width), np.float32)
     visits = np.zeros(len(weights))
     # Each task sends a change as large as the model, so small partitions are merged.
     most_tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_tokens // (mixing_steps * _TOKENS_PER_TASK) + 1, most_tasks)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((slots, leaves))
     for step in range(mixing_steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == step)
-        _learn_and_mix(share.coalesce(n_tasks), slots, weights, visits, step)
-    return LanguageModel(counts, n_tokens, n_distinct, slots, weights)
+        _learn_and_mix(share.coalesce(n_tasks), vocabulary, weights, visits, step)
+    vocabulary.destroy()
+    return LanguageModel(counts, n_tokens, n_distinct, slots, leaves, weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, broadcast_words: int = 1 << 18) -> DataFrame:
@@ -97,15 +136,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, broadcast_words: int = 1
     """
     frequent = _above_a_common_count(model.counts, broadcast_words)
     log_counts = np.log10(frequent["count"].to_numpy() + 1)
-    shared = (frequent["token"].combine_chunks(), np.append(log_counts, 0), model.weights)
-    shared, slots = docs.sparkSession.sparkContext.broadcast(shared), model.slots
+    shared = (frequent["token"].combine_chunks(), np.append(log_counts, 0))
+    shared = docs.sparkSession.sparkContext.broadcast((*shared, model.leaves, model.weights))
+    slots = model.slots
 
     def score(texts: pa.Array) -> batches.Columns:
-        frequent_tokens, log_counts, weights = shared.value
+        frequent_tokens, log_counts, leaves, weights = shared.value
         tokens = _tokens(texts)
         place = places_in(tokens.distinct, frequent_tokens)[tokens.index]
-        # A copy lies in huge pages, where random rows are reached a fifth faster.
-        rates = maxent.MaxEnt(slots.mass, weights.copy()).log10_rates(tokens, slots.of(tokens))
+        scorer = maxent.MaxEnt(leaves.mass, weights, leaves.parents)
+        rates = scorer.log10_rates(tokens, leaves.of(tokens, slots))
         rare = tokens.distinct.take(tokens.index[place < 0])
         return {
             "n_tokens": tokens.sizes,
@@ -142,6 +182,15 @@ def _tokens(texts: pa.Array) -> Words:
     )
 
 
+def _each_once(tokens: pa.Array) -> Words:
+    return Words(tokens, np.arange(len(tokens)), np.array([0, len(tokens)]))
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    spellings = tokens.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(part: pa.RecordBatch) -> batches.Columns:
         tokens = _tokens(part["text"])
@@ -181,29 +230,75 @@ def _choose_slots(counts: DataFrame, n_slots: int, known_mass: int) -> Slots:
     return Slots(words["token"].combine_chunks(), endings["token"].combine_chunks(), numbers, mass)
 
 
+def _sharing_words(counts: DataFrame, slots: Slots) -> list[np.ndarray]:
+    """The hashes, in ascending order, the slots and the counts of all words in shared slots."""
+
+    def locate(tokens: pa.Array) -> batches.Columns:
+        return {"hash": _hashes(tokens), "slot": slots.of(_each_once(tokens)).astype(np.int32)}
+
+    words = batches.map_values(counts, "token", locate, "hash long, slot int")
+    words = words.where(F.col("slot").isin(slots.numbers[len(slots.words) :].tolist()))
+    words = words.select("hash", "slot", "count").orderBy("hash", "slot", "count")
+    return [column.to_numpy() for column in words.toArrow().columns]
+
+
+def _grow_leaves(counts: DataFrame, slots: Slots, width: int) -> Leaves:
+    """Each tree is as deep as its words need, and has the frequent ones nearest to the root."""
+    hashes, word_slots, word_counts = _sharing_words(counts, slots)
+    pa.default_memory_pool().release_unused()
+    order = np.argsort(word_slots, kind="stable")
+    offsets = batches.offsets_of(np.bincount(word_slots, minlength=len(slots.mass)))
+    numbers, others = np.empty(len(hashes), np.uint32), np.arange(len(slots.mass))
+    masses, parents, n_nodes = [slots.mass.astype(np.float32)], [], len(slots.mass)
+    for slot in slots.numbers[len(slots.words) :]:
+        members = order[offsets[slot] : offsets[slot + 1]]
+        members = members[np.argsort(-word_counts[members], kind="stable")]
+        n_forks, mass = _heap(np.append(word_counts[members], 0) + 1, width)
+        nodes = np.append(slot, n_nodes + np.arange(n_forks * width))
+        numbers[members] = nodes[n_forks : n_forks + len(members)]
+        others[slot] = nodes[n_forks + len(members)]
+        masses.append(mass[1:].astype(np.float32))
+        parents.append(nodes[:n_forks].copy())
+        n_nodes += n_forks * width
+    return Leaves(hashes, numbers, others, np.concatenate(masses), np.concatenate(parents))
+
+
+def _heap(leaf_mass: np.ndarray, width: int) -> tuple[int, np.ndarray]:
+    """The number of forks of a complete tree, and the masses of forks, then leaves, by level."""
+    n_forks = -(-(len(leaf_mass) - 1) // (width - 1))
+    mass = np.zeros(1 + n_forks * width, np.int64)
+    mass[n_forks : n_forks + len(leaf_mass)] = leaf_mass
+    while mass[0] < leaf_mass.sum():
+        mass[:n_forks] = mass[1:].reshape(n_forks, width).sum(axis=1)
+    return n_forks, mass
+
+
 def _learn_and_mix(
-    texts: DataFrame, slots: Slots, weights: np.ndarray, visits: np.ndarray, seed: int
+    texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, visits: np.ndarray, seed: int
 ) -> None:
     """Add the tasks' mean change to ``weights``. It is averaged block by block on the executors."""
-    start = texts.sparkSession.sparkContext.broadcast((weights, visits))
+    start = texts.sparkSession.sparkContext.broadcast((weights.astype(np.float16), visits))
 
     def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_weights, own_visits = (array.copy() for array in start.value)
-        model = maxent.MaxEnt(slots.mass, own_weights)
+        slots, leaves = vocabulary.value
+        own_weights, own_visits = start.value[0].astype(np.float32), start.value[1].copy()
+        model = maxent.MaxEnt(leaves.mass, own_weights, leaves.parents)
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for part in parts:
             for rows in batches.slices(part["text"], _SLICE_BYTES):
                 tokens = _tokens(part["text"][rows])
-                model.learn(tokens, slots.of(tokens), own_visits, random)
+                model.learn(tokens, leaves.of(tokens, slots), own_visits, random)
         own_weights -= start.value[0]
         own_visits -= start.value[1]
         for block in np.unique(np.flatnonzero(own_visits) // _BLOCK_ROWS).tolist():
             yield _update(block, own_visits[_rows_of(block)], own_weights[_rows_of(block)])
 
-    mixed = texts.mapInArrow(learn, _UPDATES).repartition("block").mapInArrow(_mix, _UPDATES)
-    for block, more_visits, change in _read_updates(mixed.toArrow()):
+    mixed = texts.mapInArrow(learn, _UPDATES).repartition("block").mapInArrow(_mix, _UPDATES).rdd
+    for block, more_visits, change in _read_updates(mixed.collect()):
         visits[_rows_of(block)] += more_visits
         weights[_rows_of(block)] += change
+    # The shuffle holds a copy of the model per task, and would stay on disk through later steps.
+    mixed.cleanShuffleDependencies(blocking=True)
     start.destroy()
 
 
@@ -211,7 +306,7 @@ def _mix(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Average the changes of each row, weighted by how often each task visited it."""
     all_visits, totals = {}, {}
     for part in parts:
-        for block, visits, change in _read_updates(part):
+        for block, visits, change in _read_updates(part.to_pylist()):
             all_visits[block] = all_visits.get(block, 0) + visits
             totals[block] = totals.get(block, 0) + visits[:, None] * change
     for block, visits in all_visits.items():
@@ -227,8 +322,8 @@ def _update(block: int, visits: np.ndarray, change: np.ndarray) -> pa.RecordBatc
     return pa.record_batch({"block": [block], "visits": [visits.tobytes()], "change": [change]})
 
 
-def _read_updates(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for block, visits, change in zip(*rows.columns):
-        visits = np.frombuffer(visits.as_py())
-        change = np.frombuffer(change.as_py(), np.float16).reshape(len(visits), -1)
-        yield block.as_py(), visits, change
+def _read_updates(rows: Iterable[Row | dict]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row in rows:
+        visits = np.frombuffer(row["visits"])
+        change = np.frombuffer(row["change"], np.float16).reshape(len(visits), -1)
+        yield row["block"], visits, change

@@ -1,12 +1,16 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
-The model predicts one of ``width * width`` slots in two steps: its class, then the slot within the
-class. In each step every feature of the history hashes to one row of ``width`` weights; the rows
-are summed and tilt the unigram distribution. With all weights zero it is the unigram model.
+The model predicts a word in steps: its class, then one of the class's ``width`` slots, and then,
+where words share that slot, one branch at each fork of a tree, down to the word's own leaf. In each
+step every feature of the history hashes to one row of ``width`` weights; the rows are summed and
+tilt the unigram distribution. With all weights zero it is the unigram model.
 See Goodman, "Classes for Fast Maximum Entropy Training" (2001), and Mikolov et al., "Strategies
 for Training Large Scale Neural Network Language Models" (2011).
 """
 
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+
 import numpy as np
 
 from quarterbell.llm.descent import sigmoid
@@ -14,8 +18,9 @@ from quarterbell.llm.words import Words
 
 # How far back each feature looks: the bigram, the trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-N_TABLES = 2 * len(FEATURES)
+N_TABLES = 3 * len(FEATURES)
 
+_CLASS, _SLOT, _BRANCH = np.arange(N_TABLES).reshape(3, -1, 1)
 _HISTORY = max(map(max, FEATURES))
 _BATCH_TOKENS = 1024
 _RATE = 2.0
@@ -23,35 +28,46 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class MaxEnt:
-    """``mass`` has the smoothed count of each slot; ``weights`` has ``N_TABLES`` equal tables."""
+    """``mass`` has the smoothed count of each slot, and then of each fork's ``width`` branches.
+
+    ``parents`` has the slot or branch that each fork divides. One that no fork divides is a leaf,
+    and stands for one word, in the history too. ``weights`` has ``N_TABLES`` equal tables.
+    """
 
-    def __init__(self, mass: np.ndarray, weights: np.ndarray):
-        self._mass, self._weights = mass, weights
+    def __init__(self, mass: np.ndarray, weights: np.ndarray, parents: Sequence[int] = ()):
+        self._mass, self._weights, self._parents = mass, weights, np.asarray(parents, np.int64)
         self._width, self._table_rows = weights.shape[1], len(weights) // N_TABLES
+        self._slot_mass, self._branch_mass = np.split(mass.reshape(-1, self._width), [self._width])
         # Fresh arrays of this size would cost more in page faults than the arithmetic on them.
         self._scratch = np.empty((2, _BATCH_TOKENS, self._width), np.float32)
 
-    def log10_rates(self, tokens: Words, slots: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its slot's probability per unit of the slot's mass.
+    def log10_rates(self, tokens: Words, leaves: np.ndarray) -> np.ndarray:
+        """For each token, log10 of its leaf's probability per unit of the leaf's mass.
 
-        Both softmaxes are exact. Tokens are taken class by class, which keeps their rows in cache.
+        All softmaxes are exact. Tokens are taken class by class, which keeps their rows in cache.
         """
-        stream, places = self._stream(tokens, slots)
-        slot_mass = self._mass.reshape(-1, self._width)
+        stream, places = self._stream(tokens, leaves)
+        rates, slots = np.ones(len(leaves)), leaves.astype(np.int64)
+        for batch, forks, seen in self._climb(slots):
+            rows = self._rows(self._contexts(stream, places[batch]), _BRANCH, forks)
+            rate = self._rate(rows, self._branch_mass.take(forks, axis=0), seen)
+            rates[batch] *= rate * self._mass.take(slots[batch])
+        slot_mass = self._slot_mass.astype(float)
         class_mass, classes = slot_mass.sum(axis=1), (slots // self._width).astype(np.int16)
         ends = np.cumsum(np.bincount(classes, minlength=self._width))
-        rates = np.empty(len(slots))
         for number, members in enumerate(np.split(np.argsort(classes, kind="stable"), ends[:-1])):
             for start in range(0, len(members), _BATCH_TOKENS):
                 batch = members[start : start + _BATCH_TOKENS]
-                class_rows, slot_rows = self._rows(stream, places[batch], classes[batch])
+                contexts = self._contexts(stream, places[batch])
+                class_rows = self._rows(contexts, _CLASS, 0)
+                slot_rows = self._rows(contexts, _SLOT, number)
                 rate = self._rate(class_rows, class_mass, number) * class_mass[number]
                 within = slots[batch] - number * self._width
-                rates[batch] = rate * self._rate(slot_rows, slot_mass[number], within)
+                rates[batch] *= rate * self._rate(slot_rows, slot_mass[number], within)
         return np.log10(rates)
 
     def learn(
-        self, tokens: Words, slots: np.ndarray, visits: np.ndarray, random: np.random.Generator
+        self, tokens: Words, leaves: np.ndarray, visits: np.ndarray, random: np.random.Generator
     ) -> None:
         """One pass of stochastic gradient ascent, which changes the weights and their ``visits``.
 
@@ -59,20 +75,14 @@ class MaxEnt:
         distribution. That aims at the same model (Ma and Collins, 2018), and touches two weights of
         a row, not all. A row's step shrinks with its visits, and with those of the same batch.
         """
-        stream, places = self._stream(tokens, slots)
+        stream, places = self._stream(tokens, leaves)
         random.shuffle(places)
         # ``add.at`` is thirty times slower on the copy of a type that an unpickled array has.
         weights, visits = self._weights.view(np.float32).reshape(-1), visits.view(np.float64)
-        slot_mass = self._mass.reshape(-1, self._width)
-        classes, members = np.divmod(stream[places], self._width)
-        rival_classes = _draw(slot_mass.sum(axis=1)[None], np.zeros_like(classes), random)
-        seen = np.stack([classes, members])[:, None]
-        rivals = np.stack([rival_classes, _draw(slot_mass, classes, random)])[:, None]
-        for start in range(0, len(places), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            rows = self._rows(stream, places[batch], classes[batch])
-            right, wrong = (rows * self._width + outcome[..., batch] for outcome in (seen, rivals))
-            lead = (weights.take(right) - weights.take(wrong)).sum(axis=1, keepdims=True)
+
+        def ascend(rows: np.ndarray, seen: np.ndarray, rivals: np.ndarray) -> None:
+            right, wrong = (rows * self._width + outcome for outcome in (seen, rivals))
+            lead = (weights.take(right) - weights.take(wrong)).sum(axis=0)
             before = visits.take(rows)
             np.add.at(visits, rows.ravel(), 1.0)
             n_now = (visits.take(rows) - before).astype(np.float32)
@@ -81,23 +91,59 @@ class MaxEnt:
             np.add.at(weights, right.ravel(), step)
             np.subtract.at(weights, wrong.ravel(), step)
 
-    def _stream(self, tokens: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slots with a run of start marks before each text, and the place of each token."""
-        places = np.arange(len(slots)) + _HISTORY * (tokens.texts() + 1)
-        stream = np.full(len(slots) + _HISTORY * len(tokens.sizes), len(self._mass), np.int32)
-        stream[places] = slots
+        slots = stream[places]
+        for batch, forks, seen in self._climb(slots):
+            rows = self._rows(self._contexts(stream, places[batch]), _BRANCH, forks)
+            ends = self._branch_ends.take(forks, axis=0)
+            points = ends[:, -1:] * random.random((len(forks), 1), np.float32)
+            ascend(rows, seen, (ends > points).argmax(axis=1))
+        slot_mass = self._slot_mass.astype(float)
+        classes, members = np.divmod(slots, self._width)
+        rival_classes = _draw(slot_mass.sum(axis=1)[None], np.zeros_like(classes), random)
+        rival_members = _draw(slot_mass, classes, random)
+        for start in range(0, len(places), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            contexts = self._contexts(stream, places[batch])
+            ascend(self._rows(contexts, _CLASS, 0), classes[batch], rival_classes[batch])
+            slot_rows = self._rows(contexts, _SLOT, classes[batch])
+            ascend(slot_rows, members[batch], rival_members[batch])
+
+    @cached_property
+    def _branch_ends(self) -> np.ndarray:
+        return np.cumsum(self._branch_mass, axis=1)
+
+    def _climb(self, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Move ``nodes`` up to their slots in place, giving batches of (token, fork, branch)."""
+        n_slots = self._slot_mass.size
+        while len(below := np.flatnonzero(nodes >= n_slots)):
+            for start in range(0, len(below), _BATCH_TOKENS):
+                batch = below[start : start + _BATCH_TOKENS]
+                forks, branches = np.divmod(nodes[batch] - n_slots, self._width)
+                nodes[batch] = self._parents.take(forks)
+                yield batch, forks, branches
+
+    def _stream(self, tokens: Words, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves with a run of start marks before each text, and the place of each token."""
+        places = np.arange(len(leaves)) + _HISTORY * (tokens.texts() + 1)
+        stream = np.full(len(leaves) + _HISTORY * len(tokens.sizes), len(self._mass), np.int64)
+        stream[places] = leaves
         return stream, places
 
-    def _rows(self, stream: np.ndarray, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The row that each feature of each token hashes to, for its class and for its slot."""
-        keys = np.zeros((2, len(FEATURES), len(places)), np.int64)
-        for context, distances in zip(keys[0], FEATURES):
+    def _contexts(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each feature of each token, a hash of the words that it looks at."""
+        contexts = np.zeros((len(FEATURES), len(places)), np.uint64)
+        for context, distances in zip(contexts, FEATURES):
             for distance in distances:
-                context *= len(self._mass) + 1
-                context += stream.take(places - distance)
-        keys[1] = keys[0] * self._width + classes
-        hashes = (keys.view(np.uint64) * _GOLDEN_RATIO >> 32).view(np.int64)
-        tables = np.arange(N_TABLES).reshape(2, -1, 1)
+                context += stream.take(places - distance).view(np.uint64)
+                context *= _GOLDEN_RATIO
+        return contexts ^ contexts >> 32
+
+    def _rows(
+        self, contexts: np.ndarray, tables: np.ndarray, within: np.ndarray | int
+    ) -> np.ndarray:
+        """The rows of ``tables`` that ``contexts`` hash to, ``within`` a class or a fork."""
+        keys = (contexts.view(np.int64) + within).view(np.uint64)
+        hashes = (keys * _GOLDEN_RATIO >> 32).view(np.int64)
         return (hashes * self._table_rows >> 32) + tables * self._table_rows
 
     def _rate(self, rows: np.ndarray, mass: np.ndarray, seen: np.ndarray | int) -> np.ndarray:
@@ -107,7 +153,9 @@ class MaxEnt:
         for more in rows[1:]:
             tilt += self._weights.take(more, axis=0, out=spare, mode="clip")
         np.exp(tilt, out=tilt)
-        return tilt[np.arange(len(tilt)), seen].astype(float) / (tilt @ mass.astype(np.float32))
+        mass = mass.astype(np.float32, copy=False)
+        totals = tilt @ mass if mass.ndim == 1 else np.einsum("ij,ij->i", tilt, mass)
+        return tilt[np.arange(len(tilt)), seen].astype(float) / totals
 
 
 def _draw(masses: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:

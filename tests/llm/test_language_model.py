@@ -68,6 +68,40 @@ def test_skip_features_learn_across_a_gap_when_tasks_are_mixed(spark, monkeypatc
     assert matched.score > -100 * math.log10(8 * 20) * 1.2
 
 
+@pytest.mark.parametrize("first, second", [("{}ing", "top{}"), ("top{}", "{}ing")])
+def test_words_that_share_a_slot_are_told_apart_as_history_and_as_outcome(spark, first, second):
+    def text(shift):
+        return " ".join(f"{first.format(n)} {second.format((n + shift) % 20)} a b c" for n in ids)
+
+    ids = range(20)
+    frequent = [f"top{n}" for n in range(60)] * 110
+    model = fit_language_model(documents(spark, [*frequent, *[text(0)] * 100]), **SMALL)
+    assert not any(word.endswith("ing") for word in model.slots.words.to_pylist())
+    matched, mismatched = by_id(score_texts(documents(spark, [text(0), text(7)]), model))
+    assert matched.base_score == pytest.approx(mismatched.base_score)
+    assert matched.score > mismatched.score + 10
+
+
+def test_each_training_word_has_a_leaf_and_all_leaves_sum_to_one(spark):
+    model = fit_language_model(documents(spark, list(map(prose, range(200)))), **SMALL)
+    counts, tree = model.counts.toArrow(), model.leaves
+    words = Words(counts["token"].combine_chunks(), np.arange(len(counts)), None)
+    known = tree.of(words, model.slots)
+    assert tree.mass[known].tolist() == (counts["count"].to_numpy() + 1).tolist()
+    leaves = np.append(known, tree.others[model.slots.numbers[len(model.slots.words) :]])
+    assert len(set(leaves)) == len(leaves) > 8**3
+    texts = np.array([[*known[:3], last] for last in leaves]).ravel()
+    tokens = Words(None, texts, np.arange(0, len(texts) + 1, 4))
+    rates = MaxEnt(tree.mass, model.weights, tree.parents).log10_rates(tokens, texts)
+    assert (10 ** rates[3::4] * tree.mass[leaves]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_tables_grow_with_the_corpus(spark):
+    corpora = (documents(spark, [prose(0, n_words)]) for n_words in (10, 10_000))
+    small, large = (fit_language_model(docs, width=8, mixing_steps=1) for docs in corpora)
+    assert len(large.weights) > len(small.weights)
+
+
 def test_model_without_training_text_knows_only_the_unknown(spark):
     model = fit_language_model(documents(spark, []), **SMALL)
     (row,) = score_texts(documents(spark, ["any words"]), model).collect()
