@@ -76,10 +76,11 @@ def has_any_cue(cues: Sequence[Cue]) -> Column:
     return batches.score_column(lambda texts: finder(texts).sum_by_text(ones), "text") > 0
 
 
-def strongest_cues(sample: DataFrame, n_cues: int) -> list[Cue]:
+def strongest_cues(sample: DataFrame, n_cues: int | None = None) -> list[Cue]:
     """Of all cues in ``sample`` (text, label), those that go with high labels most surely.
 
     The evidence is the log-likelihood ratio of a cue's mean label against that of all texts.
+    Without ``n_cues``, every cue with enough evidence is given, however many there are.
     """
 
     def count(part: pa.RecordBatch) -> batches.Columns:
@@ -105,7 +106,9 @@ def strongest_cues(sample: DataFrame, n_cues: int) -> list[Cue]:
     evidence = F.round(F.signum(rate - base_rate) * F.sum("n_texts") * surprise, 6)
     by_cue = batches.map_slices(sample, "text", count, schema).groupBy("term", "n_words")
     strong = by_cue.agg(evidence.alias("evidence")).where(F.col("evidence") >= _LEAST_EVIDENCE)
-    best = strong.orderBy(F.desc("evidence"), F.desc("n_words"), "term").limit(n_cues)
+    best = strong.orderBy(F.desc("evidence"), F.desc("n_words"), "term")
+    if n_cues is not None:
+        best = best.limit(n_cues)
     return [Cue(row.term, row.n_words) for row in best.collect()]
 
 

@@ -65,8 +65,10 @@ def fit_toxicity_model(
     """Learn from ``docs``, of which some, or none, have ``labels`` (doc_id, label; 1 is toxic).
 
     The given voters are joined by lexicons mined from labelled texts. The label model sees the
-    votes on all documents. Mining and the classifier each use a sample of at most ``sample_size``,
-    and weigh ``n_cues`` cues at a time. If nothing is labelled or flagged, no text counts as toxic.
+    votes on all documents. Mining and the classifier each use a sample of at most ``sample_size``.
+    Mining weighs ``n_cues`` cues at a time. The classifier weighs every cue that its sample gives
+    evidence for, so the words of a text with many near copies take no other word's place.
+    If nothing is labelled or flagged, no text counts as toxic.
     """
     labels = labels.select("doc_id", F.col("label").cast("double")).dropna()
     lexicons = {name: parse_lexicon(entries) for name, entries in lexicons.items()}
@@ -77,7 +79,7 @@ def fit_toxicity_model(
     label_model, posteriors = _posterior_labels(docs, labels, voters)
 
     sample = labelled_sample(docs, posteriors, sample_size)
-    cues = list(dict.fromkeys([*voters.cues, *strongest_cues(sample, n_cues)]))
+    cues = list(dict.fromkeys([*voters.cues, *strongest_cues(sample)]))
     weights, bias = _fit_classifier(*collect_hits(sample, cues))
     used = {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}
     return ToxicityModel(voters, label_model, used, bias)

@@ -72,6 +72,19 @@ def test_floods_of_near_copies_do_not_hide_rarer_abuse(spark):
     assert clean < 0.1 and min(toxic) > 0.9
 
 
+def test_a_flood_of_near_copies_does_not_hide_words_that_no_voter_knows(spark):
+    draw = random.Random(1)
+    abuse = ["idiot", "vile", "scum", "damn", "zorgle"]
+    flood = " ".join(f"{word}{mark}" for word in VOCABULARY[110:] for mark in "xy")
+    copies = [f"{flood} idiot vile scum {prose(seed, 5)}" for seed in range(100)]
+    rarer = [f"{prose(seed)} {' '.join(draw.sample(abuse, 3))}" for seed in range(80)]
+    docs = documents(spark, [*copies, *rarer, *map(prose, range(100, 500))])
+    model = fit_toxicity_model(docs, labels_of(spark, []))
+    clean, new_word = scores_of(spark, model, [prose(900), f"{prose(900)} zorgle"])
+    assert not model.voters(pa.array(["zorgle"])).any()
+    assert clean < 0.05 and new_word > 3 * clean
+
+
 def test_label_model_recovers_accuracies_and_an_echo():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2
