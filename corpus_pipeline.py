@@ -29,8 +29,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return corpus.packing_manifest(docs)
+    """Give every piece of every document, with its token ids, its place in a training sequence."""
+    return corpus.packed_pieces(docs)
 
 
 STAGES = [

@@ -55,10 +55,18 @@ def toxicity_score(docs: DataFrame, data_dir: str) -> Column:
     return fit_toxicity_model(docs.where(training), labels.where(training)).score()
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of ``docs`` with its token ``ids``, their checksum, and where it is packed."""
+    return pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` is packed, with a checksum in place of its ids."""
+    return pack_pieces(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     definition = read_tokenizer(docs.sparkSession, PACKING_TOKENIZER, tokenizer_dir).decode()
     pieces = cut_pieces(docs, WordTokenizer(definition, END_ID), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    pieces = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")

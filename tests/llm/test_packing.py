@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarterbell.llm import queries
-from quarterbell.llm.corpus import PACKING_TOKENIZER
+from quarterbell.llm.corpus import PACKING_TOKENIZER, SEQUENCE_TOKENS
 from quarterbell.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_packs
 from quarterbell.llm.word_tokenizer import WordTokenizer
 from tests.llm.texts import ODD_TEXTS, documents, prose, table_rows
@@ -61,6 +62,19 @@ def test_assembled_sequences_give_the_odd_documents_back(spark, library):
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * n_padding
 
 
+def test_the_saved_packing_stage_gives_back_every_token(spark, library, data_dir, output_dir):
+    texts = [None, prose(0, 6000), *map(prose, range(1, 10))]
+    corpus_pipeline.pack(spark, documents(spark, texts), data_dir).write.parquet(output_dir)
+    packed = spark.read.parquet(output_dir)
+    sequences = assemble_sequences(packed, SEQUENCE_TOKENS).collect()
+    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
+    restored = defaultdict(list)
+    for row in packed.orderBy("start").collect():
+        assert row.ids_crc32 == zlib.crc32(row.ids)
+        restored[row.doc_id].extend(ids[row.sequence_id][row.offset : row.offset + row.length])
+    assert restored == {n: ids_of(library, text).tolist() for n, text in enumerate(texts)}
+
+
 def test_one_hot_length_repeated_rows_and_clashing_names(spark, as_on_a_cluster):
     columns = ["nullif(id % 900, 0) as doc_id", "0 as start", "3 as length", "id as rank"]
     pieces = spark.range(1000).selectExpr(*columns, "'old' as offset", "id as piece")
