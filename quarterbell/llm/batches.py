@@ -15,6 +15,7 @@ from quarterbell.functions.text import ColumnOrName
 SLICE_BYTES = 2 << 20
 
 _SCORED_BYTES = 1 << 20
+_ALIGNMENT = 256
 
 Columns = Mapping[str, pa.Array | np.ndarray]
 
@@ -67,7 +68,7 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[column], max_bytes):
                 yield pa.record_batch(dict(compute(batch[part])))
-        _return_memory()
+        return_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -78,7 +79,7 @@ def score_column(score: Callable[[pa.Array], np.ndarray], text: ColumnOrName) ->
     @F.arrow_udf("double")
     def text_score(texts: pa.Array) -> pa.Array:
         scores = [score(texts[part]) for part in slices(texts, _SCORED_BYTES)]
-        _return_memory()
+        return_memory()
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
     return text_score(plain_text(text))
@@ -109,7 +110,14 @@ def joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
-def _return_memory() -> None:
+def aligned_zeros(*shape: int) -> np.ndarray:
+    """Single-precision zeros that begin at a cache line, so that their rows span fewer lines."""
+    n_bytes = 4 * np.prod(shape)
+    buffer = np.zeros(n_bytes + _ALIGNMENT, np.uint8)
+    return buffer[-buffer.ctypes.data % _ALIGNMENT :][:n_bytes].view(np.float32).reshape(shape)
+
+
+def return_memory() -> None:
     """Workers outlive their tasks, and each of their allocators would keep its own peak."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

@@ -5,11 +5,15 @@ frequent words have their own, and the others share one with words of the same e
 is the root of a tree with a leaf for each of its training words, however many, and one for an
 unknown word. ``maxent`` predicts the leaf from the leaves before it, so every training word is told
 apart from all others, as an outcome and in the history. The probabilities of all leaves sum to 1.
+
+The vocabulary stays a table. Tasks hold the leaves of the frequent words, and each slice of texts
+gets those of its other words by a join, so no frequent word is ever a shuffle key.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -18,12 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from quarterbell.llm import batches, maxent
+from quarterbell.llm.mixing import StoredWeights, learn_and_mix
 from quarterbell.llm.words import Words, places_in, split_words
-from quarterbell.runtime import checkpoint_as_table
+from quarterbell.runtime import checkpoint_as_table, output_folder, scratch_folder, staged
 
 END = ""
 
@@ -35,9 +41,11 @@ _SLICE_BYTES = 4 << 20
 _COUNTED_BYTES = 12 << 20
 _TOKENS_PER_TASK = 5_000_000
 _TASKS_PER_CORE = 4
-_BLOCK_ROWS = 256
+_BROADCAST_WORDS = 1 << 18
 _LEVELS_PER_DOUBLING = 8
-_UPDATES = "block long, visits binary, change binary"
+_PLACES = 1 << 31
+_SLICES = "offsets binary, index binary, leaves binary, rare array<struct<place int, token string>>"
+_SUMS = "n_tokens long, n_known long, log_mass double, log_rates double"
 
 
 class Slots(NamedTuple):
@@ -58,45 +66,48 @@ class Slots(NamedTuple):
 class Leaves(NamedTuple):
     """The trees below the shared slots, with ``mass`` and ``parents`` as ``maxent`` takes them.
 
-    ``numbers`` has the leaves of the words with the sorted ``hashes``. ``others`` has, for each
-    slot, the leaf of any other word: the slot itself if it is not shared, or else its unknown word.
+    ``numbers`` has the leaves of the frequent ``words``. ``others`` has, for each slot, the leaf of
+    any other word: the slot itself if it is not shared, or else its unknown word. A leaf's mass is
+    its word's count plus 1.
     """
 
-    hashes: np.ndarray
+    words: pa.Array
     numbers: np.ndarray
     others: np.ndarray
-    mass: np.ndarray
+    mass: maxent.Masses
     parents: np.ndarray
 
     def of(self, tokens: Words, slots: Slots) -> np.ndarray:
-        hashes = _hashes(tokens.distinct)
-        # A search in ascending order stays in cache.
-        order = np.argsort(hashes)
-        places = np.searchsorted(self.hashes, hashes[order])
-        known = np.flatnonzero(places < len(self.hashes))
-        known = known[self.hashes[places[known]] == hashes[order[known]]]
-        leaves = self.others[slots.of(_each_once(tokens.distinct))]
-        leaves[order[known]] = self.numbers[places[known]]
+        places = places_in(tokens.distinct, self.words)
+        is_other = places < 0
+        leaves = np.append(self.numbers, 0)[places]
+        leaves[is_other] = self.others[slots.of(_each_once(tokens.distinct.filter(is_other)))]
         return leaves[tokens.index]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` (token, count) stays a table. Each task holds the ``leaves`` and the ``weights``.
-
-    The leaves take about 16 bytes for each distinct token.
-    """
+    """``counts`` (token, count, leaf) stays a table. Each task loads the ``stored`` weights."""
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     slots: Slots
     leaves: Leaves
-    weights: np.ndarray
+    stored: StoredWeights
+
+    @property
+    def weights(self) -> np.ndarray:
+        """All weights, read into this process."""
+        return self.stored.load()[0]
 
 
 def fit_language_model(
-    docs: DataFrame, width: int = 64, table_rows: int | None = None, mixing_steps: int = 3
+    docs: DataFrame,
+    width: int = 64,
+    table_rows: int | None = None,
+    mixing_steps: int = 3,
+    broadcast_words: int = _BROADCAST_WORDS,
 ) -> LanguageModel:
     """Count every token of ``docs``, then learn from every token once.
 
@@ -104,72 +115,58 @@ def fit_language_model(
     kind of step. By default they grow with the root of the number of tokens, as vocabularies do.
     Training is iterative parameter mixing (McDonald et al., 2010): in each of ``mixing_steps``
     the tasks take gradient steps on their share of the texts, and their changes are averaged.
+    At most ``broadcast_words`` frequent tokens go to the tasks; the model does not depend on that.
     Without any text the model knows one token, the unknown one, and gives it probability 1.
     """
-    texts = docs.select(batches.plain_text().alias("text"))
-    counts = checkpoint_as_table(_token_counts(texts))
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    slots = _choose_slots(counts, width * width, n_tokens + n_distinct)
-    leaves = _grow_leaves(counts, slots, width)
+    spark, texts = docs.sparkSession, docs.select(batches.plain_text().alias("text"))
+    with staged(_token_counts(texts)) as counted:
+        totals = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"))
+        n_tokens, n_distinct = totals.first()
+        slots = _choose_slots(counted, width * width, n_tokens + n_distinct)
+        counts, leaves = _grow_leaves(counted, slots, width, broadcast_words)
     if table_rows is None:
         table_rows = _LEAST_TABLE_ROWS + _ROWS_PER_ROOT_TOKEN * math.isqrt(n_tokens)
-    weights = np.zeros((maxent.N_TABLES * table_rows, width), np.float32)
-    visits = np.zeros(len(weights))
+    weights = StoredWeights(maxent.N_TABLES * table_rows, width)
     # Each task sends a change as large as the model, so small partitions are merged.
-    most_tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    most_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     n_tasks = min(n_tokens // (mixing_steps * _TOKENS_PER_TASK) + 1, most_tasks)
-    vocabulary = docs.sparkSession.sparkContext.broadcast((slots, leaves))
-    for step in range(mixing_steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == step)
-        _learn_and_mix(share.coalesce(n_tasks), vocabulary, weights, visits, step)
-    vocabulary.destroy()
+    trees = spark.sparkContext.broadcast((slots, leaves))
+    with scratch_folder(spark) as scratch:
+        for step in range(mixing_steps):
+            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == step)
+            folder = f"{scratch}/{step}" if step < mixing_steps - 1 else output_folder(spark, None)
+            with staged(_slices(share.coalesce(n_tasks), trees)) as slices:
+                slices = _with_rare_leaves(slices, counts).repartitionById(n_tasks, "task")
+                learn = partial(_learn, trees, step)
+                weights = learn_and_mix(slices.sortWithinPartitions("id"), learn, weights, folder)
+    trees.destroy()
     return LanguageModel(counts, n_tokens, n_distinct, slots, leaves, weights)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, broadcast_words: int = 1 << 18) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, broadcast_words: int = _BROADCAST_WORDS
+) -> DataFrame:
     """Give (doc_id, n_tokens, n_known, base_score, score) for every row of ``docs``.
 
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of the add-one
-    unigram model. An empty or null text is its end token alone. The counts of at most
-    ``broadcast_words`` frequent tokens go to the tasks and all others are joined, so every count is
-    exact, and no frequent word is ever a shuffle key.
+    unigram model. An empty or null text is its end token alone. At most ``broadcast_words``
+    frequent tokens go to the tasks and all others are joined, so every count is exact.
     """
-    frequent = _above_a_common_count(model.counts, broadcast_words)
-    log_counts = np.log10(frequent["count"].to_numpy() + 1)
-    shared = (frequent["token"].combine_chunks(), np.append(log_counts, 0))
-    shared = docs.sparkSession.sparkContext.broadcast((*shared, model.leaves, model.weights))
-    slots = model.slots
-
-    def score(texts: pa.Array) -> batches.Columns:
-        frequent_tokens, log_counts, leaves, weights = shared.value
-        tokens = _tokens(texts)
-        place = places_in(tokens.distinct, frequent_tokens)[tokens.index]
-        scorer = maxent.MaxEnt(leaves.mass, weights, leaves.parents)
-        rates = scorer.log10_rates(tokens, leaves.of(tokens, slots))
-        rare = tokens.distinct.take(tokens.index[place < 0])
-        return {
-            "n_tokens": tokens.sizes,
-            "log_rates": np.add.reduceat(rates, tokens.offsets[:-1]),
-            "log_counts": np.add.reduceat(log_counts[place], tokens.offsets[:-1]),
-            "rare": pa.ListArray.from_arrays(batches.offsets_of(place < 0)[tokens.offsets], rare),
-        }
-
-    schema = "n_tokens long, log_rates double, log_counts double, rare array<string>"
-    scored = batches.map_values(batches.id_and_text(docs), "text", score, schema, _SLICE_BYTES)
-    scored = checkpoint_as_table(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("token")).join(model.counts, "token")
-    rare = rare.groupBy("row").agg(
-        F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
-    )
-    scored = scored.join(rare, "row", "left").fillna(0, ["n_rare_known", "log_rare"])
-    log_mass = F.col("log_counts") + F.col("log_rare")
+    words, numbers = _frequent_leaves(model.counts, broadcast_words)
+    leaves, weights = model.leaves._replace(words=words, numbers=numbers), model.stored
+    trees = docs.sparkSession.sparkContext.broadcast((model.slots, leaves))
+    texts = batches.id_and_text(docs)
+    schema = StructType([texts.schema[0], *StructType.fromDDL(_SUMS)])
+    with staged(_slices(texts, trees)) as slices:
+        slices = _with_rare_leaves(slices, model.counts)
+        scored = checkpoint_as_table(slices.mapInArrow(partial(_score, trees, weights), schema))
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
     return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.col("n_rare_known")).alias("n_known"),
-        (log_mass - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_mass + F.col("log_rates")).alias("score"),
+        "n_known",
+        (F.col("log_mass") - F.col("n_tokens") * log_total).alias("base_score"),
+        (F.col("log_mass") + F.col("log_rates")).alias("score"),
     )
 
 
@@ -196,21 +193,22 @@ def _token_counts(texts: DataFrame) -> DataFrame:
         tokens = _tokens(part["text"])
         return {"token": tokens.distinct, "count": np.bincount(tokens.index)}
 
-    partial = batches.map_slices(texts, "text", count, "token string, count long", _COUNTED_BYTES)
-    return partial.groupBy("token").agg(F.sum("count").alias("count"))
+    by_slice = batches.map_slices(texts, "text", count, "token string, count long", _COUNTED_BYTES)
+    return by_slice.groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _most_frequent(counts: DataFrame, n_rows: int) -> pa.Table:
     return counts.orderBy(F.desc("count"), "token").limit(n_rows).toArrow()
 
 
-def _above_a_common_count(counts: DataFrame, most_rows: int) -> pa.Table:
+def _frequent_leaves(counts: DataFrame, most_rows: int) -> tuple[pa.Array, np.ndarray]:
     """Frequent tokens, cut off by a histogram: a long top list would meet in one task."""
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
     totals = accumulate(n_rows for _, n_rows in histogram)
     beyond = (value for (value, _), total in zip(histogram, totals) if total > most_rows)
-    return counts.where(level > next(beyond, -1)).toArrow()
+    frequent = counts.where(level > next(beyond, -1)).select("token", "leaf").toArrow()
+    return frequent["token"].combine_chunks(), frequent["leaf"].to_numpy()
 
 
 def _choose_slots(counts: DataFrame, n_slots: int, known_mass: int) -> Slots:
@@ -230,100 +228,170 @@ def _choose_slots(counts: DataFrame, n_slots: int, known_mass: int) -> Slots:
     return Slots(words["token"].combine_chunks(), endings["token"].combine_chunks(), numbers, mass)
 
 
-def _sharing_words(counts: DataFrame, slots: Slots) -> list[np.ndarray]:
-    """The hashes, in ascending order, the slots and the counts of all words in shared slots."""
+def _in_leaf_order(counts: DataFrame, slots: Slots) -> DataFrame:
+    """The words with their ``slot``, sorted into ranges; ``place`` counts up in each ``part``."""
 
     def locate(tokens: pa.Array) -> batches.Columns:
-        return {"hash": _hashes(tokens), "slot": slots.of(_each_once(tokens)).astype(np.int32)}
+        return {"token": tokens, "hash": _hashes(tokens), "slot": slots.of(_each_once(tokens))}
 
-    words = batches.map_values(counts, "token", locate, "hash long, slot int")
-    words = words.where(F.col("slot").isin(slots.numbers[len(slots.words) :].tolist()))
-    words = words.select("hash", "slot", "count").orderBy("hash", "slot", "count")
-    return [column.to_numpy() for column in words.toArrow().columns]
+    words = batches.map_values(counts, "token", locate, "token string, hash long, slot long")
+    words = words.orderBy("slot", F.desc("count"), "hash", "token").drop("hash")
+    numbering = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return words.withColumns(numbering)
 
 
-def _grow_leaves(counts: DataFrame, slots: Slots, width: int) -> Leaves:
+def _grow_leaves(
+    counts: DataFrame, slots: Slots, width: int, broadcast_words: int
+) -> tuple[DataFrame, Leaves]:
+    """The ``counts`` with the ``leaf`` of each word, and the trees.
+
+    A slot's words take its leaves by falling count, so its tree follows from how many words have
+    each count. Only those sizes are collected; their number grows with the root of the tokens.
+    """
+    with staged(_in_leaf_order(counts, slots)) as words:
+        sizes = words.groupBy("slot", "count").agg(F.count("*").alias("n_words")).toArrow()
+        others, mass, parents = _trees(sizes, slots, width)
+        ends = pa.table({"slot": np.arange(len(others)), "end": others})
+        # A slot's leaves end just before its unknown word, or else with the slot itself.
+        end = F.col("end") + (F.col("end") == F.col("slot")).cast("long")
+        parts = words.groupBy("slot", "part").agg(
+            F.count("*").alias("n_words"), F.min("place").alias("first")
+        )
+        to_come = F.sum("n_words").over(Window.partitionBy("slot").orderBy(F.desc("part")))
+        parts = parts.join(F.broadcast(counts.sparkSession.createDataFrame(ends)), "slot")
+        shifts = parts.select("slot", "part", (end - to_come - F.col("first")).alias("shift"))
+        leaf = (F.col("place") + F.col("shift")).alias("leaf")
+        words = words.join(F.broadcast(shifts), ["slot", "part"])
+        counts = checkpoint_as_table(words.select("token", "count", leaf))
+    return counts, Leaves(*_frequent_leaves(counts, broadcast_words), others, mass, parents)
+
+
+def _trees(
+    sizes: pa.Table, slots: Slots, width: int
+) -> tuple[np.ndarray, maxent.Masses, np.ndarray]:
     """Each tree is as deep as its words need, and has the frequent ones nearest to the root."""
-    hashes, word_slots, word_counts = _sharing_words(counts, slots)
-    pa.default_memory_pool().release_unused()
-    order = np.argsort(word_slots, kind="stable")
-    offsets = batches.offsets_of(np.bincount(word_slots, minlength=len(slots.mass)))
-    numbers, others = np.empty(len(hashes), np.uint32), np.arange(len(slots.mass))
-    masses, parents, n_nodes = [slots.mass.astype(np.float32)], [], len(slots.mass)
+    sizes = sizes.sort_by([("slot", "ascending"), ("count", "descending")])
+    run_slots, counts, n_words = (column.to_numpy() for column in sizes.columns)
+    offsets = batches.offsets_of(np.bincount(run_slots, minlength=len(slots.mass)))
+    others, n_nodes = np.arange(len(slots.mass)), len(slots.mass)
+    rows, are_new, parents = [slots.mass.reshape(width, width)], [np.ones(width, bool)], []
     for slot in slots.numbers[len(slots.words) :]:
-        members = order[offsets[slot] : offsets[slot + 1]]
-        members = members[np.argsort(-word_counts[members], kind="stable")]
-        n_forks, mass = _heap(np.append(word_counts[members], 0) + 1, width)
-        nodes = np.append(slot, n_nodes + np.arange(n_forks * width))
-        numbers[members] = nodes[n_forks : n_forks + len(members)]
-        others[slot] = nodes[n_forks + len(members)]
-        masses.append(mass[1:].astype(np.float32))
-        parents.append(nodes[:n_forks].copy())
+        runs = slice(offsets[slot], offsets[slot + 1])
+        n_leaves = np.append(n_words[runs], 1)
+        new_rows, is_new = _heap(np.append(counts[runs], 0) + 1, n_leaves, width)
+        n_forks = len(is_new)
+        if n_forks:
+            others[slot] = n_nodes + n_forks + n_leaves.sum() - 2
+        rows.append(new_rows)
+        are_new.append(is_new)
+        parents.append(np.append(slot, n_nodes + np.arange(n_forks))[:n_forks])
         n_nodes += n_forks * width
-    return Leaves(hashes, numbers, others, np.concatenate(masses), np.concatenate(parents))
+    mass = maxent.Masses(np.concatenate(rows), np.cumsum(np.concatenate(are_new)) - 1)
+    return others, mass, np.concatenate(parents)
 
 
-def _heap(leaf_mass: np.ndarray, width: int) -> tuple[int, np.ndarray]:
-    """The number of forks of a complete tree, and the masses of forks, then leaves, by level."""
-    n_forks = -(-(len(leaf_mass) - 1) // (width - 1))
-    mass = np.zeros(1 + n_forks * width, np.int64)
-    mass[n_forks : n_forks + len(leaf_mass)] = leaf_mass
-    while mass[0] < leaf_mass.sum():
-        mass[:n_forks] = mass[1:].reshape(n_forks, width).sum(axis=1)
-    return n_forks, mass
+def _heap(leaf_mass: np.ndarray, n_leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A complete tree whose nodes are its forks by level, then ``n_leaves`` of each ``leaf_mass``.
 
+    Gives rows of branch masses, and for each fork whether it takes a new row or repeats the last.
+    """
+    n_forks = -(-(n_leaves.sum() - 1) // (width - 1))
+    run_starts = n_forks + batches.offsets_of(n_leaves)
+    before, branches = batches.offsets_of(leaf_mass * n_leaves), 1 + width * np.arange(n_forks + 1)
+    fork_mass = in_leaves = np.diff(np.interp(branches, run_starts, before))
+    while n_forks and fork_mass[0] < before[-1]:
+        fork_mass = in_leaves + np.bincount(np.arange(n_forks - 1) // width, fork_mass[1:], n_forks)
+    run_mass = np.concatenate([fork_mass, leaf_mass, [0]])
+    run_of = partial(np.searchsorted, np.append(np.arange(n_forks), run_starts)[1:], side="right")
+    is_new = np.ones(n_forks, bool)
+    is_new[1:] = run_of(branches[:-2]) != run_of(branches[2:] - 1)
+    return run_mass[run_of(branches[:-1][is_new, None] + np.arange(width))], is_new
+
+
+def _slices(texts: DataFrame, trees: Broadcast) -> DataFrame:
+    """One row per slice of ``texts``: its tokens as in ``Words``, and its other columns as arrays.
+
+    ``leaves`` has those of the distinct tokens. The ``rare`` ones stand there as unknown words.
+    """
+    kept = [StructField(one.name, ArrayType(one.dataType)) for one in texts.drop("text").schema]
 
-def _learn_and_mix(
-    texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, visits: np.ndarray, seed: int
-) -> None:
-    """Add the tasks' mean change to ``weights``. It is averaged block by block on the executors."""
-    start = texts.sparkSession.sparkContext.broadcast((weights.astype(np.float16), visits))
-
-    def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, leaves = vocabulary.value
-        own_weights, own_visits = start.value[0].astype(np.float32), start.value[1].copy()
-        model = maxent.MaxEnt(leaves.mass, own_weights, leaves.parents)
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for part in parts:
-            for rows in batches.slices(part["text"], _SLICE_BYTES):
-                tokens = _tokens(part["text"][rows])
-                model.learn(tokens, leaves.of(tokens, slots), own_visits, random)
-        own_weights -= start.value[0]
-        own_visits -= start.value[1]
-        for block in np.unique(np.flatnonzero(own_visits) // _BLOCK_ROWS).tolist():
-            yield _update(block, own_visits[_rows_of(block)], own_weights[_rows_of(block)])
-
-    mixed = texts.mapInArrow(learn, _UPDATES).repartition("block").mapInArrow(_mix, _UPDATES).rdd
-    for block, more_visits, change in _read_updates(mixed.collect()):
-        visits[_rows_of(block)] += more_visits
-        weights[_rows_of(block)] += change
-    # The shuffle holds a copy of the model per task, and would stay on disk through later steps.
-    mixed.cleanShuffleDependencies(blocking=True)
-    start.destroy()
-
-
-def _mix(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average the changes of each row, weighted by how often each task visited it."""
-    all_visits, totals = {}, {}
+    def encode(part: pa.RecordBatch) -> batches.Columns:
+        slots, leaves = trees.value
+        tokens = _tokens(part["text"])
+        own = leaves.of(_each_once(tokens.distinct), slots)
+        places = np.flatnonzero(leaves.mass[own] == 1).astype(np.int32)
+        words = tokens.distinct.take(places)
+        lists = {one.name: part[one.name] for one in kept}
+        lists = {"rare": pa.StructArray.from_arrays([places, words], ["place", "token"]), **lists}
+        numbers = {"offsets": tokens.offsets, "index": tokens.index, "leaves": own}
+        return {
+            **{name: pa.array([_packed(values)]) for name, values in numbers.items()},
+            **{name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in lists.items()},
+        }
+
+    schema = StructType([*StructType.fromDDL(_SLICES), *kept])
+    numbering = {"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    return batches.map_slices(texts, "text", encode, schema, _SLICE_BYTES).withColumns(numbering)
+
+
+def _with_rare_leaves(slices: DataFrame, counts: DataFrame) -> DataFrame:
+    """Replace ``rare`` by ``found``: the leaf and place of each training word, in one number."""
+    rare = slices.select("id", F.inline("rare")).join(counts.hint("shuffle_hash"), "token")
+    found = F.collect_list(F.col("leaf") * _PLACES + F.col("place")).alias("found")
+    return slices.drop("rare").join(rare.groupBy("id").agg(found).hint("merge"), "id", "left")
+
+
+def _read_slices(
+    parts: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.StructScalar, Words, np.ndarray]]:
+    """Each row of ``_with_rare_leaves``, with its tokens and the leaves of the distinct ones."""
     for part in parts:
-        for block, visits, change in _read_updates(part.to_pylist()):
-            all_visits[block] = all_visits.get(block, 0) + visits
-            totals[block] = totals.get(block, 0) + visits[:, None] * change
-    for block, visits in all_visits.items():
-        yield _update(block, visits, totals[block] / np.maximum(visits, 1)[:, None])
+        for row in part.to_struct_array():
+            leaves = _unpacked(row["leaves"])
+            if row["found"].is_valid:
+                found, places = np.divmod(row["found"].values.to_numpy(), _PLACES)
+                leaves[places] = found
+            yield row, Words(None, _unpacked(row["index"]), _unpacked(row["offsets"])), leaves
 
 
-def _rows_of(block: int) -> slice:
-    return slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Bytes of equal significance are put together, as the high ones compress to little."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
-def _update(block: int, visits: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    change = change.astype(np.float16).tobytes()
-    return pa.record_batch({"block": [block], "visits": [visits.tobytes()], "change": [change]})
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(pa.input_stream(packed.as_buffer(), "zstd").read(), np.uint8)
+    return np.stack(planes.reshape(4, -1), axis=1).ravel().view("<u4").astype(np.int64)
 
 
-def _read_updates(rows: Iterable[Row | dict]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for row in rows:
-        visits = np.frombuffer(row["visits"])
-        change = np.frombuffer(row["change"], np.float16).reshape(len(visits), -1)
-        yield row["block"], visits, change
+def _learn(
+    trees: Broadcast,
+    seed: int,
+    parts: Iterator[pa.RecordBatch],
+    weights: np.ndarray,
+    visits: np.ndarray,
+) -> None:
+    _, leaves = trees.value
+    model = maxent.MaxEnt(leaves.mass, weights, leaves.parents)
+    random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+    for _, tokens, own in _read_slices(parts):
+        model.learn(tokens, own[tokens.index], visits, random)
+
+
+def _score(
+    trees: Broadcast, weights: StoredWeights, parts: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    (_, leaves), scorer = trees.value, None
+    for row, tokens, own in _read_slices(parts):
+        scorer = scorer or maxent.MaxEnt(leaves.mass, weights.load()[0], leaves.parents)
+        mass, starts = leaves.mass[own], tokens.offsets[:-1]
+        sums = {
+            "doc_id": row["doc_id"].values,
+            "n_tokens": tokens.sizes,
+            "n_known": np.add.reduceat((mass > 1)[tokens.index], starts, dtype=np.int64),
+            "log_mass": np.add.reduceat(np.log10(mass)[tokens.index], starts),
+            "log_rates": np.add.reduceat(scorer.log10_rates(tokens, own[tokens.index]), starts),
+        }
+        yield pa.record_batch(sums)
+    batches.return_memory()

@@ -9,10 +9,12 @@ for Training Large Scale Neural Network Language Models" (2011).
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
+from quarterbell.llm.batches import aligned_zeros
 from quarterbell.llm.descent import sigmoid
 from quarterbell.llm.words import Words
 
@@ -27,6 +29,22 @@ _RATE = 2.0
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Masses:
+    """The array ``rows[index].ravel()``, without its repeats: forks of rare words share rows."""
+
+    rows: np.ndarray
+    index: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.index) * self.rows.shape[1]
+
+    def __getitem__(self, nodes: np.ndarray) -> np.ndarray:
+        width = self.rows.shape[1]
+        groups = nodes // width
+        return self.rows.take(nodes + (self.index.take(groups) - groups) * width)
+
+
 class MaxEnt:
     """``mass`` has the smoothed count of each slot, and then of each fork's ``width`` branches.
 
@@ -34,12 +52,16 @@ class MaxEnt:
     and stands for one word, in the history too. ``weights`` has ``N_TABLES`` equal tables.
     """
 
-    def __init__(self, mass: np.ndarray, weights: np.ndarray, parents: Sequence[int] = ()):
-        self._mass, self._weights, self._parents = mass, weights, np.asarray(parents, np.int64)
+    def __init__(self, mass: Masses | np.ndarray, weights: np.ndarray, parents: Sequence[int] = ()):
+        self._weights, self._parents = weights, np.asarray(parents, np.int64)
         self._width, self._table_rows = weights.shape[1], len(weights) // N_TABLES
-        self._slot_mass, self._branch_mass = np.split(mass.reshape(-1, self._width), [self._width])
+        if isinstance(mass, np.ndarray):
+            mass = Masses(mass.reshape(-1, self._width), np.arange(len(mass) // self._width))
+        self._mass = Masses(mass.rows.astype(np.float32), mass.index)
+        slot_index, self._fork_index = np.split(mass.index, [self._width])
+        self._slot_mass = self._mass.rows[slot_index]
         # Fresh arrays of this size would cost more in page faults than the arithmetic on them.
-        self._scratch = np.empty((2, _BATCH_TOKENS, self._width), np.float32)
+        self._scratch = aligned_zeros(2, _BATCH_TOKENS, self._width)
 
     def log10_rates(self, tokens: Words, leaves: np.ndarray) -> np.ndarray:
         """For each token, log10 of its leaf's probability per unit of the leaf's mass.
@@ -50,8 +72,8 @@ class MaxEnt:
         rates, slots = np.ones(len(leaves)), leaves.astype(np.int64)
         for batch, forks, seen in self._climb(slots):
             rows = self._rows(self._contexts(stream, places[batch]), _BRANCH, forks)
-            rate = self._rate(rows, self._branch_mass.take(forks, axis=0), seen)
-            rates[batch] *= rate * self._mass.take(slots[batch])
+            branch_mass = self._mass.rows.take(self._fork_index.take(forks), axis=0)
+            rates[batch] *= self._rate(rows, branch_mass, seen) * self._mass[slots[batch]]
         slot_mass = self._slot_mass.astype(float)
         class_mass, classes = slot_mass.sum(axis=1), (slots // self._width).astype(np.int16)
         ends = np.cumsum(np.bincount(classes, minlength=self._width))
@@ -94,7 +116,7 @@ class MaxEnt:
         slots = stream[places]
         for batch, forks, seen in self._climb(slots):
             rows = self._rows(self._contexts(stream, places[batch]), _BRANCH, forks)
-            ends = self._branch_ends.take(forks, axis=0)
+            ends = self._branch_ends.take(self._fork_index.take(forks), axis=0)
             points = ends[:, -1:] * random.random((len(forks), 1), np.float32)
             ascend(rows, seen, (ends > points).argmax(axis=1))
         slot_mass = self._slot_mass.astype(float)
@@ -110,7 +132,7 @@ class MaxEnt:
 
     @cached_property
     def _branch_ends(self) -> np.ndarray:
-        return np.cumsum(self._branch_mass, axis=1)
+        return np.cumsum(self._mass.rows, axis=1)
 
     def _climb(self, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Move ``nodes`` up to their slots in place, giving batches of (token, fork, branch)."""

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbell.storage import Storage
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -88,9 +90,25 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
 
     Repeated self-joins need that: each squares the estimate, until computing it takes for ever.
     """
-    path = output_folder(rows.sparkSession, None)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _as_table(rows, output_folder(rows.sparkSession, None))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it afterwards."""
+    shared = shared_folder(spark)
+    with Storage(spark, shared).staging_folder(shared) as folder:
+        yield folder
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in a table that is removed afterwards.
+
+    Unlike a cache it is compressed, and is split anew by its size when it is read.
+    """
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _as_table(rows, f"{folder}/rows")
 
 
 @contextmanager
@@ -123,5 +141,10 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
+def _as_table(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,8 +1,10 @@
 import math
+import pickle
 import random
 
 import numpy as np
 import pytest
+from pyspark import RDD, SparkContext
 
 from quarterbell.llm import language_model, queries
 from quarterbell.llm.language_model import fit_language_model, score_texts
@@ -96,6 +98,41 @@ def test_each_training_word_has_a_leaf_and_all_leaves_sum_to_one(spark):
     assert (10 ** rates[3::4] * tree.mass[leaves]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_neither_the_vocabulary_nor_the_weights_are_collected_or_broadcast(spark, monkeypatch):
+    n_words, sizes = 120_000, []
+    texts = [" ".join(f"w{n}" for n in range(start, n_words, 100)) for start in range(100)]
+    docs = documents(spark, texts)
+
+    def measure(owner, name, moved):
+        original = getattr(owner, name)
+
+        def measured(*arguments):
+            result = original(*arguments)
+            sizes.append(len(pickle.dumps(moved(result))))
+            return result
+
+        monkeypatch.setattr(owner, name, measured)
+
+    for owner, name in (type(docs), "toArrow"), (type(docs), "collect"), (RDD, "collect"):
+        measure(owner, name, lambda rows: rows)
+    measure(SparkContext, "broadcast", lambda shared: shared.value)
+    model = fit_language_model(docs, table_rows=1024, mixing_steps=1, broadcast_words=100)
+    scores = score_texts(docs, model, broadcast_words=100).collect()
+    assert sum(row.n_known for row in scores) == n_words + len(texts)
+    assert max(sizes) < 12 * n_words
+
+
+def test_joined_leaves_train_the_model_that_broadcast_leaves_train(spark, as_on_a_cluster):
+    docs = documents(spark, [*map(prose, range(200)), *ODD_TEXTS])
+    held, joined = (fit_language_model(docs, **SMALL, broadcast_words=n) for n in (1 << 18, 3))
+    assert len(joined.leaves.words) <= 3 and len(held.leaves.words) == held.n_distinct
+    assert joined.weights.any() and np.array_equal(joined.weights, held.weights)
+    counts = joined.counts.toArrow()
+    leaves = counts["leaf"].to_numpy()
+    assert len(set(leaves) - set(joined.leaves.parents)) == joined.n_distinct
+    assert joined.leaves.mass[leaves].tolist() == (counts["count"].to_numpy() + 1).tolist()
+
+
 def test_tables_grow_with_the_corpus(spark):
     corpora = (documents(spark, [prose(0, n_words)]) for n_words in (10, 10_000))
     small, large = (fit_language_model(docs, width=8, mixing_steps=1) for docs in corpora)
