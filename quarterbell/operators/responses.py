@@ -14,6 +14,7 @@ from quarterbell.sources.schemas import Endpoint
 from quarterbell.sources.service_pages import (
     first_landings,
     inspect_pages,
+    keep_fields,
     record_texts,
     usable_pages,
 )
@@ -21,20 +22,27 @@ from quarterbell.sources.service_pages import (
 SHORT_PULL_PAGES = 256
 
 
-def extra_fields(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """One row per record of inspected ``pages`` and field that its endpoint does not declare."""
+def keep_extra_fields(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """Reduce inspected ``pages`` to the fields that their endpoint does not declare."""
     known = (
         F.when(F.col("endpoint") == endpoint.name, F.lit(list(endpoint.json_names.values())))
         for endpoint in endpoints
     )
-    fields = _record_fields(first_landings(pages))
-    json_type, value = F.col("json_type"), F.col("value")
-    return fields.where(~F.array_contains(F.coalesce(*known), F.col("field_name"))).select(
+    known = F.coalesce(*known)
+    return keep_fields(pages, lambda name: ~F.array_contains(known, name))
+
+
+def extra_fields(pages: DataFrame) -> DataFrame:
+    """One row per record and field that ``keep_extra_fields`` has left in ``pages``."""
+    page = ["response_id", "endpoint"]
+    records = first_landings(pages).select(*page, F.posexplode("records").alias("pos", "fields"))
+    json_type, value = F.col("type"), F.col("value")
+    return records.select(*page, "pos", F.inline("fields")).select(
         "response_id",
-        "row_pos",
-        "field_name",
+        F.col("pos").cast("bigint").alias("row_pos"),
+        F.col("name").alias("field_name"),
         "endpoint",
-        "json_type",
+        json_type.alias("json_type"),
         F.when(json_type.isin("string", "boolean"), value).alias("text_value"),
         F.when(json_type == "number", parse_number(value)).alias("number_value"),
         F.when(json_type.isin("array", "object"), value).alias("json_value"),

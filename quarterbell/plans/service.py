@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbell.operators import records, responses
-from quarterbell.runtime import cached, output_folder, spread
+from quarterbell.runtime import output_folder, spread, staged
 from quarterbell.sinks.tables import Table, by_period, overwrite_all
 from quarterbell.sources import schemas, service_pages
 from quarterbell.sources.inputs import read_input
@@ -187,7 +187,7 @@ def load_extra_fields(
     ours = service_pages.of_endpoints(_responses(spark, data_dir), endpoints)
     pages = service_pages.inspect_pages(service_pages.mark_relanded(ours), endpoints)
     table = Table(spark, f"{output_folder(spark, output_dir)}/extra_fields")
-    return _store(pages, table, partial(responses.extra_fields, endpoints=endpoints))
+    return _store(responses.keep_extra_fields(pages, endpoints), table, responses.extra_fields)
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +222,8 @@ def _load(
 ) -> DataFrame:
     table = Table(spark, f"{output_folder(spark, output_dir)}/{name}", partition_by)
     rows_of = partial(_records, endpoint=endpoint, read=read)
-    return _store(_pages(spark, data_dir, endpoint), table, rows_of, set_aside)
+    pages = service_pages.with_column_names(_pages(spark, data_dir, endpoint), endpoint)
+    return _store(pages, table, rows_of, set_aside)
 
 
 def _pages(spark: SparkSession, data_dir: str, endpoint: schemas.Endpoint) -> DataFrame:
@@ -240,6 +241,6 @@ def _store(
     set_aside: Callable[[DataFrame], DataFrame] = records.failed_pages,
 ) -> DataFrame:
     rejects = Table(table.spark, f"{table.path}_rejects")
-    with cached(pages):
-        overwrite_all({table: rows_of(pages), rejects: set_aside(pages)})
+    with staged(pages) as parsed:
+        overwrite_all({table: rows_of(parsed), rejects: set_aside(parsed)})
     return table.read()

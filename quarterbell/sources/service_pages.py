@@ -5,12 +5,13 @@ an array of objects under the endpoint's name. Parsing never fails a job: a page
 gets a ``reason`` instead of ``records``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from quarterbell.conventions import HTTP_OK, SERVICE
 from quarterbell.functions import json
@@ -74,6 +75,29 @@ def inspect_pages(responses: DataFrame, endpoints: Sequence[Endpoint] = ()) -> D
     return pages.withColumn("next_key", json.member(members, _CURSOR)["value"]).drop("members")
 
 
+def keep_fields(pages: DataFrame, is_wanted: Callable[[Column], Column]) -> DataFrame:
+    """Reduce inspected pages to ``records`` that list the (name, type, value) of wanted names.
+
+    As in ``parse_pages``, only pages with a reason keep their ``body``.
+    """
+
+    def fields_of(texts: Column) -> Column:
+        fields = json.members(texts["value"], texts["spaced"])
+        wanted = F.filter(fields, lambda field: is_wanted(field["name"]))
+        return F.transform(wanted, lambda field: field.dropFields("spaced"))
+
+    is_usable = F.isnull("reason")
+    pages = pages.withColumn("records", F.when(is_usable, F.transform(_record_twins(), fields_of)))
+    return pages.withColumn("body", F.when(~is_usable, F.col("body"))).drop("array")
+
+
+def with_column_names(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Put parsed ``records`` under our names. Unlike JSON's, these never differ in case alone."""
+    fields = zip(endpoint.json_names, pages.schema["records"].dataType.elementType)
+    record = StructType([StructField(name, field.dataType) for name, field in fields])
+    return pages.withColumn("records", F.col("records").cast(ArrayType(record)))
+
+
 def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("reason").isNull())
 
@@ -98,8 +122,7 @@ def page_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 def record_texts(pages: DataFrame) -> DataFrame:
     """One row per record of inspected pages: its place, JSON text ``record``, and ``fields``."""
     page = ["endpoint", "pull_id", "response_id", "fetched_at"]
-    twins = (F.from_json(f"array.{one}", "array<string>").alias(one) for one in ("value", "spaced"))
-    records = pages.select(*page, F.posexplode(F.arrays_zip(*twins)).alias("row_pos", "texts"))
+    records = pages.select(*page, F.posexplode(_record_twins()).alias("row_pos", "texts"))
     text, spaced = F.col("texts.value"), F.col("texts.spaced")
     fields = json.members(text, spaced).alias("fields")
     return records.select(*page, F.col("row_pos").cast("bigint"), text.alias("record"), fields)
@@ -116,6 +139,12 @@ def _body_members() -> Column:
     return json.members(F.col("body"))
 
 
+def _record_twins() -> Column:
+    """The JSON text of each record of an inspected page, as its ``value`` and ``spaced`` twin."""
+    twins = (F.from_json(f"array.{one}", "array<string>").alias(one) for one in ("value", "spaced"))
+    return F.arrays_zip(*twins)
+
+
 def _with_reason(pages: DataFrame, members: Column) -> DataFrame:
     all_objects = F.forall("records", F.isnotnull)
     reason = download_failure("body").when(all_objects, None).when(members.isNull(), "malformed")

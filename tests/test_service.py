@@ -2,12 +2,14 @@
 
 import json
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from quarterbell.operators.responses import pull_states
 from quarterbell.plans import exchange, service
-from quarterbell.sinks.tables import Table
+from quarterbell.sinks.tables import Table, overwrite_all
 from quarterbell.sources import schemas
 from quarterbell.sources.inputs import read_input
 from quarterbell.sources.service_pages import inspect_pages, parse_pages
@@ -200,6 +202,36 @@ def test_unknown_fields_are_kept_with_their_types(spark, folder, output_dir):
     assert rows_of(rejects, "input_id", "reason") == [(5, "malformed")]
 
 
+@pytest.mark.parametrize("load", [service.load_extra_fields, service.load_listed_info])
+def test_a_load_reads_back_far_less_than_its_pages(spark, folder, monkeypatch, load):
+    pages = [page("info", *[{"Code": "7" * 20_000, "Extra": n}] * 20) for n in range(10)]
+    folder.add("api_responses", *pages)
+    files, sizes = set(), []
+
+    def caches():
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {one.id(): one.memSize() + one.diskSize() for one in stored}
+
+    def measure_and_write(contents):
+        urls = (url for rows in contents.values() for url in rows.inputFiles())
+        files.update(Path(urlparse(url).path) for url in urls)
+        sizes.extend(file.stat().st_size for file in files)
+        overwrite_all(contents)
+        sizes.extend(size for cache, size in caches().items() if cache not in earlier)
+
+    earlier = caches()
+    monkeypatch.setattr(service, "overwrite_all", measure_and_write)
+    assert load(spark, str(folder)).count() == 200
+    assert 0 < sum(sizes) < sum(len(one["body"]) for one in pages) / 10
+    assert not any(file.exists() for file in files)
+
+
+def test_an_extra_field_may_differ_from_a_known_one_in_case_alone(spark, folder):
+    folder.add("api_responses", page("daily_quotes", {"Date": "2024-01-05", "date": "x"}))
+    loaded = service.load_daily_quotes(spark, str(folder), extra_fields=("date",))
+    assert rows_of(loaded, "quote_date", "date") == [(date(2024, 1, 5), "x")]
+
+
 def test_extra_fields_agree_with_plain_python(spark, data_dir):
     expected = {
         (response_id, row_pos, name): value
